@@ -3,7 +3,8 @@
 import signal
 import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,10 +116,18 @@ class StreamJob:
         self._finish_running_batches()
         self._call_watchers()
 
-    def stop_on_signals(self) -> None:
-        """Treat SIGINT and SIGTERM as a request to stop. Call this from the main thread."""
-        for number in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(number, lambda *_: self.stop_requested.set())
+    @contextmanager
+    def stopping_on_signals(self) -> Iterator[None]:
+        """Within the block, treat SIGINT and SIGTERM as a request to stop. Main thread only."""
+        earlier_handlers = {
+            number: signal.signal(number, lambda *_: self.stop_requested.set())
+            for number in (signal.SIGINT, signal.SIGTERM)
+        }
+        try:
+            yield
+        finally:
+            for number, handler in earlier_handlers.items():
+                signal.signal(number, handler)
 
     def __enter__(self) -> "StreamJob":
         return self

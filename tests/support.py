@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyline.schemas import TABLES
+from tallyline.schemas import TABLES, WRITER_SCHEMAS
 from tallyline.sources.files import stream_dump, table_path
 
 SENT_AT = datetime(2024, 6, 1, 12)
@@ -75,6 +75,26 @@ def sale(title: str | None, seats: str) -> tuple:
     return (title, len(seats.split()), seats.split())
 
 
+def avro_schema(fields: dict) -> dict:
+    """An Avro record schema from field names and types."""
+    members = [{"name": name, "type": kind} for name, kind in fields.items()]
+    return {"type": "record", "name": "Value", "namespace": "example", "fields": members}
+
+
+_STRINGS = {"type": "array", "items": "string"}
+SELL_EVENT_SCHEMA = avro_schema({"movieTitle": "string", "ticketCount": "int", "seats": _STRINGS})
+SUMMARY_SCHEMA = avro_schema(
+    {"movieTitle": "string", "ticketsSoldTotal": "long", "seatsSold": _STRINGS}
+)
+
+
+def registry(spark: SparkSession, schemas: dict | None = None) -> DataFrame:
+    """Writer schemas by id; by default 1 for sell events and 2 for summaries."""
+    schemas = schemas or {1: SELL_EVENT_SCHEMA, 2: SUMMARY_SCHEMA}
+    rows = [(number, "subject", 1, json.dumps(schema)) for number, schema in schemas.items()]
+    return frame(spark, rows, WRITER_SCHEMAS)
+
+
 class Feed:
     """A folder that gains one file at a time, each of which becomes one micro-batch."""
 
