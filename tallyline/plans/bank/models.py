@@ -2,9 +2,9 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,18 +67,27 @@ def dormancy_risk(
         array_to_vector(F.col("then.features")).alias("features"),
         F.col("then.dormant").cast("double").alias("label"),
     )
-    known = clients.select("record_key", "now.*")
 
     total, dormant = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if dormant in (0, total):
         # With one outcome or none there is nothing to tell apart; give the smoothed base rate.
-        scored = known.withColumn("probability", F.lit((dormant + 1) / (total + 2)))
+        probability = F.lit((dormant + 1) / (total + 2))
     else:
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
-        scored = model.transform(
-            known.withColumn("features", array_to_vector(F.col("features")))
-        ).withColumn("probability", vector_to_array(F.col("probability"))[1])
-    return scored.select("record_key", "prior_count", "dormant", "probability")
+        probability = _logistic(model, F.col("now.features"))
+    return clients.select(
+        "record_key", "now.prior_count", "now.dormant", probability.alias("probability")
+    )
+
+
+def _logistic(model: LogisticRegressionModel, features: Column) -> Column:
+    """The model as a plain expression.
+
+    Its own ``transform`` ships the training summary and with it the session, which cannot be
+    serialised once anything has used an ``Observation``.
+    """
+    terms = (float(weight) * features[place] for place, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _activity(moment: datetime, horizon: timedelta) -> Column:

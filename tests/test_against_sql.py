@@ -1,8 +1,9 @@
-"""Every query that SQL can state returns exactly the rows of that SQL on the sample tables."""
+"""Every query that SQL can state returns exactly the rows of that SQL."""
 
 import pytest
 
 from tallyline.plans.catalog import STATEMENTS, ready_made_queries, statement
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = ready_made_queries()
@@ -40,3 +41,29 @@ def test_query_equals_its_sql(spark, sample_dir, name):
 @pytest.mark.parametrize("name", SPLITTING_QUERIES)
 def test_splitting_hot_keys_changes_no_result(spark, sample_dir, split_hot_keys, name):
     check(spark, sample_dir, name)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), rows=900)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), rows=0)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_sql_on_odd_rows(spark, odd_dir, split_hot_keys, name):
+    check(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    rows = QUERIES[name](spark, empty_dir).collect()
+    if name == "ticket_input_metrics_stream":
+        assert rows == [(0,) * 6]
+    elif name == "rollup_progress_metrics":
+        assert [(row.input_records, row.backlog_records) for row in rows] == [(0, 0)] * 2
+    else:
+        assert rows == []
