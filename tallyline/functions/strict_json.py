@@ -19,7 +19,7 @@ from tallyline.functions.money import parse_money
 
 # What a compact writer puts in a field: any JSON number, or a string that needs no escapes.
 NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-STRING = r'"[^"\\\x00-\x1f]*+"'
+STRING = r'"[\]-\x{10FFFF}#-\[ !]*+"'
 
 _MARK = "|"
 _STRING_OR_NUMBER = rf'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)|({NUMBER})(?!\s*+:)'
@@ -132,14 +132,15 @@ def _with_object(text: Column, object_type: str, use: Callable[[Column], Column]
 def _sliced(text: Column, layout: Mapping[str, str]) -> Column:
     """The tokens of an object known to be in the usual shape, found by counting quotes."""
     tokens, quotes_passed = [], 0
-    for name, pattern in layout.items():
+    for place, (name, pattern) in enumerate(layout.items(), start=1):
         quotes_before = quotes_passed + (3 if pattern == STRING else 2)
         piece = F.substring_index(F.substring_index(text, '"', quotes_before + 1), '"', -1)
         if pattern == STRING:
             token = F.concat(F.lit(_MARK), piece)
             quotes_passed += 4
         else:
-            token = F.concat(F.substring(piece, 2, F.length(piece) - 2), F.lit(_MARK))
+            number = F.substring_index(piece, "}" if place == len(layout) else ",", 1)
+            token = F.concat(F.substring_index(number, ":", -1), F.lit(_MARK))
             quotes_passed += 2
         tokens.append(token.alias(name))
     return F.struct(*tokens)
