@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline import viewing
-from tallyline.plans.bank import handover, producers, quality, streams, windows
+from tallyline.plans.bank import balances, handover, producers, quality, streams, windows
 from tallyline.plans.bank import rollup as bank
 from tallyline.plans.bank import summary_log as bank_log
 from tallyline.plans.operations import live
@@ -59,7 +59,7 @@ COMMANDS = {
     "bank-merge": Command(handover.merge_into_summaries, tables=_BANK_LOG | _ARCHIVE),
     "bank-land": Command(streams.start_landing, _RECORDS),
     "bank-dedup-rollup": Command(streams.start_deduplicated_rollup, _RECORDS),
-    "bank-balances": Command(streams.start_balances, _RECORDS),
+    "bank-balances": Command(balances.start_balances, _RECORDS),
     "bank-hourly-totals": Command(windows.start_hourly_totals, _RECORDS),
     "bank-alerts": Command(windows.start_velocity_alerts, _RECORDS),
     "bank-sessions": Command(windows.start_sessions, _RECORDS),

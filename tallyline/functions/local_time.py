@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 # ISO 8601 local date and time in the years 0001 to 9999; seconds and their fraction are optional.
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?\z"
+# Such spellings that name a real time whatever the year, which leaves out 29 February.
+CERTAIN_LOCAL_TIME = (
+    r"(?!0000)\d{4}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:[12]\d|0[1-9]|3[01])"
+    r"T(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?"
+)
 
 
 def parse_local_time(text: Column) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql.types import DecimalType
 MONEY = DecimalType(38, 20)
 UNITS = DecimalType(38, 0)
 
+# JSON numbers without an exponent that fit the type however they are rounded.
+CERTAIN_MONEY = r"-?(?:0|[1-9]\d{0,16})(?:\.\d+)?"
+
 
 def zero() -> Column:
     """The amount 0."""

@@ -1,4 +1,4 @@
-"""Lossless, strict reading and writing of flat JSON objects with built-in functions.
+"""Lossless, strict parsing of JSON objects with built-in functions.
 
 On its own ``from_json`` is too forgiving for money: it ignores text after the object, reads
 ``"12,50"`` as 1250, passes numbers through a double when asked for their text, and does not tell
@@ -10,19 +10,17 @@ string that keeps the spelling and shows the type:
 Any other value is its own token (``true``, ``{...}``, ``[...]``), and JSON null is SQL null.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import parse_money
 
-# What a compact writer puts in a field: any JSON number, or a string that needs no escapes.
-NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-STRING = r'"[\]-\x{10FFFF}#-\[ !]*+"'
-
 _MARK = "|"
-_STRING_OR_NUMBER = rf'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)|({NUMBER})(?!\s*+:)'
+# A number, by the JSON grammar.
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_STRING_OR_NUMBER = rf'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)|({_NUMBER})(?!\s*+:)'
 _STANDARD_ONLY = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,49 +28,51 @@ _STANDARD_ONLY = {
 }
 
 
-def field_tokens(text: Column, layout: Mapping[str, str]) -> Column:
-    """A struct with the token of each named field; null unless ``text`` is exactly one object.
+def parse(text: Column, names: Iterable[str] | None = None) -> Column:
+    """Parse ``text`` for :func:`sole_object`, keeping the named fields or by default all.
 
-    ``layout`` maps the names, in the order that senders usually write them, to :data:`STRING` or
-    :data:`NUMBER`. Text in just that shape is sliced at its quotes, which is several times cheaper
-    than parsing; the result does not depend on it. Of a repeated name the last counts.
+    The text is parsed as the first item of a list whose second item is an end mark. Input cannot
+    imitate the mark, because all of its names have become tokens. Keep the result in a column of
+    its own, or Spark parses once for every use of it.
     """
-    usual = ",".join(rf'"\Q{name}\E":{pattern}' for name, pattern in layout.items())
-    members = ", ".join(f"`{_MARK}{name}`: string" for name in layout)
-    parsed = _with_object(
-        text,
-        f"struct<{members}, end: string>",
-        lambda found: F.struct(*(found[_MARK + name].alias(name) for name in layout)),
+    if names is None:
+        object_type = "map<string, string>"
+    else:
+        members = ", ".join(f"`{_MARK}{name}`: string" for name in names)
+        object_type = f"struct<{members}, end: string>"
+    tokens = F.regexp_replace(text, _STRING_OR_NUMBER, f'"$2{_MARK}$1"')
+    return F.from_json(
+        F.concat(F.lit('{"items":['), tokens, F.lit(',{"end":""}]}')),
+        f"items array<{object_type}>, corrupt string",
+        _STANDARD_ONLY,
     )
-    return F.when(text.rlike(rf"\A\{{{usual}\}}\z"), _sliced(text, layout)).otherwise(parsed)
 
 
-def field_types(text: Column) -> Column:
-    """The top-level fields as an array of ``(field_name, json_type)``.
+def sole_object(parsed: Column) -> Column:
+    """The tokens of a parsed text; null unless it was exactly one object and nothing more."""
+    items = parsed["items"]
+    return F.when(parsed["corrupt"].isNull() & F.get(items, 1)["end"].isNotNull(), F.get(items, 0))
 
-    Null unless ``text`` is exactly one object. Of a repeated name the last counts.
-    """
-
-    def describe(found: Column) -> Column:
-        names = F.reverse(F.map_keys(found))
-        last_of_each = F.filter(
-            F.reverse(F.map_entries(found)),
-            lambda entry, index: F.array_position(names, entry["key"]) == index + 1,
-        )
-        return F.transform(
-            last_of_each,
-            lambda entry: F.struct(
-                as_string(entry["key"]).alias("field_name"),
-                _json_type(entry["value"]).alias("json_type"),
-            ),
-        )
 
-    return _with_object(text, "map<string, string>", describe)
+def field_token(tokens: Column, name: str) -> Column:
+    """The token of a field that :func:`parse` kept by name. Of a repeated name the last counts."""
+    return tokens[_MARK + name]
 
 
-def is_string_or_null(token: Column) -> Column:
-    """Whether a field holds a string, holds null or is absent."""
-    return token.isNull() | token.startswith(_MARK)
+def field_types(tokens: Column) -> Column:
+    """All fields of an object as ``(field_name, json_type)``. Of a repeated name the last counts."""
+    names = F.reverse(F.map_keys(tokens))
+    last_of_each = F.filter(
+        F.reverse(F.map_entries(tokens)),
+        lambda entry, index: F.array_position(names, entry["key"]) == index + 1,
+    )
+    return F.transform(
+        last_of_each,
+        lambda entry: F.struct(
+            as_string(entry["key"]).alias("field_name"),
+            _json_type(entry["value"]).alias("json_type"),
+        ),
+    )
 
 
 def as_string(token: Column) -> Column:
@@ -82,73 +82,25 @@ def as_string(token: Column) -> Column:
 
 def as_integer(token: Column) -> Column:
     """The value of a 64-bit JSON integer; null for anything else, such as ``1.0`` or ``"1"``."""
-    return _as_number_text(token).try_cast("bigint")
+    return F.substring_index(token, _MARK, 1).try_cast("bigint")
 
 
 def as_money(token: Column) -> Column:
     """The amount in a number, or in a string that holds just one; null for anything else."""
-    quoted = as_string(token)
-    return F.when(quoted.rlike(rf"\A{NUMBER}\z"), parse_money(quoted)).otherwise(
-        parse_money(_as_number_text(token))
-    )
+    bare_or_quoted = rf"\A{_NUMBER}|(?<=\A[{_MARK}]){_NUMBER}\z"
+    return parse_money(F.regexp_extract(token, bare_or_quoted, 0))
 
 
 def string_literal(text: Column) -> Column:
     """``text`` as a quoted and escaped JSON string, or ``null``."""
     escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-    return F.when(~text.rlike(r'["\\\x00-\x1f]'), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(
-        escaped
-    )
+    return F.when(~text.rlike(r'["\\\x00-\x1f]'), quoted(text)).otherwise(escaped)
 
 
-def object_literal(members: Mapping[str, Column]) -> Column:
-    """A compact JSON object from columns that already hold JSON text."""
-    pairs = (F.concat(F.lit(f'"{name}":'), value) for name, value in members.items())
-    return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
-
-
-def _with_object(text: Column, object_type: str, use: Callable[[Column], Column]) -> Column:
-    """Apply ``use`` to the parsed object, if ``text`` is one object and nothing more.
-
-    The text is parsed as the first item of a list whose second item is an end mark. Input cannot
-    imitate the mark, because all of its names have become tokens.
-    """
-    tokens = F.regexp_replace(text, _STRING_OR_NUMBER, f'"$2{_MARK}$1"')
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), tokens, F.lit(',{"end":""}]}')),
-        f"items array<{object_type}>, corrupt string",
-        _STANDARD_ONLY,
-    )
-
-    def checked(result: Column) -> Column:
-        found, mark = F.get(result["items"], 0), F.get(result["items"], 1)
-        whole = result["corrupt"].isNull() & found.isNotNull() & mark["end"].isNotNull()
-        return F.when(whole, use(found))
-
-    # Binding the result to a lambda variable makes Spark parse once, not once per use.
-    return F.transform(F.array(parsed), checked)[0]
-
-
-def _sliced(text: Column, layout: Mapping[str, str]) -> Column:
-    """The tokens of an object known to be in the usual shape, found by counting quotes."""
-    tokens, quotes_passed = [], 0
-    for place, (name, pattern) in enumerate(layout.items(), start=1):
-        quotes_before = quotes_passed + (3 if pattern == STRING else 2)
-        piece = F.substring_index(F.substring_index(text, '"', quotes_before + 1), '"', -1)
-        if pattern == STRING:
-            token = F.concat(F.lit(_MARK), piece)
-            quotes_passed += 4
-        else:
-            number = F.substring_index(piece, "}" if place == len(layout) else ",", 1)
-            token = F.concat(F.substring_index(number, ":", -1), F.lit(_MARK))
-            quotes_passed += 2
-        tokens.append(token.alias(name))
-    return F.struct(*tokens)
-
-
-def _as_number_text(token: Column) -> Column:
-    is_number = token.endswith(_MARK) & ~token.startswith(_MARK)
-    return F.when(is_number, F.substring_index(token, _MARK, 1))
+def quoted(text: Column) -> Column:
+    """Text that needs no escapes as a JSON string."""
+    quote = F.lit('"')
+    return F.concat(quote, text, quote)
 
 
 def _json_type(token: Column) -> Column:

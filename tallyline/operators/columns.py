@@ -1,17 +1,17 @@
 """Control over how often an expensive column is computed."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns`` for new columns, but later filters reuse the computed values.
+def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, with ``columns`` moved to the end, where later filters reuse their values.
 
     Spark pushes a filter below a projection by pasting in the projected expressions, so filtering
     on three decoded fields would decode each record four times. It does not push through a
-    generator. Filters on the columns that were there before still reach the scan.
+    generator. Filters on the other columns still reach the scan.
     """
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))

@@ -38,7 +38,9 @@ class KeyedFold:
         where: Which records count.
         observe: Aggregates to report, by name, over all records ahead of ``where``.
         merge: Takes the states of two consecutive stretches of records and returns the state of
-            both. With it a hot key is folded block by block in parallel. Without it a key's steps
+            both. With it a hot key is folded block by block in parallel.
+        condense: Takes a batch of the records that count and returns fewer with the same effect.
+            Where states cannot be merged, this moves a hot key's work ahead of the steps, which
             can only run one after another.
     """
 
@@ -50,13 +52,14 @@ class KeyedFold:
     where: Column | None = None
     observe: Mapping[str, Column] = field(default_factory=dict)
     merge: Callable[[Any, Any], Any] | None = None
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
     def run(self, records: DataFrame, observation: Observation | None = None) -> DataFrame:
         """One row per key with its final state. ``observation`` receives ``observe``."""
-        return self.advance(self.steps(records, observation))
+        return self.advance(self.steps(self.admit(records, observation)))
 
-    def steps(self, records: DataFrame, observation: Observation | str | None = None) -> DataFrame:
-        """Observe and filter the records, and keep their key, position and inputs."""
+    def admit(self, records: DataFrame, observation: Observation | str | None = None) -> DataFrame:
+        """Observe the records and keep those that count. Works on streams."""
         if self.observe and observation is not None:
             metrics = (column.alias(name) for name, column in self.observe.items())
             records = records.observe(observation, *metrics)
@@ -64,15 +67,18 @@ class KeyedFold:
             records = records.where(self.where)
         for column in self.key.values():
             records = records.where(column.isNotNull())
-        return records.select(
-            F.struct(*(column.alias(name) for name, column in self.key.items())).alias("key"),
-            *POSITION,
-            *(column.alias(name) for name, column in zip(self._input_names(), self.inputs)),
-        )
+        return records
+
+    def steps(self, admitted: DataFrame) -> DataFrame:
+        """The key, position and inputs of each step to take for a batch of admitted records."""
+        records = self.condense(admitted) if self.condense else admitted
+        inputs = (column.alias(name) for name, column in zip(self._input_names(), self.inputs))
+        return records.select(F.struct(*self._key_columns()).alias("key"), *POSITION, *inputs)
 
-    def result_schema(self, steps: DataFrame) -> StructType:
+    def result_schema(self, records: DataFrame) -> StructType:
         """The key's columns followed by the state's."""
-        return StructType([*steps.schema["key"].dataType, *StructType.fromDDL(self.state_schema)])
+        key = records.select(*self._key_columns()).schema
+        return StructType([*key, *StructType.fromDDL(self.state_schema)])
 
     def advance(self, steps: DataFrame, states: DataFrame | None = None) -> DataFrame:
         """Apply ``steps``, continuing from any earlier results in ``states``."""
@@ -94,6 +100,9 @@ class KeyedFold:
             rows = earlier.unionByName(rows, allowMissingColumns=True)
         return self._fold(rows, ["key"]).select("key.*", f"{_STATE}.*")
 
+    def _key_columns(self) -> list[Column]:
+        return [column.alias(name) for name, column in self.key.items()]
+
     def _input_names(self) -> list[str]:
         return [f"input_{number}" for number in range(len(self.inputs))]
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.session import shuffle_partitions
+
 # Session settings. A key is hot if it has more rows than the first and a greater share of all rows
 # than the second, which defaults to the share of one shuffle partition.
 MIN_ROWS_SETTING = "spark.tallyline.hotKey.minRows"
@@ -51,7 +53,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys | None:
     """
     settings = rows.sparkSession.conf
     min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    tasks = max(int(settings.get("spark.sql.shuffle.partitions")), 4)
+    tasks = max(shuffle_partitions(rows.sparkSession), 4)
     min_share = float(settings.get(MIN_SHARE_SETTING, str(1 / tasks)))
 
     # The roll-up's grand total is the greatest count, so it comes first.

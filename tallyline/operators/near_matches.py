@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.session import shuffle_partitions
+
 
 def text_id(text: Column) -> Column:
     """A 128-bit digest that stands in for a text of any length in shuffles."""
@@ -20,7 +22,7 @@ def one_edit_links(texts: DataFrame, text: str) -> DataFrame:
     """
     value = F.col(text)
     # A stated number of partitions, because Spark would size them for the texts, not the patterns.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(texts.sparkSession)
     distinct = texts.select(value).distinct().repartition(tasks, value)
     # Blank 2i is put in after i code points; blank 2i + 1 replaces the code point that follows.
     blanks = distinct.withColumn("id", text_id(value)).withColumn(

@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 SUMMARY_COLUMNS = ("record_key", "client_name", "total_amount", "transaction_count", "latest_time")
 
 
-def as_summaries(
-    rows: DataFrame, *, key: Column, name: Column, amount: Column, time: Column, order: Column
-) -> DataFrame:
-    """Each row of any keyed feed as a summary of itself.
+def as_summary(
+    *, key: Column, name: Column, amount: Column, time: Column, order: Column
+) -> list[Column]:
+    """The columns that make a row of any keyed feed a summary of itself.
 
     ``order``, kept as ``arrival``, decides whose name is the last. ``amount`` must not be null.
     """
-    return rows.select(
+    return [
         key.alias("record_key"),
         name.alias("client_name"),
         amount.alias("total_amount"),
         F.lit(1).cast("bigint").alias("transaction_count"),
         time.alias("latest_time"),
         order.alias("arrival"),
-    )
+    ]
 
 
 def total_aggregates() -> list[Column]:

@@ -7,27 +7,19 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.local_time import month_start
 from tallyline.functions.sketches import distinct_sketch
-from tallyline.plans.bank.records import read_archived, usable_archive
+from tallyline.plans.bank.records import read_archived
 from tallyline.sources.files import read_table
 
 _QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 _SKETCH_MERGERS = 64
 
 
-def active_clients(archive: DataFrame, trailing_days: int = 30) -> DataFrame:
+def active_clients(transactions: DataFrame, trailing_days: int = 30) -> DataFrame:
     """Per day the exact number of transactions, and estimates of the distinct keys on that day,
     over the ``trailing_days`` and ever.
-
-    Copies need no shuffle here: they change neither a sketch of keys nor a bitmap of offsets.
     """
-    day = F.col("record_time").cast("date").alias("activity_date")
-    offsets = F.bitmap_construct_agg(F.bitmap_bit_position("record_offset"))
-    days = (
-        usable_archive(archive)
-        .groupBy(day, "partition_no", F.bitmap_bucket_number("record_offset"))
-        .agg(F.bitmap_count(offsets).alias("records"), distinct_sketch("record_key").alias("keys"))
-        .groupBy("activity_date")
-        .agg(F.sum("records").alias("transaction_count"), F.hll_union_agg("keys").alias("keys"))
+    days = transactions.groupBy(F.col("record_time").cast("date").alias("activity_date")).agg(
+        F.count("*").alias("transaction_count"), distinct_sketch("record_key").alias("keys")
     )
     # This window has no partitions, but its input is one sketch per calendar day.
     by_date = Window.orderBy(F.unix_date("activity_date"))
@@ -87,7 +79,7 @@ def frequent_keys(records: DataFrame, share: float = 0.002) -> DataFrame:
 
 def bank_active_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active clients per day, over 30 days and ever; the last is the size of the rollup's state."""
-    return active_clients(read_table(spark, data_dir, "bank_archive"))
+    return active_clients(read_archived(spark, data_dir, "record_time"))
 
 
 def bank_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions import strict_json
 from tallyline.functions.local_time import micros_between
 from tallyline.functions.money import exact_multiple, zero
-from tallyline.operators import running
+from tallyline.operators import json_records, running
 from tallyline.operators.hot_keys import find_hot_keys
 from tallyline.operators.screening import unfit_records
 from tallyline.plans.bank.records import (
@@ -101,15 +100,16 @@ def resent_transactions(records: DataFrame) -> DataFrame:
 
 def field_drift(records: DataFrame) -> DataFrame:
     """Each top-level JSON field and type in use: how often, since when, and if it is expected."""
-    fields = records.select("record_time", F.inline(strict_json.field_types(F.col("record_value"))))
+    expected = [field.name for field in TRANSACTION_FIELDS]
     return (
-        fields.groupBy("field_name", "json_type")
+        json_records.fields_found(records, TRANSACTION_FIELDS)
+        .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("record_count"),
             F.min("record_time").alias("first_seen"),
             F.max("record_time").alias("last_seen"),
         )
-        .withColumn("in_schema", F.col("field_name").isin(*TRANSACTION_FIELDS))
+        .withColumn("in_schema", F.col("field_name").isin(expected))
     )
 
 

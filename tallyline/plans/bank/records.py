@@ -3,24 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions import strict_json
-from tallyline.functions.local_time import local_time_text, parse_local_time
-from tallyline.functions.money import money_text
-from tallyline.functions.strict_json import NUMBER, STRING
-from tallyline.operators.columns import with_columns_once
-from tallyline.operators.rollup import as_summaries
+from tallyline.operators import json_records
+from tallyline.operators.json_records import AMOUNT, INTEGER, LOCAL_TIME, OPTIONAL_TEXT, Field
+from tallyline.operators.rollup import as_summary
 from tallyline.operators.screening import fit_records
 from tallyline.schemas import POSITION, position
 from tallyline.sources.files import read_table
 
 # The JSON fields of the input and output topics.
-TRANSACTION_FIELDS = {"clientName": STRING, "amount": NUMBER, "transactionDateTime": STRING}
-SUMMARY_FIELDS = {
-    "clientName": STRING,
-    "totalAmount": NUMBER,
-    "transactionCount": NUMBER,
-    "latestTransactionDateTime": STRING,
-}
+TRANSACTION_FIELDS = (
+    Field("clientName", "client_name", OPTIONAL_TEXT, "bad_name"),
+    Field("amount", "amount", AMOUNT, "bad_amount"),
+    Field("transactionDateTime", "transaction_time", LOCAL_TIME, "bad_time"),
+)
+SUMMARY_FIELDS = (
+    Field("clientName", "client_name", OPTIONAL_TEXT, "bad_name"),
+    Field("totalAmount", "total_amount", AMOUNT, "bad_amount"),
+    Field("transactionCount", "transaction_count", INTEGER, "bad_count"),
+    Field("latestTransactionDateTime", "latest_time", LOCAL_TIME, "bad_time"),
+)
 
 # Reasons that mean a value is there but unreadable. The others are "null_key" and "null_value".
 MALFORMED = ("not_object", "bad_amount", "bad_time", "bad_name")
@@ -31,29 +32,7 @@ def decode_transactions(records: DataFrame) -> DataFrame:
 
     ``reason`` is null if the value is well-formed, and otherwise the first thing wrong with it.
     """
-    value, tokens = F.col("record_value"), F.col("tokens")
-    typed = records.withColumn(
-        "tokens", strict_json.field_tokens(value, TRANSACTION_FIELDS)
-    ).withColumns(
-        {
-            "money": strict_json.as_money(tokens["amount"]),
-            "time": parse_local_time(strict_json.as_string(tokens["transactionDateTime"])),
-        }
-    )
-    reason = (
-        F.when(value.isNull(), "null_value")
-        .when(tokens.isNull(), "not_object")
-        .when(F.col("money").isNull(), "bad_amount")
-        .when(F.col("time").isNull(), "bad_time")
-        .when(~strict_json.is_string_or_null(tokens["clientName"]), "bad_name")
-    )
-    decoded = {
-        "client_name": strict_json.as_string(tokens["clientName"]),
-        "amount": F.col("money"),
-        "transaction_time": F.col("time"),
-        "reason": reason,
-    }
-    return with_columns_once(typed, decoded).drop("tokens", "money", "time")
+    return json_records.decode(records, TRANSACTION_FIELDS)
 
 
 def judge_records(records: DataFrame) -> DataFrame:
@@ -100,16 +79,16 @@ def read_archived(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return archived_transactions(read_table(spark, data_dir, "bank_archive"), *columns)
 
 
-def single_summaries(transactions: DataFrame) -> DataFrame:
-    """Each transaction as a summary of itself, ordered by its position."""
-    return as_summaries(
-        transactions,
+def single_summaries(transactions: DataFrame, *kept: str) -> DataFrame:
+    """Each transaction as a summary of itself, ordered by its position, plus ``kept`` columns."""
+    summary = as_summary(
         key=F.col("record_key"),
         name=F.col("client_name"),
         amount=F.col("amount"),
         time=F.col("transaction_time"),
         order=position(),
     )
+    return transactions.select(*summary, *kept)
 
 
 def decode_summaries(log: DataFrame) -> DataFrame:
@@ -118,50 +97,20 @@ def decode_summaries(log: DataFrame) -> DataFrame:
     ``status`` is ``summary``, ``deleted`` (a null value) or ``malformed``; the four columns are
     null unless it is the first.
     """
-    value, tokens, summary = F.col("record_value"), F.col("tokens"), F.col("summary")
-    time = parse_local_time(strict_json.as_string(tokens["latestTransactionDateTime"]))
-    fields = {
-        "client_name": strict_json.as_string(tokens["clientName"]),
-        "total_amount": strict_json.as_money(tokens["totalAmount"]),
-        "transaction_count": strict_json.as_integer(tokens["transactionCount"]),
-        "latest_time": time,
-    }
-    typed = log.withColumn("tokens", strict_json.field_tokens(value, SUMMARY_FIELDS)).withColumn(
-        "summary", F.struct(*(column.alias(name) for name, column in fields.items()))
-    )
-    whole = (
-        strict_json.is_string_or_null(tokens["clientName"])
-        & summary["total_amount"].isNotNull()
-        & summary["transaction_count"].isNotNull()
-        & summary["latest_time"].isNotNull()
+    whole = F.isnull("reason")
+    status = F.when(whole, "summary").when(F.isnull("record_value"), "deleted")
+    return json_records.decode(log, SUMMARY_FIELDS).select(
+        *log.columns,
+        status.otherwise("malformed").alias("status"),
+        *(F.when(whole, F.col(field.column)).alias(field.column) for field in SUMMARY_FIELDS),
     )
-    decoded = {
-        "status": F.when(value.isNull(), "deleted").when(whole, "summary").otherwise("malformed"),
-        **{name: F.when(whole, summary[name]) for name in fields},
-    }
-    return with_columns_once(typed, decoded).drop("tokens", "summary")
 
 
 def transaction_json() -> Column:
     """``client_name``, ``amount`` and ``transaction_time`` as a value for the input topic."""
-    values = [
-        strict_json.string_literal(F.col("client_name")),
-        money_text(F.col("amount")),
-        _time_literal("transaction_time"),
-    ]
-    return strict_json.object_literal(dict(zip(TRANSACTION_FIELDS, values))).alias("record_value")
+    return json_records.encode(TRANSACTION_FIELDS)
 
 
 def summary_json() -> Column:
     """A summary's four columns as a value for the output topic."""
-    values = [
-        strict_json.string_literal(F.col("client_name")),
-        money_text(F.col("total_amount")),
-        F.col("transaction_count").cast("string"),
-        _time_literal("latest_time"),
-    ]
-    return strict_json.object_literal(dict(zip(SUMMARY_FIELDS, values))).alias("record_value")
-
-
-def _time_literal(name: str) -> Column:
-    return F.concat(F.lit('"'), local_time_text(F.col(name)), F.lit('"'))
+    return json_records.encode(SUMMARY_FIELDS)

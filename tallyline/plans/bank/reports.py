@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.local_time import month_start
 from tallyline.functions.money import distance, from_units, to_units, zero
 from tallyline.operators.components import with_component
+from tallyline.operators.group_totals import with_group_totals
 from tallyline.operators.hot_keys import find_hot_keys
 from tallyline.operators.medians import with_median_by_bracketing, with_median_by_sorting
 from tallyline.operators.ranking import top_per_group
@@ -80,14 +81,15 @@ def linked_clients(transactions: DataFrame) -> DataFrame:
     keys = pairs.groupBy("record_key").agg(
         F.sum("amount").alias("amount"), F.sum("transactions").alias("transactions")
     )
+    totals = {
+        "group_key": F.min("record_key"),
+        "group_keys": F.count("*"),
+        "group_total_amount": F.sum("amount"),
+        "group_transaction_count": F.sum("transactions"),
+    }
     members = with_component(keys, "record_key", links)
-    groups = members.groupBy("component").agg(
-        F.min("record_key").alias("group_key"),
-        F.count("*").alias("group_keys"),
-        F.sum("amount").alias("group_total_amount"),
-        F.sum("transactions").alias("group_transaction_count"),
-    )
-    return members.select("record_key", "component").join(groups, "component").drop("component")
+    groups = with_group_totals(members, "component", "record_key", totals)
+    return groups.select("record_key", *totals)
 
 
 def amount_outliers(archive: DataFrame, factor: int = 20, min_transactions: int = 20) -> DataFrame:

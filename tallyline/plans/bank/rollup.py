@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.local_time import local_time_text
-from tallyline.operators.rollup import merge_summaries
-from tallyline.operators.screening import fit_records, unfit_records
+from tallyline.operators.rollup import merge_summaries, total_aggregates
+from tallyline.operators.screening import QUARANTINE_COLUMNS, fit_records
 from tallyline.plans.bank.records import (
     MALFORMED,
     decode_summaries,
@@ -13,10 +13,11 @@ from tallyline.plans.bank.records import (
     single_summaries,
     summary_json,
 )
+from tallyline.schemas import position
 from tallyline.session import new_run_folder
 from tallyline.sinks.batch_log import replace_tables
 from tallyline.sources.files import read_table, stream_table
-from tallyline.storage import Location
+from tallyline.storage import Location, materialise
 from tallyline.streaming.intake import Intake, RollupOutputs, start_intake
 from tallyline.streaming.job import StreamJob
 
@@ -35,19 +36,42 @@ _SAVED_STATE = """struct<
 
 def summarise(transactions: DataFrame) -> DataFrame:
     """One summary per key of decoded transactions, in batch or as a stream."""
-    return merge_summaries(single_summaries(transactions))
+    if transactions.isStreaming:
+        return merge_summaries(single_summaries(transactions))
+    return merge_summaries(_partial_summaries(transactions))
 
 
 def rebuild_summaries(records: DataFrame, output: str) -> DataFrame:
     """Rebuild all client summaries from a dump of the transaction topic.
 
     Replaces the tables ``summaries`` and ``quarantine`` under ``output``, and returns the first.
+    The dump is read and decoded once: an unfit record passes the first aggregate as its own group.
     """
-    judged = judge_records(records)
-    tables = {SUMMARIES: summarise(fit_records(judged)), "quarantine": unfit_records(judged)}
+    unfit = F.when(F.isnotnull("reason"), F.struct(*QUARANTINE_COLUMNS))
+    judged = judge_records(records).withColumn("unfit", unfit).fillna(0, "amount")
+    groups = materialise(_partial_summaries(judged, "unfit"), "partial-summaries")
+    tables = {
+        SUMMARIES: merge_summaries(groups.where(F.isnull("unfit"))),
+        "quarantine": groups.where(F.isnotnull("unfit")).select("unfit.*"),
+    }
     return replace_tables(tables, output)[SUMMARIES]
 
 
+def _partial_summaries(transactions: DataFrame, *apart: str) -> DataFrame:
+    """One summary per key, name, partition and value of the columns ``apart``.
+
+    Spark sorts the input of an aggregate that keeps a name. Grouping by the name instead leaves
+    only numbers, which it adds up in a hash table. A stream cannot chain two aggregates like this.
+    """
+    partition, last_offset = F.col("arrival.partition_no"), F.max("arrival.record_offset")
+    return (
+        single_summaries(transactions, *apart)
+        .groupBy("record_key", "client_name", partition, *apart)
+        .agg(*total_aggregates(), last_offset.alias("record_offset"))
+        .withColumn("arrival", position())
+    )
+
+
 def start_text_rollup(job: StreamJob, records: DataFrame, strict: bool = False) -> RollupOutputs:
     """Keep client summaries from JSON transactions and publish each change as keyed JSON text.
 

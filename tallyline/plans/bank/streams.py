@@ -1,13 +1,8 @@
-"""Further streaming jobs on the transaction topic: landing, resend-proof totals and balances."""
-
-from dataclasses import dataclass
-from decimal import Context, Decimal
+"""Further streaming jobs on the transaction topic: landing, and totals without resends."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.money import MONEY
-from tallyline.operators.fold import KeyedFold
 from tallyline.operators.rollup import total_aggregates
 from tallyline.operators.screening import fit_records, unfit_records
 from tallyline.plans.bank.records import accepted_transactions, decode_transactions
@@ -15,10 +10,7 @@ from tallyline.schemas import POSITION
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.files import stream_table
 from tallyline.streaming.job import AppendedTable, StreamJob
-from tallyline.streaming.merge import first_sightings, merge_batch, start_fold
-
-# Python's default context would keep only 28 digits of a sum.
-_EXACT = Context(prec=MONEY.precision + 1)
+from tallyline.streaming.merge import first_sightings, merge_batch
 
 
 def start_landing(job: StreamJob, records: DataFrame) -> AppendedTable:
@@ -69,48 +61,6 @@ def start_deduplicated_rollup(job: StreamJob, records: DataFrame) -> KeyedTable:
     return table
 
 
-@dataclass
-class Account:
-    """A balance that never goes below zero, and what it took to keep it so."""
-
-    balance: Decimal = Decimal(0)
-    applied_count: int = 0
-    declined_count: int = 0
-    first_declined_offset: int | None = None
-
-
-def apply_or_decline(account: Account, amount: Decimal, offset: int) -> Account:
-    """Book an amount, unless it is a debit that the balance cannot cover."""
-    balance = _EXACT.add(account.balance, amount)
-    if balance >= 0:
-        account.balance = balance
-        account.applied_count += 1
-    else:
-        account.declined_count += 1
-        if account.first_declined_offset is None:
-            account.first_declined_offset = offset
-    return account
-
-
-def balance_fold() -> KeyedFold:
-    """An :class:`Account` per partition and key, over accepted transactions."""
-    return KeyedFold(
-        key={"partition_no": F.col("partition_no"), "record_key": F.col("record_key")},
-        inputs=[F.col("amount"), F.col("record_offset")],
-        state_schema=(
-            "balance decimal(38,20), applied_count bigint, declined_count bigint, "
-            "first_declined_offset bigint"
-        ),
-        start=Account,
-        step=apply_or_decline,
-    )
-
-
-def start_balances(job: StreamJob, records: DataFrame) -> KeyedTable:
-    """Keep a balance per partition and key, declining the debits that it cannot cover."""
-    return start_fold(job, "balances", balance_fold(), accepted_transactions(records))
-
-
 def bank_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of all well-formed transactions, landed from the raw stream."""
     with StreamJob.one_off(spark, "bank-landing") as job:
@@ -123,10 +73,3 @@ def bank_rollup_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     with StreamJob.one_off(spark, "bank-dedup") as job:
         table = start_deduplicated_rollup(job, stream_table(spark, data_dir, "bank_records"))
     return table.read()
-
-
-def bank_balance_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final balances without overdrafts, with the numbers of applied and declined records."""
-    with StreamJob.one_off(spark, "bank-balances") as job:
-        table = start_balances(job, stream_table(spark, data_dir, "bank_records"))
-    return table.read()

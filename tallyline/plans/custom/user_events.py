@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.rollup import as_summaries, merge_summaries
+from tallyline.operators.rollup import as_summary, merge_summaries
 from tallyline.sources.files import read_table
 
 # Larger values are taken for errors. NaN and the infinities are not below this limit either.
@@ -18,15 +18,14 @@ def summarise_users(events: DataFrame) -> DataFrame:
     usable = events.where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull() & (F.abs("value") < _VALUE_LIMIT)
     )
-    summaries = as_summaries(
-        usable,
+    summary = as_summary(
         key=F.col("user_id"),
         name=F.col("event_type"),
         amount=F.col("value").cast("decimal(38,2)"),
         time=F.col("ts"),
         order=F.struct("event_id", "event_type"),
     )
-    return merge_summaries(summaries).toDF(
+    return merge_summaries(usable.select(*summary)).toDF(
         "user_id", "last_event_type", "total_amount", "event_count", "latest_time"
     )
 

@@ -13,7 +13,7 @@ from tallyline.functions.avro_frames import (
     frame_schema_id,
 )
 from tallyline.functions.avro_records import decode_record
-from tallyline.operators.columns import with_columns_once
+from tallyline.operators.columns import computed_once
 from tallyline.schemas import POSITION
 
 # The Avro fields of the input and output topics, with their Spark types.
@@ -116,4 +116,5 @@ def _decode(
         .otherwise(F.coalesce(record["status"], F.lit("unknown_schema")))
     )
     values = {column: record[field] for column, field in zip(columns, fields)}
-    return with_columns_once(decoded, {"status": status, **values}).drop("record", "schema_json")
+    typed = decoded.withColumns({"status": status, **values}).drop("record", "schema_json")
+    return computed_once(typed, ["status", *values])

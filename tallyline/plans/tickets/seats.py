@@ -78,19 +78,22 @@ def grant_if_free(office: BoxOffice, seats: list[str | None], requests: int) ->
     return office
 
 
-def first_come_grants(sales: DataFrame) -> DataFrame:
-    """Grant each title's sales in arrival order, refusing any that overlaps a granted one.
+def distinct_selections(sales: DataFrame) -> DataFrame:
+    """The first sale of each title and selection of seats, with the number of ``requests`` for it.
 
-    Whatever happens to the first sale of some seats, every later sale of the same seats is refused.
-    Those are only counted, in parallel, so the steps that must run in turn are as many as a title
-    has distinct seat selections, not sales.
+    Whatever happens to that sale, every later one of the same seats is refused. Those are only
+    counted, in parallel, so a title takes as many steps as it has selections, not sales.
     """
     first = F.min(F.struct(*POSITION, "seats")).alias("first")
-    selections = (
+    return (
         sales.groupBy("movie_title", F.sort_array("seats"))
         .agg(first, F.count("*").alias("requests"))
         .select("movie_title", "first.*", "requests")
     )
+
+
+def first_come_grants(sales: DataFrame) -> DataFrame:
+    """Grant each title's sales in arrival order, refusing any that overlaps a granted one."""
     fold = KeyedFold(
         key={"movie_title": F.col("movie_title")},
         inputs=[F.col("seats"), F.col("requests")],
@@ -100,8 +103,9 @@ def first_come_grants(sales: DataFrame) -> DataFrame:
         ),
         start=BoxOffice,
         step=grant_if_free,
+        condense=distinct_selections,
     )
-    return fold.run(selections)
+    return fold.run(sales)
 
 
 def ticket_seat_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:

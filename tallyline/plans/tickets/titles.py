@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.text import folded
 from tallyline.operators.components import with_component
+from tallyline.operators.group_totals import with_group_totals
 from tallyline.operators.near_matches import one_edit_links, text_id
 from tallyline.plans.tickets.records import valid_sales
 from tallyline.sources.files import read_table
@@ -30,13 +31,13 @@ def title_clusters(sales: DataFrame, min_length: int = 8) -> DataFrame:
         "form_id",
         one_edit_links(forms, "form"),
     )
-    best_first = F.struct(-F.col("tickets"), "movie_title")
-    clusters = members.groupBy("component").agg(
-        F.min_by("movie_title", best_first).alias("main_title"),
-        F.count("*").alias("cluster_titles"),
-        F.sum("tickets").alias("cluster_tickets"),
-    )
-    return members.join(clusters, "component").drop("component", "form_id")
+    totals = {
+        "main_title": F.min_by("movie_title", F.struct(-F.col("tickets"), "movie_title")),
+        "cluster_titles": F.count("*"),
+        "cluster_tickets": F.sum("tickets"),
+    }
+    clusters = with_group_totals(members, "component", "movie_title", totals)
+    return clusters.select("movie_title", "tickets", *totals)
 
 
 def ticket_title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,19 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Sizing is left to ``spark-submit`` unless given in ``settings``."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    settings = settings or {}
+    builder = SparkSession.builder.appName(name).config(map={**_SESSION_DEFAULTS, **settings})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -32,6 +39,11 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, and give their results in order.
 

@@ -15,12 +15,15 @@ from tallyline.session import default_settings, new_run_folder
 from tallyline.sinks.batch_log import BatchLog
 from tallyline.sinks.keyed_table import DEFAULT_SNAPSHOT_EVERY, KeyedTable
 
-# Rollup state never expires, so by default it lives off the heap and only its changes are uploaded.
-STATE_DEFAULTS = {
+# What streaming queries start with, unless the session says otherwise.
+STREAM_DEFAULTS = {
+    # Rollup state never expires, so it lives off the heap and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Isolated queries would each compile their code anew and start Python workers of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _POLL_SECONDS = 0.2
@@ -143,7 +146,7 @@ class StreamJob:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.queryName(self.path(name)).trigger(**trigger)
-        with default_settings(self.spark, STATE_DEFAULTS):
+        with default_settings(self.spark, STREAM_DEFAULTS):
             self.queries.append(writer.start(checkpointLocation=self.checkpoint(name)))
 
     def _call_watchers(self) -> None:

@@ -41,13 +41,13 @@ def start_fold(job: StreamJob, name: str, fold: KeyedFold, records: DataFrame) -
     partition part of the key for a result that does not depend on it. What the fold observes shows
     in the query's progress, under ``name``.
     """
-    steps = fold.steps(records, observation=name)
-    table = job.table(name, fold.result_schema(steps), list(fold.key))
+    table = job.table(name, fold.result_schema(records), list(fold.key))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, batch, batch_id, ["key.*"], lambda old, new: fold.advance(new, old))
+        steps = fold.steps(batch)
+        merge_batch(table, steps, batch_id, ["key.*"], lambda old, new: fold.advance(new, old))
 
-    job.each_batch(name, steps, advance)
+    job.each_batch(name, fold.admit(records, observation=name), advance)
     return table
 
 

@@ -6,7 +6,7 @@ from statistics import mean
 
 from pyspark.sql import functions as F
 
-from tallyline.plans.bank import handover, producers, streams, windows
+from tallyline.plans.bank import balances, handover, producers, streams, windows
 from tallyline.schemas import ARCHIVED_TRANSACTIONS, CONSUMER_COMMITS, TEXT_RECORDS
 from tallyline.streaming.job import StreamJob
 from tests import by_hand
@@ -72,13 +72,33 @@ def test_a_resend_has_the_same_key_and_the_very_same_text(spark, tmp_path):
 def test_a_balance_is_exact_and_may_reach_but_not_pass_zero(spark, tmp_path):
     amounts = ["-1", "1e17", "1e-20", "-1e17", "-2e-20", "-1e-20"]
     rows = in_sequence(*(paid("10:00", amount) for amount in amounts))
-    table = run(spark, tmp_path, streams.start_balances, rows[2::-1], rows[:2:-1])
+    table = run(spark, tmp_path, balances.start_balances, rows[2::-1], rows[:2:-1])
     assert_same_rows(table.read(), [(0, "Ann", 0, 4, 2, 0)])
 
 
+def test_declined_debits_may_add_up_to_more_than_an_amount_can_hold(spark, tmp_path):
+    amounts = ["5", "-9e17", "-9e17", "-2", "9e17", "-9e17", "9e17", "-4", "-9e17", "1"]
+    rows = in_sequence(*(paid("10:00", amount) for amount in amounts))
+    table = run(spark, tmp_path, balances.start_balances, rows)
+    assert_same_rows(table.read(), [(0, "Ann", 9 * 10**17, 7, 3, 1)])
+
+
+def test_a_solvent_hot_key_takes_few_steps(spark):
+    offset = F.col("id")
+    transactions = spark.range(200_000).select(
+        F.lit("hot").alias("record_key"),
+        F.lit(0).alias("partition_no"),
+        offset.alias("record_offset"),
+        (F.xxhash64(offset) % 100 + 20).cast("decimal(38,20)").alias("amount"),
+    )
+    steps = balances.merge_covered_runs(transactions).collect()
+    assert sum(step.records for step in steps) == 200_000
+    assert len(steps) < 100
+
+
 def test_sample_balances_equal_those_by_hand(spark, sample_dir):
     expected = by_hand.balances(by_hand.table_rows(sample_dir, "bank_records"))
-    assert_same_rows(streams.bank_balance_fold_stream(spark, sample_dir), expected)
+    assert_same_rows(balances.bank_balance_fold_stream(spark, sample_dir), expected)
 
 
 def test_landing_keeps_keyless_records_and_quarantines_bad_values(spark, tmp_path):

@@ -6,10 +6,14 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
-from tallyline.functions.strict_json import field_types
-from tallyline.plans.bank.records import decode_summaries, decode_transactions, transaction_json
+from tallyline.operators.json_records import fields_found
+from tallyline.plans.bank.records import (
+    TRANSACTION_FIELDS,
+    decode_summaries,
+    decode_transactions,
+    transaction_json,
+)
 from tests import by_hand
 from tests.support import assert_same_rows, frame, transaction
 
@@ -27,6 +31,12 @@ TIMES = """2024-02-29T23:59 2023-02-29T10:00 2024-06-01T24:00:00 2024-06-01T10:0
     2024-06-01T10:00:00Z 2024-06-01T10:00:00+02:00 0000-01-01T00:00 0001-01-01T00:00
     9999-12-31T23:59:59.999999999 1582-10-10T00:00 2024-6-1T10:00 2024-06-01t10:00
     2025-03-09T02:30:00 2024-06-01T10:00\\n""".split() + ["2024-06-01 10:00:00", ""]
+CALENDAR = [
+    f"{year}-{month:02}-{day:02}T10:00"
+    for year in (1900, 2000, 2023, 2024)
+    for month in range(14)
+    for day in range(33)
+] + [f"2024-06-01T{hour:02}:{rest}" for hour in range(26) for rest in ("59:59", "60:00", "00:60")]
 SHAPES = [
     None,
     "",
@@ -97,6 +107,7 @@ def values(spark, texts):
         pytest.param([transaction("Ann", amount) for amount in AMOUNTS], id="amounts"),
         pytest.param([" " + transaction("Ann", amount) for amount in AMOUNTS], id="padded"),
         pytest.param([transaction("Ann", 1, time) for time in TIMES], id="times"),
+        pytest.param([transaction("Ann", 1, time) for time in CALENDAR], id="calendar"),
         pytest.param([transaction(name, 1) for name in NAMES], id="escaped names"),
         pytest.param([GOOD.replace("Ann", name) for name in NAMES[1:]], id="raw names"),
         pytest.param(SHAPES, id="shapes"),
@@ -114,13 +125,12 @@ def test_decoding_agrees_with_a_strict_parser(spark, texts):
 def test_field_types_agree_with_a_strict_parser(spark):
     kinds = {str: "string", Decimal: "number", bool: "boolean", dict: "object", list: "array"}
     texts = SHAPES[1:] + corrupted_texts(3000)
-    found = values(spark, texts).select("*", field_types(F.col("record_value")))
-    for text, fields in found.collect():
-        expected = by_hand.json_object(text)
-        if expected is None:
-            assert fields is None, text[:200]
-        else:
-            assert_same_rows(fields, [(n, kinds.get(type(v), "null")) for n, v in expected.items()])
+    expected = [
+        (text, name, kinds.get(type(value), "null"))
+        for text in texts
+        for name, value in (by_hand.json_object(text) or {}).items()
+    ]
+    assert_same_rows(fields_found(values(spark, texts), TRANSACTION_FIELDS), expected)
 
 
 def test_encoded_transactions_read_back_exactly(spark):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyline.operators.rollup import SUMMARY_COLUMNS
-from tallyline.plans.bank import handover, streams, windows
+from tallyline.plans.bank import balances, handover, streams, windows
 from tallyline.plans.bank import rollup as bank
 from tallyline.plans.bank import summary_log as bank_log
 from tallyline.plans.catalog import statement
@@ -127,7 +127,7 @@ def test_bank_rollup_from_commits(spark, sample_dir, rough_ride, expected):
 
 
 def test_balances(sample_dir, rough_ride):
-    table = rough_ride("bank_records", streams.start_balances, in_offset_order=True)
+    table = rough_ride("bank_records", balances.start_balances, in_offset_order=True)
     assert_same_rows(table.read(), by_hand.balances(by_hand.table_rows(sample_dir, "bank_records")))
 
 
