@@ -1,21 +1,29 @@
-"""The command line: one subcommand per job, with an option for each of its parameters."""
+"""The command line: one subcommand per job, with an option for each of its parameters.
+
+To offer another job, add it to ``COMMANDS``. Its docstring becomes the help text and its parameters
+become options. ``spark`` and ``job`` are supplied, and DataFrames are opened from their addresses.
+"""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline import viewing
-from tallyline.plans.bank import balances, handover, producers, quality, streams, windows
+from tallyline.plans.bank import balances, handover, quality, repair, streams, windows
+from tallyline.plans.bank import producers as bank_producers
 from tallyline.plans.bank import rollup as bank
 from tallyline.plans.bank import summary_log as bank_log
-from tallyline.plans.operations import live
+from tallyline.plans.operations import live, reconciliation
 from tallyline.plans.tickets import charts, feeds, seats
+from tallyline.plans.tickets import producers as ticket_producers
 from tallyline.plans.tickets import rollup as tickets
 from tallyline.plans.tickets import summary_log as ticket_log
+from tallyline.plans.tickets.records import builtin_schemas
 from tallyline.schemas import (
     ARCHIVED_TRANSACTIONS,
     BINARY_RECORDS,
@@ -26,8 +34,16 @@ from tallyline.schemas import (
     WRITER_SCHEMAS,
 )
 from tallyline.session import build_session
-from tallyline.sources.files import read_dump, stream_dump
-from tallyline.sources.kafka import SCHEME, KafkaTopic, read_topic, stream_topic
+from tallyline.sinks.kafka import replay
+from tallyline.sources.files import DEFAULT_FILES_PER_BATCH, read_dump, stream_dump
+from tallyline.sources.kafka import (
+    DEFAULT_RECORDS_PER_BATCH,
+    SCHEME,
+    KafkaTopic,
+    is_kafka_address,
+    read_topic,
+    stream_topic,
+)
 from tallyline.streaming.job import StreamJob
 
 
@@ -54,6 +70,7 @@ COMMANDS = {
     "bank-typed-rollup": Command(bank.start_typed_rollup, _RECORDS),
     "bank-rebuild": Command(bank.rebuild_summaries, tables=_RECORDS),
     "bank-state": Command(bank.read_saved_state),
+    "bank-reconcile": Command(reconciliation.reconcile_bank, tables=_RECORDS),
     "bank-backfill": Command(handover.start_backfilled_rollup, _RECORDS, _ARCHIVE),
     "bank-take-over": Command(handover.start_rollup_from_commits, _RECORDS, _COMMITS),
     "bank-merge": Command(handover.merge_into_summaries, tables=_BANK_LOG | _ARCHIVE),
@@ -64,44 +81,86 @@ COMMANDS = {
     "bank-alerts": Command(windows.start_velocity_alerts, _RECORDS),
     "bank-sessions": Command(windows.start_sessions, _RECORDS),
     "bank-quarantine": Command(quality.quarantine_records, tables=_RECORDS),
+    "bank-repair": Command(repair.publish_repairs, tables=_RECORDS),
     "bank-monitor": Command(bank_log.start_monitor, _BANK_LOG),
     "bank-compact": Command(bank_log.compact_log, tables=_BANK_LOG),
-    "bank-publish": Command(producers.publish_transactions, tables=_ARCHIVE),
-    "bank-generate": Command(producers.generate_load),
-    "bank-load": Command(producers.start_load),
+    "bank-publish": Command(bank_producers.publish_transactions, tables=_ARCHIVE),
+    "bank-generate": Command(bank_producers.generate_load),
+    "bank-load": Command(bank_producers.start_load),
     "ticket-typed-rollup": Command(tickets.start_typed_rollup, _EVENTS),
     "ticket-avro-rollup": Command(tickets.start_avro_rollup, _FRAMES, _SCHEMAS),
     "ticket-rebuild": Command(tickets.rebuild_summaries, tables=_EVENTS),
+    "ticket-reconcile": Command(reconciliation.reconcile_tickets, tables=_EVENTS),
     "ticket-warm-start": Command(tickets.start_warm_rollup, _EVENTS, _TICKET_LOG),
     "ticket-ledger": Command(seats.start_seat_ledger, _EVENTS),
     "ticket-seat-estimates": Command(seats.start_seat_estimates, _EVENTS),
     "ticket-trending": Command(charts.start_trending_board, _EVENTS),
     "ticket-quarantine": Command(feeds.quarantine_events, tables=_EVENTS),
     "ticket-decode": Command(feeds.decode_frames, tables=_FRAMES | _SCHEMAS),
-    "ticket-publish": Command(feeds.publish_sell_events, tables=_EVENTS),
+    "ticket-publish": Command(ticket_producers.publish_sell_events, tables=_EVENTS),
+    "ticket-sample": Command(ticket_producers.publish_sample),
     "ticket-monitor": Command(ticket_log.start_monitor, _TICKET_LOG),
     "ticket-avro-monitor": Command(ticket_log.start_frame_monitor, _FRAMES, _SCHEMAS),
     "ticket-compact": Command(ticket_log.start_current_table, _TICKET_LOG),
     "update-feeds": Command(live.start_update_feeds, _RECORDS | _FRAMES, _SCHEMAS),
     "measured-rollups": Command(live.start_measured_rollups, _RECORDS | _EVENTS),
+    "replay": Command(replay, tables={"records": BINARY_RECORDS}),
     "list": Command(viewing.list_queries),
     "query": Command(viewing.run_query),
     "show": Command(viewing.current_rows),
     "tail": Command(viewing.start_tail),
+    "expired": Command(viewing.list_expired),
+}
+
+_KAFKA_ADDRESS = f"{SCHEME}host:port/topic"
+
+_OPTION_HELP = {
+    "batch_id": "number of this batch; one that is already stored is not applied again",
+    "consumer_group": "the reader to take over from",
+    "count": "number of transactions",
+    "data_dir": "folder that holds the tables",
+    "folder": "any Parquet folder that a job appends to",
+    "gap": "longest pause within a session",
+    "grace": "how long after the end of its hour a transaction may be sent",
+    "home": "the --output of the rollup",
+    "kafka_topic": _KAFKA_ADDRESS,
+    "key": "key columns of a streaming job's table, with commas between",
+    "length": "length of a window",
+    "name": "name of the query",
+    "output": "folder to write to",
+    "partitions": "number of partitions of the published log",
+    "per_second": "transactions per second",
+    "rows": "most rows to print of each batch",
+    "schema_id": "schema id for the header of published frames",
+    "seed": "the same seed gives the same amounts",
+    "size": "number of titles on a board",
+    "slide": "time between the starts of two windows",
+    "strict": "fail on an unreadable record",
+    "table": "folder of an output table",
+    "threshold": "fewest debits that raise an alert",
+    "topic": f"where to deliver updates: a folder or {_KAFKA_ADDRESS}",
+    "bank_topic": f"where to deliver client summaries: a folder or {_KAFKA_ADDRESS}",
+    "ticket_topic": f"where to deliver movie summaries: a folder or {_KAFKA_ADDRESS}",
+    "topic_name": "the topic as the commits name it",
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands. Help texts are the jobs' docstrings."""
+    """The parser for all commands."""
     parser = argparse.ArgumentParser("tallyline", description="Keyed rollups over record logs.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         about = inspect.getdoc(command.job).replace("``", "")
         options = commands.add_parser(name, help=about.split("\n\n")[0], description=about)
         for parameter in inspect.signature(command.job).parameters.values():
-            _add_option(options, command, parameter)
+            if parameter.name == "job":
+                _add_streaming_options(options, command)
+            elif parameter.name != "spark":
+                _add_option(options, command, parameter)
     return parser
 
 
@@ -120,51 +179,74 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = dict(setting.split("=", 1) for setting in given.conf)
     spark = build_session(given.command, given.master, settings)
     arguments = {name: _argument(spark, command, name, given) for name in parameters}
-    if "job" in arguments:
-        with arguments["job"].stopping_on_signals(), arguments["job"]:
+    if job := arguments.get("job"):
+        with job.stopping_on_signals(), job:
             command.job(**arguments)
-    else:
-        command.job(**arguments).show(truncate=60)
+    elif (result := command.job(**arguments)) is not None:
+        result.show(truncate=60)
+
+
+def _add_streaming_options(options: argparse.ArgumentParser, command: Command) -> None:
+    options.add_argument("--output", required=True, help="folder for outputs and checkpoints")
+    options.add_argument("--interval", default="1 second", help="time between commits")
+    options.add_argument("--once", action="store_true", help="end after the present input")
+    if command.streams:
+        options.add_argument(
+            "--files-per-batch",
+            type=int,
+            default=DEFAULT_FILES_PER_BATCH,
+            help="most files of a folder in one commit (default: %(default)s)",
+        )
+        options.add_argument(
+            "--records-per-batch",
+            type=int,
+            default=DEFAULT_RECORDS_PER_BATCH,
+            help="most records of a Kafka topic in one commit (default: %(default)s)",
+        )
 
 
 def _add_option(
     options: argparse.ArgumentParser, command: Command, parameter: inspect.Parameter
 ) -> None:
-    name, flag = parameter.name, "--" + parameter.name.replace("_", "-")
-    if name == "spark":
-        return
-    if name == "job":
-        options.add_argument("--output", required=True, help="folder for outputs and checkpoints")
-        options.add_argument("--interval", default="1 second", help="time between commits")
-        options.add_argument("--once", action="store_true", help="end after the present input")
+    name, kind = parameter.name, parameter.annotation
+    flag = "--" + name.replace("_", "-")
+    if name == "schemas":
+        options.add_argument(flag, help="Parquet table of writer schemas (default: the built-in)")
     elif name in command.streams or name in command.tables:
-        options.add_argument(flag, required=True, help=f"Parquet path or {SCHEME}host:port/topic")
-    elif parameter.annotation is bool:
-        options.add_argument(flag, action="store_true")
+        options.add_argument(flag, required=True, help=f"Parquet path or {_KAFKA_ADDRESS}")
+    elif kind is bool:
+        options.add_argument(flag, action="store_true", help=_OPTION_HELP[name])
     elif parameter.default is parameter.empty:
-        options.add_argument(flag, type=parameter.annotation, required=True)
+        options.add_argument(flag, type=kind, required=True, help=_OPTION_HELP[name])
     else:
-        options.add_argument(
-            flag, type=parameter.annotation, default=parameter.default, help="default: %(default)r"
-        )
+        about = _OPTION_HELP[name] + ("" if parameter.default == "" else " (default: %(default)s)")
+        options.add_argument(flag, type=kind, default=parameter.default, help=about)
 
 
-def _argument(spark: SparkSession, command: Command, name: str, given: argparse.Namespace):
+def _argument(spark: SparkSession, command: Command, name: str, given: argparse.Namespace) -> Any:
     if name == "spark":
         return spark
     if name == "job":
         return StreamJob(spark, given.output, None if given.once else given.interval)
     value = getattr(given, name)
+    if name == "schemas" and value is None:
+        return builtin_schemas(spark)
     if name in command.streams:
-        return _open(spark, value, command.streams[name], stream_topic, stream_dump)
+        return _open_stream(spark, value, command.streams[name], given)
     if name in command.tables:
-        return _open(spark, value, command.tables[name], read_topic, read_dump)
+        return _open_table(spark, value, command.tables[name])
     return value
 
 
-def _open(
-    spark: SparkSession, address: str, schema: str, from_topic: Callable, from_dump: Callable
+def _open_stream(
+    spark: SparkSession, address: str, schema: str, given: argparse.Namespace
 ) -> DataFrame:
-    if address.startswith(SCHEME):
-        return from_topic(spark, KafkaTopic.parse(address), schema)
-    return from_dump(spark, address, schema)
+    if is_kafka_address(address):
+        return stream_topic(spark, KafkaTopic.parse(address), schema, given.records_per_batch)
+    return stream_dump(spark, address, schema, given.files_per_batch)
+
+
+def _open_table(spark: SparkSession, address: str, schema: str) -> DataFrame:
+    if is_kafka_address(address):
+        return read_topic(spark, KafkaTopic.parse(address), schema)
+    return read_dump(spark, address, schema)

@@ -60,7 +60,7 @@ def field_token(tokens: Column, name: str) -> Column:
 
 
 def field_types(tokens: Column) -> Column:
-    """All fields of an object as ``(field_name, json_type)``. Of a repeated name the last counts."""
+    """An object's fields as ``(field_name, json_type)``. Of a repeated name the last counts."""
     names = F.reverse(F.map_keys(tokens))
     last_of_each = F.filter(
         F.reverse(F.map_entries(tokens)),

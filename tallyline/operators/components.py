@@ -2,12 +2,13 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of passes
 is polylogarithmic even for long chains, and the number of edges never grows. A node's neighbours
-are only ever reduced to their minimum, so a hub is combined before the shuffle.
+are only ever reduced to their minimum, and a hub's edges are salted, so no task takes them all.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.group_totals import with_group_totals
 from tallyline.storage import materialise
 
 
@@ -29,22 +30,24 @@ def _stored(edges: DataFrame) -> DataFrame:
     return materialise(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").select(
-        "high", F.coalesce("lowest", "low").alias("low")
+    both_ways = F.array(
+        F.struct(F.col("low").alias("node"), F.col("high").alias("neighbour")),
+        F.struct(F.col("high").alias("node"), F.col("low").alias("neighbour")),
+    )
+    lowest = {"lowest": F.min(F.least("node", "neighbour"))}
+    return (
+        with_group_totals(edges.select(F.inline(both_ways)), "node", "neighbour", lowest)
+        .where(F.col("neighbour") > F.col("node"))
+        .select(F.col("neighbour").alias("high"), F.col("lowest").alias("low"))
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_lowest_neighbours(edges), "high").select(
+    return with_group_totals(edges.distinct(), "high", "low", {"lowest": F.min("low")}).select(
         moved.alias("high"), F.col("lowest").alias("low")
     )
 

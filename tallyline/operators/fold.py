@@ -2,23 +2,26 @@
 
 Prefer built-in aggregates where they can state the result. A fold is for results in which each
 record's effect depends on all records before it.
+
+Spark shuffles and sorts the records, spilling if it must, and Python sees one Arrow batch at a
+time. Memory therefore does not depend on how many records a key has.
 """
 
 import dataclasses
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallyline.operators.hot_keys import block_start, find_hot_keys
 from tallyline.schemas import POSITION
+from tallyline.storage import materialise
 
 _STATE = "_state"
 _STATES_PER_BATCH = 1000
@@ -38,7 +41,7 @@ class KeyedFold:
         where: Which records count.
         observe: Aggregates to report, by name, over all records ahead of ``where``.
         merge: Takes the states of two consecutive stretches of records and returns the state of
-            both. With it a hot key is folded block by block in parallel.
+            both. With it the stretches of a hot key are folded in parallel.
         condense: Takes a batch of the records that count and returns fewer with the same effect.
             Where states cannot be merged, this moves a hot key's work ahead of the steps, which
             can only run one after another.
@@ -56,7 +59,9 @@ class KeyedFold:
 
     def run(self, records: DataFrame, observation: Observation | None = None) -> DataFrame:
         """One row per key with its final state. ``observation`` receives ``observe``."""
-        return self.advance(self.steps(self.admit(records, observation)))
+        steps = self.steps(self.admit(records, observation))
+        # Cutting stretches takes a pass of its own, which should not decode and observe again.
+        return self.advance(materialise(steps, "fold-steps") if self.merge else steps)
 
     def admit(self, records: DataFrame, observation: Observation | str | None = None) -> DataFrame:
         """Observe the records and keep those that count. Works on streams."""
@@ -72,7 +77,7 @@ class KeyedFold:
     def steps(self, admitted: DataFrame) -> DataFrame:
         """The key, position and inputs of each step to take for a batch of admitted records."""
         records = self.condense(admitted) if self.condense else admitted
-        inputs = (column.alias(name) for name, column in zip(self._input_names(), self.inputs))
+        inputs = (column.alias(f"input_{number}") for number, column in enumerate(self.inputs))
         return records.select(F.struct(*self._key_columns()).alias("key"), *POSITION, *inputs)
 
     def result_schema(self, records: DataFrame) -> StructType:
@@ -84,72 +89,79 @@ class KeyedFold:
         """Apply ``steps``, continuing from any earlier results in ``states``."""
         state_type = StructType.fromDDL(self.state_schema)
         rows = steps.withColumn(_STATE, F.lit(None).cast(state_type))
-
-        hot = find_hot_keys(steps, "key") if self.merge else None
-        if hot is not None:
-            blocked = rows.where(hot.is_hot).withColumn("block", block_start(hot.block_bits))
-            blocks = self._fold(blocked, ["key", "partition_no", "block"])
-            rows = rows.where(~hot.is_hot).unionByName(
-                blocks.withColumnRenamed("block", "record_offset"), allowMissingColumns=True
-            )
+        if self.merge:
+            # Ranges of (key, position) are of even size and cut a hot key into stretches.
+            rows = self._fold(rows.repartitionByRange("key", *POSITION))
         if states is not None:
             # An earlier result has no position, which sorts it ahead of the key's records.
             earlier = states.select(
                 F.struct(*self.key).alias("key"), F.struct(*state_type.names).alias(_STATE)
             )
-            rows = earlier.unionByName(rows, allowMissingColumns=True)
-        return self._fold(rows, ["key"]).select("key.*", f"{_STATE}.*")
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        return self._fold(rows.repartition("key")).select("key.*", f"{_STATE}.*")
 
     def _key_columns(self) -> list[Column]:
         return [column.alias(name) for name, column in self.key.items()]
 
-    def _input_names(self) -> list[str]:
-        return [f"input_{number}" for number in range(len(self.inputs))]
-
-    def _fold(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        """Reduce each group's rows, which are records or ready states, to one state.
-
-        Spark sorts, spilling if it must, and Python sees one Arrow batch at a time, so memory does
-        not depend on the size of a group.
-        """
-        ordered = (
-            rows.repartition(*group)
-            .sortWithinPartitions(*group, *POSITION)
-            .select(F.struct(*group).alias("group"), _STATE, *self._input_names())
-        )
-        schema = ordered.select("group", _STATE).schema
-        worker = _GroupFolder(self.start, self.step, self.merge, to_arrow_schema(schema))
-        return ordered.mapInArrow(worker.fold_batches, schema).select("group.*", _STATE)
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """Reduce each key's rows within a task to one state, placed at the last of them."""
+        layout = ["key", *POSITION, _STATE]
+        inputs = [name for name in rows.columns if name not in layout]
+        # Sorting by the hash first spares most comparisons of whole keys.
+        ordered = rows.sortWithinPartitions(F.xxhash64("key"), "key", *POSITION)
+        schema = rows.select(*layout).schema
+        worker = _Folder(self.start, self.step, self.merge, to_arrow_type(schema))
+        return ordered.select(*layout, *inputs).mapInArrow(worker.fold_batches, schema)
 
 
 @dataclass(frozen=True)
-class _GroupFolder:
-    """The part of a fold that runs inside tasks, on rows of ``(group, state, *inputs)``."""
+class _Folder:
+    """The part of a fold that runs inside tasks.
+
+    It takes sorted rows of ``(key, partition, offset, state, *inputs)``. A row is a ready state if
+    it has one, and otherwise a step.
+    """
 
     start: Callable[[], Any]
     step: Callable[..., Any]
     merge: Callable[[Any, Any], Any] | None
-    schema: pa.Schema
+    result_type: pa.StructType
 
     def fold_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for row in zip(*(column.to_pylist() for column in batch.columns))
-        )
-        results = (
-            {"group": group, _STATE: self._fold_group(members)}
-            for group, members in groupby(rows, itemgetter(0))
-        )
+        """One row of ``(key, partition, offset, state)`` for each key."""
+        rows = (row for batch in batches for row in _python_rows(batch))
+        results = (self._fold_key(members) for _, members in groupby(rows, itemgetter(0)))
         while chunk := list(islice(results, _STATES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, self.schema)
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, self.result_type))
 
-    def _fold_group(self, rows: Iterable[tuple]) -> dict[str, Any]:
+    def _fold_key(self, rows: Iterable[tuple]) -> tuple:
         state = self.start()
-        for number, (_, saved, *inputs) in enumerate(rows):
+        for number, (key, partition, offset, saved, *inputs) in enumerate(rows):
             if saved is None:
                 state = self.step(state, *inputs)
             else:
                 ready = dataclasses.replace(self.start(), **saved)
                 state = self.merge(state, ready) if number else ready
-        return {name: getattr(state, name) for name in self.schema.field(_STATE).type.names}
+        names = self.result_type.field(_STATE).type.names
+        return key, partition, offset, {name: getattr(state, name) for name in names}
+
+
+def _python_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch, with the key in the first column as a tuple."""
+    key, *others = batch.columns
+    keys = zip(*map(_python_values, key.flatten()))
+    return zip(keys, *map(_python_values, others))
+
+
+def _python_values(column: pa.Array) -> list:
+    """``column.to_pylist()``, through NumPy where that is exact, as it is many times faster."""
+    kind = column.type
+    if column.null_count:
+        present = iter(_python_values(column.drop_null()))
+        return [next(present) if valid else None for valid in _python_values(column.is_valid())]
+    if pa.types.is_list(kind):
+        items = _python_values(column.values)
+        return [items[start:end] for start, end in pairwise(_python_values(column.offsets))]
+    if pa.types.is_nested(kind) or pa.types.is_temporal(kind) or pa.types.is_null(kind):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()

@@ -103,11 +103,12 @@ def decode(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     columns = [field.column for field in fields]
     judged = computed_once(parsed.withColumn("reason", reason), ["_usual", *columns, "reason"])
+    cut = judged.withColumn("_pieces", F.when(usual, F.split(_VALUE, '"')))
     values = {
-        column: F.when(usual, piece).otherwise(F.col(column))
-        for column, piece in zip(columns, _cut_at_quotes(fields))
+        column: F.when(usual, value).otherwise(F.col(column))
+        for column, value in zip(columns, _usual_values(F.col("_pieces"), fields))
     }
-    return judged.withColumns(values).drop("_usual", "_tokens")
+    return cut.withColumns(values).drop("_usual", "_tokens", "_pieces")
 
 
 def encode(fields: Sequence[Field]) -> Column:
@@ -146,19 +147,18 @@ def _with_tokens(
     )
 
 
-def _cut_at_quotes(fields: Sequence[Field]) -> Iterator[Column]:
-    """The fields of a value in the usual shape, where every name and string takes two quotes."""
+def _usual_values(pieces: Column, fields: Sequence[Field]) -> Iterator[Column]:
+    """The fields of a value in the usual shape, from the ``pieces`` between its quotes.
 
-    def after_quote(number: int) -> Column:
-        return F.substring_index(F.substring_index(_VALUE, '"', number + 1), '"', -1)
-
-    quotes = 0
+    ``{"a":"x","b":5}`` has the pieces ``{``, ``a``, ``:``, ``x``, ``,``, ``b`` and ``:5}``.
+    """
+    name_at = 1
     for field in fields:
         if field.kind.json_type == "string":
-            text = after_quote(quotes + 3)
-            quotes += 4
+            text = pieces[name_at + 2]
+            name_at += 4
         else:
-            closing = "}" if field is fields[-1] else ","
-            text = F.substring_index(F.substring_index(after_quote(quotes + 2), closing, 1), ":", -1)
-            quotes += 2
+            enclosed = pieces[name_at + 1]
+            text = F.substr(enclosed, F.lit(2), F.octet_length(enclosed) - 2)
+            name_at += 2
         yield text.try_cast(field.kind.spark_type)

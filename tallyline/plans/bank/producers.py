@@ -13,6 +13,7 @@ from tallyline.plans.bank.records import (
 from tallyline.schemas import POSITION
 from tallyline.session import new_run_folder
 from tallyline.sinks.batch_log import replace_table
+from tallyline.sinks.kafka import send
 from tallyline.sinks.topic_log import (
     DEFAULT_PARTITIONS,
     at_source_positions,
@@ -20,7 +21,7 @@ from tallyline.sinks.topic_log import (
     publish,
 )
 from tallyline.sources.files import read_table
-from tallyline.streaming.delivery import start_delivery
+from tallyline.sources.kafka import KafkaTopic
 from tallyline.streaming.job import AppendedTable, StreamJob
 
 # The clients that generated transactions go to, in turn.
@@ -75,12 +76,16 @@ def generate_load(spark: SparkSession, output: str, count: int, seed: int = 0) -
 
 
 def start_load(
-    job: StreamJob, per_second: int = 10, seed: int = 0, topic: str = ""
+    job: StreamJob, per_second: int = 10, seed: int = 0, kafka_topic: str = ""
 ) -> AppendedTable | None:
-    """Keep sending random transactions to the Kafka ``topic``, or to the output ``records``."""
+    """Keep sending random transactions to ``kafka_topic``, or else to the output ``records``."""
     ticks = job.spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
     records = random_records(ticks.select(F.col("value").alias("seq_no")), seed)
-    return start_delivery(job, "records", records, topic)
+    if not kafka_topic:
+        return job.append("records", records)
+    topic = KafkaTopic.parse(kafka_topic)
+    job.each_batch("records", records, lambda batch, _: send(batch, topic))
+    return None
 
 
 def bank_publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

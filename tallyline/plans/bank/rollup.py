@@ -8,6 +8,7 @@ from tallyline.operators.rollup import merge_summaries, total_aggregates
 from tallyline.operators.screening import QUARANTINE_COLUMNS, fit_records
 from tallyline.plans.bank.records import (
     MALFORMED,
+    accepted_transactions,
     decode_summaries,
     judge_records,
     single_summaries,
@@ -16,6 +17,7 @@ from tallyline.plans.bank.records import (
 from tallyline.schemas import position
 from tallyline.session import new_run_folder
 from tallyline.sinks.batch_log import replace_tables
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.files import read_table, stream_table
 from tallyline.storage import Location, materialise
 from tallyline.streaming.intake import Intake, RollupOutputs, start_intake
@@ -72,15 +74,18 @@ def _partial_summaries(transactions: DataFrame, *apart: str) -> DataFrame:
     )
 
 
-def start_text_rollup(job: StreamJob, records: DataFrame, strict: bool = False) -> RollupOutputs:
+def start_text_rollup(
+    job: StreamJob, records: DataFrame, strict: bool = False, topic: str = ""
+) -> RollupOutputs:
     """Keep client summaries from JSON transactions and publish each change as keyed JSON text.
 
     Records without a key or a value are skipped and counted. Malformed ones are quarantined, or
-    with ``strict`` fail the job.
+    with ``strict`` fail the job. Changes go to the output ``summaries``, and from there to
+    ``topic`` if one is given.
     """
     transactions, intake = start_screening(job, records, strict)
     published = summarise(transactions).select("record_key", summary_json())
-    return RollupOutputs(job.upsert(SUMMARIES, published, ["record_key"]), intake)
+    return RollupOutputs(job.upsert(SUMMARIES, published, ["record_key"], topic), intake)
 
 
 def start_typed_rollup(job: StreamJob, records: DataFrame, strict: bool = False) -> RollupOutputs:
@@ -91,7 +96,12 @@ def start_typed_rollup(job: StreamJob, records: DataFrame, strict: bool = False)
     is_json_null = F.col("record_value").rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z")
     records = records.withColumn("record_value", F.when(~is_json_null, F.col("record_value")))
     transactions, intake = start_screening(job, records, strict)
-    return RollupOutputs(job.upsert(SUMMARIES, summarise(transactions), ["record_key"]), intake)
+    return RollupOutputs(start_summaries(job, transactions), intake)
+
+
+def start_summaries(job: StreamJob, transactions: DataFrame) -> KeyedTable:
+    """Start keeping typed summaries of a stream of decoded transactions, in the state store."""
+    return job.upsert(SUMMARIES, summarise(transactions), ["record_key"])
 
 
 def start_screening(job: StreamJob, records: DataFrame, strict: bool) -> tuple[DataFrame, Intake]:
@@ -154,6 +164,6 @@ def bank_rollup_typed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_state_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the streaming rollup's saved state holds once it has stopped."""
-    with StreamJob.one_off(spark, "bank-typed-rollup") as job:
-        start_typed_rollup(job, stream_table(spark, data_dir, "bank_records"))
+    with StreamJob.one_off(spark, "bank-state") as job:
+        start_summaries(job, accepted_transactions(stream_table(spark, data_dir, "bank_records")))
     return read_saved_state(spark, job.home)

@@ -66,6 +66,7 @@ STATEMENTS = {
     "ticket_warm_start_stream": "continued_movie_summaries",
     "ticket_weekly_chart": "weekly_chart",
     "topic_partition_profile": "partition_load",
+    "topic_replay_offsets": "replay_offsets",
 }
 
 _PLANS_FOLDER = Path(__file__).parent

@@ -4,15 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyline.functions.local_time import micros_between
 from tallyline.plans.bank import rollup as bank
 from tallyline.plans.operations.topics import stacked
 from tallyline.plans.tickets import rollup as tickets
-from tallyline.sinks.batch_log import BATCH_ID
+from tallyline.schemas import BINARY_RECORDS, TEXT_RECORDS
+from tallyline.sinks.batch_log import BATCH_ID, BatchLog
 from tallyline.sources.files import read_table, stream_table
-from tallyline.streaming.delivery import start_delivery
-from tallyline.streaming.job import AppendedTable, StreamJob
+from tallyline.sources.kafka import is_kafka_address
+from tallyline.streaming.job import COUNT_STATE_ROWS_SETTING, StreamJob
 from tallyline.streaming.progress import ProgressLog, measured
 
 
@@ -23,36 +25,31 @@ def start_update_feeds(
     schemas: DataFrame,
     bank_topic: str = "",
     ticket_topic: str = "",
-) -> dict[str, AppendedTable | None]:
+) -> dict[str, BatchLog]:
     """Run the JSON bank rollup and the Avro ticket rollup, and deliver every committed update.
 
-    Updates go to the given ``kafka://`` topics, or else to the outputs ``bank_feed`` and
-    ``tickets_feed``. Delivery follows each rollup's output log, so readers never see an update that
-    a crash could take back, and a slow reader does not hold up a rollup. Updates are whole
-    summaries in commit order: one that a topic takes twice leaves the newest per key the same.
+    Updates are whole summaries in commit order, delivered within the micro-batch that made them.
+    The topics default to the folders ``bank_feed`` and ``tickets_feed`` in the job's home. Those
+    that are folders are returned, by rollup name.
     """
-    rollups = {
-        "bank": (bank.start_text_rollup(job.part("bank"), records), bank_topic),
-        "tickets": (tickets.start_avro_rollup(job.part("tickets"), frames, schemas), ticket_topic),
+    bank_topic = bank_topic or job.path("bank_feed")
+    ticket_topic = ticket_topic or job.path("tickets_feed")
+    bank.start_text_rollup(job.part("bank"), records, topic=bank_topic)
+    tickets.start_avro_rollup(job.part("tickets"), frames, schemas, topic=ticket_topic)
+    feeds = {"bank": (bank_topic, TEXT_RECORDS), "tickets": (ticket_topic, BINARY_RECORDS)}
+    return {
+        name: BatchLog(job.spark, topic, StructType.fromDDL(layout))
+        for name, (topic, layout) in feeds.items()
+        if not is_kafka_address(topic)
     }
-    job.catch_up()
-    feeds = {}
-    for name, (outputs, topic) in rollups.items():
-        updates = outputs.summaries.changes.follow().select(
-            F.lit(name).alias("rollup_name"),
-            BATCH_ID,
-            "record_key",
-            F.col("record_value").cast("binary"),
-        )
-        feeds[name] = start_delivery(job, f"{name}_feed", updates, topic, order=[BATCH_ID])
-    return feeds
 
 
 def start_measured_rollups(job: StreamJob, records: DataFrame, events: DataFrame) -> ProgressLog:
     """Run the typed bank and ticket rollups and record a progress report for every commit."""
     progress = ProgressLog(job)
-    bank.start_typed_rollup(job.part("bank"), measured(records))
-    tickets.start_typed_rollup(job.part("tickets"), measured(events))
+    settings = {COUNT_STATE_ROWS_SETTING: "true"}
+    bank.start_typed_rollup(job.part("bank", settings), measured(records))
+    tickets.start_typed_rollup(job.part("tickets", settings), measured(events))
     return progress
 
 
@@ -93,7 +90,12 @@ def rollup_live_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
             stream_table(spark, data_dir, "ticket_frames"),
             read_table(spark, data_dir, "writer_schemas"),
         )
-    return feeds["bank"].read().unionByName(feeds["tickets"].read())
+    value = F.col("record_value").cast("binary")
+    bank_updates, ticket_updates = (
+        feed.read().select(F.lit(name).alias("rollup_name"), BATCH_ID, "record_key", value)
+        for name, feed in feeds.items()
+    )
+    return bank_updates.unionByName(ticket_updates)
 
 
 def rollup_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Load and key skew in the partitions of the input topics."""
+"""The partitions of the input topics: their load and key skew, and where to replay them from."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyline.sources.files import read_table
 
+INPUT_TOPICS = ("bank_records", "ticket_events", "ticket_frames")
+
 
 def stacked(topics: Mapping[str, DataFrame]) -> DataFrame:
     """The records of several topics, without their values and with a ``topic_name``."""
@@ -44,7 +46,33 @@ def partition_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def replay_offsets(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Per topic, partition and day: the offset to read from to miss no record of that day or later.
+
+    Senders' clocks run backwards now and then, so this is the lowest offset of all those records,
+    which need not belong to the day itself. ``records_since`` counts them.
+    """
+    day = F.col("record_time").cast("date").alias("record_date")
+    days = (
+        stacked(topics)
+        .groupBy("topic_name", "partition_no", day)
+        .agg(F.min("record_offset").alias("replay_offset"), F.count("*").alias("records_since"))
+    )
+    # A partition has at most one row per calendar day by now.
+    since = Window.partitionBy("topic_name", "partition_no").orderBy(F.desc("record_date"))
+    return days.withColumns(
+        {
+            "replay_offset": F.min("replay_offset").over(since),
+            "records_since": F.sum("records_since").over(since),
+        }
+    )
+
+
 def topic_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and key skew in every partition of the three input topics, for sizing the rollups."""
-    names = ("bank_records", "ticket_events", "ticket_frames")
-    return partition_profile({name: read_table(spark, data_dir, name) for name in names})
+    return partition_profile({name: read_table(spark, data_dir, name) for name in INPUT_TOPICS})
+
+
+def topic_replay_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to set a reader back to in each input partition, to reprocess from a given day."""
+    return replay_offsets({name: read_table(spark, data_dir, name) for name in INPUT_TOPICS})

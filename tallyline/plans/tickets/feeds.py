@@ -1,23 +1,20 @@
-"""Record-by-record jobs on sell events: validating, decoding and publishing them."""
+"""Record-by-record jobs on sell events: validating, re-keying and decoding them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.avro_frames import frame_schema_id
 from tallyline.functions.local_time import month_start
-from tallyline.operators.screening import fit_records, unfit_records
+from tallyline.operators.screening import unfit_records
 from tallyline.plans.tickets.records import (
-    DEFAULT_SELL_EVENT_SCHEMA_ID,
     SELL_EVENT_COLUMNS,
     decode_sell_events,
     judge_events,
-    sell_event_frame,
     valid_sales,
 )
 from tallyline.schemas import POSITION
-from tallyline.session import new_run_folder, side_by_side
-from tallyline.sinks.batch_log import BatchLog, replace_table
-from tallyline.sinks.topic_log import DEFAULT_PARTITIONS, at_source_positions, publish
+from tallyline.session import new_run_folder
+from tallyline.sinks.batch_log import replace_table
 from tallyline.sources.files import read_table
 
 
@@ -73,38 +70,6 @@ def schema_usage(frames: DataFrame, schemas: DataFrame) -> DataFrame:
     )
 
 
-def publish_sell_events(
-    events: DataFrame,
-    output: str,
-    schema_id: int = DEFAULT_SELL_EVENT_SCHEMA_ID,
-    batch_id: int = 0,
-    partitions: int = DEFAULT_PARTITIONS,
-) -> DataFrame:
-    """Publish titles and seat lists as Avro sell events keyed by title, counting the tickets anew.
-
-    The schema has no place for nulls, so such records go to the log ``quarantine`` instead.
-    """
-    judged = events.select("*", "record_value.movie_title", "record_value.seats").withColumn(
-        "reason",
-        F.when(F.col("record_value").isNull(), "null_value")
-        .when(F.col("movie_title").isNull() | F.col("seats").isNull(), "missing_field")
-        .when(F.exists("seats", F.isnull), "null_seat"),
-    )
-    records = (
-        fit_records(judged)
-        .withColumns({"record_key": F.col("movie_title"), "ticket_count": F.size("seats")})
-        .select(*POSITION, "record_time", "record_key", "ticket_count", sell_event_frame(schema_id))
-    )
-    unfit = unfit_records(judged)
-    quarantine = BatchLog(events.sparkSession, f"{output}/quarantine", unfit.schema)
-    published, _ = side_by_side(
-        events.sparkSession,
-        lambda: publish(records, f"{output}/records", batch_id, partitions),
-        lambda: quarantine.append(unfit, batch_id),
-    )
-    return published
-
-
 def ticket_valid_rekeyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid sell events keyed by title, as a clean feed for other jobs."""
     return rekeyed_sales(read_table(spark, data_dir, "ticket_events"))
@@ -132,12 +97,3 @@ def ticket_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_usage(
         read_table(spark, data_dir, "ticket_frames"), read_table(spark, data_dir, "writer_schemas")
     )
-
-
-def ticket_publish_sell_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Avro frames published from the typed sell events."""
-    events = read_table(spark, data_dir, "ticket_events")
-    published = publish_sell_events(events, new_run_folder(spark, "ticket-publish"))
-    return at_source_positions(published).select(
-        *POSITION, "record_key", "ticket_count", "record_value"
-    )

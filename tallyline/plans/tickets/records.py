@@ -1,8 +1,9 @@
 """Decoding, validating and encoding sell events and movie summaries."""
 
 from collections.abc import Mapping
+from importlib import resources
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.avro_frames import (
@@ -14,7 +15,7 @@ from tallyline.functions.avro_frames import (
 )
 from tallyline.functions.avro_records import decode_record
 from tallyline.operators.columns import computed_once
-from tallyline.schemas import POSITION
+from tallyline.schemas import POSITION, WRITER_SCHEMAS
 
 # The Avro fields of the input and output topics, with their Spark types.
 SELL_EVENT_FIELDS = {"movieTitle": "string", "ticketCount": "int", "seats": "array<string>"}
@@ -34,6 +35,17 @@ DEFAULT_SUMMARY_SCHEMA_ID = 2
 UNREADABLE = ("null_value", "bad_header", "unknown_schema", "wrong_schema", "bad_body")
 
 
+def builtin_schemas(spark: SparkSession) -> DataFrame:
+    """The writer schemas of the frames that this package publishes, under their default ids."""
+    names = {DEFAULT_SELL_EVENT_SCHEMA_ID: "sell_event", DEFAULT_SUMMARY_SCHEMA_ID: "sold_summary"}
+    folder = resources.files(__package__) / "avro"
+    rows = [
+        (schema_id, name, 1, (folder / f"{name}.avsc").read_text(encoding="utf-8"))
+        for schema_id, name in names.items()
+    ]
+    return F.broadcast(spark.createDataFrame(rows, WRITER_SCHEMAS))
+
+
 def no_seats() -> Column:
     """The empty seat list, which the summary schema has as its default."""
     return F.array().cast("array<string>")

@@ -24,9 +24,13 @@ from tallyline.session import new_run_folder
 from tallyline.sinks.batch_log import SEED_BATCH, replace_tables
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.files import read_table, stream_table
+from tallyline.streaming.delivery import upsert_and_deliver
 from tallyline.streaming.intake import Intake, RollupOutputs, start_intake
 from tallyline.streaming.job import StreamJob
 
+# The name of the rollup's output and of the state behind it.
+SUMMARIES = "summaries"
+
 SEAT_LISTS = OrderedLists("movie_title", "seats_sold", totals=["tickets_sold_total"])
 
 # A row of streaming state covers 2^14 offsets of one title. A checkpoint depends on this number.
@@ -48,8 +52,8 @@ def rebuild_summaries(events: DataFrame, output: str) -> DataFrame:
 
     Replaces the tables ``summaries`` and ``quarantine`` under ``output``, and returns the first.
     """
-    tables = {"summaries": summarise(events), "quarantine": unfit_records(judge_events(events))}
-    return replace_tables(tables, output)["summaries"]
+    tables = {SUMMARIES: summarise(events), "quarantine": unfit_records(judge_events(events))}
+    return replace_tables(tables, output)[SUMMARIES]
 
 
 def start_typed_rollup(job: StreamJob, events: DataFrame, strict: bool = False) -> RollupOutputs:
@@ -70,18 +74,20 @@ def start_avro_rollup(
     schemas: DataFrame,
     strict: bool = False,
     schema_id: int = DEFAULT_SUMMARY_SCHEMA_ID,
+    topic: str = "",
 ) -> RollupOutputs:
     """Keep movie summaries from Avro frames and publish each change as a frame keyed by title.
 
     All frames are counted, and unreadable or invalid ones quarantined. With ``strict`` an
     unreadable frame fails the job. ``schema_id`` goes into the header of the published frames.
+    They go to the output ``summaries``, and from there to ``topic`` if one is given.
     """
     judged = judge_frames(frames, schemas)
     intake = _start_screening(job, judged)
     sales = fit_records(judged, UNREADABLE if strict else ())
     key = F.col("movie_title").alias("record_key")
     published = [key, "tickets_sold_total", summary_frame(schema_id)]
-    return RollupOutputs(_start_summaries(job, sales, published), intake)
+    return RollupOutputs(_start_summaries(job, sales, published, topic=topic), intake)
 
 
 def start_warm_rollup(job: StreamJob, summary_log: DataFrame, events: DataFrame) -> RollupOutputs:
@@ -127,6 +133,7 @@ def _start_summaries(
     sales: DataFrame,
     published: Sequence[Column | str],
     bases: DataFrame | None = None,
+    topic: str = "",
 ) -> KeyedTable:
     """Start writing the ``published`` columns, key first, of each summary that ``sales`` change.
 
@@ -140,7 +147,7 @@ def _start_summaries(
         return SEAT_LISTS.per_key(blocks).select(*published)
 
     layout = whole_summaries(changed_blocks).schema
-    summaries = job.table("summaries", layout, layout.names[:1])
+    summaries = job.table(SUMMARIES, layout, layout.names[:1])
     seat_blocks = job.table("seat_blocks", changed_blocks.schema, ["movie_title", *POSITION])
     if bases is not None:
         seat_blocks.seed(bases)
@@ -149,9 +156,9 @@ def _start_summaries(
     def publish(batch: DataFrame, batch_id: int) -> None:
         seat_blocks.upsert(batch, batch_id)
         changed = seat_blocks.changed_groups(batch_id, ["movie_title"])
-        summaries.upsert(whole_summaries(changed), batch_id)
+        upsert_and_deliver(summaries, topic, whole_summaries(changed), batch_id)
 
-    job.each_batch("summaries", changed_blocks, publish)
+    job.each_batch(SUMMARIES, changed_blocks, publish)
     return summaries
 
 

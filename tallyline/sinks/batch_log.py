@@ -33,9 +33,17 @@ class BatchLog:
         """The ids of the committed batches, ascending."""
         return Location(self.spark, self.path).numbered_entries(f"{BATCH_ID}=")
 
+    def folder(self, batch_id: int) -> str:
+        """Where a batch lies once it is committed."""
+        return f"{self.path}/{BATCH_ID}={batch_id}"
+
+    def size(self, batch_ids: Sequence[int]) -> int:
+        """The number of bytes in the given committed batches."""
+        return sum(Location(self.spark, self.folder(number)).size() for number in batch_ids)
+
     def has(self, batch_id: int) -> bool:
         """Whether the batch is committed."""
-        return Location(self.spark, self._folder(batch_id)).exists()
+        return Location(self.spark, self.folder(batch_id)).exists()
 
     def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Commit ``rows`` as the given batch, unless it is committed already.
@@ -43,7 +51,7 @@ class BatchLog:
         The rows are computed either way: a micro-batch that is replayed after a crash must still
         run for Spark to save its state.
         """
-        target = Location(self.spark, self._folder(batch_id))
+        target = Location(self.spark, self.folder(batch_id))
         if target.exists():
             rows.write.format("noop").mode("append").save()
             return
@@ -62,16 +70,13 @@ class BatchLog:
         if not chosen:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, chosen)).select(*self.schema.names)
+        return reader.parquet(*map(self.folder, chosen)).select(*self.schema.names)
 
     def follow(self) -> DataFrame:
         """The committed rows as a stream, from the first batch on."""
         Location(self.spark, self.path).make_folder()
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_ID}={batch_id}"
-
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the current version of the table at ``path``, and return them as written.
@@ -97,3 +102,9 @@ def current_table(spark: SparkSession, path: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"No table has been written at {path}.")
     return spark.read.parquet(f"{path}/{BATCH_ID}={versions[-1]}")
+
+
+def replaced_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the versions that :func:`replace_table` has superseded at ``path``."""
+    versions = BatchLog(spark, path, StructType())
+    return [versions.folder(number) for number in versions.batch_ids()[:-1]]

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.sources.kafka import KafkaTopic
+from tallyline.schemas import POSITION
+from tallyline.sources.kafka import CONNECTOR, KafkaTopic
 
 
 def as_messages(records: DataFrame, order: Sequence[str] = ()) -> DataFrame:
@@ -25,4 +26,9 @@ def as_messages(records: DataFrame, order: Sequence[str] = ()) -> DataFrame:
 
 def send(records: DataFrame, topic: KafkaTopic, order: Sequence[str] = ()) -> None:
     """Send keyed records to a topic, at least once."""
-    as_messages(records, order).write.format("kafka").options(**topic.write_options()).save()
+    as_messages(records, order).write.format(CONNECTOR).options(**topic.write_options()).save()
+
+
+def replay(records: DataFrame, kafka_topic: str) -> None:
+    """Send the records of a dump to a Kafka topic, each key's in their arrival order."""
+    send(records, KafkaTopic.parse(kafka_topic), order=POSITION)

@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.operators.ranking import newest_per_key
-from tallyline.sinks.batch_log import BATCH_ID, BatchLog
+from tallyline.sinks.batch_log import BATCH_ID, SEED_BATCH, BatchLog
 
 # A table whose keys can go away has this boolean column; a row in which it is true removes its key.
 DELETED = "deleted"
 
 DEFAULT_SNAPSHOT_EVERY = 50
 
+# A snapshot is renewed only once the changes since have reached this share of its size.
+_SNAPSHOT_GROWTH = 0.25
+
 
 class KeyedTable:
     """A table that changes by whole rows, at most one per key in each batch.
 
     ``changes`` is the output log: a batch costs only as much to write as it changes. Every
-    ``snapshot_every`` batches the current rows are also saved as a snapshot, so that a read takes
-    one snapshot and a bounded number of batches however long the job has run.
+    ``snapshot_every`` batches the current rows are also saved as a snapshot, if enough has changed
+    to pay for it. A read then takes one snapshot and the batches since, however long the job has
+    run, and a large table is not rewritten for a trickle of changes.
     """
 
     def __init__(
@@ -44,26 +48,50 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch of changed rows atomically. Applying it again changes nothing."""
         self.changes.append(rows.select(*self.columns), batch_id)
-        if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            self._snapshot(batch_id)
+        if self._snapshot_is_due(batch_id):
+            self.snapshots.append(self._current(batch_id), batch_id)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood after batch ``as_of``."""
         return self._current(as_of).drop(DELETED)
 
     def lookup(self, keys: DataFrame, as_of: int) -> DataFrame:
-        """The rows after batch ``as_of`` that match ``keys``, which has some of the key columns."""
+        """The rows after batch ``as_of`` that match ``keys``, which has some of the key columns.
+
+        This scans the table, but shuffles only the matches if ``keys`` is small enough for Spark
+        to broadcast.
+        """
         return self._current(as_of, keys).drop(DELETED)
 
     def changed_groups(self, batch_id: int, group: Sequence[str]) -> DataFrame:
         """All rows, changed or not, of the groups of keys in which the batch changed any."""
-        if self._parts(batch_id) == ([], [batch_id]):
+        if self.is_blank(batch_id - 1):
             return self.read(batch_id)
         return self.lookup(self.changes.read([batch_id]).select(*group).distinct(), batch_id)
 
-    def _snapshot(self, batch_id: int) -> None:
-        if not self.snapshots.has(batch_id):
-            self.snapshots.append(self._current(batch_id), batch_id)
+    def is_blank(self, as_of: int) -> bool:
+        """Whether nothing had been written yet after batch ``as_of``."""
+        return self._parts(as_of) == ([], [])
+
+    def expired_folders(self) -> list[str]:
+        """The folders that neither a read of the current rows nor a restart will open again.
+
+        They hold only history, and may be archived or removed once no one follows it.
+        """
+        # A restart may replay the last batch, which starts from the table as it was before.
+        replayed_from = max(self.changes.batch_ids(), default=0) - 1
+        snapshot, _ = self._parts(replayed_from)
+        if not snapshot:
+            return []
+        changes = [n for n in self.changes.batch_ids() if SEED_BATCH < n <= snapshot[0]]
+        snapshots = [n for n in self.snapshots.batch_ids() if n < snapshot[0]]
+        return [*map(self.changes.folder, changes), *map(self.snapshots.folder, snapshots)]
+
+    def _snapshot_is_due(self, batch_id: int) -> bool:
+        if batch_id <= 0 or batch_id % self.snapshot_every:
+            return False
+        snapshot, batches = self._parts(batch_id)
+        return self.changes.size(batches) > _SNAPSHOT_GROWTH * self.snapshots.size(snapshot)
 
     def _parts(self, as_of: int | None) -> tuple[list[int], list[int]]:
         """The ids of the last snapshot, if any, and of the batches since, up to ``as_of``."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyline.operators import running
 from tallyline.operators.hot_keys import HotKeys
@@ -10,6 +11,8 @@ from tallyline.sinks.batch_log import BATCH_ID, BatchLog
 
 DEFAULT_PARTITIONS = 9
 
+_SOURCE_POSITION = {"partition_no": "source_partition_no", "record_offset": "source_offset"}
+
 
 def partition_for(key: Column, partitions: int, spread: Column) -> Column:
     """The partition of a key. Records without one are dealt out by the hash of ``spread``."""
@@ -24,22 +27,27 @@ def publish(
 
     Each key goes to one partition, where records get consecutive offsets in their source's arrival
     order, after those of earlier batches. The source position is kept as ``source_partition_no``
-    and ``source_offset``. A batch id that the log already holds is not published again.
+    and ``source_offset``. A batch id that the log already holds is not published again; a new one
+    must be higher than all of those.
 
     The offsets come from a running count in blocks, so the work spreads over the whole cluster
     however few partitions the log has.
     """
-    routed = records.withColumn(
-        "target", partition_for(F.col("record_key"), partitions, F.struct(*POSITION))
-    )
+    target = partition_for(F.col("record_key"), partitions, F.struct(*POSITION))
     numbered = running.up_to_each_row(
-        routed, ["target"], {"place": running.count()}, HotKeys.every_key()
-    ).withColumnsRenamed({"partition_no": "source_partition_no", "record_offset": "source_offset"})
-    placed = numbered.withColumnsRenamed({"target": "partition_no", "place": "record_offset"})
+        records.withColumn("target", target),
+        ["target"],
+        {"place": running.count()},
+        HotKeys.every_key(),
+    )
+    placed = numbered.withColumnsRenamed(_SOURCE_POSITION).withColumnsRenamed(
+        {"target": "partition_no", "place": "record_offset"}
+    )
 
     log = BatchLog(records.sparkSession, path, placed.schema)
     if not log.has(batch_id):
-        last_offsets = F.array(*map(F.lit, _last_offsets(log, partitions)))
+        reached = _last_offsets_before(log, batch_id)
+        last_offsets = F.array(*(F.lit(reached.get(number, -1)) for number in range(partitions)))
         offset = F.col("record_offset") + last_offsets[F.col("partition_no")]
         batch = placed.withColumn("record_offset", offset).sortWithinPartitions(*POSITION)
         log.append(batch, batch_id, partition_by=["partition_no"])
@@ -48,13 +56,24 @@ def publish(
 
 def at_source_positions(published: DataFrame) -> DataFrame:
     """Published records, identified by the records that they were made from."""
-    return published.drop(*POSITION).withColumnsRenamed(
-        {"source_partition_no": "partition_no", "source_offset": "record_offset"}
-    )
+    names = {source: own for own, source in _SOURCE_POSITION.items()}
+    return published.drop(*POSITION).withColumnsRenamed(names)
+
 
+def _last_offsets_before(log: BatchLog, batch_id: int) -> dict[int, int]:
+    """The last offset of each of the log's partitions, ahead of a new batch.
 
-def _last_offsets(log: BatchLog, partitions: int) -> list[int]:
-    """The last offset of each partition, -1 where there is none."""
-    rows = log.read().groupBy("partition_no").agg(F.max("record_offset"))
-    found = dict(rows.where(F.col("partition_no") < partitions).collect())
-    return [found.get(number, -1) for number in range(partitions)]
+    The answer is noted beside the log, so the next batch reads one note and one batch, not all.
+    """
+    previous = max(log.batch_ids(), default=None)
+    if previous is None:
+        return {}
+    if previous > batch_id:
+        raise ValueError(f"{log.path} holds batch {previous}, so {batch_id} cannot be appended.")
+    layout = StructType.fromDDL("partition_no int, record_offset bigint")
+    notes = BatchLog(log.spark, f"{log.path}/_last_offsets", layout)
+    known = notes.read(notes.batch_ids()[-1:]).select(*POSITION)
+    positions = known.unionByName(log.read([previous]).select(*POSITION))
+    last = positions.groupBy("partition_no").agg(F.max("record_offset").alias("record_offset"))
+    notes.append(last, batch_id)
+    return dict(notes.read([batch_id]).select(*POSITION).collect())

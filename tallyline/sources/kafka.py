@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.schemas import BINARY_RECORDS, TEXT_RECORDS
+from tallyline.session import shuffle_partitions
 
 SCHEME = "kafka://"
+CONNECTOR = "kafka"
 DEFAULT_RECORDS_PER_BATCH = 50_000_000
 
 _VALUE_TYPES = {TEXT_RECORDS: "string", BINARY_RECORDS: "binary"}
 
 
+def is_kafka_address(address: str) -> bool:
+    """Whether a topic's address names a Kafka cluster rather than a folder."""
+    return address.startswith(SCHEME)
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic, and the comma-separated ``host:port`` list through which to reach it."""
@@ -24,17 +31,21 @@ class KafkaTopic:
     def parse(cls, address: str) -> "KafkaTopic":
         """Read an address of the form ``kafka://host:port[,host:port]/topic``."""
         servers, _, name = address.removeprefix(SCHEME).partition("/")
-        if not (address.startswith(SCHEME) and servers and name):
+        if not (is_kafka_address(address) and servers and name):
             raise ValueError(f"Expected {SCHEME}host:port/topic, got {address!r}.")
         return cls(servers, name)
 
-    def read_options(self) -> dict[str, str]:
-        """Start at the earliest record, and leave out records of aborted transactions."""
+    def read_options(self, tasks: int = 1) -> dict[str, str]:
+        """Start at the earliest record, and leave out records of aborted transactions.
+
+        A topic has few partitions, so each is read in ranges, by at least ``tasks`` tasks in all.
+        """
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.isolation.level": "read_committed",
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "minPartitions": str(tasks),
         }
 
     def write_options(self) -> dict[str, str]:
@@ -49,7 +60,8 @@ class KafkaTopic:
 
 def read_topic(spark: SparkSession, topic: KafkaTopic, schema: str) -> DataFrame:
     """Everything that a topic holds now, in the layout of a dump."""
-    return as_records(spark.read.format("kafka").options(**topic.read_options()).load(), schema)
+    options = topic.read_options(shuffle_partitions(spark))
+    return as_records(spark.read.format(CONNECTOR).options(**options).load(), schema)
 
 
 def stream_topic(
@@ -59,7 +71,8 @@ def stream_topic(
     records_per_batch: int = DEFAULT_RECORDS_PER_BATCH,
 ) -> DataFrame:
     """A topic as a stream in the layout of a dump; a restart resumes from the checkpoint."""
-    reader = spark.readStream.format("kafka").options(**topic.read_options())
+    options = topic.read_options(shuffle_partitions(spark))
+    reader = spark.readStream.format(CONNECTOR).options(**options)
     return as_records(reader.option("maxOffsetsPerTrigger", records_per_batch).load(), schema)
 
 

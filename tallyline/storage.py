@@ -23,6 +23,10 @@ class Location:
         """Whether there is a single file here."""
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The number of bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create the folder and its parents, if they are missing."""
         self._files.mkdirs(self._path)

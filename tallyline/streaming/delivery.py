@@ -1,24 +1,40 @@
-"""Handing a stream of keyed records to its readers."""
-
-from collections.abc import Sequence
+"""Handing a rollup's committed updates to the readers of its output topic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyline.sinks.kafka import send
-from tallyline.sources.kafka import KafkaTopic
-from tallyline.streaming.job import AppendedTable, StreamJob
+from tallyline.sinks.keyed_table import KeyedTable
+from tallyline.sinks.topic_log import publish
+from tallyline.sources.kafka import KafkaTopic, is_kafka_address
+
+# Updates are dealt out over this many made-up source offsets, which is 1,024 blocks.
+_SOURCE_OFFSETS = 2**26
 
 
-def start_delivery(
-    job: StreamJob, name: str, records: DataFrame, topic: str = "", order: Sequence[str] = ()
-) -> AppendedTable | None:
-    """Start sending records to a ``kafka://`` topic, or without one to the named output.
+def upsert_and_deliver(table: KeyedTable, topic: str, changes: DataFrame, batch_id: int) -> None:
+    """Commit a micro-batch to ``table`` and then, if there is a ``topic``, deliver it there.
 
-    The output takes each record exactly once, and is returned. A topic takes each at least once,
-    and a key's records by ``order``.
+    Only what the table has committed is delivered, so readers never see an update that a crash
+    could take back. A folder takes each batch exactly once. A ``kafka://`` topic may take the last
+    batch again after a crash, which leaves the newest value per key the same.
     """
+    table.upsert(changes, batch_id)
     if not topic:
-        return job.append(name, records)
-    destination = KafkaTopic.parse(topic)
-    job.each_batch(name, records, lambda batch, _: send(batch, destination, order))
-    return None
+        return
+    updates = table.changes.read([batch_id]).select("record_key", "record_value")
+    if is_kafka_address(topic):
+        send(updates, KafkaTopic.parse(topic))
+    else:
+        publish(_in_any_order(updates), topic, batch_id)
+
+
+def _in_any_order(updates: DataFrame) -> DataFrame:
+    """Updates as records to publish. A batch has one per key, so their order does not matter."""
+    return updates.withColumns(
+        {
+            "partition_no": F.lit(0),
+            "record_offset": F.pmod(F.xxhash64("record_key"), F.lit(_SOURCE_OFFSETS)),
+            "record_time": F.localtimestamp(),
+        }
+    )

@@ -3,9 +3,10 @@
 import signal
 import threading
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +15,9 @@ from pyspark.sql.types import StructType
 from tallyline.session import default_settings, new_run_folder
 from tallyline.sinks.batch_log import BatchLog
 from tallyline.sinks.keyed_table import DEFAULT_SNAPSHOT_EVERY, KeyedTable
+from tallyline.streaming.delivery import upsert_and_deliver
+
+COUNT_STATE_ROWS_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # What streaming queries start with, unless the session says otherwise.
 STREAM_DEFAULTS = {
@@ -22,6 +26,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup for every write.
+    COUNT_STATE_ROWS_SETTING: "false",
     # Isolated queries would each compile their code anew and start Python workers of their own.
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -51,12 +57,20 @@ class StreamJob:
     the input that is there and end; with one, such as ``"5 seconds"``, they commit at that pace
     until they are stopped. Leaving a ``with`` block waits for either. If one query fails, the
     others are stopped and the error is raised.
+
+    Attributes:
+        snapshot_every: How many batches pass between the snapshots of a keyed output.
+        settings: What this job's queries start with beyond ``STREAM_DEFAULTS``.
+        queries: The queries started so far.
+        watchers: Called over and over while the job waits, and once more at its end.
+        stop_requested: Set this from any thread to end the job cleanly.
     """
 
     spark: SparkSession
     home: str
     interval: str | None = None
     snapshot_every: int = DEFAULT_SNAPSHOT_EVERY
+    settings: Mapping[str, str] = field(default_factory=dict)
     queries: list[StreamingQuery] = field(default_factory=list)
     watchers: list[Callable[[], None]] = field(default_factory=list)
     stop_requested: threading.Event = field(default_factory=threading.Event)
@@ -66,9 +80,9 @@ class StreamJob:
         """A job that reads its input once from the beginning, in a new scratch home."""
         return cls(spark, new_run_folder(spark, label))
 
-    def part(self, name: str) -> "StreamJob":
-        """A view of this job that keeps its files in a subfolder."""
-        return replace(self, home=self.path(name))
+    def part(self, name: str, settings: Mapping[str, str] | None = None) -> "StreamJob":
+        """A view of this job that keeps its files in a subfolder, and may add ``settings``."""
+        return replace(self, home=self.path(name), settings={**self.settings, **(settings or {})})
 
     def path(self, name: str) -> str:
         """Where the named output lies."""
@@ -92,10 +106,15 @@ class StreamJob:
         self._start(name, writer.partitionBy(*partition_by))
         return AppendedTable(self.spark, self.path(name), rows.schema)
 
-    def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> KeyedTable:
-        """Start writing the changed rows of a streaming aggregate to the named output."""
+    def upsert(
+        self, name: str, changes: DataFrame, key: Sequence[str], topic: str = ""
+    ) -> KeyedTable:
+        """Start writing the changed rows of a streaming aggregate to the named output.
+
+        If they are keyed records, each committed batch can also be delivered to a ``topic``.
+        """
         table = self.table(name, changes.schema, key)
-        self.each_batch(name, changes, table.upsert)
+        self.each_batch(name, changes, partial(upsert_and_deliver, table, topic))
         return table
 
     def each_batch(
@@ -104,11 +123,6 @@ class StreamJob:
         """Start passing micro-batches to ``handle``, which may see its last batch again."""
         self._start(name, changes.writeStream.outputMode("update").foreachBatch(handle))
 
-    def catch_up(self) -> None:
-        """Let the queries so far finish, if they ever do, before others read their output."""
-        if self.interval is None:
-            self.wait()
-
     def wait(self) -> None:
         """Block until all queries have ended or a stop is requested, calling the watchers."""
         while not self.stop_requested.is_set():
@@ -146,7 +160,7 @@ class StreamJob:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.queryName(self.path(name)).trigger(**trigger)
-        with default_settings(self.spark, STREAM_DEFAULTS):
+        with default_settings(self.spark, {**STREAM_DEFAULTS, **self.settings}):
             self.queries.append(writer.start(checkpointLocation=self.checkpoint(name)))
 
     def _call_watchers(self) -> None:

@@ -5,15 +5,16 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans.catalog import ready_made_queries
-from tallyline.sinks.batch_log import BATCH_ID, replace_table
+from tallyline.sinks.batch_log import BATCH_ID, current_table, replace_table, replaced_versions
 from tallyline.sinks.keyed_table import KeyedTable
+from tallyline.storage import Location
 from tallyline.streaming.job import StreamJob
 
 
 def list_queries() -> None:
     """List the ready-made queries and what each returns."""
     for name, query in ready_made_queries().items():
-        print(f"{name:30} {inspect.getdoc(query)}")
+        print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
@@ -26,9 +27,16 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str = "") -
 
 
 def current_rows(spark: SparkSession, table: str, key: str = "record_key") -> DataFrame:
-    """Show the newest row per key of a keyed output. ``key`` names columns, with commas between."""
-    layout = spark.read.parquet(f"{table}/changes").drop(BATCH_ID).schema
-    return KeyedTable(spark, table, layout, key.split(",")).read()
+    """Show the current rows of a table that a streaming job updates or a batch job replaces."""
+    keyed = _as_keyed_table(spark, table, key.split(","))
+    return keyed.read() if keyed else current_table(spark, table)
+
+
+def list_expired(spark: SparkSession, table: str) -> None:
+    """List the folders of a table that hold only history. No job ever removes them by itself."""
+    keyed = _as_keyed_table(spark, table, key=[])
+    for folder in keyed.expired_folders() if keyed else replaced_versions(spark, table):
+        print(folder)
 
 
 def start_tail(job: StreamJob, folder: str, rows: int = 100) -> None:
@@ -36,3 +44,10 @@ def start_tail(job: StreamJob, folder: str, rows: int = 100) -> None:
     layout = job.spark.read.parquet(folder).schema
     stream = job.spark.readStream.schema(layout).parquet(folder)
     job.each_batch("tail", stream, lambda batch, _: batch.show(rows, truncate=False))
+
+
+def _as_keyed_table(spark: SparkSession, path: str, key: list[str]) -> KeyedTable | None:
+    if not Location(spark, f"{path}/changes").exists():
+        return None
+    layout = spark.read.parquet(f"{path}/changes").drop(BATCH_ID).schema
+    return KeyedTable(spark, path, layout, key)

@@ -5,11 +5,8 @@ import json
 from pyspark.sql import functions as F
 
 from tallyline.functions.avro_frames import encode_long
-from tallyline.plans.tickets.feeds import (
-    decode_frames,
-    ticket_frames_decode,
-    ticket_publish_sell_events,
-)
+from tallyline.plans.tickets.feeds import decode_frames, ticket_frames_decode
+from tallyline.plans.tickets.producers import ticket_publish_sell_events
 from tallyline.plans.tickets.records import decode_sell_events, summary_frame
 from tallyline.plans.tickets.rollup import ticket_rollup_avro_stream
 from tallyline.plans.tickets.summary_log import start_frame_monitor

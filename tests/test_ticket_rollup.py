@@ -3,7 +3,7 @@
 import pytest
 
 from tallyline.plans.tickets import rollup
-from tallyline.plans.tickets.feeds import publish_sell_events
+from tallyline.plans.tickets.producers import publish_sell_events
 from tallyline.plans.tickets.records import SUMMARY_COLUMNS, decode_summaries
 from tallyline.schemas import BINARY_RECORDS, SELL_EVENTS, SOLD_SUMMARIES
 from tallyline.sources.files import stream_dump
