@@ -107,8 +107,9 @@ class KeyedFold:
         """Reduce each key's rows within a task to one state, placed at the last of them."""
         layout = ["key", *POSITION, _STATE]
         inputs = [name for name in rows.columns if name not in layout]
-        # Sorting by the hash first spares most comparisons of whole keys.
-        ordered = rows.sortWithinPartitions(F.xxhash64("key"), "key", *POSITION)
+        # Spark sorts far faster by a leading number than by a struct.
+        hashed = rows.withColumn("_hash", F.xxhash64("key"))
+        ordered = hashed.sortWithinPartitions("_hash", "key", *POSITION)
         schema = rows.select(*layout).schema
         worker = _Folder(self.start, self.step, self.merge, to_arrow_type(schema))
         return ordered.select(*layout, *inputs).mapInArrow(worker.fold_batches, schema)

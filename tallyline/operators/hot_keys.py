@@ -16,6 +16,9 @@ MIN_SHARE_SETTING = "spark.tallyline.hotKey.minShare"
 DEFAULT_MIN_ROWS = 4096
 DEFAULT_BLOCK_BITS = 16
 
+# The estimate looks at enough rows to meet the lightest hot key about this often.
+_SIGHTINGS = 256
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -46,7 +49,7 @@ def block_start(block_bits: int) -> Column:
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys | None:
-    """Count the rows per key and describe the hot ones; ``None`` if there are none.
+    """Estimate the rows per key and describe the hot ones; ``None`` if there are none.
 
     Only the key column is read, so pass the rows as they are before decoding or deduplication.
     Fewer than ``1 / share`` keys can exceed a share, which bounds what is collected.
@@ -56,17 +59,24 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys | None:
     tasks = max(shuffle_partitions(rows.sparkSession), 4)
     min_share = float(settings.get(MIN_SHARE_SETTING, str(1 / tasks)))
 
-    # The roll-up's grand total is the greatest count, so it comes first.
-    counts = rows.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
-    heaviest = counts.orderBy(F.desc("count"), F.asc_nulls_first("hash"))
-    found = heaviest.limit(math.ceil(1 / min_share) + 1).collect()
-    if not found:
-        return None
-    (_, total), *per_key = found
-    hot = {hashed: count for hashed, count in per_key if count > max(min_rows, min_share * total)}
+    total, heaviest = _heaviest_keys(rows, key, math.ceil(1 / min_share), min_rows)
+    threshold = max(min_rows, min_share * total)
+    hot = {hashed: count for hashed, count in heaviest.items() if count > threshold}
     if not hot:
         return None
 
     # Blocks grow with the square root of the heaviest key, to keep both them and their number low.
     block_offsets = max(min_rows, 8 * math.isqrt(max(hot.values())))
     return HotKeys(F.xxhash64(key).isin(list(hot)), (block_offsets - 1).bit_length())
+
+
+def _heaviest_keys(
+    rows: DataFrame, key: str, limit: int, min_rows: int
+) -> tuple[int, dict[int, int]]:
+    """Estimates of the number of all rows, and of those of the ``limit`` heaviest keys by hash."""
+    one_in = max(min_rows // _SIGHTINGS, 1)
+    hashes = rows.select(F.xxhash64(key).alias("hash")).sample(1 / one_in, seed=0)
+    # The roll-up's grand total has a null hash and the greatest count, so it comes first.
+    counts = hashes.rollup("hash").count().orderBy(F.desc("count"), F.asc_nulls_first("hash"))
+    found = {hashed: count * one_in for hashed, count in counts.limit(limit + 1).collect()}
+    return found.pop(None, 0), found

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.schemas import POSITION
 
+PART = "part"
+QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = (*POSITION, "record_time", "record_key", "record_value", "reason")
 
 _FAILURE = "Unfit record (%s) in partition %d at offset %d"
@@ -27,3 +29,17 @@ def fit_records(judged: DataFrame, fatal: Sequence[str] = ()) -> DataFrame:
 def unfit_records(judged: DataFrame) -> DataFrame:
     """The other records as they came in, so that they can be repaired and replayed."""
     return judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
+def in_two_parts(decoded: DataFrame, fit: Column, name: str) -> DataFrame:
+    """Add ``part``: ``name`` for the ``fit`` records, and ``quarantine`` for the others.
+
+    Only the latter keep their raw value. A write that is divided by ``part`` stores both kinds in
+    one pass, where two writes would decode every record twice.
+    """
+    return decoded.withColumns(
+        {
+            "record_value": F.when(~fit, F.col("record_value")),
+            PART: F.when(fit, name).otherwise(QUARANTINE),
+        }
+    )

@@ -38,7 +38,7 @@ def repaired_records(records: DataFrame) -> DataFrame:
         fit_records(decode_transactions(rejected))
         .withColumn("record_key", F.coalesce("record_key", "client_name"))
         .where(F.col("record_key").isNotNull())
-        .select(*records.columns, "rejected_for", "amount")
+        .select(*POSITION, "record_time", "record_key", "record_value", "rejected_for", "amount")
     )
 
 

@@ -1,31 +1,50 @@
 """Further streaming jobs on the transaction topic: landing, and totals without resends."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.rollup import total_aggregates
-from tallyline.operators.screening import fit_records, unfit_records
+from tallyline.operators.screening import PART, QUARANTINE, QUARANTINE_COLUMNS, in_two_parts
 from tallyline.plans.bank.records import accepted_transactions, decode_transactions
 from tallyline.schemas import POSITION
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.files import stream_table
+from tallyline.streaming.distinct import CHAINED_AGGREGATES, first_sightings
 from tallyline.streaming.job import AppendedTable, StreamJob
-from tallyline.streaming.merge import first_sightings, merge_batch
 
+_TRANSACTIONS = "transactions"
+
+
+@dataclass(frozen=True)
+class Landing:
+    """The two parts of the landed table."""
+
+    table: AppendedTable
+
+    def read(self) -> DataFrame:
+        """The decoded transactions."""
+        fields = ("client_name", "amount", "transaction_time")
+        return self._part(_TRANSACTIONS).select(*POSITION, "record_key", "record_date", *fields)
+
+    def quarantined(self) -> DataFrame:
+        """The other records as they came in, each with its reason."""
+        return self._part(QUARANTINE).select(*QUARANTINE_COLUMNS)
+
+    def _part(self, name: str) -> DataFrame:
+        return self.table.read().where(F.col(PART) == name)
 
-def start_landing(job: StreamJob, records: DataFrame) -> AppendedTable:
-    """Decode the raw topic into a typed table divided by day, and quarantine the rest."""
-    decoded = decode_transactions(records)
-    job.append("quarantine", unfit_records(decoded))
-    transactions = fit_records(decoded).select(
-        *POSITION,
-        "record_key",
-        F.col("record_time").cast("date").alias("record_date"),
-        "client_name",
-        "amount",
-        "transaction_time",
-    )
-    return job.append("transactions", transactions, partition_by=["record_date"])
+
+def start_landing(job: StreamJob, records: DataFrame) -> Landing:
+    """Decode the raw topic into a typed table divided by day, and quarantine the rest.
+
+    One pass writes ``part=transactions`` and ``part=quarantine`` of the output ``landed``, and one
+    commit covers both. It needs no state and no shuffle.
+    """
+    landed = in_two_parts(decode_transactions(records), F.isnull("reason"), _TRANSACTIONS)
+    dated = landed.withColumn("record_date", F.col("record_time").cast("date"))
+    return Landing(job.append("landed", dated, partition_by=[PART, "record_date"]))
 
 
 def start_deduplicated_rollup(job: StreamJob, records: DataFrame) -> KeyedTable:
@@ -40,32 +59,20 @@ def start_deduplicated_rollup(job: StreamJob, records: DataFrame) -> KeyedTable:
         F.col("amount").alias("total_amount"),
         F.col("transaction_time").alias("latest_time"),
     )
-    fresh = first_sightings(transactions).select(
-        "record_key",
-        "total_amount",
-        F.lit(1).cast("bigint").alias("transaction_count"),
-        "latest_time",
+    totals = (
+        first_sightings(transactions)
+        .withColumn("transaction_count", F.lit(1))
+        .groupBy("record_key")
+        .agg(*total_aggregates())
     )
-    table = job.table("summaries", fresh.schema, ["record_key"])
-
-    def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("record_key").agg(*total_aggregates())
-
-    def add_to_stored(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        return add_up(stored.unionByName(newer))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, add_up(batch), batch_id, ["record_key"], add_to_stored)
-
-    job.each_batch("summaries", fresh, apply)
-    return table
+    return job.with_settings(CHAINED_AGGREGATES).upsert("summaries", totals, ["record_key"])
 
 
 def bank_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table of all well-formed transactions, landed from the raw stream."""
     with StreamJob.one_off(spark, "bank-landing") as job:
-        table = start_landing(job, stream_table(spark, data_dir, "bank_records"))
-    return table.read()
+        landing = start_landing(job, stream_table(spark, data_dir, "bank_records"))
+    return landing.read()
 
 
 def bank_rollup_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from tallyline.plans.bank.records import decode_summaries
 from tallyline.schemas import POSITION, position
 from tallyline.session import new_run_folder
 from tallyline.sinks.batch_log import replace_table
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.files import read_table, stream_table
-from tallyline.streaming.job import AppendedTable, StreamJob
+from tallyline.streaming.distinct import start_without_copies
+from tallyline.streaming.job import StreamJob
 
 _DECODED = (*POSITION, "record_key", "status", *SUMMARY_COLUMNS[1:])
 
@@ -26,10 +28,9 @@ def compact_log(summary_log: DataFrame, output: str) -> DataFrame:
     return replace_table(kept.select(*columns), f"{output}/compacted")
 
 
-def start_monitor(job: StreamJob, summary_log: DataFrame) -> AppendedTable:
+def start_monitor(job: StreamJob, summary_log: DataFrame) -> KeyedTable:
     """Follow the output topic from its beginning and list each record's key and decoded summary."""
-    decoded = decode_summaries(summary_log.dropDuplicates(list(POSITION)))
-    return job.append("published", decoded.select(*_DECODED))
+    return start_without_copies(job, "published", decode_summaries(summary_log).select(*_DECODED))
 
 
 def summary_deltas(summary_log: DataFrame) -> DataFrame:

@@ -47,9 +47,9 @@ def start_update_feeds(
 def start_measured_rollups(job: StreamJob, records: DataFrame, events: DataFrame) -> ProgressLog:
     """Run the typed bank and ticket rollups and record a progress report for every commit."""
     progress = ProgressLog(job)
-    settings = {COUNT_STATE_ROWS_SETTING: "true"}
-    bank.start_typed_rollup(job.part("bank", settings), measured(records))
-    tickets.start_typed_rollup(job.part("tickets", settings), measured(events))
+    counting = job.with_settings({COUNT_STATE_ROWS_SETTING: "true"})
+    bank.start_typed_rollup(counting.part("bank"), measured(records))
+    tickets.start_typed_rollup(counting.part("tickets"), measured(events))
     return progress
 
 

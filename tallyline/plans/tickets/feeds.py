@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.avro_frames import frame_schema_id
 from tallyline.functions.local_time import month_start
-from tallyline.operators.screening import unfit_records
+from tallyline.operators.screening import PART, in_two_parts, unfit_records
 from tallyline.plans.tickets.records import (
     SELL_EVENT_COLUMNS,
     decode_sell_events,
@@ -35,14 +35,8 @@ def decode_frames(frames: DataFrame, schemas: DataFrame, output: str) -> DataFra
     One pass writes both parts of the table: ``part=events``, and ``part=quarantine``, in which
     unreadable frames keep their raw bytes and ``status`` says what is wrong.
     """
-    readable = F.col("status") == "ok"
-    routed = decode_sell_events(frames, schemas).withColumns(
-        {
-            "record_value": F.when(~readable, F.col("record_value")),
-            "part": F.when(readable, "events").otherwise("quarantine"),
-        }
-    )
-    return replace_table(routed, f"{output}/decoded", partition_by=["part"])
+    decoded = in_two_parts(decode_sell_events(frames, schemas), F.col("status") == "ok", "events")
+    return replace_table(decoded, f"{output}/decoded", partition_by=[PART])
 
 
 def schema_usage(frames: DataFrame, schemas: DataFrame) -> DataFrame:

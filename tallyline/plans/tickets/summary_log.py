@@ -15,22 +15,23 @@ from tallyline.plans.tickets.records import (
 from tallyline.schemas import POSITION, position
 from tallyline.sinks.keyed_table import DELETED, KeyedTable
 from tallyline.sources.files import read_table, stream_table
-from tallyline.streaming.job import AppendedTable, StreamJob
+from tallyline.streaming.distinct import start_without_copies
+from tallyline.streaming.job import StreamJob
 
 
-def start_monitor(job: StreamJob, summary_log: DataFrame) -> AppendedTable:
+def start_monitor(job: StreamJob, summary_log: DataFrame) -> KeyedTable:
     """Follow the typed output topic from its beginning and list each summary as JSON text."""
     shown = summary_log.select(*POSITION, summary_json(F.col("record_value")).alias("summary_json"))
-    return job.append("published", shown.dropDuplicates(list(POSITION)))
+    return start_without_copies(job, "published", shown)
 
 
-def start_frame_monitor(job: StreamJob, frames: DataFrame, schemas: DataFrame) -> AppendedTable:
+def start_frame_monitor(job: StreamJob, frames: DataFrame, schemas: DataFrame) -> KeyedTable:
     """Follow the Avro output topic from its beginning and list each summary as JSON text."""
     summary = F.when(F.col("status") == "ok", F.struct(*SUMMARY_COLUMNS))
     shown = decode_summaries(frames, schemas).select(
         *POSITION, "status", summary_json(summary).alias("summary_json")
     )
-    return job.append("published", shown.dropDuplicates(list(POSITION)))
+    return start_without_copies(job, "published", shown)
 
 
 def start_current_table(job: StreamJob, summary_log: DataFrame) -> KeyedTable:

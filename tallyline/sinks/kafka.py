@@ -26,7 +26,8 @@ def as_messages(records: DataFrame, order: Sequence[str] = ()) -> DataFrame:
 
 def send(records: DataFrame, topic: KafkaTopic, order: Sequence[str] = ()) -> None:
     """Send keyed records to a topic, at least once."""
-    as_messages(records, order).write.format(CONNECTOR).options(**topic.write_options()).save()
+    writer = as_messages(records, order).write.format(CONNECTOR)
+    writer.options(**topic.write_options()).mode("append").save()
 
 
 def replay(records: DataFrame, kafka_topic: str) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyline.schemas import TABLES
+from tallyline.schemas import BINARY_RECORDS, TABLES, TEXT_RECORDS
 from tallyline.storage import Location
 
 DEFAULT_FILES_PER_BATCH = 1000
@@ -11,11 +11,16 @@ DEFAULT_FILES_PER_BATCH = 1000
 # By default Spark ignores files more than a week older than the newest, such as a restored dump.
 _ANY_FILE_AGE = "36500d"
 
+# The least that Spark gives one task of a file, and the least that is worth a task to decode.
+_BYTES_PER_SCAN_TASK = 4 * 2**20
+_BYTES_PER_DECODING_TASK = 400 * 2**10
+
 
 def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All records in a Parquet file or folder."""
     layout = StructType.fromDDL(schema)
-    return spark.read.schema(layout).parquet(path).select(*layout.names)
+    records = spark.read.schema(layout).parquet(path).select(*layout.names)
+    return _spread_if_narrow(records, Location(spark, path), schema)
 
 
 def stream_dump(
@@ -26,13 +31,15 @@ def stream_dump(
     A query starts at the earliest file and afterwards resumes from its checkpoint. If the folder
     is divided into ``name=value`` subfolders, one of them must exist when the query starts.
     """
-    if Location(spark, path).is_file():
+    dump = Location(spark, path)
+    if dump.is_file():
         # The file source takes folders and patterns only; this pattern matches just the file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     layout = StructType.fromDDL(schema)
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
-    return reader.schema(layout).parquet(path).select(*layout.names)
+    records = reader.schema(layout).parquet(path).select(*layout.names)
+    return _spread_if_narrow(records, dump, schema)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,3 +55,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the known tables of a data folder, as a stream."""
     return stream_dump(spark, table_path(data_dir, name), TABLES[name])
+
+
+def _spread_if_narrow(records: DataFrame, dump: Location, schema: str) -> DataFrame:
+    """Deal out the raw records of a lone file that is too small for Spark to use all cores on.
+
+    Decoding costs far more per byte than Spark allows for. Anything larger is never shuffled.
+    """
+    if schema not in (TEXT_RECORDS, BINARY_RECORDS) or not dump.is_file():
+        return records
+    size, cores = dump.size(), records.sparkSession.sparkContext.defaultParallelism
+    scan_tasks = size // _BYTES_PER_SCAN_TASK + 1
+    tasks = min(size // _BYTES_PER_DECODING_TASK, cores)
+    return records.repartition(tasks, "record_offset") if tasks > 2 * scan_tasks else records

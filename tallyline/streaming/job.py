@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyline.session import default_settings, new_run_folder
+from tallyline.session import default_settings, new_run_folder, temporary_settings
 from tallyline.sinks.batch_log import BatchLog
 from tallyline.sinks.keyed_table import DEFAULT_SNAPSHOT_EVERY, KeyedTable
 from tallyline.streaming.delivery import upsert_and_deliver
@@ -34,6 +34,7 @@ STREAM_DEFAULTS = {
 
 _POLL_SECONDS = 0.2
 _SHUTDOWN_GRACE_SECONDS = 20
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class StreamJob:
 
     Attributes:
         snapshot_every: How many batches pass between the snapshots of a keyed output.
-        settings: What this job's queries start with beyond ``STREAM_DEFAULTS``.
+        settings: Spark settings that this job's queries need, whatever the session says.
         queries: The queries started so far.
         watchers: Called over and over while the job waits, and once more at its end.
         stop_requested: Set this from any thread to end the job cleanly.
@@ -80,9 +81,13 @@ class StreamJob:
         """A job that reads its input once from the beginning, in a new scratch home."""
         return cls(spark, new_run_folder(spark, label))
 
-    def part(self, name: str, settings: Mapping[str, str] | None = None) -> "StreamJob":
-        """A view of this job that keeps its files in a subfolder, and may add ``settings``."""
-        return replace(self, home=self.path(name), settings={**self.settings, **(settings or {})})
+    def part(self, name: str) -> "StreamJob":
+        """A view of this job that keeps its files in a subfolder."""
+        return replace(self, home=self.path(name))
+
+    def with_settings(self, settings: Mapping[str, str]) -> "StreamJob":
+        """A view of this job whose queries start with further Spark settings."""
+        return replace(self, settings={**self.settings, **settings})
 
     def path(self, name: str) -> str:
         """Where the named output lies."""
@@ -160,7 +165,12 @@ class StreamJob:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.queryName(self.path(name)).trigger(**trigger)
-        with default_settings(self.spark, {**STREAM_DEFAULTS, **self.settings}):
+        # A query copies the session's settings as it starts, so only one may be starting at a time.
+        with (
+            _STARTING,
+            default_settings(self.spark, STREAM_DEFAULTS),
+            temporary_settings(self.spark, self.settings),
+        ):
             self.queries.append(writer.start(checkpointLocation=self.checkpoint(name)))
 
     def _call_watchers(self) -> None:

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyline.operators.fold import KeyedFold
 from tallyline.sinks.keyed_table import KeyedTable
@@ -49,16 +48,3 @@ def start_fold(job: StreamJob, name: str, fold: KeyedFold, records: DataFrame) -
 
     job.each_batch(name, fold.admit(records, observation=name), advance)
     return table
-
-
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch that first brings it.
-
-    Streaming ``dropDuplicates`` sends every copy of a row to one task. An aggregate combines the
-    copies before the shuffle, which matters when a stuck sender floods the topic with one record.
-    ``current_timestamp`` is the micro-batch's own stamp, so a row is new if its first and latest
-    stamps agree. The result needs update mode.
-    """
-    stamped = rows.withColumn("_stamp", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg((F.min("_stamp") == F.max("_stamp")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")

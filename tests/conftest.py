@@ -19,6 +19,7 @@ def spark():
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             # A zone with daylight saving and a half-hour offset exposes any dependence on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

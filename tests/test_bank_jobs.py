@@ -106,9 +106,9 @@ def test_landing_keeps_keyless_records_and_quarantines_bad_values(spark, tmp_pat
     rows = in_sequence((None, transaction("Ann", 1)), ("Ann", "{"), ("Ann", None))
     table = run(spark, tmp_path, streams.start_landing, rows)
     assert_same_rows(table.read(), [(0, 0, None, SENT_AT.date(), "Ann", 1, at("10:00"))])
-    assert (tmp_path / "job/transactions/record_date=2024-06-01").is_dir()
+    assert (tmp_path / "job/landed/part=transactions/record_date=2024-06-01").is_dir()
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/job/quarantine").select("record_value", "reason"),
+        table.quarantined().select("record_value", "reason"),
         [("{", "not_object"), (None, "null_value")],
     )
 

@@ -1,5 +1,6 @@
 """Running jobs as services: live feeds, progress metrics, the command line and shutdown."""
 
+import json
 import signal
 import subprocess
 import sys
@@ -114,6 +115,25 @@ def test_batch_commands_write_their_tables(spark, sample_dir, tmp_path):
     assert_same_rows(current_table(spark, f"{tmp_path}/query"), expected)
 
 
+def test_the_sample_sales_flow_from_producer_to_monitor(spark, tmp_path):
+    sales, summaries = f"{tmp_path}/sales", f"{tmp_path}/summaries"
+    cli.main(["ticket-sample", "--output", sales])
+    rollup = ["ticket-avro-rollup", "--frames", f"{sales}/records", "--topic", summaries]
+    cli.main([*rollup, "--output", f"{tmp_path}/rollup", "--once"])
+    monitor = ["ticket-avro-monitor", "--frames", summaries]
+    cli.main([*monitor, "--output", f"{tmp_path}/monitor", "--once"])
+
+    shown = current_rows(spark, f"{tmp_path}/monitor/published", "partition_no,record_offset")
+    assert_same_rows(
+        [tuple(json.loads(row.summary_json).values()) for row in shown.collect()],
+        [
+            sale("Forrest Gump", "A1 A2 C11 C12 D1 D2"),
+            sale("Star Wars", "A1 A2 B1 B2 C1 C2 C3 C4 F1 F2 F3 F4"),
+            sale("Inception", "I1 I2"),
+        ],
+    )
+
+
 def test_a_service_runs_until_terminated_and_can_be_resumed(spark, tmp_path, capsys):
     feed = Feed(spark, tmp_path / "in", TEXT_RECORDS).add(PAYMENTS[:2])
     command = ["bank-typed-rollup", "--records", str(feed.folder), "--output", f"{tmp_path}/job"]
