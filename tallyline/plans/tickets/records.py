@@ -125,7 +125,7 @@ def _decode(
     status = (
         F.when(frame.isNull(), "null_value")
         .when(F.col("schema_id").isNull(), "bad_header")
-        .otherwise(F.coalesce(record["status"], F.lit("unknown_schema")))
+        .otherwise(record["status"])
     )
     values = {column: record[field] for column, field in zip(columns, fields)}
     typed = decoded.withColumns({"status": status, **values}).drop("record", "schema_json")

@@ -14,6 +14,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Noting the Python line of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch of several queries uses more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

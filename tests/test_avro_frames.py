@@ -1,6 +1,7 @@
 """Reading and writing Avro frames."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -109,6 +110,27 @@ def test_fields_of_every_other_type_are_passed_over_but_must_be_whole(spark):
     assert set(cut) == {("bad_body", 9, *NOTHING)}
 
 
+def test_a_type_without_end_spoils_only_the_frames_that_use_it(spark):
+    endless = avro_schema({"left": "Tree", "right": "Tree"}) | {"name": "Tree"}
+    usual = {field["name"]: field["type"] for field in SELL_EVENT_SCHEMA["fields"]}
+    schemas = {1: avro_schema(usual | {"tree": ["null", endless]})}
+    values = [header(1) + BODY + avro_long(branch) for branch in (1, 0, 2, -1)]
+    statuses = [status for status, *_ in decode(spark, values, schemas)]
+    assert statuses == ["bad_body", "ok", "bad_body", "bad_body"]
+
+
+def test_a_cut_off_frame_does_not_disturb_its_neighbours(spark):
+    chance, values, expected = random.Random(8), [], []
+    for _ in range(3000):
+        seats = chance.choices(["", "A1", "é" * 70], k=chance.choice([0, 1, 2, 70]))
+        event = (chance.choice(["", "T", "🌿" * 40]), chance.randrange(-99, 9999), seats)
+        data = avro_frame(1, *event)
+        cut = chance.choice([None, chance.randrange(5, len(data))])
+        values.append(data[:cut])
+        expected.append(("bad_body", 1, *NOTHING) if cut else ("ok", 1, *event))
+    assert decode(spark, values) == expected
+
+
 def test_only_the_exact_field_types_make_a_sell_event_schema(spark):
     usual = {field["name"]: field["type"] for field in SELL_EVENT_SCHEMA["fields"]}
     others = [
