@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyline.schemas import POSITION
 from tallyline.storage import materialise
 
+# A list of one state, or of none in a row that is a step. Null structs are slow to hand to Python.
 _STATE = "_state"
 _STATES_PER_BATCH = 1000
 
@@ -88,17 +89,16 @@ class KeyedFold:
     def advance(self, steps: DataFrame, states: DataFrame | None = None) -> DataFrame:
         """Apply ``steps``, continuing from any earlier results in ``states``."""
         state_type = StructType.fromDDL(self.state_schema)
-        rows = steps.withColumn(_STATE, F.lit(None).cast(state_type))
+        rows = steps.withColumn(_STATE, F.array().cast(ArrayType(state_type)))
         if self.merge:
             # Ranges of (key, position) are of even size and cut a hot key into stretches.
             rows = self._fold(rows.repartitionByRange("key", *POSITION))
         if states is not None:
             # An earlier result has no position, which sorts it ahead of the key's records.
-            earlier = states.select(
-                F.struct(*self.key).alias("key"), F.struct(*state_type.names).alias(_STATE)
-            )
+            state = F.array(F.struct(*state_type.names))
+            earlier = states.select(F.struct(*self.key).alias("key"), state.alias(_STATE))
             rows = rows.unionByName(earlier, allowMissingColumns=True)
-        return self._fold(rows.repartition("key")).select("key.*", f"{_STATE}.*")
+        return self._fold(rows.repartition("key")).select("key.*", F.inline(_STATE))
 
     def _key_columns(self) -> list[Column]:
         return [column.alias(name) for name, column in self.key.items()]
@@ -111,7 +111,8 @@ class KeyedFold:
         hashed = rows.withColumn("_hash", F.xxhash64("key"))
         ordered = hashed.sortWithinPartitions("_hash", "key", *POSITION)
         schema = rows.select(*layout).schema
-        worker = _Folder(self.start, self.step, self.merge, to_arrow_type(schema))
+        state_names = schema[_STATE].dataType.elementType.names
+        worker = _Folder(self.start, self.step, self.merge, state_names, to_arrow_type(schema))
         return ordered.select(*layout, *inputs).mapInArrow(worker.fold_batches, schema)
 
 
@@ -126,6 +127,7 @@ class _Folder:
     start: Callable[[], Any]
     step: Callable[..., Any]
     merge: Callable[[Any, Any], Any] | None
+    state_names: Sequence[str]
     result_type: pa.StructType
 
     def fold_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,13 +140,12 @@ class _Folder:
     def _fold_key(self, rows: Iterable[tuple]) -> tuple:
         state = self.start()
         for number, (key, partition, offset, saved, *inputs) in enumerate(rows):
-            if saved is None:
-                state = self.step(state, *inputs)
-            else:
-                ready = dataclasses.replace(self.start(), **saved)
+            if saved:
+                ready = dataclasses.replace(self.start(), **saved[0])
                 state = self.merge(state, ready) if number else ready
-        names = self.result_type.field(_STATE).type.names
-        return key, partition, offset, {name: getattr(state, name) for name in names}
+            else:
+                state = self.step(state, *inputs)
+        return key, partition, offset, [{name: getattr(state, name) for name in self.state_names}]
 
 
 def _python_rows(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -48,14 +48,15 @@ def block_start(block_bits: int) -> Column:
     return F.shiftleft(F.shiftright("record_offset", block_bits), block_bits)
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, key: str, min_rows: int = 0) -> HotKeys | None:
     """Estimate the rows per key and describe the hot ones; ``None`` if there are none.
 
     Only the key column is read, so pass the rows as they are before decoding or deduplication.
-    Fewer than ``1 / share`` keys can exceed a share, which bounds what is collected.
+    Fewer than ``1 / share`` keys can exceed a share, which bounds what is collected. An operator
+    for which splitting pays only from some size on can state its own ``min_rows``.
     """
     settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    min_rows = min_rows or int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     tasks = max(shuffle_partitions(rows.sparkSession), 4)
     min_share = float(settings.get(MIN_SHARE_SETTING, str(1 / tasks)))
 

@@ -23,7 +23,7 @@ def one_edit_links(texts: DataFrame, text: str) -> DataFrame:
     value = F.col(text)
     # A stated number of partitions, because Spark would size them for the texts, not the patterns.
     tasks = shuffle_partitions(texts.sparkSession)
-    distinct = texts.select(value).distinct().repartition(tasks, value)
+    distinct = texts.select(value).repartition(tasks, value).distinct()
     # Blank 2i is put in after i code points; blank 2i + 1 replaces the code point that follows.
     blanks = distinct.withColumn("id", text_id(value)).withColumn(
         "blank", F.explode(F.sequence(F.lit(0), 2 * F.length(value)))

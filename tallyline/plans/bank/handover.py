@@ -16,7 +16,7 @@ from tallyline.plans.bank.rollup import SUMMARIES, start_screening, summarise
 from tallyline.plans.operations.consumers import committed_positions
 from tallyline.schemas import before_all_records, position
 from tallyline.session import new_run_folder, side_by_side
-from tallyline.sinks.batch_log import BATCH_ID, BatchLog
+from tallyline.sinks.batch_log import BatchLog
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.files import read_table, stream_table
 from tallyline.streaming.intake import RollupOutputs
@@ -80,15 +80,13 @@ def start_backfilled_rollup(
     has been read, so it counts once, and micro-batches never have to look it up.
     """
     history = summarise_archive(archive)
-    backfill = job.log("backfill", history.schema)
-    backfill.seed(history)
     table = job.table(SUMMARIES, history.schema, ["record_key"])
-    table.seed(backfill.read())
+    table.seed(history)
 
     transactions, intake = start_screening(job, records, strict)
     live = single_summaries(transactions)
     arrival = F.struct(*before_all_records()).alias("arrival")
-    earlier = backfill.follow().select(*SUMMARY_COLUMNS, arrival)
+    earlier = table.changes.stream_seed().select(*SUMMARY_COLUMNS, arrival)
     job.each_batch(SUMMARIES, merge_summaries(earlier.unionByName(live)), table.upsert)
     return RollupOutputs(table, intake)
 
@@ -117,7 +115,7 @@ def start_rollup_from_commits(
         F.col("next_offset").isNull() | (F.col("record_offset") >= F.col("next_offset"))
     )
     reached = taken.select("partition_no", (F.col("record_offset") + 1).alias("next_offset"))
-    positions = reached.unionByName(starts.follow().drop(BATCH_ID))
+    positions = reached.unionByName(starts.stream_seed())
     changes = (
         single_summaries(accepted_transactions(taken))
         .unionByName(positions, allowMissingColumns=True)

@@ -1,12 +1,9 @@
-"""Jobs on single seats: the ledger, double sales, first-come grants and distinct counts."""
-
-from dataclasses import dataclass, field
+"""Jobs on single seats: the ledger, double sales and distinct counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.sketches import distinct_sketch
-from tallyline.operators.fold import KeyedFold
 from tallyline.plans.tickets.records import valid_sales
 from tallyline.schemas import POSITION, position
 from tallyline.sinks.keyed_table import KeyedTable
@@ -52,62 +49,6 @@ def double_sold_seats(sales: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class BoxOffice:
-    """The seats granted for one title, and how many sales were granted and refused."""
-
-    granted_events: int = 0
-    refused_events: int = 0
-    tickets_granted: int = 0
-    seats_held: list[str | None] = field(default_factory=list)
-
-    def __post_init__(self) -> None:
-        self.taken = set(self.seats_held)
-
-
-def grant_if_free(office: BoxOffice, seats: list[str | None], requests: int) -> BoxOffice:
-    """Grant the first of ``requests`` sales of the same seats if all are distinct and free."""
-    wanted = set(seats)
-    granted = len(wanted) == len(seats) and office.taken.isdisjoint(wanted)
-    if granted:
-        office.granted_events += 1
-        office.tickets_granted += len(seats)
-        office.seats_held += seats
-        office.taken |= wanted
-    office.refused_events += requests - granted
-    return office
-
-
-def distinct_selections(sales: DataFrame) -> DataFrame:
-    """The first sale of each title and selection of seats, with the number of ``requests`` for it.
-
-    Whatever happens to that sale, every later one of the same seats is refused. Those are only
-    counted, in parallel, so a title takes as many steps as it has selections, not sales.
-    """
-    first = F.min(F.struct(*POSITION, "seats")).alias("first")
-    return (
-        sales.groupBy("movie_title", F.sort_array("seats"))
-        .agg(first, F.count("*").alias("requests"))
-        .select("movie_title", "first.*", "requests")
-    )
-
-
-def first_come_grants(sales: DataFrame) -> DataFrame:
-    """Grant each title's sales in arrival order, refusing any that overlaps a granted one."""
-    fold = KeyedFold(
-        key={"movie_title": F.col("movie_title")},
-        inputs=[F.col("seats"), F.col("requests")],
-        state_schema=(
-            "granted_events bigint, refused_events bigint, tickets_granted bigint, "
-            "seats_held array<string>"
-        ),
-        start=BoxOffice,
-        step=grant_if_free,
-        condense=distinct_selections,
-    )
-    return fold.run(sales)
-
-
 def ticket_seat_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sold seat, from which any title's list can be read in order."""
     with StreamJob.one_off(spark, "ticket-ledger") as job:
@@ -125,8 +66,3 @@ def ticket_distinct_seats_approx(spark: SparkSession, data_dir: str) -> DataFram
 def ticket_double_sold_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seats that occur more than once in a movie's list, which the rollup keeps silently."""
     return double_sold_seats(valid_sales(read_table(spark, data_dir, "ticket_events")))
-
-
-def ticket_first_come_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's seats if they had been granted first come, first served."""
-    return first_come_grants(valid_sales(read_table(spark, data_dir, "ticket_events")))

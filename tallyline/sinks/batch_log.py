@@ -72,10 +72,10 @@ class BatchLog:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self.folder, chosen)).select(*self.schema.names)
 
-    def follow(self) -> DataFrame:
-        """The committed rows as a stream, from the first batch on."""
-        Location(self.spark, self.path).make_folder()
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+    def stream_seed(self) -> DataFrame:
+        """The starting rows as a stream, which brings them all in a query's first micro-batch."""
+        layout = StructType(self.schema.fields[:-1])
+        return self.spark.readStream.schema(layout).parquet(self.folder(SEED_BATCH))
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 import re
 import unicodedata
 
-from tallyline.plans.tickets import history, seats, titles
+from tallyline.plans.tickets import grants, history, titles
 from tallyline.plans.tickets.records import valid_sales
 from tallyline.schemas import SELL_EVENTS
 from tests import by_hand
@@ -45,17 +45,27 @@ def clusters_by_hand(sales):
 
 def test_first_come_grants_on_the_sample(spark, sample_dir):
     expected = grants_by_hand(by_hand.typed_sales(sample_dir))
-    assert_same_rows(seats.ticket_first_come_fold(spark, sample_dir), expected)
+    assert_same_rows(grants.ticket_first_come_fold(spark, sample_dir), expected)
 
 
 def test_first_come_grants_with_repeated_empty_and_null_labels(spark):
     chance, labels = random.Random(4), [None, "", *"ABCDEFG"]
     lists = [chance.choices(labels, k=chance.randint(1, 3)) for _ in range(900)]
     values = [(f"T{chance.randrange(30)}", len(wanted), wanted) for wanted in lists]
-    result = seats.first_come_grants(valid_sales(events(spark, values)))
+    result = grants.first_come_grants(valid_sales(events(spark, values)))
     assert_same_rows(result, grants_by_hand(by_hand.sales_by_title(values)))
 
 
+def test_hot_titles_get_the_same_grants_in_waves(spark):
+    chance, labels = random.Random(9), [None] * 20 + [""] * 20 + list(map(str, range(600)))
+    lists = [chance.choices(labels, k=chance.randint(1, 4)) for _ in range(3000)]
+    names = chance.choices(["hot", "", "cold"], weights=[5, 4, 1], k=len(lists))
+    values = [(name, len(wanted), wanted) for name, wanted in zip(names, lists)]
+    result = grants.first_come_grants(valid_sales(events(spark, values)), first_wave=10)
+    assert_same_rows(result, grants_by_hand(by_hand.sales_by_title(values)))
+    assert any("box-offices" in name for name in result.inputFiles())
+
+
 def test_title_clusters_on_the_sample(spark, sample_dir):
     expected = clusters_by_hand(by_hand.typed_sales(sample_dir))
     assert_same_rows(titles.ticket_title_clusters(spark, sample_dir), expected)
