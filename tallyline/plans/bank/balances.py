@@ -92,7 +92,11 @@ def start_balances(job: StreamJob, records: DataFrame) -> KeyedTable:
 
 
 def bank_balance_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final balances without overdrafts, with the numbers of applied and declined records."""
+    """Final balances without overdrafts, with the numbers of applied and declined records.
+
+    One row per partition and key, since only a partition has a dependable order. A balance starts
+    at 0, and a debit that it cannot cover is declined and changes nothing.
+    """
     with StreamJob.one_off(spark, "bank-balances") as job:
         table = start_balances(job, stream_table(spark, data_dir, "bank_records"))
     return table.read()

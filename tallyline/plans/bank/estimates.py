@@ -78,15 +78,27 @@ def frequent_keys(records: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def bank_active_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active clients per day, over 30 days and ever; the last is the size of the rollup's state."""
+    """Active clients per day, over 30 days and ever; the last is the size of the rollup's state.
+
+    One row per day of record time in the archive. The day's transactions are counted exactly; the
+    three numbers of clients come from sketches with a standard error below 1%.
+    """
     return active_clients(read_archived(spark, data_dir, "record_time"))
 
 
 def bank_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and both 1% tails of the archived amounts in each month."""
+    """The median and both 1% tails of the archived amounts in each month.
+
+    One row per month of transaction time, for setting limits and noticing shifts. Count, minimum
+    and maximum are exact; an estimate is off by at most 0.05% of the month's rows.
+    """
     return amount_quantiles(read_archived(spark, data_dir, "amount", "transaction_time"))
 
 
 def bank_hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that carry 0.2% or more of the transaction topic, to spot skew early."""
+    """The keys that carry 0.2% or more of the transaction topic, to spot skew early.
+
+    One row per such key, with its estimated count and the exact number of keyed records. Values are
+    not read. A key with less than 0.1% is never listed.
+    """
     return frequent_keys(read_table(spark, data_dir, "bank_records"))

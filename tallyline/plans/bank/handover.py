@@ -126,7 +126,11 @@ def start_rollup_from_commits(
 
 
 def bank_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summaries of the old output log after the archive has been merged into them."""
+    """The summaries of the old output log after the archive has been merged into them.
+
+    One row per key. ``outcome`` is ``inserted`` for a key that only the archive has, ``unchanged``
+    for one that only the log has, and else ``updated``.
+    """
     return merge_into_summaries(
         read_table(spark, data_dir, "bank_summary_log"),
         read_table(spark, data_dir, "bank_archive"),
@@ -135,7 +139,11 @@ def bank_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every client's summary over the archive followed by the live topic."""
+    """Every client's summary over the archive followed by the live topic.
+
+    One row per key. Everything in the archive counts as earlier than the topic, so a name from the
+    topic always wins. The two hold different transactions, and none is matched away.
+    """
     with StreamJob.one_off(spark, "bank-backfill") as job:
         outputs = start_backfilled_rollup(
             job,
@@ -146,7 +154,11 @@ def bank_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summaries of the records at or after the committed positions of the bank rollup's reader."""
+    """Summaries of the records at or after the committed positions of the bank rollup's reader.
+
+    One row per key. A partition's last commit counts, even if it went back; a partition without a
+    position is read from its beginning.
+    """
     with StreamJob.one_off(spark, "bank-takeover") as job:
         table = start_rollup_from_commits(
             job,

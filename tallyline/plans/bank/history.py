@@ -92,15 +92,27 @@ def name_history(archive: DataFrame) -> DataFrame:
 
 
 def bank_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full update history: the client's summary after every single transaction."""
+    """The full update history: the client's summary after every single transaction.
+
+    One row per accepted record, at its position. This is what the rollup would publish if it
+    committed after every record, so a key's last row is its final summary.
+    """
     return changelog(read_table(spark, data_dir, "bank_records")).drop("record_time")
 
 
 def bank_changelog_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The update history thinned to one whole summary per key and hour."""
+    """The update history thinned to one whole summary per key and hour.
+
+    Of a key's records in one hour of record time, the one that arrived last keeps its update, and
+    ``merged_count`` says how many it stands for. Shows what slower commits would save.
+    """
     return coalesce_changelog(changelog(read_table(spark, data_dir, "bank_records")))
 
 
 def bank_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successive client names under each key of the archive."""
+    """The successive client names under each key of the archive.
+
+    One row per unbroken run of a name in arrival order, numbered from 1 and placed at its first
+    transaction. A name that comes back starts a new run, and null is a name too.
+    """
     return name_history(read_table(spark, data_dir, "bank_archive"))

@@ -107,10 +107,18 @@ def _activity(moment: datetime, horizon: timedelta) -> Column:
 
 
 def bank_client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of the archive's clients, with the traits that they are learned from."""
+    """Five segments of the archive's clients, with the traits that they are learned from.
+
+    One row per key: how many transactions it made, their mean size, its share of debits, and a
+    ``segment`` from 0 to 4 that it shares with similar clients. The numbers carry no rank.
+    """
     return client_segments(read_archived(spark, data_dir, "amount"))
 
 
 def bank_dormancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's risk of making no transaction in June 2025, beside what happened."""
+    """Each client's risk of making no transaction in June 2025, beside what happened.
+
+    One row per key seen before June, for choosing whom to contact. ``probability`` is learned from
+    earlier records alone, and ``dormant`` is the outcome to score it against.
+    """
     return dormancy_risk(read_archived(spark, data_dir, "record_time"))

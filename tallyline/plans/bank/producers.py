@@ -89,7 +89,11 @@ def start_load(
 
 
 def bank_publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON records published from the archive, with amount and time read back from them."""
+    """The JSON records published from the archive, with amount and time read back from them.
+
+    One row per archived transaction that has an amount and a time, at its position in the archive.
+    The new key is the client name.
+    """
     archive = read_table(spark, data_dir, "bank_archive")
     published = publish_transactions(archive, new_run_folder(spark, "bank-publish"))
     return decode_transactions(at_source_positions(published)).select(
@@ -102,7 +106,11 @@ def bank_publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random load as large as the transaction topic, as the rollup reads it back."""
+    """A random load as large as the transaction topic, as the rollup reads it back.
+
+    One row per ``seq_no``. Four clients take turns, amounts are uniform from 0 to below 100, and
+    times are those of the run. With so few keys it is a stress test for skew.
+    """
     count = read_table(spark, data_dir, "bank_records").count()
     records = generate_load(spark, new_run_folder(spark, "bank-load"), count)
     return accepted_transactions(records).select(

@@ -114,31 +114,54 @@ def field_drift(records: DataFrame) -> DataFrame:
 
 
 def bank_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined records of the transaction topic, with their reasons."""
+    """The quarantined records of the transaction topic, with their reasons.
+
+    One row per record that the rollup leaves out, unchanged. The reason is the first of
+    ``null_key``, ``null_value``, ``not_object``, ``bad_amount``, ``bad_time`` and ``bad_name``.
+    """
     records = read_table(spark, data_dir, "bank_records")
     return quarantine_records(records, new_run_folder(spark, "bank-rejects")).drop("record_time")
 
 
 def bank_strict_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first malformed record of each partition, and the records on either side of it."""
+    """The first malformed record of each partition, and the records on either side of it.
+
+    One row per partition, for judging what a strict rollup would cost. Records without a key or a
+    value are skipped and stop nothing. ``blocked_count`` includes the bad record.
+    """
     return strict_stops(read_table(spark, data_dir, "bank_records"))
 
 
 def bank_split_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys in several partitions, for which partition-local state would publish partial sums."""
+    """Keys in several partitions, for which partition-local state would publish partial sums.
+
+    One row per such key and partition, with the count and total there and the key's total overall.
+    """
     return split_keys(accepted_transactions(read_table(spark, data_dir, "bank_records")))
 
 
 def bank_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late transactions and their delay, for choosing a lateness allowance."""
+    """Late transactions and their delay, for choosing a lateness allowance.
+
+    One row per accepted record that is dated before the latest one of its key so far in the same
+    partition, with the difference in microseconds.
+    """
     return out_of_order(read_table(spark, data_dir, "bank_records"))
 
 
 def bank_resent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resent transactions and the amounts by which they inflate client totals."""
+    """Resent transactions and the amounts by which they inflate client totals.
+
+    One row per key and value text that was accepted more than once, at its first position.
+    ``excess_amount`` is what all but the first added.
+    """
     return resent_transactions(read_table(spark, data_dir, "bank_records"))
 
 
 def bank_json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON fields and types that senders really use, against the fixed schema."""
+    """The JSON fields and types that senders really use, against the fixed schema.
+
+    One row per top-level field name and JSON type among the values that are objects, with how often
+    and between which times it was seen. Shows a sender's change before totals suffer.
+    """
     return field_drift(read_table(spark, data_dir, "bank_records"))

@@ -59,7 +59,11 @@ def _with_field_name(name: str) -> Column:
 
 
 def bank_repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected bank records that could be mended, as published for replay."""
+    """The rejected bank records that could be mended, as published for replay.
+
+    One row per mended record, at its old position, with its new key and value, the reason it had
+    been rejected for, and the amount that replaying it adds to a total.
+    """
     records = read_table(spark, data_dir, "bank_records")
     published = publish_repairs(records, new_run_folder(spark, "bank-repairs"))
     return at_source_positions(published).select(

@@ -130,25 +130,46 @@ def amount_outliers(archive: DataFrame, factor: int = 20, min_transactions: int
 
 
 def bank_rollup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summaries per client name instead of per record key."""
+    """Summaries per client name instead of per record key.
+
+    One row per name inside the well-formed values, also those of records without a key.
+    ``key_count`` says over how many keys the rollup has spread that client.
+    """
     return totals_by_name(read_table(spark, data_dir, "bank_records"))
 
 
 def bank_daily_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A statement per client and active day, with late transactions booked on their own day."""
+    """A statement per client and active day, with late transactions booked on their own day.
+
+    One row per key and date of transaction time in the archive. Debits keep their sign, each day
+    opens with the balance that the last one closed with, and the first opens with 0.
+    """
     return daily_statements(read_archived(spark, data_dir, "amount", "transaction_time"))
 
 
 def bank_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten clients with the highest total in each month of the archive."""
+    """The ten clients with the highest total in each month of the archive.
+
+    One row per month of transaction time and rank. Debits lower a total, and ties go to the lower
+    key.
+    """
     return top_clients(read_archived(spark, data_dir, "amount", "transaction_time"))
 
 
 def bank_linked_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys united through renames, respellings and joint accounts, with combined totals."""
+    """Keys united through renames, respellings and joint accounts, with combined totals.
+
+    One row per non-empty key of the archive. A transaction links its key to the name inside it, and
+    a group is all that chains of links reach. Its lowest key stands for it.
+    """
     return linked_clients(read_archived(spark, data_dir, "client_name", "amount"))
 
 
 def bank_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived transactions that are far larger than is usual for their client."""
+    """Archived transactions that are far larger than is usual for their client.
+
+    One row per transaction whose size lies more than 20 median deviations above the median size of
+    a client with at least 20 transactions. Unlike means, medians are not moved by the outliers
+    themselves.
+    """
     return amount_outliers(read_table(spark, data_dir, "bank_archive"))

@@ -136,13 +136,21 @@ def read_saved_state(spark: SparkSession, home: str) -> DataFrame:
 
 
 def bank_rollup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every client's summary, rebuilt from the dump of the transaction topic."""
+    """Every client's summary, rebuilt from the dump of the transaction topic.
+
+    One row per key: the name that arrived last, the exact total, the count and the latest
+    transaction time. It equals what the streaming rollup ends with, at a lower cost.
+    """
     records = read_table(spark, data_dir, "bank_records")
     return rebuild_summaries(records, new_run_folder(spark, "bank-rebuild"))
 
 
 def bank_rollup_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest JSON summary that the streaming rollup published per key, and its fields."""
+    """The newest JSON summary that the streaming rollup published per key, and its fields.
+
+    One row per key. The fields are decoded from the published text, so they show what a reader of
+    the output topic gets.
+    """
     with StreamJob.one_off(spark, "bank-text-rollup") as job:
         outputs = start_text_rollup(job, stream_table(spark, data_dir, "bank_records"))
     return decode_summaries(outputs.summaries.read()).select(
@@ -156,14 +164,22 @@ def bank_rollup_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_rollup_typed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest typed summary that the streaming rollup published per key."""
+    """The newest typed summary that the streaming rollup published per key.
+
+    One row per key: the name that arrived last, the exact total, the count and the latest
+    transaction time, which a late record never lowers.
+    """
     with StreamJob.one_off(spark, "bank-typed-rollup") as job:
         outputs = start_typed_rollup(job, stream_table(spark, data_dir, "bank_records"))
     return outputs.summaries.read()
 
 
 def bank_state_readout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the streaming rollup's saved state holds once it has stopped."""
+    """What the streaming rollup's saved state holds once it has stopped.
+
+    One row per key, read from the checkpoint alone. Neither the input nor the output log is opened
+    for it, and the rollup can resume afterwards.
+    """
     with StreamJob.one_off(spark, "bank-state") as job:
         start_summaries(job, accepted_transactions(stream_table(spark, data_dir, "bank_records")))
     return read_saved_state(spark, job.home)

@@ -69,14 +69,22 @@ def start_deduplicated_rollup(job: StreamJob, records: DataFrame) -> KeyedTable:
 
 
 def bank_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table of all well-formed transactions, landed from the raw stream."""
+    """The typed table of all well-formed transactions, landed from the raw stream.
+
+    One row per record, also one without a key, stored by the date of its record time. Later jobs
+    can read a day of typed columns rather than parse the topic again.
+    """
     with StreamJob.one_off(spark, "bank-landing") as job:
         landing = start_landing(job, stream_table(spark, data_dir, "bank_records"))
     return landing.read()
 
 
 def bank_rollup_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every client's total, count and latest time, not inflated by senders' retries."""
+    """Every client's total, count and latest time, not inflated by senders' retries.
+
+    One row per key. Records with the same key and the very same value text count once, however far
+    apart they arrive.
+    """
     with StreamJob.one_off(spark, "bank-dedup") as job:
         table = start_deduplicated_rollup(job, stream_table(spark, data_dir, "bank_records"))
     return table.read()

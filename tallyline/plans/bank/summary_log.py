@@ -69,18 +69,31 @@ def summary_deltas(summary_log: DataFrame) -> DataFrame:
 
 
 def bank_summary_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bank output log compacted to the newest record per key, honouring deletions."""
+    """The bank output log compacted to the newest record per key, honouring deletions.
+
+    One row per key whose last record in arrival order has a value. That record is kept as it is, at
+    its position, even if it is malformed.
+    """
     log = read_table(spark, data_dir, "bank_summary_log")
     return compact_log(log, new_run_folder(spark, "bank-compaction"))
 
 
 def bank_summary_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key and summary published on the bank output topic."""
+    """Every key and summary published on the bank output topic.
+
+    One row per position, superseded versions included. ``status`` tells a ``summary``, whose fields
+    are decoded, from a ``deleted`` key and a ``malformed`` value.
+    """
     with StreamJob.one_off(spark, "bank-monitor") as job:
         published = start_monitor(job, stream_table(spark, data_dir, "bank_summary_log"))
     return published.read()
 
 
 def bank_summary_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bank output log as changes, with updates that break the rollup's rules flagged."""
+    """The bank output log as changes, with updates that break the rollup's rules flagged.
+
+    One row per well-formed summary, with the change in count and total since the key's previous
+    one. ``change_kind`` is ``first``, ``repeat``, ``count_not_rising``, ``time_fell`` or
+    ``advance``.
+    """
     return summary_deltas(read_table(spark, data_dir, "bank_summary_log"))

@@ -79,21 +79,33 @@ def start_sessions(job: StreamJob, records: DataFrame, gap: str = "30 minutes")
 
 
 def bank_hourly_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per client and hour, without the records sent more than a day after their hour."""
+    """Totals per client and hour, without the records sent more than a day after their hour.
+
+    One row per key and clock hour of transaction time. Only a record's own delay makes it late, and
+    late records are kept in a side output.
+    """
     with StreamJob.one_off(spark, "bank-hourly") as job:
         table = start_hourly_totals(job, stream_table(spark, data_dir, "bank_records"))
     return table.read()
 
 
 def bank_velocity_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-minute windows in which a client made five or more debits."""
+    """The ten-minute windows in which a client made five or more debits.
+
+    One row per key and window, as a sign of a stolen card or a looping sender. Windows start every
+    five minutes of transaction time, and a late debit still counts.
+    """
     with StreamJob.one_off(spark, "bank-alerts") as job:
         table = start_velocity_alerts(job, stream_table(spark, data_dir, "bank_records"))
     return table.read()
 
 
 def bank_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every client's sessions of activity, which end after a pause of over 30 minutes."""
+    """Every client's sessions of activity, which end after a pause of over 30 minutes.
+
+    One row per key and session, with its first and last transaction time, count and total. No
+    record is too late: it may extend an old session or unite two.
+    """
     with StreamJob.one_off(spark, "bank-sessions") as job:
         table = start_sessions(job, stream_table(spark, data_dir, "bank_records"))
     return table.read()

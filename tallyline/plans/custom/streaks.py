@@ -70,7 +70,11 @@ def streak_fold(key: Column, hit: Column) -> KeyedFold:
 
 
 def custom_keyed_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaks of debits per client, folded as a stream, and of group sales per movie, in batch."""
+    """Streaks of debits per client, folded as a stream, and of group sales per movie, in batch.
+
+    One row per fold, partition and key, with the lengths of the first, the longest and the current
+    streak. Both folds come from one definition.
+    """
     debits = streak_fold(F.col("record_key"), F.col("amount") < 0)
     group_sales = streak_fold(F.col("movie_title"), F.col("ticket_count") >= _GROUP_TICKETS)
     with StreamJob.one_off(spark, "streaks") as job:

@@ -31,5 +31,9 @@ def summarise_users(events: DataFrame) -> DataFrame:
 
 
 def events_keyed_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summary per user of the ``events`` feed."""
+    """One summary per user of the ``events`` feed.
+
+    Values are rounded to cents before they are added. Events without a user, a time or a plausible
+    value are left out.
+    """
     return summarise_users(read_table(spark, data_dir, "events"))

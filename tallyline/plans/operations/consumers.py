@@ -53,6 +53,10 @@ def pending_records(commits: DataFrame, topics: Mapping[str, DataFrame]) -> Data
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each reader is behind in every partition of the bank and ticket topics."""
+    """How far each reader is behind in every partition of the bank and ticket topics.
+
+    One row per consumer group, topic and partition. A group without a position there has the whole
+    partition pending.
+    """
     topics = {name: read_table(spark, data_dir, name) for name in ("bank_records", "ticket_events")}
     return pending_records(read_table(spark, data_dir, "consumer_commits"), topics)

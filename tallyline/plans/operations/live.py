@@ -82,7 +82,11 @@ def commit_metrics(progress: DataFrame, inputs: Mapping[str, DataFrame]) -> Data
 
 
 def rollup_live_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every update that readers of both rollups receive, as keyed bytes with its commit number."""
+    """Every update that readers of both rollups receive, as keyed bytes with its commit number.
+
+    One row per rollup, commit and changed key: JSON text for clients and Avro frames for movies.
+    Here the topics are folders; the same job runs between Kafka topics.
+    """
     with StreamJob.one_off(spark, "update-feeds") as job:
         feeds = start_update_feeds(
             job,
@@ -99,7 +103,11 @@ def rollup_live_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Throughput, delay, backlog and state size for every commit of both rollups."""
+    """Throughput, delay, backlog and state size for every commit of both rollups.
+
+    One row per rollup and micro-batch, from Spark's own progress reports, for alerts and for sizing
+    the cluster.
+    """
     with StreamJob.one_off(spark, "measured-rollups") as job:
         progress = start_measured_rollups(
             job,

@@ -54,7 +54,10 @@ def _tally(rollup_name: str, verdicts: DataFrame) -> DataFrame:
 
 
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many summaries of both streaming rollups agree with a rebuild, and how many do not."""
+    """How many summaries of both streaming rollups agree with a rebuild, and how many do not.
+
+    One row per rollup and verdict, with the lowest such key as a place to start looking.
+    """
     with StreamJob.one_off(spark, "reconciled-rollups") as job:
         records = stream_table(spark, data_dir, "bank_records")
         bank.start_summaries(job.part("bank"), accepted_transactions(records))

@@ -69,10 +69,18 @@ def replay_offsets(topics: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def topic_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and key skew in every partition of the three input topics, for sizing the rollups."""
+    """Load and key skew in every partition of the three input topics, for sizing the rollups.
+
+    One row per topic and partition, over all records whatever their values: its share of the topic,
+    its range of offsets, its number of keys and its most frequent key.
+    """
     return partition_profile({name: read_table(spark, data_dir, name) for name in INPUT_TOPICS})
 
 
 def topic_replay_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where to set a reader back to in each input partition, to reprocess from a given day."""
+    """Where to set a reader back to in each input partition, to reprocess from a given day.
+
+    One row per topic, partition and day of record time. Reading from ``replay_offset`` brings every
+    record of that day or later, and perhaps some older ones.
+    """
     return replay_offsets({name: read_table(spark, data_dir, name) for name in INPUT_TOPICS})

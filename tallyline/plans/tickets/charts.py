@@ -90,12 +90,19 @@ def _best_sellers(totals: DataFrame, period: str, size: int) -> DataFrame:
 
 
 def ticket_weekly_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-selling movies of each week."""
+    """The ten best-selling movies of each week.
+
+    One row per week, from Monday, and rank, with the title's total to date and its rank among all
+    titles of the week before; null if it sold nothing then.
+    """
     return weekly_chart(valid_sales(read_table(spark, data_dir, "ticket_events")))
 
 
 def ticket_trending_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best-selling movies of each 24 hours, starting every six hours."""
+    """The three best-selling movies of each 24 hours, starting every six hours.
+
+    One row per window of record time and rank. A late sale still changes the boards of its windows.
+    """
     with StreamJob.one_off(spark, "ticket-trending") as job:
         board = start_trending_board(job, stream_table(spark, data_dir, "ticket_events"))
     return board.read()

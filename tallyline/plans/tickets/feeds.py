@@ -65,19 +65,30 @@ def schema_usage(frames: DataFrame, schemas: DataFrame) -> DataFrame:
 
 
 def ticket_valid_rekeyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid sell events keyed by title, as a clean feed for other jobs."""
+    """The valid sell events keyed by title, as a clean feed for other jobs.
+
+    One row per event whose positive count equals its number of seats, at its old position.
+    """
     return rekeyed_sales(read_table(spark, data_dir, "ticket_events"))
 
 
 def ticket_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined sell events, with their fields and reasons."""
+    """The quarantined sell events, with their fields and reasons.
+
+    One row per event that the rollup leaves out. The reason is the first of ``null_value``,
+    ``missing_field``, ``count_not_positive`` and ``count_mismatch``.
+    """
     events = read_table(spark, data_dir, "ticket_events")
     rejected = quarantine_events(events, new_run_folder(spark, "ticket-rejects"))
     return rejected.select(*POSITION, "record_key", "record_value.*", "reason")
 
 
 def ticket_frames_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw frame as a typed sell event, or with the reason why it cannot be read."""
+    """Every raw frame as a typed sell event, or with the reason why it cannot be read.
+
+    One row per frame. ``status`` is ``null_value``, ``bad_header``, ``unknown_schema``,
+    ``wrong_schema``, ``bad_body`` or ``ok``. Events are decoded, not validated.
+    """
     decoded = decode_frames(
         read_table(spark, data_dir, "ticket_frames"),
         read_table(spark, data_dir, "writer_schemas"),
@@ -87,7 +98,11 @@ def ticket_frames_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The writer schemas seen on the raw ticket topic each month, including unregistered ids."""
+    """The writer schemas seen on the raw ticket topic each month, including unregistered ids.
+
+    One row per month of record time and schema id, with frames and bytes. Shows when an old version
+    can be retired, and which senders use an unknown one.
+    """
     return schema_usage(
         read_table(spark, data_dir, "ticket_frames"), read_table(spark, data_dir, "writer_schemas")
     )

@@ -105,5 +105,9 @@ def _best_factors(examples: DataFrame) -> DataFrame:
 
 
 def ticket_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's forecast for the week from 23 June 2025, beside what it really sold."""
+    """Each movie's forecast for the week from 23 June 2025, beside what it really sold.
+
+    One row per title that sold before that day, for planning halls. The forecast uses earlier sales
+    alone; repeating ``last_week_tickets`` is the baseline that it has to beat.
+    """
     return demand_forecast(valid_sales(read_table(spark, data_dir, "ticket_events")))

@@ -127,5 +127,9 @@ def _merge_hopeless(sales: DataFrame, offices: DataFrame) -> DataFrame:
 
 
 def ticket_first_come_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's seats if they had been granted first come, first served."""
+    """Each movie's seats if they had been granted first come, first served.
+
+    One row per title. A sale is granted whole or refused whole, and a refused one blocks nothing,
+    so ``seats_held`` has no label twice.
+    """
     return first_come_grants(valid_sales(read_table(spark, data_dir, "ticket_events")))

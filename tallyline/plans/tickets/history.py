@@ -70,15 +70,26 @@ def monthly_snapshots(events: DataFrame) -> DataFrame:
 
 
 def ticket_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie's update history, one row per sale."""
+    """Every movie's update history, one row per sale.
+
+    A row has the sale's number within its title, the running total and the seats that it appended.
+    The whole list at any update is those seats so far, end to end.
+    """
     return changelog(read_table(spark, data_dir, "ticket_events"))
 
 
 def ticket_seat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie's ordered seat list in pages of 1,000 seats."""
+    """Every movie's ordered seat list in pages of 1,000 seats.
+
+    One row per title and page, numbered from 1. End to end the pages are the summary's list.
+    """
     return seat_pages(read_table(spark, data_dir, "ticket_events"))
 
 
 def ticket_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie's total and seat list as they stood at the end of each month with a sale."""
+    """Every movie's total and seat list as they stood at the end of each month with a sale.
+
+    One row per title and month of record time. Time decides which sales a row covers, but their
+    seats stay in arrival order.
+    """
     return monthly_snapshots(read_table(spark, data_dir, "ticket_events"))

@@ -76,7 +76,11 @@ def publish_sample(
 
 
 def ticket_publish_sell_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Avro frames published from the typed sell events."""
+    """The Avro frames published from the typed sell events.
+
+    One row per event with a title and a list without nulls, at its old position. The key is the
+    title, and the ticket count is the length of the list, whatever the event stated.
+    """
     events = read_table(spark, data_dir, "ticket_events")
     published = publish_sell_events(events, new_run_folder(spark, "ticket-publish"))
     return at_source_positions(published).select(

@@ -163,20 +163,32 @@ def _start_summaries(
 
 
 def ticket_rollup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie's summary, rebuilt from the dump of the sell-event topic."""
+    """Every movie's summary, rebuilt from the dump of the sell-event topic.
+
+    One row per title: the ticket total and all seats in arrival order, repeats included. It equals
+    what the streaming rollup ends with.
+    """
     events = read_table(spark, data_dir, "ticket_events")
     return rebuild_summaries(events, new_run_folder(spark, "ticket-rebuild"))
 
 
 def ticket_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest typed summary that the streaming rollup published per title."""
+    """The newest typed summary that the streaming rollup published per title.
+
+    One row per title: the ticket total and all seats in arrival order, repeats included. The
+    events' own keys play no part.
+    """
     with StreamJob.one_off(spark, "ticket-typed-rollup") as job:
         outputs = start_typed_rollup(job, stream_table(spark, data_dir, "ticket_events"))
     return outputs.summaries.read()
 
 
 def ticket_rollup_avro_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest Avro frame that the streaming rollup of raw frames published per title."""
+    """The newest Avro frame that the streaming rollup of raw frames published per title.
+
+    One row per title, which is the key. The frame holds the title, the ticket total and all seats
+    in arrival order.
+    """
     with StreamJob.one_off(spark, "ticket-avro-rollup") as job:
         outputs = start_avro_rollup(
             job,
@@ -187,7 +199,11 @@ def ticket_rollup_avro_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_warm_start_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie's summary from the old output log, continued with the new sell events."""
+    """Every movie's summary from the old output log, continued with the new sell events.
+
+    One row per title that has an old summary or a valid event. New seats follow the old list, and
+    an old summary whose total is wrong is continued as it is.
+    """
     with StreamJob.one_off(spark, "ticket-warm-start") as job:
         outputs = start_warm_rollup(
             job,
@@ -198,7 +214,11 @@ def ticket_warm_start_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_input_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What came into the running ticket rollup ahead of validation, and what passed."""
+    """What came into the running ticket rollup ahead of validation, and what passed.
+
+    One row of totals over all micro-batches. Valid and rejected events add up to the input; a null
+    key is counted, but is no reason to reject.
+    """
     with StreamJob.one_off(spark, "ticket-typed-rollup") as job:
         outputs = start_typed_rollup(job, stream_table(spark, data_dir, "ticket_events"))
     return outputs.intake.totals()

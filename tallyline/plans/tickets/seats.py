@@ -50,19 +50,31 @@ def double_sold_seats(sales: DataFrame) -> DataFrame:
 
 
 def ticket_seat_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per sold seat, from which any title's list can be read in order."""
+    """One row per sold seat, from which any title's list can be read in order.
+
+    Sort a title's rows by position and ``seat_no``. Rows are only ever appended, so a sale costs
+    its own seats to store, not the whole list again.
+    """
     with StreamJob.one_off(spark, "ticket-ledger") as job:
         ledger = start_seat_ledger(job, stream_table(spark, data_dir, "ticket_events"))
     return ledger.read()
 
 
 def ticket_distinct_seats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's ticket total and estimated distinct seats, instead of the growing list."""
+    """Each movie's ticket total and estimated distinct seats, instead of the growing list.
+
+    One row per title, kept from the stream in state of bounded size. The estimate has a standard
+    error below 1%, and counts the empty label but not null.
+    """
     with StreamJob.one_off(spark, "ticket-seat-estimates") as job:
         table = start_seat_estimates(job, stream_table(spark, data_dir, "ticket_events"))
     return table.read()
 
 
 def ticket_double_sold_seats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seats that occur more than once in a movie's list, which the rollup keeps silently."""
+    """Seats that occur more than once in a movie's list, which the rollup keeps silently.
+
+    One row per title and non-null label, with how often and in how many sales it was sold, and the
+    position of the first.
+    """
     return double_sold_seats(valid_sales(read_table(spark, data_dir, "ticket_events")))

@@ -80,19 +80,31 @@ def _flattened(summary_log: DataFrame) -> DataFrame:
 
 
 def ticket_summary_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every summary published on the ticket output topic, as JSON text without its key."""
+    """Every summary published on the ticket output topic, as JSON text without its key.
+
+    One row per position, superseded versions included. A deletion shows as null, and a null list as
+    ``[]``.
+    """
     with StreamJob.one_off(spark, "ticket-monitor") as job:
         published = start_monitor(job, stream_table(spark, data_dir, "ticket_summary_log"))
     return published.read()
 
 
 def ticket_summary_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current summary of every key of the ticket output log that is not deleted."""
+    """The current summary of every key of the ticket output log that is not deleted.
+
+    One row per key, from its last record in arrival order, however late that or an older one is
+    delivered. A null list reads as empty.
+    """
     with StreamJob.one_off(spark, "ticket-current") as job:
         table = start_current_table(job, stream_table(spark, data_dir, "ticket_summary_log"))
     return table.read()
 
 
 def ticket_summary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published movie summaries that a correct rollup could not have produced."""
+    """Published movie summaries that a correct rollup could not have produced.
+
+    One row per faulty record. It has the wrong title for its key, a total that is not the length of
+    its list, or a list that does not begin with the key's previous one.
+    """
     return audit(read_table(spark, data_dir, "ticket_summary_log"))

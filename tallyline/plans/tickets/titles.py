@@ -41,5 +41,9 @@ def title_clusters(sales: DataFrame, min_length: int = 8) -> DataFrame:
 
 
 def ticket_title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of a title with its movie's main title and combined ticket total."""
+    """Every spelling of a title with its movie's main title and combined ticket total.
+
+    One row per title as written. Spellings belong together through case, spacing, Unicode form and
+    chains of single typing errors. The one that sold most is the main title.
+    """
     return title_clusters(valid_sales(read_table(spark, data_dir, "ticket_events")))

@@ -13,7 +13,8 @@ from tallyline.session import build_session, default_settings
 def spark():
     session = build_session(
         "tallyline-tests",
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.enabled": "false",

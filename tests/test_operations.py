@@ -105,6 +105,13 @@ def test_every_command_has_help_and_every_query_is_listed(capsys):
     assert listed == list(ready_made_queries())
 
 
+def test_the_documents_name_every_command_and_query():
+    root = Path(__file__).parents[1]
+    for document, names in [("README.md", cli.COMMANDS), ("docs/queries.md", ready_made_queries())]:
+        text = (root / document).read_text(encoding="utf-8")
+        assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_batch_commands_write_their_tables(spark, sample_dir, tmp_path):
     events = table_path(sample_dir, "ticket_events")
     cli.main(["ticket-rebuild", "--events", events, "--output", f"{tmp_path}/job"])

@@ -1,10 +1,12 @@
 """Streaming results do not depend on how the input is cut, nor on stops and crashes."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tallyline.operators.rollup import SUMMARY_COLUMNS
 from tallyline.plans.bank import balances, handover, streams, windows
@@ -16,7 +18,7 @@ from tallyline.plans.tickets import rollup as tickets
 from tallyline.plans.tickets import summary_log as ticket_log
 from tallyline.schemas import TABLES
 from tallyline.sinks.batch_log import BatchLog
-from tallyline.sources.files import read_table, table_path
+from tallyline.sources.files import read_dump, read_table, stream_table, table_path
 from tallyline.storage import Location
 from tallyline.streaming.job import StreamJob
 from tests import by_hand
@@ -39,8 +41,8 @@ def rough_ride(spark, sample_dir, tmp_path, monkeypatch):
     def die_before_commit(self, target):
         raise Crash
 
-    def die_after_commit(self, rows, batch_id, *options):
-        append(self, rows, batch_id, *options)
+    def die_after_commit(self, rows, batch_id, partition_by=()):
+        append(self, rows, batch_id, partition_by)
         if batch_id == 2 and "seat_blocks" not in self.path and self.path.endswith("changes"):
             raise Crash
 
@@ -109,6 +111,32 @@ def test_bank_rollup(spark, rough_ride, expected, tmp_path):
     assert counts.accepted_records == len(expected("accepted_transactions"))
 
 
+def test_tasks_that_fail_halfway_count_nothing_twice(spark, sample_dir, expected, tmp_path):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test")
+
+    records = stream_table(spark, sample_dir, "bank_records")
+    with StreamJob(spark, str(tmp_path)) as job:
+        flaky = records.mapInArrow(fail_on_first_attempt, records.schema)
+        outputs = bank.start_typed_rollup(job, flaky)
+    assert_same_rows(outputs.summaries.read(), expected("client_summaries"))
+    counts = outputs.intake.totals().first()
+    assert counts.input_records == len(expected("judged_records"))
+    assert counts.malformed_records == outputs.intake.quarantine.read().count()
+
+
+def test_a_crash_during_delivery_loses_and_doubles_no_update(spark, rough_ride, tmp_path):
+    topic = f"{tmp_path}/topic"
+    outputs = rough_ride("bank_records", partial(bank.start_text_rollup, topic=topic))
+    delivered = read_dump(spark, topic, TABLES["bank_summary_log"])
+    update = ("record_key", "record_value")
+    assert_same_rows(delivered.select(*update), outputs.summaries.changes.read().select(*update))
+    compacted = bank_log.compact_log(delivered, f"{tmp_path}/compaction")
+    assert_same_rows(compacted.select(*update), outputs.summaries.read())
+
+
 def test_backfilled_bank_rollup(spark, sample_dir, rough_ride, expected):
     archive = read_table(spark, sample_dir, "bank_archive")
     outputs = rough_ride(
