@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline import viewing
-from tallyline.plans.bank import balances, handover, quality, repair, streams, windows
+from tallyline.plans.bank import balances, handover, history, quality, repair, streams, windows
 from tallyline.plans.bank import producers as bank_producers
 from tallyline.plans.bank import rollup as bank
 from tallyline.plans.bank import summary_log as bank_log
@@ -76,6 +76,7 @@ COMMANDS = {
     "bank-merge": Command(handover.merge_into_summaries, tables=_BANK_LOG | _ARCHIVE),
     "bank-land": Command(streams.start_landing, _RECORDS),
     "bank-dedup-rollup": Command(streams.start_deduplicated_rollup, _RECORDS),
+    "bank-changelog": Command(history.start_changelog, _RECORDS),
     "bank-balances": Command(balances.start_balances, _RECORDS),
     "bank-hourly-totals": Command(windows.start_hourly_totals, _RECORDS),
     "bank-alerts": Command(windows.start_velocity_alerts, _RECORDS),

@@ -1,33 +1,74 @@
 """How each client's summary came about: what the rollup's single row per key overwrites."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import running
-from tallyline.operators.hot_keys import find_hot_keys
+from tallyline.operators.hot_keys import HotKeys, find_hot_keys
+from tallyline.operators.ranking import newest_per_key
 from tallyline.operators.rollup import SUMMARY_COLUMNS
 from tallyline.plans.bank.records import (
     accepted_transactions,
     archived_transactions,
+    single_summaries,
     usable_archive,
 )
 from tallyline.schemas import POSITION, position
-from tallyline.sources.files import read_table
+from tallyline.sinks.batch_log import BATCH_ID, BatchLog
+from tallyline.sources.files import read_table, stream_table
 from tallyline.storage import materialise
+from tallyline.streaming.job import StreamJob
+from tallyline.streaming.merge import merge_batch
 
 _AFTER_ALL_PARTITIONS = 2**31
 
 
 def changelog(records: DataFrame) -> DataFrame:
     """The key's whole summary after each accepted record, with the record's position and time."""
+    return _running_summaries(_steps(records), find_hot_keys(records, "record_key"))
+
+
+def start_changelog(job: StreamJob, records: DataFrame) -> BatchLog:
+    """Publish a key's whole summary after every single transaction, not just once per commit.
+
+    Within a micro-batch a key's updates follow arrival order, and continue from its summary in the
+    output ``summaries``. They are appended to the output ``updates``.
+    """
+    steps = _steps(records)
+    updates = job.log("updates", steps.schema)
+    summaries = job.table("summaries", steps.select(*SUMMARY_COLUMNS).schema, ["record_key"])
+
+    def extend(batch_id: int, stored: DataFrame, new: DataFrame) -> DataFrame:
+        # A stored summary has no position, which sorts it first and tells it from the records.
+        both = new.unionByName(stored, allowMissingColumns=True)
+        continued = _running_summaries(both, find_hot_keys(new, "record_key"))
+        updates.append(continued.where(F.col("record_offset").isNotNull()), batch_id)
+        return newest_per_key(updates.read([batch_id]), ["record_key"], F.col("transaction_count"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(summaries, batch, batch_id, ["record_key"], partial(extend, batch_id))
+
+    job.each_batch("updates", steps, apply)
+    return updates
+
+
+def _steps(records: DataFrame) -> DataFrame:
+    """Each accepted record as a summary of itself, with its position and time."""
+    envelope = (*POSITION, "record_time")
+    summaries = single_summaries(accepted_transactions(records), *envelope)
+    return summaries.select(*envelope, *SUMMARY_COLUMNS)
+
+
+def _running_summaries(summaries: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Each summary merged with all of its key before it. It keeps its own name, the last."""
     measures = {
-        "total_amount": running.total(F.col("amount")),
-        "transaction_count": running.count(),
-        "latest_time": running.greatest(F.col("transaction_time")),
+        "total_amount": running.total(F.col("total_amount")),
+        "transaction_count": running.total(F.col("transaction_count")),
+        "latest_time": running.greatest(F.col("latest_time")),
     }
-    hot = find_hot_keys(records, "record_key")
-    updates = running.up_to_each_row(accepted_transactions(records), ["record_key"], measures, hot)
-    return updates.select(*POSITION, "record_time", *SUMMARY_COLUMNS)
+    return running.up_to_each_row(summaries, ["record_key"], measures, hot)
 
 
 def coalesce_changelog(updates: DataFrame, interval: str = "1 hour") -> DataFrame:
@@ -100,6 +141,17 @@ def bank_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog(read_table(spark, data_dir, "bank_records")).drop("record_time")
 
 
+def bank_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full update history as a stream publishes it, for readers that need every step.
+
+    One row per accepted record, at its position. It equals the batch history if each key's records
+    are delivered in arrival order.
+    """
+    with StreamJob.one_off(spark, "bank-changelog") as job:
+        updates = start_changelog(job, stream_table(spark, data_dir, "bank_records"))
+    return updates.read().drop("record_time", BATCH_ID)
+
+
 def bank_changelog_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update history thinned to one whole summary per key and hour.
 

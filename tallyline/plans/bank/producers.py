@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyline.functions.local_time import local_time_text
 from tallyline.functions.money import MONEY
@@ -10,9 +11,9 @@ from tallyline.plans.bank.records import (
     decode_transactions,
     transaction_json,
 )
-from tallyline.schemas import POSITION
+from tallyline.schemas import POSITION, TEXT_RECORDS
 from tallyline.session import new_run_folder
-from tallyline.sinks.batch_log import replace_table
+from tallyline.sinks.batch_log import BATCH_ID, BatchLog
 from tallyline.sinks.kafka import send
 from tallyline.sinks.topic_log import (
     DEFAULT_PARTITIONS,
@@ -69,10 +70,19 @@ def random_records(numbers: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def generate_load(spark: SparkSession, output: str, count: int, seed: int = 0) -> DataFrame:
-    """Write ``count`` random transactions as a dump of the topic, and return its records."""
-    records = random_records(spark.range(count).toDF("seq_no"), seed)
-    return replace_table(records, f"{output}/records")
+def generate_load(
+    spark: SparkSession, output: str, count: int, seed: int = 0, batch_id: int = 0
+) -> DataFrame:
+    """Append ``count`` random transactions to a dump of the topic, and return them.
+
+    The numbers go on where earlier batches left off, so a running rollup can follow the dump.
+    """
+    log = BatchLog(spark, f"{output}/records", StructType.fromDDL(TEXT_RECORDS))
+    if not log.has(batch_id):
+        first = log.read().count()
+        numbers = spark.range(first, first + count).toDF("seq_no")
+        log.append(random_records(numbers, seed), batch_id)
+    return log.read([batch_id]).drop(BATCH_ID)
 
 
 def start_load(

@@ -19,6 +19,7 @@ STATEMENTS = {
     "bank_backfill_then_stream": "backfilled_summaries",
     "bank_changelog": "client_updates",
     "bank_changelog_coalesced": "hourly_client_updates",
+    "bank_changelog_stream": "client_updates",
     "bank_daily_statements": "daily_statements",
     "bank_hourly_totals_stream": "hourly_totals",
     "bank_json_field_drift": "json_fields_in_use",

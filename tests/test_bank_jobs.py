@@ -182,3 +182,10 @@ def test_generated_amounts_depend_on_the_seed_alone(spark):
         return [by_hand.read_transaction(row.record_value)[1] for row in records]
 
     assert amounts(1, 1) == amounts(1, 7) != amounts(2, 1)
+
+
+def test_further_loads_continue_the_dump_and_a_rerun_adds_nothing(spark, tmp_path):
+    for batch_id in (0, 0, 1):
+        producers.generate_load(spark, str(tmp_path), count=6, batch_id=batch_id)
+    offsets = spark.read.parquet(f"{tmp_path}/records").select("record_offset")
+    assert_same_rows(offsets, spark.range(12))

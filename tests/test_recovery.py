@@ -9,14 +9,14 @@ import pytest
 from pyspark import TaskContext
 
 from tallyline.operators.rollup import SUMMARY_COLUMNS
-from tallyline.plans.bank import balances, handover, streams, windows
+from tallyline.plans.bank import balances, handover, history, streams, windows
 from tallyline.plans.bank import rollup as bank
 from tallyline.plans.bank import summary_log as bank_log
 from tallyline.plans.catalog import statement
 from tallyline.plans.tickets import charts, seats
 from tallyline.plans.tickets import rollup as tickets
 from tallyline.plans.tickets import summary_log as ticket_log
-from tallyline.schemas import TABLES
+from tallyline.schemas import POSITION, TABLES
 from tallyline.sinks.batch_log import BatchLog
 from tallyline.sources.files import read_dump, read_table, stream_table, table_path
 from tallyline.storage import Location
@@ -46,9 +46,10 @@ def rough_ride(spark, sample_dir, tmp_path, monkeypatch):
         if batch_id == 2 and "seat_blocks" not in self.path and self.path.endswith("changes"):
             raise Crash
 
-    def ride(table_name, start, in_offset_order=False):
-        table = pq.read_table(table_path(sample_dir, table_name)).sort_by("record_offset")
-        if not in_offset_order:
+    def ride(table_name, start, order=()):
+        table = pq.read_table(table_path(sample_dir, table_name))
+        table = table.sort_by([(column, "ascending") for column in order or ["record_offset"]])
+        if not order:
             table = table.take(random.Random(3).sample(range(len(table)), len(table)))
         size = len(table) // 4 + 1
         first, *rest = (table.slice(begin, size) for begin in range(0, len(table), size))
@@ -154,8 +155,13 @@ def test_bank_rollup_from_commits(spark, sample_dir, rough_ride, expected):
     assert_same_rows(summaries, expected("summaries_after_commits"))
 
 
+def test_update_per_transaction(rough_ride, expected, either_path):
+    updates = rough_ride("bank_records", history.start_changelog, order=POSITION)
+    assert_same_rows(updates.read().drop("record_time", "batch_id"), expected("client_updates"))
+
+
 def test_balances(sample_dir, rough_ride):
-    table = rough_ride("bank_records", balances.start_balances, in_offset_order=True)
+    table = rough_ride("bank_records", balances.start_balances, order=["record_offset"])
     assert_same_rows(table.read(), by_hand.balances(by_hand.table_rows(sample_dir, "bank_records")))
 
 
