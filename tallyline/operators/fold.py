@@ -23,6 +23,9 @@ from pyspark.sql.types import ArrayType, StructType
 from tallyline.schemas import POSITION
 from tallyline.storage import materialise
 
+# Working columns, named so as not to clash with those of a key.
+_KEY = "_key"
+_ORDER = ("_partition", "_offset")
 # A list of one state, or of none in a row that is a step. Null structs are slow to hand to Python.
 _STATE = "_state"
 _STATES_PER_BATCH = 1000
@@ -78,8 +81,9 @@ class KeyedFold:
     def steps(self, admitted: DataFrame) -> DataFrame:
         """The key, position and inputs of each step to take for a batch of admitted records."""
         records = self.condense(admitted) if self.condense else admitted
-        inputs = (column.alias(f"input_{number}") for number, column in enumerate(self.inputs))
-        return records.select(F.struct(*self._key_columns()).alias("key"), *POSITION, *inputs)
+        order = (F.col(name).alias(own_name) for name, own_name in zip(POSITION, _ORDER))
+        inputs = (column.alias(f"_input_{number}") for number, column in enumerate(self.inputs))
+        return records.select(*self._key_columns(), *order, *inputs)
 
     def result_schema(self, records: DataFrame) -> StructType:
         """The key's columns followed by the state's."""
@@ -89,27 +93,28 @@ class KeyedFold:
     def advance(self, steps: DataFrame, states: DataFrame | None = None) -> DataFrame:
         """Apply ``steps``, continuing from any earlier results in ``states``."""
         state_type = StructType.fromDDL(self.state_schema)
-        rows = steps.withColumn(_STATE, F.array().cast(ArrayType(state_type)))
+        key, no_state = F.struct(*self.key), F.array().cast(ArrayType(state_type))
+        rows = steps.withColumns({_KEY: key, _STATE: no_state}).drop(*self.key)
         if self.merge:
             # Ranges of (key, position) are of even size and cut a hot key into stretches.
-            rows = self._fold(rows.repartitionByRange("key", *POSITION))
+            rows = self._fold(rows.repartitionByRange(_KEY, *_ORDER))
         if states is not None:
             # An earlier result has no position, which sorts it ahead of the key's records.
             state = F.array(F.struct(*state_type.names))
-            earlier = states.select(F.struct(*self.key).alias("key"), state.alias(_STATE))
+            earlier = states.select(key.alias(_KEY), state.alias(_STATE))
             rows = rows.unionByName(earlier, allowMissingColumns=True)
-        return self._fold(rows.repartition("key")).select("key.*", F.inline(_STATE))
+        return self._fold(rows.repartition(_KEY)).select(f"{_KEY}.*", F.inline(_STATE))
 
     def _key_columns(self) -> list[Column]:
         return [column.alias(name) for name, column in self.key.items()]
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         """Reduce each key's rows within a task to one state, placed at the last of them."""
-        layout = ["key", *POSITION, _STATE]
+        layout = [_KEY, *_ORDER, _STATE]
         inputs = [name for name in rows.columns if name not in layout]
         # Spark sorts far faster by a leading number than by a struct.
-        hashed = rows.withColumn("_hash", F.xxhash64("key"))
-        ordered = hashed.sortWithinPartitions("_hash", "key", *POSITION)
+        hashed = rows.withColumn("_hash", F.xxhash64(_KEY))
+        ordered = hashed.sortWithinPartitions("_hash", _KEY, *_ORDER)
         schema = rows.select(*layout).schema
         state_names = schema[_STATE].dataType.elementType.names
         worker = _Folder(self.start, self.step, self.merge, state_names, to_arrow_type(schema))

@@ -59,7 +59,7 @@ def merge_into_summaries(
             lambda: malformed_log.seed(malformed),
             lambda: unusable_log.append(unusable, batch_id),
         )
-        merge_batch(table, summarise_archive(archive), batch_id, ["record_key"], _catch_up)
+        merge_batch(table, summarise_archive(archive), batch_id, _catch_up)
     return table.read()
 
 

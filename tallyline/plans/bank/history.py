@@ -48,7 +48,7 @@ def start_changelog(job: StreamJob, records: DataFrame) -> BatchLog:
         return newest_per_key(updates.read([batch_id]), ["record_key"], F.col("transaction_count"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(summaries, batch, batch_id, ["record_key"], partial(extend, batch_id))
+        merge_batch(summaries, batch, batch_id, partial(extend, batch_id))
 
     job.each_batch("updates", steps, apply)
     return updates

@@ -16,7 +16,7 @@ from tallyline.plans.bank.records import (
 )
 from tallyline.schemas import POSITION, position
 from tallyline.session import new_run_folder
-from tallyline.sinks.batch_log import replace_table
+from tallyline.sinks.versioned_table import replace_table
 from tallyline.sources.files import read_table
 from tallyline.storage import materialise
 

@@ -16,8 +16,8 @@ from tallyline.plans.bank.records import (
 )
 from tallyline.schemas import position
 from tallyline.session import new_run_folder
-from tallyline.sinks.batch_log import replace_tables
 from tallyline.sinks.keyed_table import KeyedTable
+from tallyline.sinks.versioned_table import replace_tables
 from tallyline.sources.files import read_table, stream_table
 from tallyline.storage import Location, materialise
 from tallyline.streaming.intake import Intake, RollupOutputs, start_intake

@@ -11,8 +11,8 @@ from tallyline.operators.rollup import SUMMARY_COLUMNS
 from tallyline.plans.bank.records import decode_summaries
 from tallyline.schemas import POSITION, position
 from tallyline.session import new_run_folder
-from tallyline.sinks.batch_log import replace_table
 from tallyline.sinks.keyed_table import KeyedTable
+from tallyline.sinks.versioned_table import replace_table
 from tallyline.sources.files import read_table, stream_table
 from tallyline.streaming.distinct import start_without_copies
 from tallyline.streaming.job import StreamJob

@@ -66,13 +66,13 @@ def start_sessions(job: StreamJob, records: DataFrame, gap: str = "30 minutes")
     """
     transactions = accepted_transactions(records).select("record_key", "transaction_time", "amount")
     layout = session_pieces(transactions, gap).withColumn(DELETED, F.lit(False)).schema
-    table = job.table("sessions", layout, ["record_key", "session_start"])
+    table = job.table("sessions", layout, ["record_key", "session_start"], group=["record_key"])
 
     def changes(stored: DataFrame, pieces: DataFrame) -> DataFrame:
         return session_changes(stored, pieces, gap).withColumnRenamed("superseded", DELETED)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, session_pieces(batch, gap), batch_id, ["record_key"], changes)
+        merge_batch(table, session_pieces(batch, gap), batch_id, changes)
 
     job.each_batch("sessions", transactions, apply)
     return table

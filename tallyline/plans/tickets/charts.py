@@ -70,7 +70,7 @@ def start_trending_board(
         .agg(F.sum("ticket_count").alias("tickets"))
     )
     layout = totals.withColumn("rank_no", F.lit(1)).select("window_start", *_ENTRY).schema
-    board = job.table("board", layout, ["window_start", "rank_no"])
+    board = job.table("board", layout, ["window_start", "rank_no"], group=["window_start"])
 
     def rank_anew(stored: DataFrame, changed: DataFrame) -> DataFrame:
         contenders = stored.unionByName(changed).groupBy("window_start", "movie_title")
@@ -79,7 +79,7 @@ def start_trending_board(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         climbers = _best_sellers(batch, "window_start", size)
-        merge_batch(board, climbers, batch_id, ["window_start"], rank_anew)
+        merge_batch(board, climbers, batch_id, rank_anew)
 
     job.each_batch("board", totals, apply)
     return board

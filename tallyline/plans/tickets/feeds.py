@@ -14,7 +14,7 @@ from tallyline.plans.tickets.records import (
 )
 from tallyline.schemas import POSITION
 from tallyline.session import new_run_folder
-from tallyline.sinks.batch_log import replace_table
+from tallyline.sinks.versioned_table import replace_table
 from tallyline.sources.files import read_table
 
 

@@ -21,8 +21,9 @@ from tallyline.plans.tickets.records import (
 )
 from tallyline.schemas import POSITION, before_all_records, position
 from tallyline.session import new_run_folder
-from tallyline.sinks.batch_log import SEED_BATCH, replace_tables
+from tallyline.sinks.batch_log import SEED_BATCH
 from tallyline.sinks.keyed_table import KeyedTable
+from tallyline.sinks.versioned_table import replace_tables
 from tallyline.sources.files import read_table, stream_table
 from tallyline.streaming.delivery import upsert_and_deliver
 from tallyline.streaming.intake import Intake, RollupOutputs, start_intake
@@ -148,14 +149,16 @@ def _start_summaries(
 
     layout = whole_summaries(changed_blocks).schema
     summaries = job.table(SUMMARIES, layout, layout.names[:1])
-    seat_blocks = job.table("seat_blocks", changed_blocks.schema, ["movie_title", *POSITION])
+    seat_blocks = job.table(
+        "seat_blocks", changed_blocks.schema, ["movie_title", *POSITION], group=["movie_title"]
+    )
     if bases is not None:
         seat_blocks.seed(bases)
         summaries.seed(seat_blocks.read(SEED_BATCH).select(*published))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         seat_blocks.upsert(batch, batch_id)
-        changed = seat_blocks.changed_groups(batch_id, ["movie_title"])
+        changed = seat_blocks.changed_groups(batch_id)
         upsert_and_deliver(summaries, topic, whole_summaries(changed), batch_id)
 
     job.each_batch(SUMMARIES, changed_blocks, publish)

@@ -1,14 +1,11 @@
 """A Parquet folder that takes each numbered batch exactly once."""
 
-import uuid
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyline.session import side_by_side
-from tallyline.storage import Location
+from tallyline.storage import Location, write_atomically
 
 BATCH_ID = "batch_id"
 
@@ -19,9 +16,8 @@ SEED_BATCH = -1
 class BatchLog:
     """Rows in subfolders ``batch_id=N``, readable as a plain partitioned Parquet table.
 
-    A batch is written under a hidden name and then renamed, so readers see all of it or none, and
-    a committed batch is never touched again. Like Spark's own streaming checkpoints, this needs a
-    file system with an atomic rename and a single writer.
+    Readers see all of a batch or none of it, and a committed batch is never touched again. There
+    must be only one writer.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -51,13 +47,10 @@ class BatchLog:
         The rows are computed either way: a micro-batch that is replayed after a crash must still
         run for Spark to save its state.
         """
-        target = Location(self.spark, self.folder(batch_id))
-        if target.exists():
+        if self.has(batch_id):
             rows.write.format("noop").mode("append").save()
-            return
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(staging)
-        Location(self.spark, staging).rename_to(target)
+        else:
+            write_atomically(rows, self.folder(batch_id), partition_by)
 
     def seed(self, rows: DataFrame) -> None:
         """Commit a job's starting rows on its first start; later starts do not compute them."""
@@ -76,35 +69,3 @@ class BatchLog:
         """The starting rows as a stream, which brings them all in a query's first micro-batch."""
         layout = StructType(self.schema.fields[:-1])
         return self.spark.readStream.schema(layout).parquet(self.folder(SEED_BATCH))
-
-
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the current version of the table at ``path``, and return them as written.
-
-    The version before stays readable until the new one is complete, also if the job dies.
-    """
-    versions = BatchLog(rows.sparkSession, path, rows.schema)
-    version = max(versions.batch_ids(), default=-1) + 1
-    versions.append(rows, version, partition_by)
-    return versions.read([version]).drop(BATCH_ID)
-
-
-def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """:func:`replace_table` for several named tables of one folder, written at the same time."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = [partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    return dict(zip(tables, side_by_side(spark, *writes)))
-
-
-def current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version that :func:`replace_table` has written at ``path``."""
-    versions = BatchLog(spark, path, StructType()).batch_ids()
-    if not versions:
-        raise FileNotFoundError(f"No table has been written at {path}.")
-    return spark.read.parquet(f"{path}/{BATCH_ID}={versions[-1]}")
-
-
-def replaced_versions(spark: SparkSession, path: str) -> list[str]:
-    """The folders of the versions that :func:`replace_table` has superseded at ``path``."""
-    versions = BatchLog(spark, path, StructType())
-    return [versions.folder(number) for number in versions.batch_ids()[:-1]]

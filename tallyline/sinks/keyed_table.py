@@ -2,20 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.operators.ranking import newest_per_key
 from tallyline.sinks.batch_log import BATCH_ID, SEED_BATCH, BatchLog
+from tallyline.storage import Location
 
 # A table whose keys can go away has this boolean column; a row in which it is true removes its key.
 DELETED = "deleted"
 
 DEFAULT_SNAPSHOT_EVERY = 50
 
+# A session setting: the size of the buckets that a snapshot is divided into.
+BUCKET_BYTES_SETTING = "spark.tallyline.table.bucketBytes"
+DEFAULT_BUCKET_BYTES = 64 * 2**20
+
 # A snapshot is renewed only once the changes since have reached this share of its size.
-_SNAPSHOT_GROWTH = 0.25
+_SNAPSHOT_GROWTH = 0.1
 
 
 class KeyedTable:
@@ -25,6 +30,9 @@ class KeyedTable:
     ``snapshot_every`` batches the current rows are also saved as a snapshot, if enough has changed
     to pay for it. A read then takes one snapshot and the batches since, however long the job has
     run, and a large table is not rewritten for a trickle of changes.
+
+    Rows are looked up by ``group``, which is some of the key's columns and by default all. A
+    snapshot is divided by the hash of those, so a lookup opens only the buckets of its groups.
     """
 
     def __init__(
@@ -33,13 +41,17 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
+        group: Sequence[str] = (),
         snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
     ):
+        self.spark = spark
         self.key = list(key)
+        self.group = list(group or key)
         self.columns = schema.names
-        self.changes = BatchLog(spark, f"{path}/changes", schema)
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
         self.snapshot_every = snapshot_every
+        self.changes = BatchLog(spark, f"{path}/changes", schema)
+        bucketed = StructType([*schema]).add("buckets", "long").add("bucket", "long")
+        self.snapshots = BatchLog(spark, f"{path}/snapshots", bucketed)
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, on the first start only."""
@@ -48,51 +60,40 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch of changed rows atomically. Applying it again changes nothing."""
         self.changes.append(rows.select(*self.columns), batch_id)
-        if self._snapshot_is_due(batch_id):
-            self.snapshots.append(self._current(batch_id), batch_id)
+        if batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self._renew_snapshot(batch_id)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood after batch ``as_of``."""
         return self._current(as_of).drop(DELETED)
 
-    def lookup(self, keys: DataFrame, as_of: int) -> DataFrame:
-        """The rows after batch ``as_of`` that match ``keys``, which has some of the key columns.
+    def lookup(self, wanted: DataFrame, as_of: int) -> DataFrame:
+        """The rows, as they stood after batch ``as_of``, of the groups that occur in ``wanted``.
 
-        This scans the table, but shuffles only the matches if ``keys`` is small enough for Spark
-        to broadcast.
+        Only the matches are shuffled if ``wanted`` is small enough for Spark to broadcast.
         """
-        return self._current(as_of, keys).drop(DELETED)
+        return self._current(as_of, wanted.select(*self.group).distinct()).drop(DELETED)
 
-    def changed_groups(self, batch_id: int, group: Sequence[str]) -> DataFrame:
-        """All rows, changed or not, of the groups of keys in which the batch changed any."""
-        if self.is_blank(batch_id - 1):
+    def changed_groups(self, batch_id: int) -> DataFrame:
+        """All rows, changed or not, of the groups in which the batch changed any."""
+        if self._parts(batch_id) == ([], [batch_id]):
             return self.read(batch_id)
-        return self.lookup(self.changes.read([batch_id]).select(*group).distinct(), batch_id)
-
-    def is_blank(self, as_of: int) -> bool:
-        """Whether nothing had been written yet after batch ``as_of``."""
-        return self._parts(as_of) == ([], [])
+        return self.lookup(self.changes.read([batch_id]), batch_id)
 
     def expired_folders(self) -> list[str]:
         """The folders that neither a read of the current rows nor a restart will open again.
 
         They hold only history, and may be archived or removed once no one follows it.
         """
+        batches = self.changes.batch_ids()
         # A restart may replay the last batch, which starts from the table as it was before.
-        replayed_from = max(self.changes.batch_ids(), default=0) - 1
-        snapshot, _ = self._parts(replayed_from)
+        snapshot, _ = self._parts(max(batches, default=0) - 1)
         if not snapshot:
             return []
-        changes = [n for n in self.changes.batch_ids() if SEED_BATCH < n <= snapshot[0]]
-        snapshots = [n for n in self.snapshots.batch_ids() if n < snapshot[0]]
+        changes = [number for number in batches if SEED_BATCH < number <= snapshot[0]]
+        snapshots = [number for number in self.snapshots.batch_ids() if number < snapshot[0]]
         return [*map(self.changes.folder, changes), *map(self.snapshots.folder, snapshots)]
 
-    def _snapshot_is_due(self, batch_id: int) -> bool:
-        if batch_id <= 0 or batch_id % self.snapshot_every:
-            return False
-        snapshot, batches = self._parts(batch_id)
-        return self.changes.size(batches) > _SNAPSHOT_GROWTH * self.snapshots.size(snapshot)
-
     def _parts(self, as_of: int | None) -> tuple[list[int], list[int]]:
         """The ids of the last snapshot, if any, and of the batches since, up to ``as_of``."""
         snapshots, batches = (
@@ -103,15 +104,40 @@ class KeyedTable:
             return [], batches
         return snapshots[-1:], [number for number in batches if number > snapshots[-1]]
 
-    def _current(self, as_of: int | None, keys: DataFrame | None = None) -> DataFrame:
+    def _current(self, as_of: int | None, groups: DataFrame | None = None) -> DataFrame:
         snapshot, batches = self._parts(as_of)
         rows = self.changes.read(batches)
         if snapshot:
-            rows = rows.unionByName(self.snapshots.read(snapshot))
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            rows = rows.unionByName(self._read_snapshot(snapshot[0], groups))
+        if groups is not None:
+            rows = rows.join(groups, self.group, "left_semi")
         if len(snapshot) + len(batches) > 1:
             rows = newest_per_key(rows, self.key, F.col(BATCH_ID))
         if DELETED in self.columns:
             rows = rows.where(~F.col(DELETED))
         return rows.select(*self.columns)
+
+    def _renew_snapshot(self, batch_id: int) -> None:
+        snapshot, batches = self._parts(batch_id)
+        old_bytes, new_bytes = self.snapshots.size(snapshot), self.changes.size(batches)
+        if new_bytes <= _SNAPSHOT_GROWTH * old_bytes:
+            return
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        buckets = (old_bytes + new_bytes) // bucket_bytes + 1
+        places = {"buckets": F.lit(buckets), "bucket": self._bucket(buckets)}
+        # Rebalancing splits the bucket of a hot group over several tasks.
+        rows = self._current(batch_id).withColumns(places).hint("rebalance", "bucket")
+        self.snapshots.append(rows, batch_id, partition_by=list(places))
+
+    def _read_snapshot(self, batch_id: int, groups: DataFrame | None) -> DataFrame:
+        rows = self.snapshots.read([batch_id])
+        folder = Location(self.spark, self.snapshots.folder(batch_id))
+        buckets = max(folder.numbered_entries("buckets="), default=1)
+        if groups is not None and buckets > 1:
+            # This collects at most one number for each subfolder of the snapshot.
+            (touched,) = groups.agg(F.collect_set(self._bucket(buckets))).first()
+            rows = rows.where(F.col("bucket").isin(touched))
+        return rows.drop("buckets", "bucket")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.group), F.lit(buckets))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyline.schemas import BINARY_RECORDS, TABLES, TEXT_RECORDS
+from tallyline.sinks.versioned_table import version_folders
 from tallyline.storage import Location
 
 DEFAULT_FILES_PER_BATCH = 1000
@@ -17,7 +18,9 @@ _BYTES_PER_DECODING_TASK = 400 * 2**10
 
 
 def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All records in a Parquet file or folder."""
+    """All records in a Parquet file or folder, or in the current version of a job's table."""
+    if versions := version_folders(spark, path):
+        path = versions[-1]
     layout = StructType.fromDDL(schema)
     records = spark.read.schema(layout).parquet(path).select(*layout.names)
     return _spread_if_narrow(records, Location(spark, path), schema)

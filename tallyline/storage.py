@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on whatever file system Spark is set up for."""
 
 import re
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +35,11 @@ class Location:
 
     def numbered_entries(self, prefix: str = "") -> list[int]:
         """The numbers N, ascending, for which the folder has an entry named ``<prefix>N``."""
-        if not self.exists():
-            return []
-        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(
-            self._files.listStatus(self._path)
-        )
+        apache = self._java.org.apache
+        entries = self._files.globStatus(apache.hadoop.fs.Path(self._path, f"{prefix}*"))
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(entries)
         # One call into the JVM gives "{path,path}", where a loop would take several per entry.
-        listing = self._java.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(map(int, re.findall(rf"/{prefix}(-?\d+)(?=,\w+:/|\}}\Z)", listing)))
 
     def rename_to(self, target: "Location") -> None:
@@ -52,6 +52,18 @@ class Location:
         self._files.deleteOnExit(self._path)
 
 
+def write_atomically(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new Parquet folder that appears whole or not at all.
+
+    It is written under a name that Spark's readers ignore, and then renamed. Like Spark's own
+    streaming checkpoints, this needs a file system on which that is atomic.
+    """
+    spark = rows.sparkSession
+    staging = f"{folder.rpartition('/')[0]}/_staging/{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(staging)
+    Location(spark, staging).rename_to(Location(spark, folder))
+
+
 def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to a new scratch table in the shared folder and read them back.
 

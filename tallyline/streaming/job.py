@@ -101,9 +101,11 @@ class StreamJob:
         """The named output, as a log of batches."""
         return BatchLog(self.spark, self.path(name), schema)
 
-    def table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+    def table(
+        self, name: str, schema: StructType, key: Sequence[str], group: Sequence[str] = ()
+    ) -> KeyedTable:
         """The named output, as a keyed table."""
-        return KeyedTable(self.spark, self.path(name), schema, key, self.snapshot_every)
+        return KeyedTable(self.spark, self.path(name), schema, key, group, self.snapshot_every)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> AppendedTable:
         """Start appending a stream to the named output."""

@@ -1,6 +1,6 @@
 """Stateful steps that Spark's streaming aggregates cannot express."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -13,20 +13,18 @@ def merge_batch(
     table: KeyedTable,
     batch: DataFrame,
     batch_id: int,
-    match: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Upsert ``combine(stored, batch)``, where ``stored`` are the rows that the batch touches.
+    """Upsert ``combine(stored, batch)``, where ``stored`` are the groups that the batch touches.
 
-    ``match`` selects the key columns from the batch. The stored rows are read as they were before
-    this batch, so a replay computes the same result. The batch is cached and counted first: it is
-    then computed once, and Spark knows whether its keys are small enough to broadcast, which saves
-    shuffling the table.
+    The stored rows are read as they were before this batch, so a replay computes the same result.
+    The batch is cached and counted first: it is then computed once, and Spark knows whether its
+    keys are small enough to broadcast, which saves shuffling the table.
     """
     batch = batch.persist()
     try:
         batch.count()
-        stored = table.lookup(batch.select(*match).distinct(), as_of=batch_id - 1)
+        stored = table.lookup(batch, as_of=batch_id - 1)
         table.upsert(combine(stored, batch), batch_id)
     finally:
         batch.unpersist()
@@ -43,8 +41,7 @@ def start_fold(job: StreamJob, name: str, fold: KeyedFold, records: DataFrame) -
     table = job.table(name, fold.result_schema(records), list(fold.key))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        steps = fold.steps(batch)
-        merge_batch(table, steps, batch_id, ["key.*"], lambda old, new: fold.advance(new, old))
+        merge_batch(table, fold.steps(batch), batch_id, lambda old, new: fold.advance(new, old))
 
     job.each_batch(name, fold.admit(records, observation=name), advance)
     return table

@@ -5,8 +5,9 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans.catalog import ready_made_queries
-from tallyline.sinks.batch_log import BATCH_ID, current_table, replace_table, replaced_versions
+from tallyline.sinks.batch_log import BATCH_ID
 from tallyline.sinks.keyed_table import KeyedTable
+from tallyline.sinks.versioned_table import current_table, replace_table, version_folders
 from tallyline.storage import Location
 from tallyline.streaming.job import StreamJob
 
@@ -35,7 +36,7 @@ def current_rows(spark: SparkSession, table: str, key: str = "record_key") -> Da
 def list_expired(spark: SparkSession, table: str) -> None:
     """List the folders of a table that hold only history. No job ever removes them by itself."""
     keyed = _as_keyed_table(spark, table, key=[])
-    for folder in keyed.expired_folders() if keyed else replaced_versions(spark, table):
+    for folder in keyed.expired_folders() if keyed else version_folders(spark, table)[:-1]:
         print(folder)
 
 

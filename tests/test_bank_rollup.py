@@ -11,7 +11,7 @@ from tallyline.plans.bank.history import changelog
 from tallyline.plans.bank.records import decode_summaries
 from tallyline.schemas import TEXT_RECORDS
 from tallyline.session import default_settings
-from tallyline.sinks.batch_log import current_table
+from tallyline.sinks.versioned_table import current_table
 from tallyline.streaming.job import StreamJob
 from tests.support import Feed, assert_same_rows, frame, in_sequence, record, transaction
 

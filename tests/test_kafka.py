@@ -15,8 +15,8 @@ from pyspark.sql.datasource import (
 
 from tallyline import cli
 from tallyline.schemas import BINARY_RECORDS, SELL_EVENTS, TEXT_RECORDS
-from tallyline.sinks.batch_log import current_table
 from tallyline.sinks.kafka import as_messages
+from tallyline.sinks.versioned_table import current_table
 from tallyline.sources.kafka import KafkaTopic, as_records
 from tests import by_hand
 from tests.support import Feed, assert_same_rows, frame, in_sequence, transaction

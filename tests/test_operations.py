@@ -17,7 +17,7 @@ from tallyline.plans.bank.records import accepted_transactions
 from tallyline.plans.catalog import ready_made_queries, statement
 from tallyline.plans.operations import live
 from tallyline.schemas import BINARY_RECORDS, SELL_EVENTS, TEXT_RECORDS
-from tallyline.sinks.batch_log import current_table
+from tallyline.sinks.versioned_table import current_table
 from tallyline.sources.files import read_dump, table_path
 from tallyline.streaming.job import StreamJob
 from tallyline.viewing import current_rows

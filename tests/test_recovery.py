@@ -17,7 +17,9 @@ from tallyline.plans.tickets import charts, seats
 from tallyline.plans.tickets import rollup as tickets
 from tallyline.plans.tickets import summary_log as ticket_log
 from tallyline.schemas import POSITION, TABLES
+from tallyline.session import default_settings
 from tallyline.sinks.batch_log import BatchLog
+from tallyline.sinks.keyed_table import BUCKET_BYTES_SETTING
 from tallyline.sources.files import read_dump, read_table, stream_table, table_path
 from tallyline.storage import Location
 from tallyline.streaming.job import StreamJob
@@ -56,7 +58,8 @@ def rough_ride(spark, sample_dir, tmp_path, monkeypatch):
         feed = Feed(spark, tmp_path / "in", TABLES[table_name]).add(first)
 
         def run():
-            with StreamJob(spark, str(tmp_path / "job"), snapshot_every=2) as job:
+            job = StreamJob(spark, str(tmp_path / "job"), snapshot_every=2)
+            with default_settings(spark, {BUCKET_BYTES_SETTING: "25000"}), job:
                 return start(job, feed.stream())
 
         run()
