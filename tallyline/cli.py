@@ -45,6 +45,7 @@ from tallyline.sources.kafka import (
     stream_topic,
 )
 from tallyline.streaming.job import StreamJob
+from tallyline.streaming.progress import read_progress
 
 
 @dataclass(frozen=True)
@@ -110,6 +111,7 @@ COMMANDS = {
     "query": Command(viewing.run_query),
     "show": Command(viewing.current_rows),
     "tail": Command(viewing.start_tail),
+    "progress": Command(read_progress),
     "expired": Command(viewing.list_expired),
 }
 

@@ -33,12 +33,19 @@ def encode_string(text: Column) -> Column:
     return F.concat(encode_long(F.octet_length(text)), text.cast("binary"))
 
 
-def encode_strings(texts: Column) -> Column:
-    """An Avro array of non-null strings: one block, unless it is empty, and the end mark."""
-    # Spark can join an array of strings in linear time, but not an array of binaries: hence hex.
+def string_items(texts: Column) -> Column:
+    """Non-null strings as a run of items for :func:`encode_array`, in hex digits.
+
+    Runs can be put end to end. Spark does that in linear time for text, but not for binary values.
+    """
     items = F.transform(texts, lambda text: F.concat(_long_hex(F.octet_length(text)), F.hex(text)))
-    block = F.concat(encode_long(F.size(texts)), F.unhex(F.array_join(items, "")))
-    return F.concat(F.when(F.size(texts) > 0, block).otherwise(F.lit(b"")), F.lit(b"\x00"))
+    return F.array_join(items, "")
+
+
+def encode_array(count: Column, items: Column) -> Column:
+    """An Avro array of ``count`` items: one block, unless it is empty, and the end mark."""
+    block = F.when(count > 0, F.concat(encode_long(count), F.unhex(items))).otherwise(F.lit(b""))
+    return F.concat(block, F.lit(b"\x00"))
 
 
 def _long_hex(number: Column) -> Column:

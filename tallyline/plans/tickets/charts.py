@@ -42,8 +42,9 @@ def weekly_chart(sales: DataFrame, size: int = 10) -> DataFrame:
         (F.col("rival_tickets") == tickets) & (F.col("rival") <= F.col("movie_title"))
     )
     rivals = weekly.toDF("rival_week", "rival", "rival_tickets")
+    # The chart has at most `size` rows per calendar week.
     return (
-        rivals.join(chart, (F.col("rival_week") == week) & as_good)
+        rivals.join(F.broadcast(chart), (F.col("rival_week") == week) & as_good)
         .groupBy(*chart.columns)
         .agg(F.when(sold_before, F.count("*").cast("int")).alias("previous_rank"))
         .select("week_start", *_ENTRY, "previous_rank", "tickets_to_date")

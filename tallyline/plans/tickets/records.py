@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.avro_frames import (
+    encode_array,
     encode_frame,
     encode_long,
     encode_string,
-    encode_strings,
     frame_schema_id,
+    string_items,
 )
 from tallyline.functions.avro_records import decode_record
 from tallyline.operators.columns import computed_once
@@ -83,12 +84,20 @@ def decode_summaries(frames: DataFrame, schemas: DataFrame) -> DataFrame:
 
 def sell_event_frame(schema_id: int) -> Column:
     """A sell event's columns as a value for the input topic."""
-    return _frame(schema_id, *map(F.col, SELL_EVENT_COLUMNS))
+    title, count, seats = map(F.col, SELL_EVENT_COLUMNS)
+    return _frame(schema_id, title, count, encode_array(F.size(seats), string_items(seats)))
 
 
 def summary_frame(schema_id: int) -> Column:
     """A summary's columns as a value for the output topic."""
-    return _frame(schema_id, *map(F.col, SUMMARY_COLUMNS))
+    title, total, seats = map(F.col, SUMMARY_COLUMNS)
+    return _frame(schema_id, title, total, encode_array(F.size(seats), string_items(seats)))
+
+
+def summary_frame_of_runs(schema_id: int) -> Column:
+    """The same for a summary whose ``seats_sold`` are runs of seats that are encoded already."""
+    title, total, runs = map(F.col, SUMMARY_COLUMNS)
+    return _frame(schema_id, title, total, encode_array(total, F.array_join(runs, "")))
 
 
 def summary_json(summary: Column) -> Column:
@@ -108,8 +117,8 @@ def _why_invalid() -> Column:
     )
 
 
-def _frame(schema_id: int, title: Column, tickets: Column, seats: Column) -> Column:
-    fields = encode_string(title), encode_long(tickets), encode_strings(seats)
+def _frame(schema_id: int, title: Column, tickets: Column, encoded_seats: Column) -> Column:
+    fields = encode_string(title), encode_long(tickets), encoded_seats
     return encode_frame(schema_id, *fields).alias("record_value")
 
 

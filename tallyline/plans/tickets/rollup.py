@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.avro_frames import string_items
 from tallyline.operators.hot_keys import HotKeys, find_hot_keys
 from tallyline.operators.ordered_lists import OrderedLists
 from tallyline.operators.ranking import newest_per_key
@@ -16,7 +17,7 @@ from tallyline.plans.tickets.records import (
     judge_events,
     judge_frames,
     no_seats,
-    summary_frame,
+    summary_frame_of_runs,
     valid_sales,
 )
 from tallyline.schemas import POSITION, before_all_records, position
@@ -86,9 +87,11 @@ def start_avro_rollup(
     judged = judge_frames(frames, schemas)
     intake = _start_screening(job, judged)
     sales = fit_records(judged, UNREADABLE if strict else ())
+    # Each seat is encoded once, ahead of the shuffle, and not again with every update of its title.
+    encoded = sales.withColumn("seats", F.array(string_items(F.col("seats"))))
     key = F.col("movie_title").alias("record_key")
-    published = [key, "tickets_sold_total", summary_frame(schema_id)]
-    return RollupOutputs(_start_summaries(job, sales, published, topic=topic), intake)
+    published = [key, "tickets_sold_total", summary_frame_of_runs(schema_id)]
+    return RollupOutputs(_start_summaries(job, encoded, published, topic=topic), intake)
 
 
 def start_warm_rollup(job: StreamJob, summary_log: DataFrame, events: DataFrame) -> RollupOutputs:

@@ -75,5 +75,5 @@ def _last_offsets_before(log: BatchLog, batch_id: int) -> dict[int, int]:
     known = notes.read(notes.batch_ids()[-1:]).select(*POSITION)
     positions = known.unionByName(log.read([previous]).select(*POSITION))
     last = positions.groupBy("partition_no").agg(F.max("record_offset").alias("record_offset"))
-    notes.append(last, batch_id)
-    return dict(notes.read([batch_id]).select(*POSITION).collect())
+    notes.append(last, previous)
+    return dict(notes.read([previous]).select(*POSITION).collect())

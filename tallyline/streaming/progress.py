@@ -1,12 +1,14 @@
 """A durable record of the progress reports of a job's queries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.storage import Location
 from tallyline.streaming.job import StreamJob
 
+_FOLDER = "progress"
+
 # The parts of Spark's progress report that are read back.
 _REPORT = """
     name string,
@@ -29,6 +31,35 @@ def measured(records: DataFrame) -> DataFrame:
     )
 
 
+def read_progress(spark: SparkSession, home: str) -> DataFrame:
+    """Show the recorded commits of the job that lives in ``home``, the newest first.
+
+    Times are in UTC. ``offsets_behind`` is known for Kafka topics only.
+    """
+    reports = spark.read.schema(_REPORT).json(f"{home}/{_FOLDER}")
+    millis = F.col("durationMs.triggerExecution")
+    started = F.col("timestamp").cast("timestamp_ntz")
+    seen = F.col("observedMetrics.input")
+    behind = F.col("sources.metrics.maxOffsetsBehindLatest").cast("array<bigint>")
+
+    def state_sum(metric: str) -> Column:
+        start = F.lit(0).cast("bigint")
+        return F.aggregate(f"stateOperators.{metric}", start, lambda total, one: total + one)
+
+    return reports.select(
+        F.replace("name", F.lit(f"{home}/")).alias("query_name"),
+        F.col("batchId").alias("batch_id"),
+        F.timestamp_add("MILLISECOND", millis, started).alias("commit_time"),
+        millis.alias("duration_millis"),
+        seen["records"].alias("input_records"),
+        seen["newest_record_time"].cast("timestamp_ntz").alias("newest_record_time"),
+        F.array_max(behind).alias("offsets_behind"),
+        state_sum("numRowsTotal").alias("state_rows"),
+        state_sum("numRowsUpdated").alias("state_rows_updated"),
+        state_sum("memoryUsedBytes").alias("state_bytes"),
+    ).orderBy(F.desc("commit_time"))
+
+
 class ProgressLog:
     """Appends the report of every commit to ``progress`` in the job's home, while the job waits.
 
@@ -37,35 +68,14 @@ class ProgressLog:
 
     def __init__(self, job: StreamJob):
         self._job = job
-        self._path = job.path("progress")
+        self._path = job.path(_FOLDER)
         self._recorded: dict[str, int] = {}
         Location(job.spark, self._path).make_folder()
         job.watchers.append(self._record)
 
     def read(self) -> DataFrame:
-        """One row per query and commit. Times are in UTC."""
-        reports = self._job.spark.read.schema(_REPORT).json(self._path)
-        millis = F.col("durationMs.triggerExecution")
-        started = F.col("timestamp").cast("timestamp_ntz")
-        seen = F.col("observedMetrics.input")
-        behind = F.col("sources.metrics.maxOffsetsBehindLatest").cast("array<bigint>")
-
-        def state_sum(metric: str):
-            start = F.lit(0).cast("bigint")
-            return F.aggregate(f"stateOperators.{metric}", start, lambda total, one: total + one)
-
-        return reports.select(
-            F.replace("name", F.lit(f"{self._job.home}/")).alias("query_name"),
-            F.col("batchId").alias("batch_id"),
-            F.timestamp_add("MILLISECOND", millis, started).alias("commit_time"),
-            millis.alias("duration_millis"),
-            seen["records"].alias("input_records"),
-            seen["newest_record_time"].cast("timestamp_ntz").alias("newest_record_time"),
-            F.array_max(behind).alias("offsets_behind"),
-            state_sum("numRowsTotal").alias("state_rows"),
-            state_sum("numRowsUpdated").alias("state_rows_updated"),
-            state_sum("memoryUsedBytes").alias("state_bytes"),
-        )
+        """:func:`read_progress` of this job."""
+        return read_progress(self._job.spark, self._job.home)
 
     def _record(self) -> None:
         reports = [report for query in self._job.queries for report in self._new_reports(query)]
