@@ -85,6 +85,11 @@ class KeyedFold:
         inputs = (column.alias(f"_input_{number}") for number, column in enumerate(self.inputs))
         return records.select(*self._key_columns(), *order, *inputs)
 
+    @staticmethod
+    def positions(steps: DataFrame) -> DataFrame:
+        """The positions of the records that ``steps`` come from."""
+        return steps.select(*_ORDER).toDF(*POSITION)
+
     def result_schema(self, records: DataFrame) -> StructType:
         """The key's columns followed by the state's."""
         key = records.select(*self._key_columns()).schema

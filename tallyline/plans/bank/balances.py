@@ -12,7 +12,7 @@ from tallyline.operators.hot_keys import DEFAULT_BLOCK_BITS, block_start
 from tallyline.plans.bank.records import accepted_transactions
 from tallyline.schemas import POSITION
 from tallyline.sinks.keyed_table import KeyedTable
-from tallyline.sources.files import stream_table
+from tallyline.sources.files import ALL_FILES, stream_table
 from tallyline.streaming.job import StreamJob
 from tallyline.streaming.merge import start_fold
 
@@ -86,7 +86,10 @@ def balance_fold() -> KeyedFold:
 
 
 def start_balances(job: StreamJob, records: DataFrame) -> KeyedTable:
-    """Keep a balance per partition and key, declining the debits that it cannot cover."""
+    """Keep a balance per partition and key, declining the debits that it cannot cover.
+
+    Each partition must be delivered in offset order from one commit to the next, as Kafka does.
+    """
     transactions = accepted_transactions(records).select(*POSITION, "record_key", "amount")
     return start_fold(job, "balances", balance_fold(), transactions)
 
@@ -98,5 +101,5 @@ def bank_balance_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     at 0, and a debit that it cannot cover is declined and changes nothing.
     """
     with StreamJob.one_off(spark, "bank-balances") as job:
-        table = start_balances(job, stream_table(spark, data_dir, "bank_records"))
+        table = start_balances(job, stream_table(spark, data_dir, "bank_records", ALL_FILES))
     return table.read()

@@ -17,7 +17,7 @@ from tallyline.plans.bank.records import (
 )
 from tallyline.schemas import POSITION, position
 from tallyline.sinks.batch_log import BATCH_ID, BatchLog
-from tallyline.sources.files import read_table, stream_table
+from tallyline.sources.files import ALL_FILES, read_table, stream_table
 from tallyline.storage import materialise
 from tallyline.streaming.job import StreamJob
 from tallyline.streaming.merge import merge_batch
@@ -148,7 +148,7 @@ def bank_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     are delivered in arrival order.
     """
     with StreamJob.one_off(spark, "bank-changelog") as job:
-        updates = start_changelog(job, stream_table(spark, data_dir, "bank_records"))
+        updates = start_changelog(job, stream_table(spark, data_dir, "bank_records", ALL_FILES))
     return updates.read().drop("record_time", BATCH_ID)
 
 

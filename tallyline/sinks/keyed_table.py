@@ -58,7 +58,12 @@ class KeyedTable:
         self.changes.seed(rows.select(*self.columns))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply one batch of changed rows atomically. Applying it again changes nothing."""
+        """Apply one batch of changed rows atomically. Applying the last again changes nothing."""
+        if self.changes.has(batch_id + 1):
+            raise ValueError(
+                f"{self.changes.path} is already past batch {batch_id}. A job whose checkpoint was "
+                "lost or set back needs a new home."
+            )
         self.changes.append(rows.select(*self.columns), batch_id)
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
             self._renew_snapshot(batch_id)

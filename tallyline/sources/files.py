@@ -8,6 +8,8 @@ from tallyline.sinks.versioned_table import version_folders
 from tallyline.storage import Location
 
 DEFAULT_FILES_PER_BATCH = 1000
+# The files of a finished dump need not follow offsets, so a job that does must take all at once.
+ALL_FILES = 2**31 - 1
 
 # By default Spark ignores files more than a week older than the newest, such as a restored dump.
 _ANY_FILE_AGE = "36500d"
@@ -55,9 +57,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_dump(spark, table_path(data_dir, name), TABLES[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+) -> DataFrame:
     """One of the known tables of a data folder, as a stream."""
-    return stream_dump(spark, table_path(data_dir, name), TABLES[name])
+    return stream_dump(spark, table_path(data_dir, name), TABLES[name], files_per_batch)
 
 
 def _spread_if_narrow(records: DataFrame, dump: Location, schema: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """Stateful steps that Spark's streaming aggregates cannot express."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyline.operators.fold import KeyedFold
+from tallyline.schemas import POSITION
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.streaming.job import StreamJob
 
+_WENT_BACK = "Partition %d was folded up to offset %d, but then delivered offset %d"
+
 
 def merge_batch(
     table: KeyedTable,
@@ -34,14 +39,31 @@ def start_fold(job: StreamJob, name: str, fold: KeyedFold, records: DataFrame) -
     """Start a caller's fold over a stream that delivers each partition in offset order.
 
     Each changed key's whole state goes to the named output, from which the next micro-batch
-    continues. A key that lies in several partitions is folded in the order of delivery; make the
-    partition part of the key for a result that does not depend on it. What the fold observes shows
-    in the query's progress, under ``name``.
+    continues. Steps cannot be undone, so a micro-batch that goes back behind one fails the job.
+
+    A key that lies in several partitions is folded in the order of delivery; make the partition
+    part of the key for a result that does not depend on it. What the fold observes shows in the
+    query's progress, under ``name``.
     """
     table = job.table(name, fold.result_schema(records), list(fold.key))
+    reached = job.table(f"{name}_positions", records.select(*POSITION).schema, ["partition_no"])
+
+    def advance(batch_id: int, stored: DataFrame, steps: DataFrame) -> DataFrame:
+        reached.upsert(_move_on(reached.read(batch_id - 1), fold.positions(steps)), batch_id)
+        return fold.advance(steps, stored)
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, fold.steps(batch), batch_id, lambda old, new: fold.advance(new, old))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(table, fold.steps(batch), batch_id, partial(advance, batch_id))
 
-    job.each_batch(name, fold.admit(records, observation=name), advance)
+    job.each_batch(name, fold.admit(records, observation=name), apply)
     return table
+
+
+def _move_on(reached: DataFrame, positions: DataFrame) -> DataFrame:
+    """The last of the new ``positions`` in each partition; an error if any is not new."""
+    spans = positions.groupBy("partition_no").agg(
+        F.min("record_offset").alias("first"), F.max("record_offset").alias("last")
+    )
+    failure = F.raise_error(F.format_string(_WENT_BACK, *POSITION, "first"))
+    last = F.when(F.col("first") <= F.col("record_offset"), failure).otherwise(F.col("last"))
+    return spans.join(reached, "partition_no", "left").withColumn("record_offset", last)

@@ -21,6 +21,11 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # On a local disk the default starts a process for every file that it renames.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
             # A zone with daylight saving and a half-hour offset exposes any dependence on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyline.plans.bank import balances, handover, producers, streams, windows
@@ -83,6 +84,15 @@ def test_declined_debits_may_add_up_to_more_than_an_amount_can_hold(spark, tmp_p
     assert_same_rows(table.read(), [(0, "Ann", 9 * 10**17, 7, 3, 1)])
 
 
+def test_balances_refuse_a_partition_that_goes_back(spark, tmp_path):
+    positions = [(3, 7), (4, 1), (3, 5)]
+    batches = [[record(offset, *paid("10:00"), partition=number)] for number, offset in positions]
+    with pytest.raises(Exception, match="Partition 3 was folded up to offset 7, but .* offset 5"):
+        run(spark, tmp_path, balances.start_balances, *batches)
+    stored = spark.read.parquet(f"{tmp_path}/job/balances/changes")
+    assert_same_rows(stored.select("partition_no", "applied_count"), [(3, 1), (4, 1)])
+
+
 def test_a_solvent_hot_key_takes_few_steps(spark):
     offset = F.col("id")
     transactions = spark.range(200_000).select(
