@@ -72,6 +72,7 @@ COMMANDS = {
     "bank-rebuild": Command(bank.rebuild_summaries, tables=_RECORDS),
     "bank-state": Command(bank.read_saved_state),
     "bank-reconcile": Command(reconciliation.reconcile_bank, tables=_RECORDS),
+    "bank-catch-up": Command(handover.start_rebuilt_rollup, _RECORDS, {"dump": TEXT_RECORDS}),
     "bank-backfill": Command(handover.start_backfilled_rollup, _RECORDS, _ARCHIVE),
     "bank-take-over": Command(handover.start_rollup_from_commits, _RECORDS, _COMMITS),
     "bank-merge": Command(handover.merge_into_summaries, tables=_BANK_LOG | _ARCHIVE),

@@ -1,4 +1,4 @@
-"""Carrying client summaries over from an archive, an earlier deployment or a stopped reader."""
+"""Carrying client summaries over from a dump, an archive, an old deployment or another reader."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tallyline.plans.bank.records import (
     judge_archive,
     single_summaries,
 )
-from tallyline.plans.bank.rollup import SUMMARIES, start_screening, summarise
+from tallyline.plans.bank.rollup import SUMMARIES, partial_summaries, start_screening, summarise
 from tallyline.plans.operations.consumers import committed_positions
 from tallyline.schemas import before_all_records, position
 from tallyline.session import new_run_folder, side_by_side
@@ -91,6 +91,28 @@ def start_backfilled_rollup(
     return RollupOutputs(table, intake)
 
 
+def start_rebuilt_rollup(
+    job: StreamJob, dump: DataFrame, records: DataFrame, strict: bool = False
+) -> RollupOutputs:
+    """Summarise a dump of the topic once, in batch, and follow the topic from where the dump ends.
+
+    This is the cheap way to start on a large backlog: the dump is decoded once and added up in hash
+    tables. The summaries equal those of streaming everything. Only the stream is quarantined.
+    """
+    ends = dump.groupBy("partition_no").agg((F.max("record_offset") + 1).alias("next_offset"))
+    starts = _stored_starts(job, ends)
+    # The stored positions decide, in case the dump has grown since a start that was cut short.
+    backlog = accepted_transactions(_with_is_new(dump, starts).where(~F.col("is_new")))
+    earlier = partial_summaries(backlog).select(*SUMMARY_COLUMNS, "arrival")
+    rebuilt = job.log("rebuilt", earlier.schema)
+    rebuilt.seed(earlier)
+
+    new_records = _with_is_new(records, starts).where("is_new")
+    transactions, intake = start_screening(job, new_records, strict)
+    both = rebuilt.stream_seed().unionByName(single_summaries(transactions))
+    return RollupOutputs(job.upsert(SUMMARIES, merge_summaries(both), ["record_key"]), intake)
+
+
 def start_rollup_from_commits(
     job: StreamJob,
     records: DataFrame,
@@ -108,12 +130,9 @@ def start_rollup_from_commits(
     committed = committed_positions(commits.where(ours)).select(
         "partition_no", F.col("committed_offset").alias("next_offset")
     )
-    starts = job.log("start_positions", committed.schema)
-    starts.seed(committed.where(F.col("next_offset").isNotNull()))
+    starts = _stored_starts(job, committed.where(F.col("next_offset").isNotNull()))
 
-    taken = records.join(starts.read(), "partition_no", "left").where(
-        F.col("next_offset").isNull() | (F.col("record_offset") >= F.col("next_offset"))
-    )
+    taken = _with_is_new(records, starts).where("is_new")
     reached = taken.select("partition_no", (F.col("record_offset") + 1).alias("next_offset"))
     positions = reached.unionByName(starts.stream_seed())
     changes = (
@@ -125,6 +144,20 @@ def start_rollup_from_commits(
     return job.upsert(SUMMARIES, changes, ["record_key", "partition_no"])
 
 
+def _stored_starts(job: StreamJob, positions: DataFrame) -> BatchLog:
+    """The ``next_offset`` of each ``partition_no``, as they were given on the job's first start."""
+    starts = job.log("start_positions", positions.schema)
+    starts.seed(positions)
+    return starts
+
+
+def _with_is_new(records: DataFrame, starts: BatchLog) -> DataFrame:
+    """Add whether a record lies at or after the start of its partition, or that has none."""
+    is_new = F.coalesce(F.col("record_offset") >= F.col("next_offset"), F.lit(True))
+    joined = records.join(starts.read(), "partition_no", "left")
+    return joined.select(*records.columns, is_new.alias("is_new"))
+
+
 def bank_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries of the old output log after the archive has been merged into them.
 

@@ -40,7 +40,7 @@ def summarise(transactions: DataFrame) -> DataFrame:
     """One summary per key of decoded transactions, in batch or as a stream."""
     if transactions.isStreaming:
         return merge_summaries(single_summaries(transactions))
-    return merge_summaries(_partial_summaries(transactions))
+    return merge_summaries(partial_summaries(transactions))
 
 
 def rebuild_summaries(records: DataFrame, output: str) -> DataFrame:
@@ -51,7 +51,7 @@ def rebuild_summaries(records: DataFrame, output: str) -> DataFrame:
     """
     unfit = F.when(F.isnotnull("reason"), F.struct(*QUARANTINE_COLUMNS))
     judged = judge_records(records).withColumn("unfit", unfit).fillna(0, "amount")
-    groups = materialise(_partial_summaries(judged, "unfit"), "partial-summaries")
+    groups = materialise(partial_summaries(judged, "unfit"), "partial-summaries")
     tables = {
         SUMMARIES: merge_summaries(groups.where(F.isnull("unfit"))),
         "quarantine": groups.where(F.isnotnull("unfit")).select("unfit.*"),
@@ -59,7 +59,7 @@ def rebuild_summaries(records: DataFrame, output: str) -> DataFrame:
     return replace_tables(tables, output)[SUMMARIES]
 
 
-def _partial_summaries(transactions: DataFrame, *apart: str) -> DataFrame:
+def partial_summaries(transactions: DataFrame, *apart: str) -> DataFrame:
     """One summary per key, name, partition and value of the columns ``apart``.
 
     Spark sorts the input of an aggregate that keeps a name. Grouping by the name instead leaves

@@ -1,6 +1,8 @@
 """Live topics on a Kafka cluster. Needs Spark's ``spark-sql-kafka-0-10`` package."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +24,24 @@ def is_kafka_address(address: str) -> bool:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic, and the comma-separated ``host:port`` list through which to reach it."""
+    """A topic, the ``host:port`` list through which to reach it, and further connector options."""
 
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def parse(cls, address: str) -> "KafkaTopic":
-        """Read an address of the form ``kafka://host:port[,host:port]/topic``."""
-        servers, _, name = address.removeprefix(SCHEME).partition("/")
-        if not (is_kafka_address(address) and servers and name):
-            raise ValueError(f"Expected {SCHEME}host:port/topic, got {address!r}.")
-        return cls(servers, name)
+        """Read an address of the form ``kafka://host:port[,host:port]/topic[?option=value&...]``.
+
+        Options, such as ``kafka.security.protocol`` or ``startingOffsets``, go to Spark's connector
+        as they are and take precedence over those set here.
+        """
+        place, _, options = address.partition("?")
+        servers, _, name = place.removeprefix(SCHEME).partition("/")
+        if not (is_kafka_address(place) and servers and name):
+            raise ValueError(f"Expected {SCHEME}host:port/topic, got {place!r}.")
+        return cls(servers, name, dict(parse_qsl(options)))
 
     def read_options(self, tasks: int = 1) -> dict[str, str]:
         """Start at the earliest record, and leave out records of aborted transactions.
@@ -46,6 +54,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "minPartitions": str(tasks),
+            **self.options,
         }
 
     def write_options(self) -> dict[str, str]:
@@ -55,6 +64,7 @@ class KafkaTopic:
             "kafka.acks": "all",
             "kafka.enable.idempotence": "true",
             "topic": self.name,
+            **self.options,
         }
 
 

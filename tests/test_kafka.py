@@ -73,6 +73,13 @@ def test_addresses():
         KafkaTopic.parse("kafka://one.example:9092")
 
 
+def test_options_in_an_address_reach_the_connector():
+    topic = KafkaTopic.parse(f"{CLUSTER}/sales?startingOffsets=latest&kafka.security.protocol=SSL")
+    assert topic.name == "sales"
+    assert topic.read_options()["startingOffsets"] == "latest"
+    assert topic.write_options()["kafka.security.protocol"] == "SSL"
+
+
 def test_messages_convert_both_ways(spark):
     sent = datetime(2025, 3, 9, 2, 30, 0, 123000)
     messages = frame(

@@ -7,6 +7,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tallyline.operators.rollup import SUMMARY_COLUMNS
 from tallyline.plans.bank import balances, handover, history, streams, windows
@@ -149,6 +151,19 @@ def test_backfilled_bank_rollup(spark, sample_dir, rough_ride, expected):
     assert_same_rows(outputs.summaries.read(), expected("backfilled_summaries"))
 
 
+def test_bank_rollup_that_catches_up_from_a_dump(spark, sample_dir, rough_ride, expected):
+    first_offset = F.min("record_offset").over(Window.partitionBy("partition_no"))
+    records = read_table(spark, sample_dir, "bank_records")
+    dump = records.withColumn("depth", F.col("record_offset") - first_offset).where(
+        F.col("depth") < 150 * F.col("partition_no")
+    )
+    outputs = rough_ride(
+        "bank_records", lambda job, live: handover.start_rebuilt_rollup(job, dump, live)
+    )
+    assert_same_rows(outputs.summaries.read(), expected("client_summaries"))
+    assert 0 < outputs.intake.totals().first().input_records == records.count() - dump.count()
+
+
 def test_bank_rollup_from_commits(spark, sample_dir, rough_ride, expected):
     commits = read_table(spark, sample_dir, "consumer_commits")
     rows = rough_ride(
