@@ -14,7 +14,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline import viewing
-from tallyline.plans.bank import balances, handover, history, quality, repair, streams, windows
+from tallyline.plans.bank import (
+    balances,
+    handover,
+    history,
+    merging,
+    quality,
+    repair,
+    streams,
+    windows,
+)
 from tallyline.plans.bank import producers as bank_producers
 from tallyline.plans.bank import rollup as bank
 from tallyline.plans.bank import summary_log as bank_log
@@ -23,7 +32,7 @@ from tallyline.plans.tickets import charts, feeds, seats
 from tallyline.plans.tickets import producers as ticket_producers
 from tallyline.plans.tickets import rollup as tickets
 from tallyline.plans.tickets import summary_log as ticket_log
-from tallyline.plans.tickets.records import builtin_schemas
+from tallyline.plans.tickets.records import as_typed_events, as_typed_summaries, builtin_schemas
 from tallyline.schemas import (
     ARCHIVED_TRANSACTIONS,
     BINARY_RECORDS,
@@ -56,6 +65,11 @@ class Command:
     streams: Mapping[str, str] = field(default_factory=dict)
     tables: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def inputs(self) -> dict[str, str]:
+        """The layouts of both kinds."""
+        return {**self.streams, **self.tables}
+
 
 _RECORDS = {"records": TEXT_RECORDS}
 _ARCHIVE = {"archive": ARCHIVED_TRANSACTIONS}
@@ -72,10 +86,11 @@ COMMANDS = {
     "bank-rebuild": Command(bank.rebuild_summaries, tables=_RECORDS),
     "bank-state": Command(bank.read_saved_state),
     "bank-reconcile": Command(reconciliation.reconcile_bank, tables=_RECORDS),
-    "bank-catch-up": Command(handover.start_rebuilt_rollup, _RECORDS, {"dump": TEXT_RECORDS}),
+    "bank-fast-start": Command(handover.start_rebuilt_rollup, _RECORDS, {"dump": TEXT_RECORDS}),
     "bank-backfill": Command(handover.start_backfilled_rollup, _RECORDS, _ARCHIVE),
     "bank-take-over": Command(handover.start_rollup_from_commits, _RECORDS, _COMMITS),
-    "bank-merge": Command(handover.merge_into_summaries, tables=_BANK_LOG | _ARCHIVE),
+    "bank-switch-over": Command(handover.start_switched_rollup, _RECORDS, _BANK_LOG | _COMMITS),
+    "bank-merge": Command(merging.merge_into_summaries, tables=_BANK_LOG | _ARCHIVE),
     "bank-land": Command(streams.start_landing, _RECORDS),
     "bank-dedup-rollup": Command(streams.start_deduplicated_rollup, _RECORDS),
     "bank-changelog": Command(history.start_changelog, _RECORDS),
@@ -116,6 +131,9 @@ COMMANDS = {
     "expired": Command(viewing.list_expired),
 }
 
+# The layouts that can also be given as Avro frames, and how those are turned into them.
+_FROM_FRAMES = {SELL_EVENTS: as_typed_events, SOLD_SUMMARIES: as_typed_summaries}
+
 _KAFKA_ADDRESS = f"{SCHEME}host:port/topic"
 
 _OPTION_HELP = {
@@ -163,8 +181,9 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(command.job).parameters.values():
             if parameter.name == "job":
                 _add_streaming_options(options, command)
-            elif parameter.name != "spark":
+            elif parameter.name not in ("spark", "schemas"):
                 _add_option(options, command, parameter)
+        _add_avro_options(options, command)
     return parser
 
 
@@ -209,14 +228,20 @@ def _add_streaming_options(options: argparse.ArgumentParser, command: Command) -
         )
 
 
+def _add_avro_options(options: argparse.ArgumentParser, command: Command) -> None:
+    may_be_frames = any(layout in _FROM_FRAMES for layout in command.inputs.values())
+    if may_be_frames:
+        options.add_argument("--avro", action="store_true", help="the input is Avro frames")
+    if may_be_frames or "schemas" in command.inputs:
+        options.add_argument("--schemas", help="table of writer schemas (default: the built-in)")
+
+
 def _add_option(
     options: argparse.ArgumentParser, command: Command, parameter: inspect.Parameter
 ) -> None:
     name, kind = parameter.name, parameter.annotation
     flag = "--" + name.replace("_", "-")
-    if name == "schemas":
-        options.add_argument(flag, help="Parquet table of writer schemas (default: the built-in)")
-    elif name in command.streams or name in command.tables:
+    if name in command.inputs:
         options.add_argument(flag, required=True, help=f"Parquet path or {_KAFKA_ADDRESS}")
     elif kind is bool:
         options.add_argument(flag, action="store_true", help=_OPTION_HELP[name])
@@ -232,25 +257,31 @@ def _argument(spark: SparkSession, command: Command, name: str, given: argparse.
         return spark
     if name == "job":
         return StreamJob(spark, given.output, None if given.once else given.interval)
-    value = getattr(given, name)
-    if name == "schemas" and value is None:
+    if name == "schemas":
+        return _writer_schemas(spark, given)
+    if name in command.inputs:
+        return _open_input(spark, command, name, given)
+    return getattr(given, name)
+
+
+def _writer_schemas(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    if given.schemas is None:
         return builtin_schemas(spark)
-    if name in command.streams:
-        return _open_stream(spark, value, command.streams[name], given)
-    if name in command.tables:
-        return _open_table(spark, value, command.tables[name])
-    return value
+    return read_dump(spark, given.schemas, WRITER_SCHEMAS)
 
 
-def _open_stream(
-    spark: SparkSession, address: str, schema: str, given: argparse.Namespace
+def _open_input(
+    spark: SparkSession, command: Command, name: str, given: argparse.Namespace
 ) -> DataFrame:
-    if is_kafka_address(address):
-        return stream_topic(spark, KafkaTopic.parse(address), schema, given.records_per_batch)
-    return stream_dump(spark, address, schema, given.files_per_batch)
+    address, layout = getattr(given, name), command.inputs[name]
+    topic = KafkaTopic.parse(address) if is_kafka_address(address) else None
+    from_frames = _FROM_FRAMES[layout] if layout in _FROM_FRAMES and (topic or given.avro) else None
+    stored = BINARY_RECORDS if from_frames else layout
 
-
-def _open_table(spark: SparkSession, address: str, schema: str) -> DataFrame:
-    if is_kafka_address(address):
-        return read_topic(spark, KafkaTopic.parse(address), schema)
-    return read_dump(spark, address, schema)
+    if name in command.tables:
+        records = read_topic(spark, topic, stored) if topic else read_dump(spark, address, stored)
+    elif topic:
+        records = stream_topic(spark, topic, stored, given.records_per_batch)
+    else:
+        records = stream_dump(spark, address, stored, given.files_per_batch)
+    return from_frames(records, _writer_schemas(spark, given)) if from_frames else records

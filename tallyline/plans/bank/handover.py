@@ -1,74 +1,35 @@
-"""Carrying client summaries over from a dump, an archive, an old deployment or another reader."""
+"""Starting the streaming rollup from an archive, a dump, or where another deployment stopped.
+
+What a job starts from is stored on its first start, and is not computed again on a restart.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.ranking import newest_per_key
 from tallyline.operators.rollup import SUMMARY_COLUMNS, merge_summaries, summary_aggregates
 from tallyline.plans.bank.records import (
     accepted_transactions,
-    archived_transactions,
     decode_summaries,
-    judge_archive,
     single_summaries,
+    summary_json,
+)
+from tallyline.plans.bank.rollup import (
+    SUMMARIES,
+    partial_summaries,
+    start_screening,
+    summarise_archive,
 )
-from tallyline.plans.bank.rollup import SUMMARIES, partial_summaries, start_screening, summarise
+from tallyline.plans.bank.summary_log import last_summaries
 from tallyline.plans.operations.consumers import committed_positions
-from tallyline.schemas import before_all_records, position
-from tallyline.session import new_run_folder, side_by_side
+from tallyline.schemas import before_all_records
 from tallyline.sinks.batch_log import BatchLog
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.files import read_table, stream_table
 from tallyline.streaming.intake import RollupOutputs
 from tallyline.streaming.job import StreamJob
-from tallyline.streaming.merge import merge_batch
-
-
-def summarise_archive(archive: DataFrame) -> DataFrame:
-    """One summary per key of archived transactions."""
-    return summarise(archived_transactions(archive, "client_name", "amount", "transaction_time"))
-
-
-def merge_into_summaries(
-    summary_log: DataFrame, archive: DataFrame, output: str, batch_id: int = 0
-) -> DataFrame:
-    """Catch up an earlier deployment's summaries with a batch of newer, archived transactions.
 
-    The first call stores the last readable summary of each key in ``summary_log``. Every call
-    merges ``archive`` under its ``batch_id``, atomically and once; later batches take higher ids.
-    Returns the stored table, whose ``outcome`` says what the last merge to touch the key did.
-    """
-    spark = archive.sparkSession
-    published = decode_summaries(summary_log)
-    readable = published.where(F.col("status") != "malformed").drop("record_value")
-    bases = (
-        newest_per_key(readable, ["record_key"], position())
-        .where(F.col("status") == "summary")
-        .select(*SUMMARY_COLUMNS, F.lit("unchanged").alias("outcome"))
-    )
-    malformed = published.where(F.col("status") == "malformed").select(*summary_log.columns)
-    unusable = judge_archive(archive).where(F.col("reason").isNotNull())
-
-    table = KeyedTable(spark, f"{output}/{SUMMARIES}", bases.schema, ["record_key"])
-    malformed_log = BatchLog(spark, f"{output}/malformed_summaries", malformed.schema)
-    unusable_log = BatchLog(spark, f"{output}/unusable_transactions", unusable.schema)
-    if not table.changes.has(batch_id):
-        side_by_side(
-            spark,
-            lambda: table.seed(bases),
-            lambda: malformed_log.seed(malformed),
-            lambda: unusable_log.append(unusable, batch_id),
-        )
-        merge_batch(table, summarise_archive(archive), batch_id, _catch_up)
-    return table.read()
-
-
-def _catch_up(stored: DataFrame, newer: DataFrame) -> DataFrame:
-    both = stored.select(*SUMMARY_COLUMNS, F.lit(0).alias("arrival")).unionByName(
-        newer.withColumn("arrival", F.lit(1))
-    )
-    outcome = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("outcome")
-    return both.groupBy("record_key").agg(*summary_aggregates(), outcome)
+DEFAULT_CONSUMER_GROUP = "bank_rollup"
+DEFAULT_TOPIC_NAME = "bank_records"
 
 
 def start_backfilled_rollup(
@@ -84,10 +45,7 @@ def start_backfilled_rollup(
     table.seed(history)
 
     transactions, intake = start_screening(job, records, strict)
-    live = single_summaries(transactions)
-    arrival = F.struct(*before_all_records()).alias("arrival")
-    earlier = table.changes.stream_seed().select(*SUMMARY_COLUMNS, arrival)
-    job.each_batch(SUMMARIES, merge_summaries(earlier.unionByName(live)), table.upsert)
+    job.each_batch(SUMMARIES, _continued(table.changes, transactions), table.upsert)
     return RollupOutputs(table, intake)
 
 
@@ -117,8 +75,8 @@ def start_rollup_from_commits(
     job: StreamJob,
     records: DataFrame,
     commits: DataFrame,
-    consumer_group: str = "bank_rollup",
-    topic_name: str = "bank_records",
+    consumer_group: str = DEFAULT_CONSUMER_GROUP,
+    topic_name: str = DEFAULT_TOPIC_NAME,
 ) -> KeyedTable:
     """Take over from a stopped reader and summarise the records that it had not read.
 
@@ -126,12 +84,7 @@ def start_rollup_from_commits(
     kinds of rows, committed together: a summary per ``record_key``, and the ``next_offset`` of each
     ``partition_no``, from which yet another reader could take over.
     """
-    ours = (F.col("consumer_group") == consumer_group) & (F.col("topic_name") == topic_name)
-    committed = committed_positions(commits.where(ours)).select(
-        "partition_no", F.col("committed_offset").alias("next_offset")
-    )
-    starts = _stored_starts(job, committed.where(F.col("next_offset").isNotNull()))
-
+    starts = _stored_starts(job, _committed(commits, consumer_group, topic_name))
     taken = _with_is_new(records, starts).where("is_new")
     reached = taken.select("partition_no", (F.col("record_offset") + 1).alias("next_offset"))
     positions = reached.unionByName(starts.stream_seed())
@@ -144,6 +97,45 @@ def start_rollup_from_commits(
     return job.upsert(SUMMARIES, changes, ["record_key", "partition_no"])
 
 
+def start_switched_rollup(
+    job: StreamJob,
+    summary_log: DataFrame,
+    commits: DataFrame,
+    records: DataFrame,
+    consumer_group: str = DEFAULT_CONSUMER_GROUP,
+    topic_name: str = DEFAULT_TOPIC_NAME,
+    topic: str = "",
+) -> RollupOutputs:
+    """Replace a stopped deployment: continue its published summaries from its committed positions.
+
+    Nothing is read again, so this works after the input topic has dropped its old records. Changes
+    are published as JSON text, and ``topic`` may be the old deployment's own Kafka topic.
+    """
+    starts = _stored_starts(job, _committed(commits, consumer_group, topic_name))
+    published = last_summaries(decode_summaries(summary_log))
+    inherited = job.log("inherited", published.schema)
+    inherited.seed(published)
+
+    new_records = _with_is_new(records, starts).where("is_new")
+    transactions, intake = start_screening(job, new_records, strict=False)
+    changes = _continued(inherited, transactions).select("record_key", summary_json())
+    return RollupOutputs(job.upsert(SUMMARIES, changes, ["record_key"], topic), intake)
+
+
+def _continued(earlier: BatchLog, transactions: DataFrame) -> DataFrame:
+    """The summaries that a log was seeded with, followed by a stream of transactions."""
+    arrival = F.struct(*before_all_records()).alias("arrival")
+    seeded = earlier.stream_seed().select(*SUMMARY_COLUMNS, arrival)
+    return merge_summaries(seeded.unionByName(single_summaries(transactions)))
+
+
+def _committed(commits: DataFrame, consumer_group: str, topic_name: str) -> DataFrame:
+    """The ``next_offset`` of each partition in which a reader has a position."""
+    ours = (F.col("consumer_group") == consumer_group) & (F.col("topic_name") == topic_name)
+    positions = committed_positions(commits.where(ours))
+    return positions.select("partition_no", F.col("committed_offset").alias("next_offset")).dropna()
+
+
 def _stored_starts(job: StreamJob, positions: DataFrame) -> BatchLog:
     """The ``next_offset`` of each ``partition_no``, as they were given on the job's first start."""
     starts = job.log("start_positions", positions.schema)
@@ -158,19 +150,6 @@ def _with_is_new(records: DataFrame, starts: BatchLog) -> DataFrame:
     return joined.select(*records.columns, is_new.alias("is_new"))
 
 
-def bank_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summaries of the old output log after the archive has been merged into them.
-
-    One row per key. ``outcome`` is ``inserted`` for a key that only the archive has, ``unchanged``
-    for one that only the log has, and else ``updated``.
-    """
-    return merge_into_summaries(
-        read_table(spark, data_dir, "bank_summary_log"),
-        read_table(spark, data_dir, "bank_archive"),
-        new_run_folder(spark, "bank-merge"),
-    )
-
-
 def bank_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's summary over the archive followed by the live topic.
 
@@ -199,3 +178,19 @@ def bank_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
             read_table(spark, data_dir, "consumer_commits"),
         )
     return table.read().where(F.col("record_key").isNotNull()).select(*SUMMARY_COLUMNS)
+
+
+def bank_switch_over_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client's summary after replacing a deployment, as if that had never stopped.
+
+    One row per key: its last readable summary in the old output log, plus the records at or after
+    the committed positions of the bank rollup's reader.
+    """
+    with StreamJob.one_off(spark, "bank-switch-over") as job:
+        outputs = start_switched_rollup(
+            job,
+            read_table(spark, data_dir, "bank_summary_log"),
+            read_table(spark, data_dir, "consumer_commits"),
+            stream_table(spark, data_dir, "bank_records"),
+        )
+    return decode_summaries(outputs.summaries.read()).select(*SUMMARY_COLUMNS)

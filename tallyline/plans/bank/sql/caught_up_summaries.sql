@@ -1,12 +1,4 @@
-WITH bases AS (
-    SELECT * FROM (
-        SELECT * FROM ${published_client_summaries}
-        WHERE status <> 'malformed'
-        QUALIFY row_number() OVER (
-            PARTITION BY record_key ORDER BY partition_no DESC, record_offset DESC) = 1
-    )
-    WHERE status = 'summary'
-), newer AS (
+WITH newer AS (
     SELECT record_key, last(client_name ORDER BY partition_no, record_offset) AS client_name,
         sum(amount) AS total_amount, count(*) AS transaction_count,
         max(transaction_time) AS latest_time
@@ -23,4 +15,4 @@ SELECT coalesce(b.record_key, n.record_key) AS record_key,
         WHEN n.record_key IS NULL THEN 'unchanged'
         ELSE 'updated'
     END AS outcome
-FROM bases b FULL JOIN newer n ON b.record_key = n.record_key
+FROM ${last_client_summaries} b FULL JOIN newer n ON b.record_key = n.record_key

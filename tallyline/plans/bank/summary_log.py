@@ -28,6 +28,13 @@ def compact_log(summary_log: DataFrame, output: str) -> DataFrame:
     return replace_table(kept.select(*columns), f"{output}/compacted")
 
 
+def last_summaries(decoded: DataFrame) -> DataFrame:
+    """Each key's last well-formed summary in a decoded log, unless the key was deleted after it."""
+    readable = decoded.where(F.col("status") != "malformed").select(*_DECODED)
+    newest = newest_per_key(readable, ["record_key"], position())
+    return newest.where(F.col("status") == "summary").select(*SUMMARY_COLUMNS)
+
+
 def start_monitor(job: StreamJob, summary_log: DataFrame) -> KeyedTable:
     """Follow the output topic from its beginning and list each record's key and decoded summary."""
     return start_without_copies(job, "published", decode_summaries(summary_log).select(*_DECODED))

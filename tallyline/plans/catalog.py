@@ -44,6 +44,7 @@ STATEMENTS = {
     "bank_summary_deltas": "client_summary_deltas",
     "bank_summary_monitor_stream": "published_client_summaries",
     "bank_summary_upsert": "caught_up_summaries",
+    "bank_switch_over_stream": "continued_client_summaries",
     "bank_top_clients": "monthly_top_clients",
     "bank_velocity_alerts_stream": "velocity_alerts",
     "consumer_lag": "pending_records",

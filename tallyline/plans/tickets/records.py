@@ -82,6 +82,17 @@ def decode_summaries(frames: DataFrame, schemas: DataFrame) -> DataFrame:
     return _decode(frames, schemas, SUMMARY_FIELDS, SUMMARY_COLUMNS)
 
 
+def as_typed_events(frames: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Frames in the layout of typed sell events, for any job on those. Unreadable ones are null."""
+    return _as_typed(decode_sell_events(frames, schemas), SELL_EVENT_COLUMNS).select(frames.columns)
+
+
+def as_typed_summaries(frames: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Frames in the layout of typed summaries. Unreadable ones go, lest they pass for deletions."""
+    readable = decode_summaries(frames, schemas).where(F.col("status").isin("ok", "null_value"))
+    return _as_typed(readable, SUMMARY_COLUMNS).select(frames.columns)
+
+
 def sell_event_frame(schema_id: int) -> Column:
     """A sell event's columns as a value for the input topic."""
     title, count, seats = map(F.col, SELL_EVENT_COLUMNS)
@@ -108,6 +119,10 @@ def summary_json(summary: Column) -> Column:
     return F.when(summary.isNotNull(), F.to_json(fields, {"ignoreNullFields": "false"}))
 
 
+def _as_typed(decoded: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return decoded.withColumn("record_value", F.when(F.col("status") == "ok", F.struct(*columns)))
+
+
 def _why_invalid() -> Column:
     title, count, seats = map(F.col, SELL_EVENT_COLUMNS)
     return (

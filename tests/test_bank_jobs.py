@@ -7,7 +7,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.plans.bank import balances, handover, producers, streams, windows
+from tallyline.plans.bank import balances, handover, merging, producers, streams, windows
 from tallyline.schemas import ARCHIVED_TRANSACTIONS, CONSUMER_COMMITS, TEXT_RECORDS
 from tallyline.streaming.job import StreamJob
 from tests import by_hand
@@ -161,7 +161,7 @@ def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
 
     def merge(batch_id):
         inputs = frame(spark, log, TEXT_RECORDS), frame(spark, batch, ARCHIVED_TRANSACTIONS)
-        return handover.merge_into_summaries(*inputs, str(tmp_path), batch_id)
+        return merging.merge_into_summaries(*inputs, str(tmp_path), batch_id)
 
     expected = [
         ("Ann", None, 11, 4, at("23:00"), "updated"),

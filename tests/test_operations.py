@@ -141,6 +141,19 @@ def test_the_sample_sales_flow_from_producer_to_monitor(spark, tmp_path):
     )
 
 
+def test_jobs_on_typed_tickets_also_take_frames(spark, tmp_path):
+    # The cut-off frames are made up for the test.
+    old, new = by_hand.avro_frame(2, "T", 1, ["A"]), by_hand.avro_frame(1, "T", 1, ["B"])
+    summaries = in_sequence(("T", old), ("T", old[:-1]), ("gone", old), ("gone", None))
+    log = Feed(spark, tmp_path / "log", BINARY_RECORDS).add(summaries)
+    sales = Feed(spark, tmp_path / "in", BINARY_RECORDS)
+    sales.add(in_sequence(("T", new), ("T", new[:7])))
+    inputs = ["--summary-log", str(log.folder), "--events", str(sales.folder), "--avro"]
+    cli.main(["ticket-warm-start", *inputs, "--output", f"{tmp_path}/job", "--once"])
+    continued = current_rows(spark, f"{tmp_path}/job/summaries", "movie_title")
+    assert_same_rows(continued, [sale("T", "A B")])
+
+
 def test_a_service_runs_until_terminated_and_can_be_resumed(spark, tmp_path, capsys):
     feed = Feed(spark, tmp_path / "in", TEXT_RECORDS).add(PAYMENTS[:2])
     command = ["bank-typed-rollup", "--records", str(feed.folder), "--output", f"{tmp_path}/job"]

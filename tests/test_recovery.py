@@ -14,6 +14,7 @@ from tallyline.operators.rollup import SUMMARY_COLUMNS
 from tallyline.plans.bank import balances, handover, history, streams, windows
 from tallyline.plans.bank import rollup as bank
 from tallyline.plans.bank import summary_log as bank_log
+from tallyline.plans.bank.records import decode_summaries
 from tallyline.plans.catalog import statement
 from tallyline.plans.tickets import charts, seats
 from tallyline.plans.tickets import rollup as tickets
@@ -173,6 +174,15 @@ def test_bank_rollup_from_commits(spark, sample_dir, rough_ride, expected):
     assert_same_rows(summaries, expected("summaries_after_commits"))
 
 
+def test_bank_rollup_that_replaces_a_deployment(spark, sample_dir, rough_ride, expected):
+    old = [read_table(spark, sample_dir, name) for name in ("bank_summary_log", "consumer_commits")]
+    outputs = rough_ride(
+        "bank_records", lambda job, live: handover.start_switched_rollup(job, *old, live)
+    )
+    summaries = decode_summaries(outputs.summaries.read()).select(*SUMMARY_COLUMNS)
+    assert_same_rows(summaries, expected("continued_client_summaries"))
+
+
 def test_update_per_transaction(rough_ride, expected, either_path):
     updates = rough_ride("bank_records", history.start_changelog, order=POSITION)
     assert_same_rows(updates.read().drop("record_time", "batch_id"), expected("client_updates"))
