@@ -1,3 +1,4 @@
+-- Transactions more than 20 median deviations above their client's median size.
 WITH centres AS (
     SELECT record_key, list_sort(list(abs(amount))) AS sizes, (count(*) + 1) // 2 AS middle
     FROM ${archived_transactions}

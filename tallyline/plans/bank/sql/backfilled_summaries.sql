@@ -1,3 +1,4 @@
+-- Client summaries over the archive followed by the live topic.
 SELECT record_key, last(client_name ORDER BY live, partition_no, record_offset) AS client_name,
     sum(amount) AS total_amount, count(*) AS transaction_count,
     max(transaction_time) AS latest_time

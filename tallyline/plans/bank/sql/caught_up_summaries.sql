@@ -1,3 +1,4 @@
+-- The last published client summaries with the archive merged into them.
 WITH newer AS (
     SELECT record_key, last(client_name ORDER BY partition_no, record_offset) AS client_name,
         sum(amount) AS total_amount, count(*) AS transaction_count,

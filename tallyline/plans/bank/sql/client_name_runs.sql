@@ -1,3 +1,4 @@
+-- Each unbroken run of one client name under a key.
 WITH marked AS (
     SELECT *, row_number() OVER arrival = 1
         OR client_name IS DISTINCT FROM lag(client_name) OVER arrival AS opens

@@ -1,3 +1,4 @@
+-- Each client's transactions, cut into sessions at pauses of over 30 minutes.
 WITH marked AS (
     SELECT *, transaction_time > INTERVAL 30 MINUTES + lag(transaction_time) OVER (
         PARTITION BY record_key ORDER BY transaction_time) AS opens

@@ -1,3 +1,4 @@
+-- Client summaries as the JSON text that is published, beside its fields.
 WITH spelled AS (
     SELECT *, replace(latest_time::VARCHAR, ' ', 'T') AS latest_time_text,
         regexp_replace(rtrim(total_amount::VARCHAR, '0'), '\.$', '.0') AS total_text

@@ -1,3 +1,4 @@
+-- What each published client summary changed since the key's previous one.
 WITH readable AS (
     SELECT *, CASE WHEN status = 'summary'
         THEN struct_pack(client_name, total_amount, transaction_count, latest_time) END AS summary

@@ -1,3 +1,4 @@
+-- Opening balance, credits, debits and closing balance per client and day.
 WITH days AS (
     SELECT record_key, transaction_time::DATE AS statement_date, count(*) AS transaction_count,
         coalesce(sum(amount) FILTER (amount > 0), 0) AS credits,

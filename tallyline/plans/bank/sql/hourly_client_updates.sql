@@ -1,3 +1,4 @@
+-- The last update of each client in each hour of record time.
 SELECT record_key, date_trunc('hour', record_time) AS interval_start, partition_no, record_offset,
     count(*) OVER same_hour AS merged_count, client_name,
     sum(amount) OVER so_far AS total_amount, count(*) OVER so_far AS transaction_count,

@@ -1,3 +1,4 @@
+-- Totals per client and hour of transaction time, without the late records.
 SELECT record_key, date_trunc('hour', transaction_time) AS window_start,
     sum(amount) AS total_amount, count(*) AS transaction_count,
     max(transaction_time) AS latest_time

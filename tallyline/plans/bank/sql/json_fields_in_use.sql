@@ -1,3 +1,4 @@
+-- The top-level fields and JSON types of the bank records that are objects.
 WITH fields AS (
     SELECT record_time, record_value, unnest(json_keys(record_value)) AS field_name
     FROM bank_records

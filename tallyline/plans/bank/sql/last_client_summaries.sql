@@ -1,3 +1,4 @@
+-- Each key's last well-formed published summary, unless the key was deleted after it.
 SELECT * FROM (
     SELECT * FROM ${published_client_summaries}
     WHERE status <> 'malformed'

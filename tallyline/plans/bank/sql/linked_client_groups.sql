@@ -1,3 +1,4 @@
+-- Each key with the totals of all keys that shared names connect it to.
 WITH RECURSIVE used AS (
     SELECT * FROM ${archived_transactions} WHERE record_key <> ''
 ), links AS (

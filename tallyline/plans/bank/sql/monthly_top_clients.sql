@@ -1,3 +1,4 @@
+-- The ten keys with the highest total in each month.
 WITH totals AS (
     SELECT date_trunc('month', transaction_time)::DATE AS month_start, record_key,
         sum(amount) AS total_amount, count(*) AS transaction_count

@@ -1,3 +1,4 @@
+-- Transactions dated before an earlier one of their key and partition.
 SELECT *, date_diff('microsecond', transaction_time, latest_before) AS behind_micros
 FROM (
     SELECT partition_no, record_offset, record_key, transaction_time,

@@ -1,3 +1,4 @@
+-- The records of the bank output log, decoded and without copies.
 -- Totals are put in quotes first, because DuckDB would read a JSON number as a double.
 WITH parsed AS (
     SELECT DISTINCT partition_no, record_offset, record_key, record_value,

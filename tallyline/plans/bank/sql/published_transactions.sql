@@ -1,3 +1,4 @@
+-- Archived transactions as JSON records keyed by client name.
 WITH spelled AS (
     SELECT DISTINCT *, replace(transaction_time::VARCHAR, ' ', 'T') AS time_text,
         regexp_replace(rtrim(amount::VARCHAR, '0'), '\.$', '.0') AS amount_text

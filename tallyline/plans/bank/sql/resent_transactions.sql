@@ -1,3 +1,4 @@
+-- Each key and value that was accepted more than once.
 SELECT partition_no, record_offset, record_key, amount, count(*) OVER sendings AS times_sent,
     sum(amount) OVER sendings - amount AS excess_amount
 FROM ${accepted_transactions}

@@ -1,3 +1,4 @@
+-- The first malformed record of each partition, and what lies on either side of it.
 WITH placed AS (
     SELECT *,
         min(record_offset) FILTER (record_key IS NOT NULL AND fault <> 'null_value')

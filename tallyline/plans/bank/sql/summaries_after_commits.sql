@@ -1,3 +1,4 @@
+-- Client summaries of the records at or after the committed positions.
 WITH positions AS (
     SELECT partition_no, last(committed_offset ORDER BY commit_id) AS committed_offset
     FROM consumer_commits

@@ -1,3 +1,4 @@
+-- The sliding ten-minute windows in which a client made five or more debits.
 WITH windowed AS (
     SELECT *, time_bucket(INTERVAL 5 MINUTES, transaction_time)
         - to_minutes(unnest([0, 5])) AS window_start

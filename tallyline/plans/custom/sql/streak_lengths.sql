@@ -1,3 +1,4 @@
+-- Streaks of debits per client and of group sales per movie, within partitions.
 WITH hits AS (
     SELECT 'debit_streaks' AS fold_name, partition_no, record_key AS fold_key, record_offset,
         amount < 0 AS hit

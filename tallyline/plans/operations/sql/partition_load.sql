@@ -1,3 +1,4 @@
+-- Records, offsets and keys of each partition of the input topics.
 WITH records AS (
     SELECT 'bank_records' AS topic_name, partition_no, record_offset, record_key FROM bank_records
     UNION ALL

@@ -1,3 +1,4 @@
+-- The records that each consumer group has yet to read in each partition.
 WITH records AS (
     SELECT 'bank_records' AS topic_name, partition_no, record_offset, record_time FROM bank_records
     UNION ALL

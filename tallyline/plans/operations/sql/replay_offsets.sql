@@ -1,3 +1,4 @@
+-- The lowest offset among a partition's records of each day or later.
 WITH records AS (
     SELECT 'bank_records' AS topic_name, partition_no, record_offset, record_time FROM bank_records
     UNION ALL

@@ -1,3 +1,4 @@
+-- The last published movie summaries followed by the valid sales.
 SELECT coalesce(base.record_key, newer.movie_title) AS movie_title,
     coalesce(base.tickets_sold_total, 0) + coalesce(newer.tickets_sold_total, 0)
         AS tickets_sold_total,

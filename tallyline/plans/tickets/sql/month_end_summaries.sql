@@ -1,3 +1,4 @@
+-- Each movie's summary at the end of every month in which it sold.
 WITH sales AS (
     SELECT *, date_trunc('month', record_time)::DATE AS sale_month FROM ${valid_sales}
 ), months AS (

@@ -1,3 +1,4 @@
+-- Frames and bytes per month and writer schema.
 WITH headers AS (
     SELECT *, ('0x' || substr(hex(record_value), 3, 8))::BIGINT AS schema_id
     FROM ticket_frames

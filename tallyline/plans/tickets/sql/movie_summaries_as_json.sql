@@ -1,3 +1,4 @@
+-- The records of the ticket output log as JSON text, without copies.
 SELECT DISTINCT partition_no, record_offset,
     CASE WHEN record_value IS NOT NULL THEN json_object(
         'movieTitle', record_value.movie_title,

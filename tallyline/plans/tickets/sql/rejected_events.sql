@@ -1,3 +1,4 @@
+-- The sell events that validation drops, with the reason.
 SELECT partition_no, record_offset, record_key, movie_title, ticket_count, seats,
     CASE
         WHEN record_value IS NULL THEN 'null_value'

@@ -1,3 +1,4 @@
+-- Each movie's seat list in pages of 1,000 seats.
 WITH numbered AS (
     SELECT *, row_number() OVER (
         PARTITION BY movie_title ORDER BY partition_no, record_offset, seat_no) AS place

@@ -1,3 +1,4 @@
+-- The three best-selling titles of each 24 hours, starting every six hours.
 WITH windowed AS (
     SELECT *, time_bucket(INTERVAL 6 HOURS, record_time)
         - to_hours(unnest([0, 6, 12, 18])) AS window_start

@@ -1,3 +1,4 @@
+-- Published movie summaries with a wrong title or total, or a list that did not just grow.
 WITH records AS (
     SELECT DISTINCT *, coalesce(record_value.seats_sold, []) AS seats FROM ticket_summary_log
 ), paired AS (

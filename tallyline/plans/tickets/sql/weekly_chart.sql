@@ -1,3 +1,4 @@
+-- The ten best-selling titles of each week, with their previous rank and total to date.
 WITH weekly AS (
     SELECT date_trunc('week', record_time)::DATE AS week_start, movie_title,
         sum(ticket_count)::BIGINT AS tickets

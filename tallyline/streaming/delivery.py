@@ -8,7 +8,7 @@ from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sinks.topic_log import publish
 from tallyline.sources.kafka import KafkaTopic, is_kafka_address
 
-# Updates are dealt out over this many made-up source offsets, which is 1,024 blocks.
+# Updates have no source position, so their keys are hashed onto this many offsets: 1,024 blocks.
 _SOURCE_OFFSETS = 2**26
 
 

@@ -10,14 +10,16 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
 from tallyline import cli
 from tallyline.schemas import BINARY_RECORDS, SELL_EVENTS, TEXT_RECORDS
-from tallyline.sinks.kafka import as_messages
+from tallyline.sinks.kafka import as_messages, replay
 from tallyline.sinks.versioned_table import current_table
 from tallyline.sources.kafka import KafkaTopic, as_records
+from tallyline.viewing import current_rows
 from tests import by_hand
 from tests.support import Feed, assert_same_rows, frame, in_sequence, transaction
 
@@ -48,6 +50,20 @@ def sent_to(spark, tmp_path, monkeypatch):
             Path(folder, f"{self.topic}.{uuid.uuid4().hex}").write_bytes(pickle.dumps(sent))
             return WriterCommitMessage()
 
+    class Subscription(SimpleDataSourceStreamReader):
+        def __init__(self, topic):
+            self.topic = topic
+
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            end = {"next": len(messages(self.topic))}
+            return self.readBetweenOffsets(start, end), end
+
+        def readBetweenOffsets(self, start, end):
+            return iter(list(Connection(self.topic).read(None))[start["next"] : end["next"]])
+
     class StandIn(DataSource):
         def schema(self):
             return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
@@ -55,6 +71,9 @@ def sent_to(spark, tmp_path, monkeypatch):
         def reader(self, schema):
             return Connection(self.options["subscribe"])
 
+        def simpleStreamReader(self, schema):
+            return Subscription(self.options["subscribe"])
+
         def writer(self, schema, overwrite):
             return Connection(self.options["topic"])
 
@@ -127,3 +146,13 @@ def test_the_rollups_send_every_committed_update(spark, tmp_path, sent_to):
         (b"T", by_hand.avro_frame(2, "T", 1, ["A"])),
         (b"T", by_hand.avro_frame(2, "T", 2, ["A", "B"])),
     ]
+
+
+def test_a_rollup_follows_a_topic_across_a_restart(spark, tmp_path, sent_to):
+    address, home = f"{CLUSTER}/sales", f"{tmp_path}/job"
+    for seat in "AB":
+        sales = in_sequence(("T", by_hand.avro_frame(1, "T", 1, [seat])))
+        replay(frame(spark, sales, BINARY_RECORDS), address)
+        cli.main(["ticket-typed-rollup", "--events", address, "--output", home, "--once"])
+    summaries = current_rows(spark, f"{home}/summaries", "movie_title")
+    assert_same_rows(summaries, [("T", 2, ["A", "B"])])
