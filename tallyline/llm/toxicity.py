@@ -5,7 +5,8 @@
    its stem, and a stem's on the corpus. A fixed loss per token makes ordinary text drift down.
 2. A linear scan finds all maximal-scoring segments of a document.
 3. In ``n`` clean tokens, about ``rate * n * exp(-decay * s)`` segments reach the score ``s``. The
-   two constants are fitted to the best scores of clean documents that the counts have not seen.
+   two constants are fitted to the upper tail of the best scores of clean documents that the counts
+   have not seen, and only segments in that tail are evidence.
    A document's p-value is that of the sum of its best segments (Karlin and Altschul, PNAS, 1993),
    so one insult in a long text is neither averaged away nor taken for more than chance gives.
 """
@@ -38,6 +39,9 @@ _SCALE = 1000
 _BYTES_AT_ONCE = 4 * 2**20
 # One clean example in so many is kept out of the counts, to calibrate on.
 _CALIBRATION_ONE_IN = 5
+_TAIL_QUANTILE = 0.8
+# However frequent a word is, it tells its stem no more than so many sightings would.
+_MOST_FOR_STEM = 3
 
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "e_value": pa.float64()}
@@ -54,6 +58,7 @@ class ToxicityModel:
 
     lexicon: pa.Table
     drift: float
+    tail_start: int
     decay: float
     log_rate: float
 
@@ -64,7 +69,7 @@ def fit_toxicity(
     max_examples: int = 250_000,
     max_terms: int = 100_000,
     prior_count: float = 10.0,
-    drift: float = 0.5,
+    drift: float = 1.0,
 ) -> ToxicityModel:
     """Learn a model from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and those documents' texts.
 
@@ -84,7 +89,7 @@ def fit_toxicity(
 
 
 def score_toxicity(
-    documents: DataFrame, model: ToxicityModel, significance: float = 1e-3
+    documents: DataFrame, model: ToxicityModel, significance: float = 2e-3
 ) -> DataFrame:
     """Each row's ``doc_id``, ``score``, ``p_value`` and significant ``passages``.
 
@@ -99,7 +104,7 @@ def score_toxicity(
     return documents.select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, significance: float = 1e-3) -> DataFrame:
+def drop_toxic(documents: DataFrame, model: ToxicityModel, significance: float = 2e-3) -> DataFrame:
     """The rows, with all their columns, that :func:`score_toxicity` scores below 0.5."""
     score = free_name(documents, "score")
     scored = documents.withColumn(score, _verdict(documents, model, significance)["score"])
@@ -162,11 +167,13 @@ def _lexicon(counts: DataFrame, prior_count: float, max_terms: int) -> pa.Table:
 
     own_toxic, own_all = F.col("toxic"), F.col("all")
     stem_toxic, stem_all = F.col("stem_toxic"), F.col("stem_all")
-    by_stem = {"stem_toxic": F.sum(own_toxic), "stem_all": F.sum(own_all)}
+    discount = _MOST_FOR_STEM / (own_all + _MOST_FOR_STEM)
+    lent_toxic, lent_all = discount * own_toxic, discount * own_all
+    by_stem = {"stem_toxic": F.sum(lent_toxic), "stem_all": F.sum(lent_all)}
     stemmed = counts.where(F.lit(has_both_classes))
     stemmed = stemmed.withColumn("stem", F.substring("term", 1, _STEM_LETTERS))
     stem_share = posterior(stem_toxic, stem_all, base)
-    relatives_share = posterior(stem_toxic - own_toxic, stem_all - own_all, base)
+    relatives_share = posterior(stem_toxic - lent_toxic, stem_all - lent_all, base)
     words = with_group_totals(stemmed, "stem", "term", by_stem).select(
         *entry("term", posterior(own_toxic, own_all, relatives_share), stem_share, own_all)
     )
@@ -176,10 +183,12 @@ def _lexicon(counts: DataFrame, prior_count: float, max_terms: int) -> pa.Table:
     return materialise(telling.drop("evidence"), "lexicon").toArrow()
 
 
-def _extreme_value_fit(clean: DataFrame, lexicon: pa.Table, drift: float) -> tuple[float, float]:
-    """The ``decay`` and log ``rate`` under which these documents' best scores are likeliest.
+def _extreme_value_fit(
+    clean: DataFrame, lexicon: pa.Table, drift: float
+) -> tuple[int, float, float]:
+    """Where the tail of these documents' best scores starts, and its likeliest decay and log rate.
 
-    A document without a positive score is a censored observation. For a given decay the rate has
+    A document that stays below the tail is a censored observation. For a given decay the rate has
     a closed form, so one pass sums what a grid of decays needs. A weak prior, worth one document,
     leads to the decay 1 of exact log-odds where there is nothing to fit on.
     """
@@ -191,30 +200,33 @@ def _extreme_value_fit(clean: DataFrame, lexicon: pa.Table, drift: float) -> tup
             found = {"tokens": np.diff(words.bounds), "best": best_scores(scores, words.bounds)}
             yield pa.record_batch({"weight": batch["weight"], **found})
 
-    weight, score = F.col("weight"), F.col("best") / _SCALE
+    maxima = materialise(clean.mapInArrow(best, "weight double, tokens long, best long"), "maxima")
+    tail_start = int(maxima.agg(F.percentile("best", _TAIL_QUANTILE)).first()[0] or 0)
+    assumed = [F.lit(1.0), F.lit(100), F.lit(tail_start + _SCALE)]
+    weight, score = F.col("weight"), F.greatest("best", F.lit(tail_start)) / _SCALE
+    in_tail = F.when(F.col("best") > tail_start, weight)
     grid = F.lit([2 ** (step / 16) for step in range(-96, 65)])
     sums = (
-        clean.mapInArrow(best, "weight double, tokens bigint, best bigint")
-        .union(clean.sparkSession.range(1).select(F.lit(1.0), F.lit(100), F.lit(_SCALE)))
+        maxima.union(clean.sparkSession.range(1).select(*assumed))
         .withColumn("decay", F.explode(grid))
         .groupBy("decay")
         .agg(
-            F.sum(F.when(score > 0, weight)).alias("observed"),
-            F.sum(weight * score).alias("total_score"),
+            F.sum(in_tail).alias("observed"),
+            F.sum(in_tail * score).alias("total_score"),
             F.sum(weight * F.col("tokens") * F.exp(-F.col("decay") * score)).alias("exposure"),
         )
     )
     decay, observed = F.col("decay"), F.col("observed")
     log_rate = F.log(observed / F.col("exposure"))
     likelihood = observed * (log_rate + F.log(decay)) - decay * (F.col("total_score") + 1)
-    return tuple(sums.orderBy(F.desc(likelihood)).select(decay, F.round(log_rate, 6)).first())
+    return tail_start, *sums.orderBy(F.desc(likelihood)).select(decay, F.round(log_rate, 6)).first()
 
 
 def _verdict(documents: DataFrame, model: ToxicityModel, significance: float) -> Column:
     if not 0 < significance < 0.5:
         raise ValueError("The significance level must lie between 0 and 0.5.")
     lexicon = documents.sparkSession.sparkContext.broadcast(model.lexicon)
-    constants = (model.drift, model.decay, model.log_rate)
+    constants = (model.drift, model.tail_start, model.decay, model.log_rate)
 
     @F.arrow_udf(_VERDICT)
     def judge(texts: pa.Array) -> pa.Array:
@@ -229,7 +241,7 @@ def _judge(texts: pa.Array, model: ToxicityModel, significance: float) -> pa.Str
     words, codes, scores = _token_scores(texts, model.lexicon, model.drift)
     log_expected = model.log_rate + np.log(np.maximum(np.diff(words.bounds), 1))
     # Only segments that chance gives less than once per text can add to the evidence.
-    floors = np.maximum(np.ceil(log_expected / model.decay * _SCALE), 1)
+    floors = np.maximum(np.ceil(log_expected / model.decay * _SCALE), model.tail_start + 1)
     segments = np.array(list(high_segments(scores, words.bounds, floors)), np.int64).reshape(-1, 4)
     owners, log_odds = segments[:, 0], segments[:, 3] / _SCALE
     starts, ends = words.span(segments[:, 1], segments[:, 2] - 1)
