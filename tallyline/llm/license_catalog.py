@@ -25,7 +25,9 @@ class LicenseRule(NamedTuple):
 def _granted(name: str, tag: str) -> str:
     """A sentence that puts the work under a licence, by its name or by its SPDX tag."""
     grant = "(?:under|subject to|governed by|license(?: is)?)(?: the terms of)?(?: the| an?)?"
-    return rf"(?:{grant} (?:{name})|spdx license identifier (?:\S+ ){{0,8}}?(?:{tag}))\b"
+    # A tag is matched at its own place, since one line may list several.
+    listed = rf"\b(?={tag})(?<=spdx license identifier .{{0,80}})(?:{tag})"
+    return rf"(?:{grant} (?:{name})|{listed})\b"
 
 
 def _gnu(title: str, short: str, version: str) -> str:
@@ -73,7 +75,7 @@ SENTENCES = {
     "gpl_3_name": _gnu("", "gpl", "3"),
     "gpl_2_name": _gnu("", "gpl", "2"),
     "gpl_name": _gnu("", "gpl", ""),
-    "or_later": "(?:license|gpl).{0,80}? (?:or at your option any|or any|or) later",
+    "or_later": r"\bor(?: at your option)?(?: any)? later(?<=(?:license|gpl).{0,120})",
     "cc_by_nc_nd_name": _commons("by nc nd", "attribution non ?commercial no ?deriv[a-z]*"),
     "cc_by_nc_sa_name": _commons("by nc sa", "attribution non ?commercial share ?alike"),
     "cc_by_nc_name": _commons("by nc", "attribution non ?commercial"),
