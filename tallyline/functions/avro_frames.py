@@ -34,17 +34,21 @@ def encode_string(text: Column) -> Column:
 
 
 def string_items(texts: Column) -> Column:
-    """Non-null strings as a run of items for :func:`encode_array`, in hex digits.
+    """Non-null strings as a run of items for :func:`encode_array`."""
+    return end_to_end(F.transform(texts, encode_string))
 
-    Runs can be put end to end. Spark does that in linear time for text, but not for binary values.
+
+def end_to_end(runs: Column) -> Column:
+    """An array of binary values as one.
+
+    Spark joins only texts in linear time. Its casts between bytes and text change no byte.
     """
-    items = F.transform(texts, lambda text: F.concat(_long_hex(F.octet_length(text)), F.hex(text)))
-    return F.array_join(items, "")
+    return F.array_join(runs.cast("array<string>"), "").cast("binary")
 
 
 def encode_array(count: Column, items: Column) -> Column:
     """An Avro array of ``count`` items: one block, unless it is empty, and the end mark."""
-    block = F.when(count > 0, F.concat(encode_long(count), F.unhex(items))).otherwise(F.lit(b""))
+    block = F.when(count > 0, F.concat(encode_long(count), items)).otherwise(F.lit(b""))
     return F.concat(block, F.lit(b"\x00"))
 
 

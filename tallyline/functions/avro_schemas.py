@@ -15,7 +15,8 @@ class AvroType:
     """A type with all names resolved. A recursive type contains itself.
 
     Attributes:
-        kind: The Avro name of the type, or ``union``. All that have a constant size are ``fixed``.
+        kind: The Avro name of the type, or ``union``. All that have a constant size are ``fixed``,
+            and a record that must always contain itself is ``endless``.
         parts: A record's fields, a union's branches, an array's item, or a map's key and value.
         size: The bytes of a ``fixed``, or the number of choices of an ``enum`` or a ``union``.
         names: The names of a record's fields.
@@ -71,6 +72,18 @@ def _define(schema: dict, named: dict[str, AvroType], namespace: str) -> AvroTyp
     if defined.kind == "record":
         defined.names = [member["name"] for member in schema["fields"]]
         defined.parts = [_resolve(member["type"], named, namespace) for member in schema["fields"]]
+        if _contains_itself(defined):
+            defined.kind = "endless"
     else:
         defined.size = len(schema["symbols"]) if defined.kind == "enum" else int(schema["size"])
     return defined
+
+
+def _contains_itself(record: AvroType) -> bool:
+    """Whether a record recurs through fields alone, without a union or an array to end it."""
+    reached, pending = set(), [record]
+    while pending:
+        inner = {part for part in pending.pop().parts if part.kind == "record"} - reached
+        reached |= inner
+        pending.extend(inner)
+    return record in reached

@@ -25,7 +25,16 @@ _STANDARD_ONLY = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
+# The parser also refuses names of over 50,000 characters, and has no option for that. This matches
+# a string, and captures it unless it is a well-formed name of over 8,000.
+_LONGEST_NAME = 50_000
+_STRING_UNLESS_LONG_NAME = (
+    r'(?s)"(?:(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4}){8001,}+"(?=\s*+:)'
+    r'|((?:[^"\\]++|\\.)*+)(?:"|\\?\z))'
+)
 
 
 def parse(text: Column, names: Iterable[str] | None = None) -> Column:
@@ -40,6 +49,9 @@ def parse(text: Column, names: Iterable[str] | None = None) -> Column:
     else:
         members = ", ".join(f"`{_MARK}{name}`: string" for name in names)
         object_type = f"struct<{members}, end: string>"
+    # No field that is kept by name has a long one, so such names can be blanked.
+    blanked = F.regexp_replace(text, _STRING_UNLESS_LONG_NAME, '"$1"')
+    text = F.when(F.octet_length(text) > _LONGEST_NAME, blanked).otherwise(text)
     tokens = F.regexp_replace(text, _STRING_OR_NUMBER, f'"$2{_MARK}$1"')
     return F.from_json(
         F.concat(F.lit('{"items":['), tokens, F.lit(',{"end":""}]}')),

@@ -16,6 +16,7 @@ from tallyline.schemas import POSITION
 from tallyline.session import new_run_folder
 from tallyline.sinks.versioned_table import replace_table
 from tallyline.sources.files import read_table
+from tallyline.sources.registry import Registry
 
 
 def rekeyed_sales(events: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def quarantine_events(events: DataFrame, output: str) -> DataFrame:
     return replace_table(unfit_records(judge_events(events)), f"{output}/quarantine")
 
 
-def decode_frames(frames: DataFrame, schemas: DataFrame, output: str) -> DataFrame:
+def decode_frames(frames: DataFrame, schemas: Registry, output: str) -> DataFrame:
     """Decode Avro frames of any registered sell-event schema into a typed table.
 
     One pass writes both parts of the table: ``part=events``, and ``part=quarantine``, in which

@@ -11,12 +11,14 @@ from tallyline.functions.avro_frames import (
     encode_frame,
     encode_long,
     encode_string,
+    end_to_end,
     frame_schema_id,
     string_items,
 )
 from tallyline.functions.avro_records import decode_record
 from tallyline.operators.columns import computed_once
 from tallyline.schemas import POSITION, WRITER_SCHEMAS
+from tallyline.sources.registry import Registry, registered_schemas
 
 # The Avro fields of the input and output topics, with their Spark types.
 SELL_EVENT_FIELDS = {"movieTitle": "string", "ticketCount": "int", "seats": "array<string>"}
@@ -44,7 +46,7 @@ def builtin_schemas(spark: SparkSession) -> DataFrame:
         (schema_id, name, 1, (folder / f"{name}.avsc").read_text(encoding="utf-8"))
         for schema_id, name in names.items()
     ]
-    return F.broadcast(spark.createDataFrame(rows, WRITER_SCHEMAS))
+    return spark.createDataFrame(rows, WRITER_SCHEMAS)
 
 
 def no_seats() -> Column:
@@ -66,28 +68,28 @@ def judge_events(events: DataFrame) -> DataFrame:
     return events.select("*", "record_value.*").withColumn("reason", reason)
 
 
-def judge_frames(frames: DataFrame, schemas: DataFrame) -> DataFrame:
+def judge_frames(frames: DataFrame, schemas: Registry) -> DataFrame:
     """Decoded frames with a ``reason`` if they are unreadable or their event is invalid."""
     reason = F.when(F.col("status") != "ok", F.col("status")).otherwise(_why_invalid())
     return decode_sell_events(frames, schemas).withColumn("reason", reason)
 
 
-def decode_sell_events(frames: DataFrame, schemas: DataFrame) -> DataFrame:
+def decode_sell_events(frames: DataFrame, schemas: Registry) -> DataFrame:
     """Add ``schema_id``, ``status`` and a sell event's columns, which are null unless it is ok."""
     return _decode(frames, schemas, SELL_EVENT_FIELDS, SELL_EVENT_COLUMNS)
 
 
-def decode_summaries(frames: DataFrame, schemas: DataFrame) -> DataFrame:
+def decode_summaries(frames: DataFrame, schemas: Registry) -> DataFrame:
     """Add ``schema_id``, ``status`` and a summary's columns, which are null unless it is ok."""
     return _decode(frames, schemas, SUMMARY_FIELDS, SUMMARY_COLUMNS)
 
 
-def as_typed_events(frames: DataFrame, schemas: DataFrame) -> DataFrame:
+def as_typed_events(frames: DataFrame, schemas: Registry) -> DataFrame:
     """Frames in the layout of typed sell events, for any job on those. Unreadable ones are null."""
     return _as_typed(decode_sell_events(frames, schemas), SELL_EVENT_COLUMNS).select(frames.columns)
 
 
-def as_typed_summaries(frames: DataFrame, schemas: DataFrame) -> DataFrame:
+def as_typed_summaries(frames: DataFrame, schemas: Registry) -> DataFrame:
     """Frames in the layout of typed summaries. Unreadable ones go, lest they pass for deletions."""
     readable = decode_summaries(frames, schemas).where(F.col("status").isin("ok", "null_value"))
     return _as_typed(readable, SUMMARY_COLUMNS).select(frames.columns)
@@ -108,7 +110,7 @@ def summary_frame(schema_id: int) -> Column:
 def summary_frame_of_runs(schema_id: int) -> Column:
     """The same for a summary whose ``seats_sold`` are runs of seats that are encoded already."""
     title, total, runs = map(F.col, SUMMARY_COLUMNS)
-    return _frame(schema_id, title, total, encode_array(total, F.array_join(runs, "")))
+    return _frame(schema_id, title, total, encode_array(total, end_to_end(runs)))
 
 
 def summary_json(summary: Column) -> Column:
@@ -138,13 +140,11 @@ def _frame(schema_id: int, title: Column, tickets: Column, encoded_seats: Column
 
 
 def _decode(
-    frames: DataFrame, schemas: DataFrame, fields: Mapping[str, str], columns: tuple[str, ...]
+    frames: DataFrame, schemas: Registry, fields: Mapping[str, str], columns: tuple[str, ...]
 ) -> DataFrame:
     frame, record = F.col("record_value"), F.col("record")
-    decoded = (
-        frames.withColumn("schema_id", frame_schema_id(frame))
-        .join(schemas.select("schema_id", "schema_json"), "schema_id", "left")
-        .withColumn("record", decode_record(frame, F.col("schema_json"), fields))
+    decoded = frames.withColumn("schema_id", frame_schema_id(frame)).withColumn(
+        "record", decode_record(frame, F.col("schema_id"), registered_schemas(schemas), fields)
     )
     status = (
         F.when(frame.isNull(), "null_value")
@@ -152,5 +152,5 @@ def _decode(
         .otherwise(record["status"])
     )
     values = {column: record[field] for column, field in zip(columns, fields)}
-    typed = decoded.withColumns({"status": status, **values}).drop("record", "schema_json")
+    typed = decoded.withColumns({"status": status, **values}).drop("record")
     return computed_once(typed, ["status", *values])

@@ -15,6 +15,7 @@ from tallyline.plans.tickets.records import (
 from tallyline.schemas import POSITION, position
 from tallyline.sinks.keyed_table import DELETED, KeyedTable
 from tallyline.sources.files import read_table, stream_table
+from tallyline.sources.registry import Registry
 from tallyline.streaming.distinct import start_without_copies
 from tallyline.streaming.job import StreamJob
 
@@ -25,13 +26,17 @@ def start_monitor(job: StreamJob, summary_log: DataFrame) -> KeyedTable:
     return start_without_copies(job, "published", shown)
 
 
-def start_frame_monitor(job: StreamJob, frames: DataFrame, schemas: DataFrame) -> KeyedTable:
+def start_frame_monitor(job: StreamJob, frames: DataFrame, schemas: Registry) -> KeyedTable:
     """Follow the Avro output topic from its beginning and list each summary as JSON text."""
     summary = F.when(F.col("status") == "ok", F.struct(*SUMMARY_COLUMNS))
-    shown = decode_summaries(frames, schemas).select(
-        *POSITION, "status", summary_json(summary).alias("summary_json")
-    )
-    return start_without_copies(job, "published", shown)
+    shown = [*POSITION, "status", summary_json(summary).alias("summary_json")]
+    table = job.table("published", decode_summaries(frames, {}).select(*shown).schema, POSITION)
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(decode_summaries(batch, schemas).select(*shown).distinct(), batch_id)
+
+    job.each_batch("published", frames, show)
+    return table
 
 
 def start_current_table(job: StreamJob, summary_log: DataFrame) -> KeyedTable:

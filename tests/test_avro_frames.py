@@ -119,6 +119,14 @@ def test_a_type_without_end_spoils_only_the_frames_that_use_it(spark):
     assert statuses == ["bad_body", "ok", "bad_body", "bad_body"]
 
 
+def test_a_recursive_value_may_have_any_depth(spark):
+    chain = avro_schema({"next": ["null", "Link"]}) | {"name": "Link"}
+    usual = {field["name"]: field["type"] for field in SELL_EVENT_SCHEMA["fields"]}
+    values = [header(1) + BODY + avro_long(1) * nodes + avro_long(0) for nodes in (300, 3000)]
+    found = decode(spark, [*values, values[0][:-1]], {1: avro_schema(usual | {"chain": chain})})
+    assert [status for status, *_ in found] == ["ok", "ok", "bad_body"]
+
+
 def test_a_cut_off_frame_does_not_disturb_its_neighbours(spark):
     chance, values, expected = random.Random(8), [], []
     for _ in range(3000):

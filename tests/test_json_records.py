@@ -162,3 +162,11 @@ def test_a_summary_count_is_a_64_bit_json_integer(spark, count, status):
     summary = ("Ann", Decimal("1.5"), count, datetime(2024, 6, 1, 10))
     expected = (status, *(summary if status == "summary" else [None] * 4))
     assert_same_rows(decode_summaries(values(spark, texts)).drop("record_value"), [expected] * 2)
+
+
+def test_no_depth_or_name_is_too_much_for_a_well_formed_value(spark):
+    deep, name = '[{"a":' * 20_000 + "1" + "}]" * 20_000, "n\\u00e9" * 40_000
+    extras = [f'"x":{deep}', f'"{name}" :{{"{name}":"{name}"}}']
+    extras += [f'"x":{deep[:-1]}', f'"{name}\\q":1']
+    rows = decode_transactions(values(spark, [f"{{{extra},{GOOD[1:]}" for extra in extras]))
+    assert [row.reason or row.amount for row in rows.collect()] == [1, 1, *["not_object"] * 2]
