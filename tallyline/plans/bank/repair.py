@@ -7,6 +7,7 @@ and a zone offset names another local time, so such records stay in quarantine.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.operators.columns import computed_once
 from tallyline.operators.screening import fit_records, unfit_records
 from tallyline.plans.bank.records import TRANSACTION_FIELDS, decode_transactions, judge_records
 from tallyline.schemas import POSITION
@@ -15,27 +16,35 @@ from tallyline.sinks.topic_log import DEFAULT_PARTITIONS, at_source_positions, p
 from tallyline.sources.files import read_table
 from tallyline.storage import materialise
 
+_NAMES = [field.name for field in TRANSACTION_FIELDS]
+
 # Slips in values, as a pattern and its replacement: a decimal comma, and a space for the "T".
 _RESPELLINGS = (
-    (r'("amount"\s*:\s*"-?\d+),(\d\d?")', "$1.$2"),
-    (r'("transactionDateTime"\s*:\s*"\d{4}-\d\d-\d\d) (\d)', "$1T$2"),
+    (r'^("amount"\s*:\s*"-?\d+),(\d\d?")', "$1.$2"),
+    (r'^("transactionDateTime"\s*:\s*"\d{4}-\d\d-\d\d) (\d)', "$1T$2"),
 )
 
+# A text is cut into pieces: one of the known names in any case, with its value if that is a string;
+# any other string; a bracket; or a run of anything else.
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_KNOWN_NAME = rf'"((?i:{"|".join(_NAMES)}))"\s*+:'
+_PIECE = rf'(?s){_KNOWN_NAME}\s*+(?:{_STRING})?|{_STRING}|[\[\]{{}}]|[^"\[\]{{}}]++'
+
 
 def repaired_records(records: DataFrame) -> DataFrame:
     """The rejected records that the rollup accepts once they are mended.
 
     A field name may be in the wrong case, the amount may have a decimal comma, and the time a space
-    for its ``T``. A missing key is taken from the client name. ``rejected_for`` is the old reason.
+    for its ``T``. Only a top-level field is mended, and only if no other has that name in any case.
+    A missing key is taken from the client name. ``rejected_for`` is the old reason.
     """
     rejected = unfit_records(judge_records(records)).withColumnRenamed("reason", "rejected_for")
-    for field in TRANSACTION_FIELDS:
-        rejected = rejected.withColumn("record_value", _with_field_name(field.name))
-    for pattern, replacement in _RESPELLINGS:
-        respelled = F.regexp_replace("record_value", pattern, replacement)
-        rejected = rejected.withColumn("record_value", respelled)
+    pieces = F.regexp_extract_all("record_value", F.lit(_PIECE), 0)
+    cut = computed_once(rejected.withColumn("pieces", pieces), ["pieces"])
+    cut = computed_once(cut.withColumn("names", _top_level_names(F.col("pieces"))), ["names"])
+    mended = cut.withColumn("record_value", F.array_join(F.transform("pieces", _mended), ""))
     return (
-        fit_records(decode_transactions(rejected))
+        fit_records(decode_transactions(computed_once(mended, ["record_value"])))
         .withColumn("record_key", F.coalesce("record_key", "client_name"))
         .where(F.col("record_key").isNotNull())
         .select(*POSITION, "record_time", "record_key", "record_value", "rejected_for", "amount")
@@ -51,11 +60,32 @@ def publish_repairs(
     return publish(repairs, f"{output}/records", batch_id, partitions)
 
 
-def _with_field_name(name: str) -> Column:
-    """The value with ``name`` in its right case, unless the right spelling is there as well."""
-    value, quoted = F.col("record_value"), f'"{name}"'
-    recased = F.regexp_replace(value, rf"(?i){quoted}(\s*:)", f"{quoted}$1")
-    return F.when(value.contains(quoted), value).otherwise(recased)
+def _name_in(piece: Column) -> Column:
+    """The known name that a piece begins with, in lower case; else the empty text."""
+    return F.lower(F.regexp_extract(piece, f"^{_KNOWN_NAME}", 1))
+
+
+def _top_level_names(pieces: Column) -> Column:
+    """The ``index`` and ``name`` of each piece that names a known field of the outermost object."""
+
+    def note(seen: Column, piece: Column) -> Column:
+        deeper = F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        member = F.struct(seen["index"].alias("index"), _name_in(piece).alias("name"))
+        is_member = (seen["depth"] == 1) & (_name_in(piece) != "")
+        names = F.when(is_member, F.array_append(seen["names"], member)).otherwise(seen["names"])
+        return F.struct(seen["index"] + 1, seen["depth"] + deeper, names).cast(layout)
+
+    layout = "struct<index: int, depth: int, names: array<struct<index: int, name: string>>>"
+    return F.aggregate(pieces, F.struct(F.lit(0), F.lit(0), F.array()).cast(layout), note)["names"]
+
+
+def _mended(piece: Column, index: Column) -> Column:
+    """A piece with its slips put right, if it is the one top-level candidate for its field."""
+    candidates = F.filter("names", lambda member: member["name"] == _name_in(piece))["index"]
+    mended = piece
+    for pattern, replacement in [*((f'(?i)^"{n}"', f'"{n}"') for n in _NAMES), *_RESPELLINGS]:
+        mended = F.regexp_replace(mended, pattern, replacement)
+    return F.when(candidates == F.array(index), mended).otherwise(piece)
 
 
 def bank_repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,12 +19,14 @@ MENDABLE = [
     ("Ann", GOOD.replace("amount", "AMOUNT")),
     (None, transaction("Ann", '"12,50"', "2024-06-01 10:00").replace("client", "Client")),
     (None, GOOD[:-1] + ',"Amount":99}'),
+    ("Ann", '{"fee":[{"amount":1}],' + GOOD[1:].replace("amount", "Amount")),
 ]
 BEYOND_REPAIR = [
     (None, transaction(None, 1)),
     (None, None),
     ("Ann", None),
     ("Ann", GOOD[:-1]),
+    ("Ann", '{"Amount":1,' + GOOD[1:].replace("amount", "AMOUNT")),
     ("Ann", transaction("Ann", '"1,250"')),
     ("Ann", transaction("Ann", 1, "2024-06-01T10:00:00+02:00")),
     ("Ann", transaction("Ann", 1, "2024-02-30 10:00")),
@@ -40,8 +42,8 @@ def test_only_slips_with_one_reading_are_mended(spark):
         assert by_hand.read_transaction(row.record_value) == by_hand.read_transaction(GOOD)
 
 
-def test_text_inside_a_name_is_left_alone(spark):
-    text = transaction('"Amount":"1,5" "amount":"1,5"', 1)
+def test_nested_fields_and_text_inside_a_name_are_left_alone(spark):
+    text = '{"fee":{"amount":"2,5"},' + transaction('}"Amount":"1,5" "amount":"1,5"', 1)[1:]
     repaired = repair.repaired_records(frame(spark, in_sequence((None, text)), TEXT_RECORDS))
     assert repaired.first().record_value == text
 
@@ -51,7 +53,7 @@ def test_repairs_of_a_quarantine_replay_into_the_rollup(spark, tmp_path):
     repair.publish_repairs(quarantine_records(records, str(tmp_path)), f"{tmp_path}/topic")
     replayed = read_dump(spark, f"{tmp_path}/topic/records", TEXT_RECORDS)
     summaries = rebuild_summaries(replayed, f"{tmp_path}/rollup")
-    assert_same_rows(summaries.select("record_key", "total_amount"), [("Ann", Decimal(75))])
+    assert_same_rows(summaries.select("record_key", "total_amount"), [("Ann", Decimal("87.5"))])
 
 
 def mended_by_hand(key, text):
