@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.local_time import month_start
 from tallyline.functions.sketches import distinct_sketch
-from tallyline.plans.bank.records import read_archived
+from tallyline.plans.bank.records import read_archived, usable_archive
 from tallyline.sources.files import read_table
 
 _QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
@@ -17,9 +17,17 @@ _SKETCH_MERGERS = 64
 def active_clients(transactions: DataFrame, trailing_days: int = 30) -> DataFrame:
     """Per day the exact number of transactions, and estimates of the distinct keys on that day,
     over the ``trailing_days`` and ever.
+
+    Copies of a row count once without being shuffled: a sketch ignores repeats, and so does a
+    bitmap of offsets.
     """
-    days = transactions.groupBy(F.col("record_time").cast("date").alias("activity_date")).agg(
-        F.count("*").alias("transaction_count"), distinct_sketch("record_key").alias("keys")
+    day = F.col("record_time").cast("date").alias("activity_date")
+    offsets = F.bitmap_construct_agg(F.bitmap_bit_position("record_offset"))
+    runs = transactions.groupBy(day, "partition_no", F.bitmap_bucket_number("record_offset")).agg(
+        F.bitmap_count(offsets).alias("records"), distinct_sketch("record_key").alias("keys")
+    )
+    days = runs.groupBy("activity_date").agg(
+        F.sum("records").alias("transaction_count"), F.hll_union_agg("keys").alias("keys")
     )
     # This window has no partitions, but its input is one sketch per calendar day.
     by_date = Window.orderBy(F.unix_date("activity_date"))
@@ -83,7 +91,7 @@ def bank_active_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per day of record time in the archive. The day's transactions are counted exactly; the
     three numbers of clients come from sketches with a standard error below 1%.
     """
-    return active_clients(read_archived(spark, data_dir, "record_time"))
+    return active_clients(usable_archive(read_table(spark, data_dir, "bank_archive")))
 
 
 def bank_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,37 +20,41 @@ _LEVEL_BOUNDS = (3, 10, 30)
 _AGE_BOUNDS = (2, 3, 12)
 # Steps of the histogram of ratios per unit of log(1 + ratio).
 _RATIO_STEPS = 50
-_MIN_EXAMPLES = 5
+# With this many recent examples, a cohort's factor and repeating the last week count equally.
+_PRIOR_EXAMPLES = 2
 
 
 def demand_forecast(
-    sales: DataFrame, cutoff: datetime = DEFAULT_CUTOFF, training_weeks: int = 12
+    sales: DataFrame, cutoff: datetime = DEFAULT_CUTOFF, half_life_weeks: float = 6
 ) -> DataFrame:
     """For each title known at ``cutoff``, its tickets in the weeks before and after, and a forecast
     of the latter.
 
     The forecast is the title's recent level times a factor learned for its cohort of age and level:
-    openings grow, most titles fade, classics hold. Each of the last ``training_weeks`` gives one
-    example per title. Sales from the cutoff on only fill ``actual_tickets``.
+    openings grow, most titles fade, classics hold. Every earlier week of a title is an example,
+    whose weight halves with each ``half_life_weeks`` of age. The fewer examples a cohort has, the
+    closer it stays to repeating its last week. Later sales only fill ``actual_tickets``.
     """
     week = F.floor(micros_between(local_time(cutoff), F.col("record_time")) / _MICROS_PER_WEEK)
     weekly = sales.groupBy("movie_title", week.alias("week")).agg(
         F.sum("ticket_count").alias("tickets")
     )
-    in_reach = F.col("week").between(-training_weeks - len(_LEVEL_WEIGHTS), 0)
-    recent_weeks = F.collect_list(F.when(in_reach, F.struct("week", "tickets")))
+    weeks = F.collect_list(F.when(F.col("week") <= 0, F.struct("week", "tickets")))
     titles = materialise(
         weekly.groupBy("movie_title")
-        .agg(F.min("week").alias("first_week"), F.map_from_entries(recent_weeks).alias("sold"))
+        .agg(F.min("week").alias("first_week"), F.map_from_entries(weeks).alias("sold"))
         .where(F.col("first_week") < 0),
         "weekly-sales",
     )
 
-    past_weeks = F.explode(F.sequence(F.lit(-training_weeks), F.lit(-1)))
-    factors = _best_factors(_situations(titles.withColumn("week", past_weeks)))
+    # Only the weeks that follow a sale have a level to learn from.
+    reach = len(_LEVEL_WEIGHTS)
+    following = F.transform(F.map_keys("sold"), lambda sold: F.sequence(sold + 1, sold + reach))
+    past = titles.withColumn("week", F.explode(F.array_distinct(F.flatten(following))))
+    factors = _best_factors(_situations(past.where(F.col("week") < 0)), half_life_weeks)
     coming = _situations(titles.withColumn("week", F.lit(0)))
-    # A cohort with too few examples to learn from is expected to repeat its last week.
-    forecast = F.coalesce(F.col("level") * F.col("factor"), "last_week_tickets")
+    correction = F.col("trust") * (F.col("level") * F.col("factor") - F.col("last_week_tickets"))
+    forecast = F.col("last_week_tickets") + F.coalesce(correction, F.lit(0.0))
     # The bounds above allow 16 cohorts at most.
     return coming.join(F.broadcast(factors), "cohort", "left").select(
         "movie_title", "last_week_tickets", "actual_tickets", forecast.alias("forecast_tickets")
@@ -71,6 +75,7 @@ def _situations(titles: DataFrame) -> DataFrame:
     cohort = F.array(band(level, _LEVEL_BOUNDS), band(age, _AGE_BOUNDS))
     return titles.select(
         "movie_title",
+        "week",
         level.alias("level"),
         cohort.alias("cohort"),
         sold(1).alias("last_week_tickets"),
@@ -78,29 +83,32 @@ def _situations(titles: DataFrame) -> DataFrame:
     )
 
 
-def _best_factors(examples: DataFrame) -> DataFrame:
+def _best_factors(examples: DataFrame, half_life_weeks: float) -> DataFrame:
     """Per cohort the factor with the least absolute error: the level-weighted median ratio.
 
     It is read from a histogram on a logarithmic scale, whose size does not grow with the data.
     """
     ratio = F.col("actual_tickets") / F.col("level")
+    weight = F.pow(2.0, (F.col("week") + 1) / half_life_weeks)
     histogram = (
         examples.where(F.col("level") > 0)
         .groupBy("cohort", F.ceil(F.log1p(ratio) * _RATIO_STEPS).alias("step"))
         .agg(
             F.sum("level").alias("level"),
             F.sum("actual_tickets").alias("actual_tickets"),
-            F.count("*").alias("examples"),
+            F.sum(weight * F.col("level")).alias("mass"),
+            F.sum(weight).alias("examples"),
         )
     )
     cohort = Window.partitionBy("cohort")
-    past_half = 2 * F.sum("level").over(cohort.orderBy("step")) >= F.sum("level").over(cohort)
-    enough = F.sum("examples").over(cohort) >= _MIN_EXAMPLES
+    past_half = 2 * F.sum("mass").over(cohort.orderBy("step")) >= F.sum("mass").over(cohort)
+    examples = F.sum("examples").over(cohort)
+    trust = examples / (examples + _PRIOR_EXAMPLES)
     return (
-        histogram.withColumn("eligible", past_half & enough)
+        histogram.withColumns({"eligible": past_half, "trust": trust})
         .where("eligible")
         .groupBy("cohort")
-        .agg(F.min(ratio).alias("factor"))
+        .agg(F.min(ratio).alias("factor"), F.max("trust").alias("trust"))
     )
 
 

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.local_time import month_start
 from tallyline.operators import running
+from tallyline.operators.group_totals import with_group_totals
+from tallyline.operators.hot_keys import DEFAULT_BLOCK_BITS
 from tallyline.operators.ordered_lists import OrderedLists, concat_in_order
 from tallyline.plans.tickets.records import valid_sales
 from tallyline.plans.tickets.rollup import hot_titles
-from tallyline.schemas import POSITION
+from tallyline.schemas import POSITION, position
 from tallyline.sources.files import read_table
+from tallyline.storage import materialise
 
 
 def changelog(events: DataFrame) -> DataFrame:
@@ -52,20 +55,25 @@ def seat_pages(events: DataFrame, page_size: int = 1000) -> DataFrame:
 def monthly_snapshots(events: DataFrame) -> DataFrame:
     """Each title's whole summary at the end of every month of record time in which it sold.
 
-    Sales are shuffled and sorted once, tagged with their month. Each snapshot is then a filter of
-    that one list, rather than a copy of every sale for every later month.
+    Sales are sorted once, in blocks of offsets, tagged with their month. A block gives each month
+    of its title the seats sold by then, so a title's snapshots are put together by different tasks.
     """
     dated = valid_sales(events).withColumn(
         "sales", F.array(F.struct(month_start("record_time"), "seats"))
     )
-    titles = OrderedLists("movie_title", "sales").per_key(dated, hot_titles(events))
-    months = titles.withColumn("month_start", F.explode(F.array_distinct("sales.month_start")))
+    blocks = OrderedLists("movie_title", "sales").per_block(dated, DEFAULT_BLOCK_BITS)
+    described = {"block": position(), "own_months": F.array_distinct("sales.month_start")}
+    blocks = materialise(blocks.withColumns(described), "dated-blocks")
+    months = {"months": F.array_distinct(F.flatten(F.collect_set(F.sort_array("own_months"))))}
     so_far = F.filter("sales", lambda sale: sale["month_start"] <= F.col("month_start"))
-    return months.withColumn("seats_sold", F.flatten(so_far["seats"])).select(
-        "movie_title",
-        "month_start",
-        F.size("seats_sold").cast("bigint").alias("tickets_sold_total"),
-        "seats_sold",
+    seats = concat_in_order("seats")
+    return (
+        with_group_totals(blocks, "movie_title", "block", months)
+        .withColumn("month_start", F.explode("months"))
+        .where(F.col("month_start") >= F.array_min("own_months"))
+        .withColumn("seats", F.flatten(so_far["seats"]))
+        .groupBy("movie_title", "month_start")
+        .agg(F.size(seats).cast("bigint").alias("tickets_sold_total"), seats.alias("seats_sold"))
     )
 
 
