@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline import viewing
 from tallyline.plans.bank import (
     balances,
+    book,
     handover,
     history,
     merging,
     quality,
     repair,
+    repartition,
     streams,
     windows,
 )
@@ -44,6 +47,7 @@ from tallyline.schemas import (
 )
 from tallyline.session import build_session
 from tallyline.sinks.kafka import replay
+from tallyline.sinks.topic_log import DEFAULT_PARTITIONS
 from tallyline.sources.files import DEFAULT_FILES_PER_BATCH, read_dump, stream_dump
 from tallyline.sources.kafka import (
     DEFAULT_RECORDS_PER_BATCH,
@@ -53,17 +57,22 @@ from tallyline.sources.kafka import (
     read_topic,
     stream_topic,
 )
+from tallyline.sources.ordered import order_dump
 from tallyline.streaming.job import StreamJob
 from tallyline.streaming.progress import read_progress
 
 
 @dataclass(frozen=True)
 class Command:
-    """A job, and the layout of each parameter that it takes as a stream or as a table."""
+    """A job, and the layout of each parameter that it takes as a stream or as a table.
+
+    A job that ``seeks`` opens its stream itself, once it knows the positions to start from.
+    """
 
     job: Callable
     streams: Mapping[str, str] = field(default_factory=dict)
     tables: Mapping[str, str] = field(default_factory=dict)
+    seeks: bool = False
 
     @property
     def inputs(self) -> dict[str, str]:
@@ -72,6 +81,7 @@ class Command:
 
 
 _RECORDS = {"records": TEXT_RECORDS}
+_DUMP = {"dump": TEXT_RECORDS}
 _ARCHIVE = {"archive": ARCHIVED_TRANSACTIONS}
 _BANK_LOG = {"summary_log": TEXT_RECORDS}
 _COMMITS = {"commits": CONSUMER_COMMITS}
@@ -86,10 +96,14 @@ COMMANDS = {
     "bank-rebuild": Command(bank.rebuild_summaries, tables=_RECORDS),
     "bank-state": Command(bank.read_saved_state),
     "bank-reconcile": Command(reconciliation.reconcile_bank, tables=_RECORDS),
-    "bank-fast-start": Command(handover.start_rebuilt_rollup, _RECORDS, {"dump": TEXT_RECORDS}),
+    "bank-fast-start": Command(handover.start_rebuilt_rollup, _RECORDS, _DUMP, seeks=True),
     "bank-backfill": Command(handover.start_backfilled_rollup, _RECORDS, _ARCHIVE),
-    "bank-take-over": Command(handover.start_rollup_from_commits, _RECORDS, _COMMITS),
-    "bank-switch-over": Command(handover.start_switched_rollup, _RECORDS, _BANK_LOG | _COMMITS),
+    "bank-take-over": Command(handover.start_rollup_from_commits, _RECORDS, _COMMITS, seeks=True),
+    "bank-switch-over": Command(
+        handover.start_switched_rollup, _RECORDS, _BANK_LOG | _COMMITS, seeks=True
+    ),
+    "bank-repartition": Command(repartition.repartition_topic, tables=_RECORDS | _COMMITS),
+    "bank-order-dump": Command(order_dump, tables=_RECORDS),
     "bank-merge": Command(merging.merge_into_summaries, tables=_BANK_LOG | _ARCHIVE),
     "bank-land": Command(streams.start_landing, _RECORDS),
     "bank-dedup-rollup": Command(streams.start_deduplicated_rollup, _RECORDS),
@@ -101,12 +115,14 @@ COMMANDS = {
     "bank-quarantine": Command(quality.quarantine_records, tables=_RECORDS),
     "bank-repair": Command(repair.publish_repairs, tables=_RECORDS),
     "bank-monitor": Command(bank_log.start_monitor, _BANK_LOG),
+    "bank-book-totals": Command(book.start_book_totals, _BANK_LOG),
     "bank-compact": Command(bank_log.compact_log, tables=_BANK_LOG),
     "bank-publish": Command(bank_producers.publish_transactions, tables=_ARCHIVE),
     "bank-generate": Command(bank_producers.generate_load),
     "bank-load": Command(bank_producers.start_load),
     "ticket-typed-rollup": Command(tickets.start_typed_rollup, _EVENTS),
     "ticket-avro-rollup": Command(tickets.start_avro_rollup, _FRAMES, _SCHEMAS),
+    "ticket-decoded-rollup": Command(tickets.start_decoded_rollup, _FRAMES, _SCHEMAS),
     "ticket-rebuild": Command(tickets.rebuild_summaries, tables=_EVENTS),
     "ticket-reconcile": Command(reconciliation.reconcile_tickets, tables=_EVENTS),
     "ticket-warm-start": Command(tickets.start_warm_rollup, _EVENTS, _TICKET_LOG),
@@ -137,10 +153,11 @@ _FROM_FRAMES = {SELL_EVENTS: as_typed_events, SOLD_SUMMARIES: as_typed_summaries
 _KAFKA_ADDRESS = f"{SCHEME}host:port/topic"
 
 _OPTION_HELP = {
-    "batch_id": "number of this batch; one that is already stored is not applied again",
+    "batch_id": "number of this batch: higher than all before, or the same for a rerun",
     "consumer_group": "the reader to take over from",
     "count": "number of transactions",
     "data_dir": "folder that holds the tables",
+    "events_folder": "the folder of --events, to measure the backlog",
     "folder": "any Parquet folder that a job appends to",
     "gap": "longest pause within a session",
     "grace": "how long after the end of its hour a transaction may be sent",
@@ -152,7 +169,8 @@ _OPTION_HELP = {
     "output": "folder to write to",
     "partitions": "number of partitions of the published log",
     "per_second": "transactions per second",
-    "rows": "most rows to print of each batch",
+    "records_folder": "the folder of --records, to measure the backlog",
+    "records_per_file": "most records in one file",
     "schema_id": "schema id for the header of published frames",
     "seed": "the same seed gives the same amounts",
     "size": "number of titles on a board",
@@ -226,6 +244,13 @@ def _add_streaming_options(options: argparse.ArgumentParser, command: Command) -
             default=DEFAULT_RECORDS_PER_BATCH,
             help="most records of a Kafka topic in one commit (default: %(default)s)",
         )
+    if command.seeks:
+        options.add_argument(
+            "--input-partitions",
+            type=int,
+            default=DEFAULT_PARTITIONS,
+            help="number of partitions of the Kafka topic to seek in (default: %(default)s)",
+        )
 
 
 def _add_avro_options(options: argparse.ArgumentParser, command: Command) -> None:
@@ -258,7 +283,9 @@ def _argument(spark: SparkSession, command: Command, name: str, given: argparse.
     if name == "job":
         return StreamJob(spark, given.output, None if given.once else given.interval)
     if name == "schemas":
-        return _writer_schemas(spark, given)
+        return partial(_writer_schemas, spark, given)
+    if name in command.streams and command.seeks:
+        return partial(_open_input, spark, command, name, given)
     if name in command.inputs:
         return _open_input(spark, command, name, given)
     return getattr(given, name)
@@ -271,10 +298,16 @@ def _writer_schemas(spark: SparkSession, given: argparse.Namespace) -> DataFrame
 
 
 def _open_input(
-    spark: SparkSession, command: Command, name: str, given: argparse.Namespace
+    spark: SparkSession,
+    command: Command,
+    name: str,
+    given: argparse.Namespace,
+    starts: Mapping[int, int] | None = None,
 ) -> DataFrame:
     address, layout = getattr(given, name), command.inputs[name]
     topic = KafkaTopic.parse(address) if is_kafka_address(address) else None
+    if topic and starts:
+        topic = topic.starting_at(starts, given.input_partitions)
     from_frames = _FROM_FRAMES[layout] if layout in _FROM_FRAMES and (topic or given.avro) else None
     stored = BINARY_RECORDS if from_frames else layout
 

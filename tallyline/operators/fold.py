@@ -26,6 +26,7 @@ from tallyline.storage import materialise
 # Working columns, named so as not to clash with those of a key.
 _KEY = "_key"
 _ORDER = ("_partition", "_offset")
+_LAST_OFFSET = "_last_offset"
 # A list of one state, or of none in a row that is a step. Null structs are slow to hand to Python.
 _STATE = "_state"
 _STATES_PER_BATCH = 1000
@@ -48,7 +49,8 @@ class KeyedFold:
             both. With it the stretches of a hot key are folded in parallel.
         condense: Takes a batch of the records that count and returns fewer with the same effect.
             Where states cannot be merged, this moves a hot key's work ahead of the steps, which
-            can only run one after another.
+            can only run one after another. A record that stands for several is at the position of
+            the first. For a stream it also needs the offset of the last, as ``last_offset``.
     """
 
     key: Mapping[str, Column]
@@ -83,12 +85,17 @@ class KeyedFold:
         records = self.condense(admitted) if self.condense else admitted
         order = (F.col(name).alias(own_name) for name, own_name in zip(POSITION, _ORDER))
         inputs = (column.alias(f"_input_{number}") for number, column in enumerate(self.inputs))
-        return records.select(*self._key_columns(), *order, *inputs)
+        last = "last_offset" if self.condense else "record_offset"
+        reach = [F.col(last).alias(_LAST_OFFSET)] if last in records.columns else []
+        return records.select(*self._key_columns(), *order, *reach, *inputs)
 
     @staticmethod
-    def positions(steps: DataFrame) -> DataFrame:
-        """The positions of the records that ``steps`` come from."""
-        return steps.select(*_ORDER).toDF(*POSITION)
+    def spans(steps: DataFrame) -> DataFrame:
+        """The ``partition_no``, ``first_offset`` and ``last_offset`` of each step's records."""
+        if _LAST_OFFSET not in steps.columns:
+            raise ValueError("In a stream, a fold's condense must give each record a last_offset.")
+        spans = steps.select(*_ORDER, _LAST_OFFSET)
+        return spans.toDF("partition_no", "first_offset", "last_offset")
 
     def result_schema(self, records: DataFrame) -> StructType:
         """The key's columns followed by the state's."""
@@ -99,7 +106,7 @@ class KeyedFold:
         """Apply ``steps``, continuing from any earlier results in ``states``."""
         state_type = StructType.fromDDL(self.state_schema)
         key, no_state = F.struct(*self.key), F.array().cast(ArrayType(state_type))
-        rows = steps.withColumns({_KEY: key, _STATE: no_state}).drop(*self.key)
+        rows = steps.withColumns({_KEY: key, _STATE: no_state}).drop(*self.key, _LAST_OFFSET)
         if self.merge:
             # Ranges of (key, position) are of even size and cut a hot key into stretches.
             rows = self._fold(rows.repartitionByRange(_KEY, *_ORDER))

@@ -16,8 +16,12 @@ from tallyline.schemas import POSITION
 
 
 def concat_in_order(items: str, order: Sequence[str] = POSITION) -> Column:
-    """Aggregate: a group's lists end to end, sorted by ``order``, which must not tie."""
-    return F.flatten(F.sort_array(F.collect_list(F.struct(*order, items)))[items])
+    """Aggregate: a group's lists end to end, sorted by ``order``, which must not tie.
+
+    Null lists are skipped.
+    """
+    piece = F.when(F.col(items).isNotNull(), F.struct(*order, items))
+    return F.flatten(F.sort_array(F.collect_list(piece))[items])
 
 
 @dataclass(frozen=True)

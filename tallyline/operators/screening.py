@@ -8,22 +8,28 @@ from pyspark.sql import functions as F
 from tallyline.schemas import POSITION
 
 PART = "part"
+UNFIT = "unfit"
 QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = (*POSITION, "record_time", "record_key", "record_value", "reason")
 
 _FAILURE = "Unfit record (%s) in partition %d at offset %d"
 
 
-def fit_records(judged: DataFrame, fatal: Sequence[str] = ()) -> DataFrame:
-    """The records without a reason. A reason listed in ``fatal`` fails the job instead.
+def fit_records(judged: DataFrame) -> DataFrame:
+    """The records without a reason."""
+    return judged.where(F.col("reason").isNull()).drop("reason")
 
-    The error names the record, and nothing of its micro-batch reaches the state or the output.
+
+def with_unfit(judged: DataFrame, set_aside: Column, fatal: Sequence[str] = ()) -> DataFrame:
+    """Add ``unfit``: the record as it came in if it is to be ``set_aside``, and else null.
+
+    A reason listed in ``fatal`` fails the job instead, with an error that names the record.
     """
-    fit = F.col("reason").isNull()
+    unfit = F.when(set_aside, F.struct(*QUARANTINE_COLUMNS))
     if fatal:
         failure = F.raise_error(F.format_string(_FAILURE, "reason", *POSITION))
-        fit = F.when(F.col("reason").isin(*fatal), failure).otherwise(fit)
-    return judged.where(fit).drop("reason")
+        unfit = F.when(F.col("reason").isin(*fatal), failure).otherwise(unfit)
+    return judged.withColumn(UNFIT, unfit)
 
 
 def unfit_records(judged: DataFrame) -> DataFrame:

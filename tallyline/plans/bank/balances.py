@@ -1,5 +1,6 @@
 """Balances without overdrafts: a fold in which each debit depends on all records before it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Context, Decimal
 
@@ -12,7 +13,7 @@ from tallyline.operators.hot_keys import DEFAULT_BLOCK_BITS, block_start
 from tallyline.plans.bank.records import accepted_transactions
 from tallyline.schemas import POSITION
 from tallyline.sinks.keyed_table import KeyedTable
-from tallyline.sources.files import ALL_FILES, stream_table
+from tallyline.sources.ordered import stream_table_in_order
 from tallyline.streaming.job import StreamJob
 from tallyline.streaming.merge import start_fold
 
@@ -30,16 +31,24 @@ class Account:
     first_declined_offset: int | None = None
 
 
-def apply_or_decline(account: Account, amount: Decimal, records: int, offset: int) -> Account:
-    """Book the amount of some records, unless it is a debit that the balance cannot cover."""
-    balance = _EXACT.add(account.balance, amount)
-    if balance >= 0:
-        account.balance = balance
-        account.applied_count += records
-    else:
-        account.declined_count += records
-        if account.first_declined_offset is None:
-            account.first_declined_offset = offset
+def apply_or_decline(
+    account: Account, amounts: Sequence[str], offsets: Sequence[int], records: int
+) -> Account:
+    """Book a block of ``records`` in turn, but not the debits that the balance cannot cover.
+
+    An amount that can be declined is always that of a single record.
+    """
+    balance, add, declined = account.balance, _EXACT.add, []
+    for amount, offset in zip(map(Decimal, amounts), offsets):
+        if (after := add(balance, amount)) >= 0:
+            balance = after
+        else:
+            declined.append(offset)
+    account.balance = balance
+    account.applied_count += records - len(declined)
+    account.declined_count += len(declined)
+    if declined and account.first_declined_offset is None:
+        account.first_declined_offset = declined[0]
     return account
 
 
@@ -64,24 +73,43 @@ def merge_covered_runs(transactions: DataFrame) -> DataFrame:
         .groupBy(*block, "run", "doubtful")
         .agg(
             F.min("record_offset").alias("record_offset"),
+            F.max("record_offset").alias("last_offset"),
             F.sum("amount").alias("amount"),
             F.count("*").alias("records"),
         )
     )
 
 
+def pack_blocks(transactions: DataFrame) -> DataFrame:
+    """One step for each key and block, with the ``amounts`` and ``offsets`` of its runs in order.
+
+    A balance that keeps running empty has few runs to merge. Its blocks are still sorted by all
+    tasks, and the one task that books them only compares and adds.
+    """
+    runs = F.sort_array(F.collect_list(F.struct("record_offset", "amount")))
+    blocks = merge_covered_runs(transactions).groupBy("record_key", "partition_no", "block")
+    return blocks.agg(
+        F.min("record_offset").alias("record_offset"),
+        F.max("last_offset").alias("last_offset"),
+        # Python reads decimals several times faster from text than from Arrow's own type.
+        runs["amount"].cast("array<string>").alias("amounts"),
+        runs["record_offset"].alias("offsets"),
+        F.sum("records").alias("records"),
+    )
+
+
 def balance_fold() -> KeyedFold:
     """An :class:`Account` per partition and key, over accepted transactions."""
     return KeyedFold(
         key={"partition_no": F.col("partition_no"), "record_key": F.col("record_key")},
-        inputs=[F.col("amount"), F.col("records"), F.col("record_offset")],
+        inputs=[F.col("amounts"), F.col("offsets"), F.col("records")],
         state_schema=(
             "balance decimal(38,20), applied_count bigint, declined_count bigint, "
             "first_declined_offset bigint"
         ),
         start=Account,
         step=apply_or_decline,
-        condense=merge_covered_runs,
+        condense=pack_blocks,
     )
 
 
@@ -101,5 +129,5 @@ def bank_balance_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     at 0, and a debit that it cannot cover is declined and changes nothing.
     """
     with StreamJob.one_off(spark, "bank-balances") as job:
-        table = start_balances(job, stream_table(spark, data_dir, "bank_records", ALL_FILES))
+        table = start_balances(job, stream_table_in_order(spark, data_dir, "bank_records"))
     return table.read()

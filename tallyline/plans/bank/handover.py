@@ -3,77 +3,71 @@
 What a job starts from is stored on its first start, and is not computed again on a restart.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.rollup import SUMMARY_COLUMNS, merge_summaries, summary_aggregates
+from tallyline.operators.ranking import newest_per_key
+from tallyline.operators.rollup import SUMMARY_COLUMNS, summary_aggregates
 from tallyline.plans.bank.records import (
     accepted_transactions,
     decode_summaries,
-    single_summaries,
-    summary_json,
+    judge_records,
+    with_published_fields,
 )
 from tallyline.plans.bank.rollup import (
     SUMMARIES,
     partial_summaries,
-    start_screening,
+    start_rollup,
     summarise_archive,
 )
 from tallyline.plans.bank.summary_log import last_summaries
-from tallyline.plans.operations.consumers import committed_positions
-from tallyline.schemas import before_all_records
-from tallyline.sinks.batch_log import BatchLog
+from tallyline.plans.operations.consumers import is_unread, reader_positions
+from tallyline.schemas import TEXT_RECORDS, before_all_records, position
+from tallyline.sinks.batch_log import BATCH_ID
 from tallyline.sinks.keyed_table import KeyedTable
-from tallyline.sources.files import read_table, stream_table
+from tallyline.sources.files import read_dump, read_table, stream_table
+from tallyline.streaming.delivery import newest_delivered
 from tallyline.streaming.intake import RollupOutputs
 from tallyline.streaming.job import StreamJob
+from tallyline.streaming.stateful import StatefulStep
 
 DEFAULT_CONSUMER_GROUP = "bank_rollup"
 DEFAULT_TOPIC_NAME = "bank_records"
 
+# A stream of records, or a function that opens it at the given offset of each partition.
+SeekableRecords = DataFrame | Callable[[Mapping[int, int]], DataFrame]
+
 
 def start_backfilled_rollup(
-    job: StreamJob, archive: DataFrame, records: DataFrame, strict: bool = False
+    job: StreamJob, archive: DataFrame, records: DataFrame, strict: bool = False, topic: str = ""
 ) -> RollupOutputs:
     """Summarise the archive once, then keep the summaries current from the live topic.
 
-    The stored backfill enters the rollup's state as a second stream. The checkpoint notes that it
-    has been read, so it counts once, and micro-batches never have to look it up.
+    The backfill enters the rollup's state, its output and any ``topic`` ahead of the first record.
     """
-    history = summarise_archive(archive)
-    table = job.table(SUMMARIES, history.schema, ["record_key"])
-    table.seed(history)
-
-    transactions, intake = start_screening(job, records, strict)
-    job.each_batch(SUMMARIES, _continued(table.changes, transactions), table.upsert)
-    return RollupOutputs(table, intake)
+    return start_rollup(job, records, strict, topic, _ahead_of_all(summarise_archive(archive)))
 
 
 def start_rebuilt_rollup(
-    job: StreamJob, dump: DataFrame, records: DataFrame, strict: bool = False
+    job: StreamJob, dump: DataFrame, records: SeekableRecords, strict: bool = False, topic: str = ""
 ) -> RollupOutputs:
     """Summarise a dump of the topic once, in batch, and follow the topic from where the dump ends.
 
-    This is the cheap way to start on a large backlog: the dump is decoded once and added up in hash
-    tables. The summaries equal those of streaming everything. Only the stream is quarantined.
+    This is the cheap way to start on a large backlog, as each key's state is written only once. The
+    summaries equal those of streaming everything. Only the stream is quarantined.
     """
     ends = dump.groupBy("partition_no").agg((F.max("record_offset") + 1).alias("next_offset"))
     starts = _stored_starts(job, ends)
     # The stored positions decide, in case the dump has grown since a start that was cut short.
-    backlog = accepted_transactions(_with_is_new(dump, starts).where(~F.col("is_new")))
-    earlier = partial_summaries(backlog).select(*SUMMARY_COLUMNS, "arrival")
-    rebuilt = job.log("rebuilt", earlier.schema)
-    rebuilt.seed(earlier)
-
-    new_records = _with_is_new(records, starts).where("is_new")
-    transactions, intake = start_screening(job, new_records, strict)
-    both = rebuilt.stream_seed().unionByName(single_summaries(transactions))
-    return RollupOutputs(job.upsert(SUMMARIES, merge_summaries(both), ["record_key"]), intake)
+    earlier = partial_summaries(accepted_transactions(dump.where(~is_unread(starts))))
+    return start_rollup(job, unread_records(records, starts), strict, topic, earlier)
 
 
 def start_rollup_from_commits(
     job: StreamJob,
-    records: DataFrame,
+    records: SeekableRecords,
     commits: DataFrame,
     consumer_group: str = DEFAULT_CONSUMER_GROUP,
     topic_name: str = DEFAULT_TOPIC_NAME,
@@ -84,70 +78,100 @@ def start_rollup_from_commits(
     kinds of rows, committed together: a summary per ``record_key``, and the ``next_offset`` of each
     ``partition_no``, from which yet another reader could take over.
     """
-    starts = _stored_starts(job, _committed(commits, consumer_group, topic_name))
-    taken = _with_is_new(records, starts).where("is_new")
-    reached = taken.select("partition_no", (F.col("record_offset") + 1).alias("next_offset"))
-    positions = reached.unionByName(starts.stream_seed())
-    changes = (
-        single_summaries(accepted_transactions(taken))
-        .unionByName(positions, allowMissingColumns=True)
-        .groupBy("record_key", "partition_no")
-        .agg(*summary_aggregates(), F.max("next_offset").alias("next_offset"))
-    )
-    return job.upsert(SUMMARIES, changes, ["record_key", "partition_no"])
+    committed = reader_positions(commits, consumer_group, topic_name)
+    judged = judge_records(unread_records(records, _stored_starts(job, committed)))
+    starts = job.log("start_positions", committed.schema).read().drop(BATCH_ID)
+    step = StatefulStep(job, SUMMARIES, _summaries_and_positions(judged).schema)
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        rows = _summaries_and_positions(batch)
+        step.put(rows if batch_id else rows.unionByName(starts, allowMissingColumns=True), batch_id)
+        step.wait()
+
+    key = ["record_key", "partition_no"]
+    reached = F.max("next_offset").alias("next_offset")
+    changes = step.stream().groupBy(*key).agg(*summary_aggregates(), reached)
+    table = job.table(SUMMARIES, changes.schema, key)
+    step.start(changes, table.upsert)
+    job.each_batch("intake", judged, hand_over)
+    return table
 
 
 def start_switched_rollup(
     job: StreamJob,
     summary_log: DataFrame,
     commits: DataFrame,
-    records: DataFrame,
+    records: SeekableRecords,
     consumer_group: str = DEFAULT_CONSUMER_GROUP,
     topic_name: str = DEFAULT_TOPIC_NAME,
     topic: str = "",
 ) -> RollupOutputs:
     """Replace a stopped deployment: continue its published summaries from its committed positions.
 
-    Nothing is read again, so this works after the input topic has dropped its old records. Changes
-    are published as JSON text, and ``topic`` may be the old deployment's own Kafka topic.
+    No earlier record is needed, so this works after the input topic has dropped them. Changes are
+    published as JSON text, and ``topic`` may be the old deployment's own Kafka topic.
+
+    If a key's last published summary is malformed, what it added to the one before is lost. The key
+    goes on from that older one, and the malformed record goes to the output ``broken_bases``: these
+    keys' totals are short until they are rebuilt.
     """
-    starts = _stored_starts(job, _committed(commits, consumer_group, topic_name))
-    published = last_summaries(decode_summaries(summary_log))
-    inherited = job.log("inherited", published.schema)
-    inherited.seed(published)
+    starts = _stored_starts(job, reader_positions(commits, consumer_group, topic_name))
+    last = decode_summaries(newest_per_key(summary_log, ["record_key"], position()))
+    broken = last.where(F.col("status") == "malformed").select(*summary_log.columns)
+    job.log("broken_bases", broken.schema).seed(broken)
 
-    new_records = _with_is_new(records, starts).where("is_new")
-    transactions, intake = start_screening(job, new_records, strict=False)
-    changes = _continued(inherited, transactions).select("record_key", summary_json())
-    return RollupOutputs(job.upsert(SUMMARIES, changes, ["record_key"], topic), intake)
+    inherited = _ahead_of_all(last_summaries(decode_summaries(summary_log)))
+    unread = unread_records(records, starts)
+    return start_rollup(job, unread, topic=topic, earlier=inherited, as_text=True)
 
 
-def _continued(earlier: BatchLog, transactions: DataFrame) -> DataFrame:
-    """The summaries that a log was seeded with, followed by a stream of transactions."""
-    arrival = F.struct(*before_all_records()).alias("arrival")
-    seeded = earlier.stream_seed().select(*SUMMARY_COLUMNS, arrival)
-    return merge_summaries(seeded.unionByName(single_summaries(transactions)))
+def unread_records(records: SeekableRecords, starts: Mapping[int, int]) -> DataFrame:
+    """The records from the given positions on. Parquet skips the others by its statistics."""
+    opened = records if isinstance(records, DataFrame) else records(starts)
+    return opened.where(is_unread(starts))
 
 
-def _committed(commits: DataFrame, consumer_group: str, topic_name: str) -> DataFrame:
-    """The ``next_offset`` of each partition in which a reader has a position."""
-    ours = (F.col("consumer_group") == consumer_group) & (F.col("topic_name") == topic_name)
-    positions = committed_positions(commits.where(ours))
-    return positions.select("partition_no", F.col("committed_offset").alias("next_offset")).dropna()
+def _ahead_of_all(summaries: DataFrame) -> DataFrame:
+    return summaries.withColumn("arrival", F.struct(*before_all_records()))
 
 
-def _stored_starts(job: StreamJob, positions: DataFrame) -> BatchLog:
+def _stored_starts(job: StreamJob, positions: DataFrame) -> dict[int, int]:
     """The ``next_offset`` of each ``partition_no``, as they were given on the job's first start."""
     starts = job.log("start_positions", positions.schema)
     starts.seed(positions)
-    return starts
+    return dict(starts.read().drop(BATCH_ID).collect())
+
+
+def _summaries_and_positions(judged: DataFrame) -> DataFrame:
+    """From one pass, partial summaries and the offsets that follow all records, accepted or not."""
+    accepted = F.col("accepted")
+    marked = judged.withColumn("accepted", F.isnull("reason"))
+    marked = marked.withColumn("amount", F.when(accepted, F.col("amount"))).fillna(0, "amount")
+    kinds = F.when(accepted, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    rows = partial_summaries(marked, "accepted").withColumn("is_summary", F.explode(kinds))
+    is_summary = F.col("is_summary")
+    return rows.select(
+        *(F.when(is_summary, F.col(name)).alias(name) for name in (*SUMMARY_COLUMNS, "arrival")),
+        F.when(~is_summary, F.col("arrival.partition_no")).alias("partition_no"),
+        F.when(~is_summary, F.col("arrival.record_offset") + 1).alias("next_offset"),
+    )
+
 
+def bank_topic_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest JSON summary per client that readers of a backfilled rollup's topic receive.
 
-def _with_is_new(records: DataFrame, starts: BatchLog) -> DataFrame:
-    """Add whether a record lies at or after the start of its partition, or that has none."""
-    is_new = F.coalesce(F.col("record_offset") >= F.col("next_offset"), F.lit(True))
-    joined = records.join(starts.read(), "partition_no", "left")
-    return joined.select(*records.columns, is_new.alias("is_new"))
+    One row per key of the archive or the live topic, read back from the output topic, with the
+    partition in which senders would place the key and the fields of the text.
+    """
+    with StreamJob.one_off(spark, "bank-delivery") as job:
+        start_backfilled_rollup(
+            job,
+            read_table(spark, data_dir, "bank_archive"),
+            stream_table(spark, data_dir, "bank_records"),
+            topic=job.path("topic"),
+        )
+    delivered = read_dump(spark, job.path("topic"), TEXT_RECORDS)
+    return with_published_fields(newest_delivered(delivered))
 
 
 def bank_backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,10 +205,11 @@ def bank_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_switch_over_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every client's summary after replacing a deployment, as if that had never stopped.
+    """Every client's summary after replacing a stopped deployment.
 
     One row per key: its last readable summary in the old output log, plus the records at or after
-    the committed positions of the bank rollup's reader.
+    the committed positions of the bank rollup's reader. A key whose very last summary is unreadable
+    lacks what that one added, and is listed in a side output.
     """
     with StreamJob.one_off(spark, "bank-switch-over") as job:
         outputs = start_switched_rollup(

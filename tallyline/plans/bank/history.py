@@ -1,14 +1,11 @@
 """How each client's summary came about: what the rollup's single row per key overwrites."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import running
 from tallyline.operators.hot_keys import HotKeys, find_hot_keys
-from tallyline.operators.ranking import newest_per_key
-from tallyline.operators.rollup import SUMMARY_COLUMNS
+from tallyline.operators.rollup import SUMMARY_COLUMNS, total_aggregates
 from tallyline.plans.bank.records import (
     accepted_transactions,
     archived_transactions,
@@ -17,10 +14,11 @@ from tallyline.plans.bank.records import (
 )
 from tallyline.schemas import POSITION, position
 from tallyline.sinks.batch_log import BATCH_ID, BatchLog
-from tallyline.sources.files import ALL_FILES, read_table, stream_table
+from tallyline.sources.files import read_table
+from tallyline.sources.ordered import stream_table_in_order
 from tallyline.storage import materialise
 from tallyline.streaming.job import StreamJob
-from tallyline.streaming.merge import merge_batch
+from tallyline.streaming.merge import start_merging
 
 _AFTER_ALL_PARTITIONS = 2**31
 
@@ -34,23 +32,27 @@ def start_changelog(job: StreamJob, records: DataFrame) -> BatchLog:
     """Publish a key's whole summary after every single transaction, not just once per commit.
 
     Within a micro-batch a key's updates follow arrival order, and continue from its summary in the
-    output ``summaries``. They are appended to the output ``updates``.
+    output ``summaries``. They are appended to the output ``updates``. The name is always that of
+    the last-arrived record so far, also if a key's partitions are delivered in another order.
     """
     steps = _steps(records)
     updates = job.log("updates", steps.schema)
-    summaries = job.table("summaries", steps.select(*SUMMARY_COLUMNS).schema, ["record_key"])
+    named = steps.withColumn("last_name", F.struct(*POSITION, "client_name"))
+    layout = named.select(*SUMMARY_COLUMNS, "last_name").schema
+    summaries = job.table("summaries", layout, ["record_key"])
+    name = {"client_name": F.col("last_name.client_name")}
 
-    def extend(batch_id: int, stored: DataFrame, new: DataFrame) -> DataFrame:
+    def extend(stored: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
         # A stored summary has no position, which sorts it first and tells it from the records.
         both = new.unionByName(stored, allowMissingColumns=True)
-        continued = _running_summaries(both, find_hot_keys(new, "record_key"))
-        updates.append(continued.where(F.col("record_offset").isNotNull()), batch_id)
-        return newest_per_key(updates.read([batch_id]), ["record_key"], F.col("transaction_count"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(summaries, batch, batch_id, partial(extend, batch_id))
-
-    job.each_batch("updates", steps, apply)
+        last_name = running.greatest(F.col("last_name"))
+        continued = _running_summaries(both, find_hot_keys(new, "record_key"), last_name=last_name)
+        continued = continued.where(F.col("record_offset").isNotNull()).withColumns(name)
+        updates.append(continued.drop("last_name"), batch_id)
+        totals = [*total_aggregates(), F.max("last_name").alias("last_name")]
+        return both.groupBy("record_key").agg(*totals).withColumns(name)
+
+    start_merging(job, "updates", summaries, named, lambda batch: batch, extend)
     return updates
 
 
@@ -61,12 +63,15 @@ def _steps(records: DataFrame) -> DataFrame:
     return summaries.select(*envelope, *SUMMARY_COLUMNS)
 
 
-def _running_summaries(summaries: DataFrame, hot: HotKeys | None) -> DataFrame:
+def _running_summaries(
+    summaries: DataFrame, hot: HotKeys | None, **further: running.Measure
+) -> DataFrame:
     """Each summary merged with all of its key before it. It keeps its own name, the last."""
     measures = {
         "total_amount": running.total(F.col("total_amount")),
         "transaction_count": running.total(F.col("transaction_count")),
         "latest_time": running.greatest(F.col("latest_time")),
+        **further,
     }
     return running.up_to_each_row(summaries, ["record_key"], measures, hot)
 
@@ -144,11 +149,11 @@ def bank_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full update history as a stream publishes it, for readers that need every step.
 
-    One row per accepted record, at its position. It equals the batch history if each key's records
-    are delivered in arrival order.
+    One row per accepted record, at its position. The dump is delivered in arrival order, in as many
+    commits as it takes, so this equals the batch history.
     """
     with StreamJob.one_off(spark, "bank-changelog") as job:
-        updates = start_changelog(job, stream_table(spark, data_dir, "bank_records", ALL_FILES))
+        updates = start_changelog(job, stream_table_in_order(spark, data_dir, "bank_records"))
     return updates.read().drop("record_time", BATCH_ID)
 
 

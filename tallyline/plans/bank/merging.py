@@ -8,10 +8,10 @@ from tallyline.plans.bank.records import decode_summaries, judge_archive
 from tallyline.plans.bank.rollup import SUMMARIES, summarise_archive
 from tallyline.plans.bank.summary_log import last_summaries
 from tallyline.session import new_run_folder, side_by_side
-from tallyline.sinks.batch_log import BatchLog
+from tallyline.sinks.batch_log import BATCH_ID, BatchLog, fingerprint, require_same_input
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.files import read_table
-from tallyline.streaming.merge import merge_batch
+from tallyline.storage import materialise
 
 
 def merge_into_summaries(
@@ -20,9 +20,12 @@ def merge_into_summaries(
     """Catch up an earlier deployment's summaries with a batch of newer, archived transactions.
 
     The first call stores the last readable summary of each key in ``summary_log``. Every call
-    merges ``archive`` under its ``batch_id``, atomically and once; later batches take higher ids.
-    Returns the stored table, whose ``outcome`` says what the last merge to touch the key did.
+    merges ``archive`` under its ``batch_id``, atomically and once. Other input under a used id is
+    an error, and so is a new id below a used one. Returns the stored table, whose ``outcome`` says
+    what the last merge to touch the key did.
     """
+    if batch_id < 0:
+        raise ValueError("Batch ids count from 0.")
     spark = archive.sparkSession
     published = decode_summaries(summary_log)
     bases = last_summaries(published).withColumn("outcome", F.lit("unchanged"))
@@ -32,6 +35,13 @@ def merge_into_summaries(
     table = KeyedTable(spark, f"{output}/{SUMMARIES}", bases.schema, ["record_key"])
     malformed_log = BatchLog(spark, f"{output}/malformed_summaries", malformed.schema)
     unusable_log = BatchLog(spark, f"{output}/unusable_transactions", unusable.schema)
+    inputs = BatchLog(spark, f"{output}/merged_inputs", fingerprint(archive).schema)
+    if inputs.has(batch_id):
+        stored = inputs.read([batch_id]).drop(BATCH_ID)
+        require_same_input(stored, fingerprint(archive), table.changes.folder(batch_id))
+    else:
+        inputs.append(fingerprint(archive), batch_id)
+
     if not table.changes.has(batch_id):
         side_by_side(
             spark,
@@ -39,7 +49,8 @@ def merge_into_summaries(
             lambda: malformed_log.seed(malformed),
             lambda: unusable_log.append(unusable, batch_id),
         )
-        merge_batch(table, summarise_archive(archive), batch_id, _catch_up)
+        newer = materialise(summarise_archive(archive), "newer-summaries")
+        table.upsert(_catch_up(table.lookup(newer, as_of=batch_id - 1), newer), batch_id)
     return table.read()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.local_time import local_time_text
 from tallyline.operators import json_records
 from tallyline.operators.json_records import AMOUNT, INTEGER, LOCAL_TIME, OPTIONAL_TEXT, Field
 from tallyline.operators.rollup import as_summary
@@ -106,6 +107,13 @@ def decode_summaries(log: DataFrame) -> DataFrame:
     )
 
 
+def with_published_fields(published: DataFrame) -> DataFrame:
+    """Add what a reader decodes from each summary's ``record_value``, with the time as text."""
+    time = local_time_text(F.col("latest_time")).alias("latest_time_text")
+    fields = ("client_name", "total_amount", "transaction_count", time)
+    return decode_summaries(published).select(*published.columns, *fields)
+
+
 def transaction_json() -> Column:
     """``client_name``, ``amount`` and ``transaction_time`` as a value for the input topic."""
     return json_records.encode(TRANSACTION_FIELDS)

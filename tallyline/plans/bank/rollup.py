@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyline.functions.local_time import local_time_text
-from tallyline.operators.rollup import merge_summaries, total_aggregates
-from tallyline.operators.screening import QUARANTINE_COLUMNS, fit_records
+from tallyline.operators.rollup import SUMMARY_COLUMNS, merge_summaries, total_aggregates
+from tallyline.operators.screening import UNFIT, with_unfit
 from tallyline.plans.bank.records import (
     MALFORMED,
     accepted_transactions,
     archived_transactions,
-    decode_summaries,
     judge_records,
     single_summaries,
     summary_json,
+    with_published_fields,
 )
 from tallyline.schemas import position
 from tallyline.session import new_run_folder
@@ -21,7 +21,8 @@ from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sinks.versioned_table import replace_tables
 from tallyline.sources.files import read_table, stream_table
 from tallyline.storage import Location, materialise
-from tallyline.streaming.intake import Intake, RollupOutputs, start_intake
+from tallyline.streaming.delivery import upsert_and_deliver
+from tallyline.streaming.intake import Entrance, RollupOutputs, Screening
 from tallyline.streaming.job import StreamJob
 
 # The name of the rollup's output and of the state behind it.
@@ -35,6 +36,7 @@ _SAVED_STATE = """struct<
     total_is_empty: boolean,
     transaction_count: bigint,
     latest_time: timestamp_ntz>"""
+_SAVED_NAMES = ["valueWithExtremumOrdering", "extremumOrdering", "sum", "isEmpty", "sum", "max"]
 
 
 def summarise(transactions: DataFrame) -> DataFrame:
@@ -55,12 +57,11 @@ def rebuild_summaries(records: DataFrame, output: str) -> DataFrame:
     Replaces the tables ``summaries`` and ``quarantine`` under ``output``, and returns the first.
     The dump is read and decoded once: an unfit record passes the first aggregate as its own group.
     """
-    unfit = F.when(F.isnotnull("reason"), F.struct(*QUARANTINE_COLUMNS))
-    judged = judge_records(records).withColumn("unfit", unfit).fillna(0, "amount")
-    groups = materialise(partial_summaries(judged, "unfit"), "partial-summaries")
+    judged = with_unfit(judge_records(records), F.isnotnull("reason"))
+    groups = materialise(_summaries_and_unfit(judged), "partial-summaries")
     tables = {
-        SUMMARIES: merge_summaries(groups.where(F.isnull("unfit"))),
-        "quarantine": groups.where(F.isnotnull("unfit")).select("unfit.*"),
+        SUMMARIES: merge_summaries(groups.where(F.isnull(UNFIT))),
+        "quarantine": groups.where(F.isnotnull(UNFIT)).select(f"{UNFIT}.*"),
     }
     return replace_tables(tables, output)[SUMMARIES]
 
@@ -69,14 +70,14 @@ def partial_summaries(transactions: DataFrame, *apart: str) -> DataFrame:
     """One summary per key, name, partition and value of the columns ``apart``.
 
     Spark sorts the input of an aggregate that keeps a name. Grouping by the name instead leaves
-    only numbers, which it adds up in a hash table. A stream cannot chain two aggregates like this.
+    only numbers, which it adds up in a hash table.
     """
     partition, last_offset = F.col("arrival.partition_no"), F.max("arrival.record_offset")
     return (
         single_summaries(transactions, *apart)
         .groupBy("record_key", "client_name", partition, *apart)
         .agg(*total_aggregates(), last_offset.alias("record_offset"))
-        .withColumn("arrival", position())
+        .select(*SUMMARY_COLUMNS, position().alias("arrival"), *apart)
     )
 
 
@@ -89,31 +90,37 @@ def start_text_rollup(
     with ``strict`` fail the job. Changes go to the output ``summaries``, and from there to
     ``topic`` if one is given.
     """
-    transactions, intake = start_screening(job, records, strict)
-    published = summarise(transactions).select("record_key", summary_json())
-    return RollupOutputs(job.upsert(SUMMARIES, published, ["record_key"], topic), intake)
+    return start_rollup(job, records, strict, topic, as_text=True)
 
 
-def start_typed_rollup(job: StreamJob, records: DataFrame, strict: bool = False) -> RollupOutputs:
+def start_typed_rollup(
+    job: StreamJob, records: DataFrame, strict: bool = False, topic: str = ""
+) -> RollupOutputs:
     """Keep client summaries from JSON transactions and publish each change as typed columns.
 
     To a typed reader the JSON text ``null`` is no value, so it is skipped rather than malformed.
+    If a ``topic`` is given, each change is also delivered there as keyed JSON text.
     """
     is_json_null = F.col("record_value").rlike(r"\A[ \t\r\n]*null[ \t\r\n]*\z")
     records = records.withColumn("record_value", F.when(~is_json_null, F.col("record_value")))
-    transactions, intake = start_screening(job, records, strict)
-    return RollupOutputs(start_summaries(job, transactions), intake)
+    return start_rollup(job, records, strict, topic)
 
 
-def start_summaries(job: StreamJob, transactions: DataFrame) -> KeyedTable:
-    """Start keeping typed summaries of a stream of decoded transactions, in the state store."""
-    return job.upsert(SUMMARIES, summarise(transactions), ["record_key"])
-
+def start_rollup(
+    job: StreamJob,
+    records: DataFrame,
+    strict: bool = False,
+    topic: str = "",
+    earlier: DataFrame | None = None,
+    as_text: bool = False,
+) -> RollupOutputs:
+    """Start the rollup that all of its forms share.
 
-def start_screening(job: StreamJob, records: DataFrame, strict: bool) -> tuple[DataFrame, Intake]:
-    """Start counting and quarantining a stream of records, and give its accepted transactions."""
-    judged = judge_records(records)
-    reason = F.col("reason")
+    A micro-batch is decoded once and reduced to partial summaries, which Spark's state store then
+    merges with the keys' earlier ones. ``earlier`` are summaries, with their ``arrival``, to take
+    in and publish ahead of all records, on the first start only.
+    """
+    judged, reason = judge_records(records), F.col("reason")
     counts = {
         "input_records": F.count(F.lit(1)),
         "null_keys": F.count_if(reason == "null_key"),
@@ -121,8 +128,25 @@ def start_screening(job: StreamJob, records: DataFrame, strict: bool) -> tuple[D
         "malformed_records": F.count_if(reason.isin(*MALFORMED)),
         "accepted_records": F.count_if(reason.isNull()),
     }
-    intake = start_intake(job, judged, reason.isin(*MALFORMED), counts)
-    return fit_records(judged, MALFORMED if strict else ()), intake
+    fatal = MALFORMED if strict else ()
+    screening = Screening(reason.isin(*MALFORMED), fatal, counts, _summaries_and_unfit)
+    entrance = Entrance(job, SUMMARIES, judged, screening)
+
+    changes, message = merge_summaries(entrance.admitted()), ["record_key", summary_json()]
+    if as_text:
+        changes = changes.select(*message)
+        message = changes.columns
+    summaries = job.table(SUMMARIES, changes.schema, ["record_key"])
+    entrance.step.start(changes, upsert_and_deliver(summaries, topic, message))
+    if earlier is not None:
+        entrance.step.seed(earlier)
+    job.each_batch("intake", judged, entrance.admit)
+    return RollupOutputs(summaries, entrance.intake)
+
+
+def start_summaries(job: StreamJob, transactions: DataFrame) -> KeyedTable:
+    """Start keeping typed summaries of a stream of decoded transactions, in the state store."""
+    return job.upsert(SUMMARIES, summarise(transactions), ["record_key"])
 
 
 def read_saved_state(spark: SparkSession, home: str) -> DataFrame:
@@ -135,12 +159,30 @@ def read_saved_state(spark: SparkSession, home: str) -> DataFrame:
         raise FileNotFoundError(f"No rollup has run in {home}.")
     if Location(spark, f"{checkpoint}/commits").numbered_entries():
         state = spark.read.format("statestore").load(checkpoint)
+        _require_known_layout(state.schema["value"].dataType, home)
     else:
         state = spark.createDataFrame([], f"key struct<record_key: string>, value {_SAVED_STATE}")
     named = state.select("key.record_key", F.col("value").cast(_SAVED_STATE).alias("value"))
     return named.select("record_key", "value.*").drop("arrival", "total_is_empty")
 
 
+def _require_known_layout(saved: StructType, home: str) -> None:
+    """The buffer is Spark's own affair and is read by position, so a change must not go unseen."""
+    expected = StructType.fromDDL(_SAVED_STATE)
+    types = [[field.dataType.simpleString() for field in layout] for layout in (saved, expected)]
+    if saved.names != _SAVED_NAMES or types[0] != types[1]:
+        raise ValueError(
+            f"The state in {home} is laid out as {saved.simpleString()}. It is of another job, or "
+            "of a version of Spark that saves these aggregates differently."
+        )
+
+
+def _summaries_and_unfit(judged: DataFrame) -> DataFrame:
+    """Partial summaries of the accepted records. One that is set aside is a group of its own."""
+    wanted = judged.where(F.isnull("reason") | F.isnotnull(UNFIT))
+    return partial_summaries(wanted.fillna(0, "amount"), UNFIT)
+
+
 def bank_rollup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's summary, rebuilt from the dump of the transaction topic.
 
@@ -159,14 +201,7 @@ def bank_rollup_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with StreamJob.one_off(spark, "bank-text-rollup") as job:
         outputs = start_text_rollup(job, stream_table(spark, data_dir, "bank_records"))
-    return decode_summaries(outputs.summaries.read()).select(
-        "record_key",
-        "record_value",
-        "client_name",
-        "total_amount",
-        "transaction_count",
-        local_time_text(F.col("latest_time")).alias("latest_time_text"),
-    )
+    return with_published_fields(outputs.summaries.read())
 
 
 def bank_rollup_typed_stream(spark: SparkSession, data_dir: str) -> DataFrame:

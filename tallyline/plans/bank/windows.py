@@ -4,6 +4,8 @@ None of them uses a watermark. One record dated a year ahead would move it past
 traffic, and results would depend on how the stream is cut into micro-batches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallyline.plans.bank.records import accepted_transactions
 from tallyline.sinks.keyed_table import DELETED, KeyedTable
 from tallyline.sources.files import stream_table
 from tallyline.streaming.job import StreamJob
-from tallyline.streaming.merge import merge_batch
+from tallyline.streaming.merge import start_merging
 
 _WINDOW_KEY = ("record_key", "window_start")
 
@@ -68,13 +70,10 @@ def start_sessions(job: StreamJob, records: DataFrame, gap: str = "30 minutes")
     layout = session_pieces(transactions, gap).withColumn(DELETED, F.lit(False)).schema
     table = job.table("sessions", layout, ["record_key", "session_start"], group=["record_key"])
 
-    def changes(stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    def changes(stored: DataFrame, pieces: DataFrame, _: int) -> DataFrame:
         return session_changes(stored, pieces, gap).withColumnRenamed("superseded", DELETED)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, session_pieces(batch, gap), batch_id, changes)
-
-    job.each_batch("sessions", transactions, apply)
+    start_merging(job, "sessions", table, transactions, partial(session_pieces, gap=gap), changes)
     return table
 
 

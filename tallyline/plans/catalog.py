@@ -17,6 +17,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 STATEMENTS = {
     "bank_amount_outliers": "amount_outliers",
     "bank_backfill_then_stream": "backfilled_summaries",
+    "bank_book_totals_stream": "book_totals",
     "bank_changelog": "client_updates",
     "bank_changelog_coalesced": "hourly_client_updates",
     "bank_changelog_stream": "client_updates",

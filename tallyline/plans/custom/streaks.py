@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyline.operators.fold import KeyedFold
 from tallyline.plans.bank.records import judge_records
 from tallyline.plans.tickets.records import judge_events
-from tallyline.sources.files import ALL_FILES, read_table, stream_table
+from tallyline.sources.files import read_table
+from tallyline.sources.ordered import stream_table_in_order
 from tallyline.streaming.job import StreamJob
 from tallyline.streaming.merge import start_fold
 
@@ -78,7 +79,7 @@ def custom_keyed_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     debits = streak_fold(F.col("record_key"), F.col("amount") < 0)
     group_sales = streak_fold(F.col("movie_title"), F.col("ticket_count") >= _GROUP_TICKETS)
     with StreamJob.one_off(spark, "streaks") as job:
-        records = judge_records(stream_table(spark, data_dir, "bank_records", ALL_FILES))
+        records = judge_records(stream_table_in_order(spark, data_dir, "bank_records"))
         clients = start_fold(job, "debit_streaks", debits, records)
         movies = group_sales.run(judge_events(read_table(spark, data_dir, "ticket_events")))
     return (

@@ -1,8 +1,10 @@
 """Where the readers of the input topics stand."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.plans.operations.topics import stacked
@@ -18,6 +20,27 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     )
 
 
+def reader_positions(commits: DataFrame, consumer_group: str, topic_name: str) -> DataFrame:
+    """The ``next_offset`` of each ``partition_no`` in which one reader has a position."""
+    ours = (F.col("consumer_group") == consumer_group) & (F.col("topic_name") == topic_name)
+    positions = committed_positions(commits.where(ours))
+    return positions.select("partition_no", F.col("committed_offset").alias("next_offset")).dropna()
+
+
+def is_unread(positions: Mapping[int, int]) -> Column:
+    """Whether a record lies at or after its partition's position, or that partition has none.
+
+    The condition compares with literals only, so that it reaches the scan.
+    """
+    partition, offset = F.col("partition_no"), F.col("record_offset")
+    cases = [(partition == number) & (offset >= start) for number, start in positions.items()]
+    cases.append(~partition.isin(list(positions)))
+    # Joining in pairs keeps the expression shallow for thousands of partitions.
+    while len(cases) > 1:
+        cases = [reduce(or_, cases[index : index + 2]) for index in range(0, len(cases), 2)]
+    return cases[0]
+
+
 def pending_records(commits: DataFrame, topics: Mapping[str, DataFrame]) -> DataFrame:
     """How many records each group has yet to read in each partition of its topics, and since when.
 

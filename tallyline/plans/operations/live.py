@@ -1,19 +1,17 @@
 """Both rollups as one service: with a feed of their updates, or with metrics on every commit."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.functions.local_time import micros_between
 from tallyline.plans.bank import rollup as bank
-from tallyline.plans.operations.topics import stacked
 from tallyline.plans.tickets import rollup as tickets
 from tallyline.schemas import BINARY_RECORDS, TEXT_RECORDS
 from tallyline.sinks.batch_log import BATCH_ID, BatchLog
-from tallyline.sources.files import read_table, stream_table
+from tallyline.sources.files import read_table, stream_table, table_path
 from tallyline.sources.kafka import is_kafka_address
+from tallyline.sources.registry import Registry
 from tallyline.streaming.job import COUNT_STATE_ROWS_SETTING, StreamJob
 from tallyline.streaming.progress import ProgressLog, measured
 
@@ -22,7 +20,7 @@ def start_update_feeds(
     job: StreamJob,
     records: DataFrame,
     frames: DataFrame,
-    schemas: DataFrame,
+    schemas: Registry,
     bank_topic: str = "",
     ticket_topic: str = "",
 ) -> dict[str, BatchLog]:
@@ -44,40 +42,47 @@ def start_update_feeds(
     }
 
 
-def start_measured_rollups(job: StreamJob, records: DataFrame, events: DataFrame) -> ProgressLog:
-    """Run the typed bank and ticket rollups and record a progress report for every commit."""
-    progress = ProgressLog(job)
+def start_measured_rollups(
+    job: StreamJob,
+    records: DataFrame,
+    events: DataFrame,
+    records_folder: str = "",
+    events_folder: str = "",
+) -> ProgressLog:
+    """Run the typed bank and ticket rollups and record a progress report for every commit.
+
+    Kafka reports its own backlog. For an input that is a folder, name the folder as well: each
+    report then also says how many records it held at that time.
+    """
+    progress = ProgressLog(job, {"bank/intake": records_folder, "tickets/intake": events_folder})
     counting = job.with_settings({COUNT_STATE_ROWS_SETTING: "true"})
     bank.start_typed_rollup(counting.part("bank"), measured(records))
     tickets.start_typed_rollup(counting.part("tickets"), measured(events))
     return progress
 
 
-def commit_metrics(progress: DataFrame, inputs: Mapping[str, DataFrame]) -> DataFrame:
-    """Throughput, delay, backlog and state size for each commit of each rollup's summaries.
+def commit_metrics(progress: DataFrame) -> DataFrame:
+    """Throughput, delay, backlog and state size for each commit of each rollup.
 
-    ``inputs`` are the rollups' topics as they are now, by rollup name; ``backlog_records`` counts
-    those of their records that were still unread after the commit. ``delay_seconds`` is the age, at
-    the commit, of the newest record in it.
+    ``backlog_records`` were there but still unread after the commit. ``delay_seconds`` is the age,
+    at the commit, of the newest record in it.
     """
-    sizes = stacked(inputs).groupBy(F.col("topic_name").alias("rollup_name")).count()
-    commits = progress.where(F.col("query_name").endswith("/summaries")).withColumn(
-        "rollup_name", F.substring_index("query_name", "/", 1)
-    )
-    read_so_far = F.sum("input_records").over(Window.partitionBy("rollup_name").orderBy(BATCH_ID))
+    commit = ["rollup_name", BATCH_ID]
+    state = ["state_rows", "state_rows_updated", "state_bytes"]
+    reports = progress.withColumn("rollup_name", F.substring_index("query_name", "/", 1))
+    inputs = reports.where(F.col("query_name").endswith("/intake")).drop(*state)
+    states = reports.where(F.col("query_name").endswith("/summaries")).groupBy(*commit)
+    states = states.agg(*(F.max(name).alias(name) for name in state))
     delay = micros_between(F.col("newest_record_time"), F.col("commit_time")) / 1e6
-    return commits.join(sizes, "rollup_name", "left").select(
-        "rollup_name",
-        BATCH_ID,
+    return inputs.join(states, commit, "left").select(
+        *commit,
         "commit_time",
         "duration_millis",
         "input_records",
         F.try_divide(F.col("input_records") * 1000, "duration_millis").alias("records_per_second"),
         delay.alias("delay_seconds"),
-        F.greatest(F.col("count") - read_so_far, F.lit(0)).alias("backlog_records"),
-        "state_rows",
-        "state_rows_updated",
-        "state_bytes",
+        "backlog_records",
+        *state,
     )
 
 
@@ -113,9 +118,7 @@ def rollup_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
             job,
             stream_table(spark, data_dir, "bank_records"),
             stream_table(spark, data_dir, "ticket_events"),
+            table_path(data_dir, "bank_records"),
+            table_path(data_dir, "ticket_events"),
         )
-    inputs = {
-        "bank": read_table(spark, data_dir, "bank_records"),
-        "tickets": read_table(spark, data_dir, "ticket_events"),
-    }
-    return commit_metrics(progress.read(), inputs)
+    return commit_metrics(progress.read())

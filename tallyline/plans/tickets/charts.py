@@ -9,7 +9,7 @@ from tallyline.plans.tickets.records import valid_sales
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.files import read_table, stream_table
 from tallyline.streaming.job import StreamJob
-from tallyline.streaming.merge import merge_batch
+from tallyline.streaming.merge import start_merging
 
 _ENTRY = ("rank_no", "movie_title", "tickets")
 
@@ -73,16 +73,15 @@ def start_trending_board(
     layout = totals.withColumn("rank_no", F.lit(1)).select("window_start", *_ENTRY).schema
     board = job.table("board", layout, ["window_start", "rank_no"], group=["window_start"])
 
-    def rank_anew(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    def rank_anew(stored: DataFrame, changed: DataFrame, _: int) -> DataFrame:
         contenders = stored.unionByName(changed).groupBy("window_start", "movie_title")
         latest = contenders.agg(F.max("tickets").alias("tickets"))
         return _best_sellers(latest, "window_start", size)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        climbers = _best_sellers(batch, "window_start", size)
-        merge_batch(board, climbers, batch_id, rank_anew)
+    def climbers(batch: DataFrame) -> DataFrame:
+        return _best_sellers(batch, "window_start", size)
 
-    job.each_batch("board", totals, apply)
+    start_merging(job, "board", board, totals, climbers, rank_anew)
     return board
 
 

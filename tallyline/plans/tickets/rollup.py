@@ -1,34 +1,40 @@
 """The ticket rollup: per title the number of tickets sold and all seats in arrival order."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.avro_frames import string_items
-from tallyline.operators.hot_keys import HotKeys, find_hot_keys
+from tallyline.operators.hot_keys import HotKeys, block_start, find_hot_keys
 from tallyline.operators.ordered_lists import OrderedLists
 from tallyline.operators.ranking import newest_per_key
-from tallyline.operators.screening import fit_records, unfit_records
+from tallyline.operators.screening import UNFIT, unfit_records
 from tallyline.plans.tickets.records import (
     DEFAULT_SUMMARY_SCHEMA_ID,
     SUMMARY_COLUMNS,
     UNREADABLE,
+    builtin_schemas,
+    decode_summaries,
     judge_events,
     judge_frames,
     no_seats,
+    summary_frame,
     summary_frame_of_runs,
     valid_sales,
 )
-from tallyline.schemas import POSITION, before_all_records, position
+from tallyline.plans.tickets.summary_log import start_frame_monitor
+from tallyline.plans.tickets.waiting import WAITED, FrameReader
+from tallyline.schemas import BINARY_RECORDS, POSITION, before_all_records, position
 from tallyline.session import new_run_folder
-from tallyline.sinks.batch_log import SEED_BATCH
-from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sinks.versioned_table import replace_tables
-from tallyline.sources.files import read_table, stream_table
-from tallyline.streaming.delivery import upsert_and_deliver
-from tallyline.streaming.intake import Intake, RollupOutputs, start_intake
+from tallyline.sources.files import read_dump, read_table, stream_dump, stream_table
+from tallyline.sources.registry import Registry
+from tallyline.streaming.delivery import newest_delivered, upsert_and_deliver
+from tallyline.streaming.intake import Entrance, RollupOutputs, Screening
 from tallyline.streaming.job import StreamJob
+from tallyline.streaming.stateful import touching_whole_groups
 
 # The name of the rollup's output and of the state behind it.
 SUMMARIES = "summaries"
@@ -37,6 +43,18 @@ SEAT_LISTS = OrderedLists("movie_title", "seats_sold", totals=["tickets_sold_tot
 
 # A row of streaming state covers 2^14 offsets of one title. A checkpoint depends on this number.
 _STATE_BLOCK_BITS = 14
+_STREAMED_LISTS = OrderedLists(
+    "movie_title", "seats_sold", totals=["tickets_sold_total", "recovered_tickets"]
+)
+
+
+@dataclass(frozen=True)
+class _Output:
+    """The columns, key first, that a rollup stores of a summary, and the frame that it delivers."""
+
+    columns: Sequence[Column | str]
+    topic: str
+    frame: Column | str
 
 
 def hot_titles(events: DataFrame) -> HotKeys | None:
@@ -58,22 +76,54 @@ def rebuild_summaries(events: DataFrame, output: str) -> DataFrame:
     return replace_tables(tables, output)[SUMMARIES]
 
 
-def start_typed_rollup(job: StreamJob, events: DataFrame, strict: bool = False) -> RollupOutputs:
+def start_typed_rollup(
+    job: StreamJob,
+    events: DataFrame,
+    strict: bool = False,
+    schema_id: int = DEFAULT_SUMMARY_SCHEMA_ID,
+    topic: str = "",
+) -> RollupOutputs:
     """Keep movie summaries from typed sell events and publish each change as typed columns.
 
     All events are counted and the invalid ones quarantined. With ``strict`` a null value fails the
-    job.
+    job. If a ``topic`` is given, each change is also delivered there as a frame with ``schema_id``.
+    A frame cannot hold a null seat, so events with one are then quarantined too.
     """
-    judged = judge_events(events)
-    intake = _start_screening(job, judged)
-    sales = fit_records(judged, ["null_value"] if strict else ())
-    return RollupOutputs(_start_summaries(job, sales, SUMMARY_COLUMNS), intake)
+    return _start_on_events(job, events, strict, _typed_output(topic, schema_id))
+
+
+def start_warm_rollup(
+    job: StreamJob,
+    summary_log: DataFrame,
+    events: DataFrame,
+    schema_id: int = DEFAULT_SUMMARY_SCHEMA_ID,
+    topic: str = "",
+) -> RollupOutputs:
+    """Continue the summaries that an earlier deployment published with new typed sell events.
+
+    The last record of each key in ``summary_log`` is taken in as it is, on the first start only. If
+    a ``topic`` is given, these bases and then each change are delivered there as frames. A frame
+    cannot hold a null seat, so such bases then go to ``unfit_bases``, and such events to the
+    quarantine.
+    """
+    newest = newest_per_key(summary_log, ["record_key"], position())
+    seats = F.coalesce("record_value.seats_sold", no_seats())
+    if topic:
+        job.log("unfit_bases", newest.schema).seed(newest.where(F.exists(seats, F.isnull)))
+        newest = newest.where(~F.exists(seats, F.isnull))
+    bases = newest.where(F.col("record_value").isNotNull()).select(
+        F.col("record_key").alias("movie_title"),
+        *before_all_records(),
+        F.coalesce("record_value.tickets_sold_total", F.lit(0)).alias("tickets_sold_total"),
+        seats.alias("seats_sold"),
+    )
+    return _start_on_events(job, events, False, _typed_output(topic, schema_id), bases)
 
 
 def start_avro_rollup(
     job: StreamJob,
     frames: DataFrame,
-    schemas: DataFrame,
+    schemas: Registry,
     strict: bool = False,
     schema_id: int = DEFAULT_SUMMARY_SCHEMA_ID,
     topic: str = "",
@@ -81,91 +131,138 @@ def start_avro_rollup(
     """Keep movie summaries from Avro frames and publish each change as a frame keyed by title.
 
     All frames are counted, and unreadable or invalid ones quarantined. With ``strict`` an
-    unreadable frame fails the job. ``schema_id`` goes into the header of the published frames.
-    They go to the output ``summaries``, and from there to ``topic`` if one is given.
+    unreadable frame fails the job. The schemas are read anew for each commit, and a frame that came
+    before its schema counts from the first commit that knows it. ``schema_id`` goes into the header
+    of the published frames. They go to the output ``summaries``, and from there to any ``topic``.
     """
-    judged = judge_frames(frames, schemas)
-    intake = _start_screening(job, judged)
-    sales = fit_records(judged, UNREADABLE if strict else ())
-    # Each seat is encoded once, ahead of the shuffle, and not again with every update of its title.
-    encoded = sales.withColumn("seats", F.array(string_items(F.col("seats"))))
     key = F.col("movie_title").alias("record_key")
-    published = [key, "tickets_sold_total", summary_frame_of_runs(schema_id)]
-    return RollupOutputs(_start_summaries(job, encoded, published, topic=topic), intake)
+    columns = [key, "tickets_sold_total", summary_frame_of_runs(schema_id)]
+    # Each seat is encoded once, ahead of the shuffle, and not again with every update of its title.
+    encoded = F.array(string_items(F.col("seats")))
+    output = _Output(columns, topic, "record_value")
+    return _start_on_frames(job, frames, schemas, strict, output, encoded)
 
 
-def start_warm_rollup(job: StreamJob, summary_log: DataFrame, events: DataFrame) -> RollupOutputs:
-    """Continue the summaries that an earlier deployment published with new typed sell events.
+def start_decoded_rollup(job: StreamJob, frames: DataFrame, schemas: Registry) -> RollupOutputs:
+    """Keep typed movie summaries from Avro frames, through the rollout of new writer schemas.
 
-    The last record of each key in ``summary_log`` is taken in as it is, on the first start only.
+    A frame whose schema is not registered waits in the quarantine with its raw bytes, and takes its
+    place in arrival order once it is. ``recovered_tickets`` says how many tickets have waited.
     """
-    newest = newest_per_key(summary_log, ["record_key"], position())
-    bases = newest.where(F.col("record_value").isNotNull()).select(
-        F.col("record_key").alias("movie_title"),
-        *before_all_records(),
-        F.coalesce("record_value.tickets_sold_total", F.lit(0)).alias("tickets_sold_total"),
-        F.coalesce("record_value.seats_sold", no_seats()).alias("seats_sold"),
-    )
-    intake = _start_screening(job, judge_events(events))
-    return RollupOutputs(_start_summaries(job, valid_sales(events), SUMMARY_COLUMNS, bases), intake)
+    output = _Output([*SUMMARY_COLUMNS, "recovered_tickets"], "", "")
+    return _start_on_frames(job, frames, schemas, False, output, F.col("seats"))
+
+
+def _typed_output(topic: str, schema_id: int) -> _Output:
+    return _Output(SUMMARY_COLUMNS, topic, topic and summary_frame(schema_id))
+
+
+def _start_on_events(
+    job: StreamJob, events: DataFrame, strict: bool, output: _Output, bases: DataFrame | None = None
+) -> RollupOutputs:
+    judged = judge_events(events).withColumn(WAITED, F.lit(False))
+    if output.topic:
+        null_seat = F.when(F.exists("seats", F.isnull), "null_seat")
+        judged = judged.withColumn("reason", F.coalesce("reason", null_seat))
+    screening = _screening(["null_value"] if strict else (), F.col("seats"))
+    entrance = Entrance(job, SUMMARIES, judged, screening)
+    outputs = _start_summaries(job, entrance, output)
+    if bases is not None:
+        entrance.step.seed(bases)
+    job.each_batch("intake", judged, entrance.admit)
+    return outputs
+
+
+def _start_on_frames(
+    job: StreamJob,
+    frames: DataFrame,
+    schemas: Registry,
+    strict: bool,
+    output: _Output,
+    seats: Column,
+) -> RollupOutputs:
+    layout = judge_frames(frames.withColumn(WAITED, F.lit(False)), {})
+    entrance = Entrance(job, SUMMARIES, layout, _screening(UNREADABLE if strict else (), seats))
+    reader = FrameReader(job, schemas, entrance.intake.quarantine)
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        if not entrance.step.has(batch_id):
+            reader.learn_schemas(batch_id)
+        entrance.admit(reader.judge(batch, batch_id), batch_id)
+
+    outputs = _start_summaries(job, entrance, output)
+    job.each_batch("intake", frames, admit)
+    return outputs
 
 
 def _pieces(sales: DataFrame) -> DataFrame:
-    return sales.select(
-        "movie_title",
-        *POSITION,
-        F.col("ticket_count").cast("bigint").alias("tickets_sold_total"),
-        F.col("seats").alias("seats_sold"),
-    )
+    return sales.withColumnsRenamed({"ticket_count": "tickets_sold_total", "seats": "seats_sold"})
 
 
-def _start_screening(job: StreamJob, judged: DataFrame) -> Intake:
-    valid = F.col("reason").isNull()
+def _screening(fatal: Sequence[str], seats: Column) -> Screening:
+    """Counts are of the input as it came, so a frame that has waited is not counted again."""
+    valid, tickets = F.col("reason").isNull(), F.col("ticket_count").cast("bigint")
+    new = ~F.col(WAITED)
     counts = {
-        "input_events": F.count(F.lit(1)),
-        "null_keys": F.count_if(F.col("record_key").isNull()),
+        "input_events": F.count_if(new),
+        "null_keys": F.count_if(new & F.col("record_key").isNull()),
         "null_values": F.count_if(F.col("record_value").isNull()),
-        "valid_events": F.count_if(valid),
-        "valid_tickets": F.sum(F.when(valid, F.col("ticket_count"))),
-        "rejected_events": F.count_if(~valid),
+        "valid_events": F.count_if(new & valid),
+        "valid_tickets": F.sum(F.when(new & valid, tickets)),
+        "rejected_events": F.count_if(new & ~valid),
     }
-    return start_intake(job, judged, ~valid, counts)
+    piece = [
+        "movie_title",
+        *POSITION,
+        tickets.alias("tickets_sold_total"),
+        F.when(new, 0).otherwise(tickets).alias("recovered_tickets"),
+        F.when(valid, seats).alias("seats_sold"),
+    ]
+    return Screening(~valid, fatal, counts, lambda judged: judged.select(*piece, UNFIT))
 
 
-def _start_summaries(
-    job: StreamJob,
-    sales: DataFrame,
-    published: Sequence[Column | str],
-    bases: DataFrame | None = None,
-    topic: str = "",
-) -> KeyedTable:
-    """Start writing the ``published`` columns, key first, of each summary that ``sales`` change.
+def _start_summaries(job: StreamJob, entrance: Entrance, output: _Output) -> RollupOutputs:
+    """Start storing and delivering each summary that the admitted sales change.
 
-    The state is kept per title and block of offsets, not per title. A row of it is bounded, a hit
-    movie spreads over all tasks, and a sale rewrites only its own block. Finished blocks lie in the
-    table ``seat_blocks``, from which the whole lists of the changed titles are joined together.
+    The state is kept per title and block of offsets, not per title. A row of it is bounded and a
+    hit movie spreads over all tasks. A micro-batch fetches the blocks of just its own titles.
     """
-    changed_blocks = SEAT_LISTS.per_block(_pieces(sales), _STATE_BLOCK_BITS)
+    block = ["movie_title", "partition_no", "block"]
+    pieces = entrance.admitted().withColumn("block", block_start(_STATE_BLOCK_BITS))
+    touched = touching_whole_groups(pieces, block[:1], block)
+    touched = touched.withColumn("record_offset", F.coalesce("record_offset", "block"))
+    blocks = _STREAMED_LISTS.per_block(touched, _STATE_BLOCK_BITS)
 
-    def whole_summaries(blocks: DataFrame) -> DataFrame:
-        return SEAT_LISTS.per_key(blocks).select(*published)
+    def whole_summaries(of_titles: DataFrame) -> DataFrame:
+        return _STREAMED_LISTS.per_key(of_titles).select(*output.columns)
 
-    layout = whole_summaries(changed_blocks).schema
+    layout = whole_summaries(blocks).schema
     summaries = job.table(SUMMARIES, layout, layout.names[:1])
-    seat_blocks = job.table(
-        "seat_blocks", changed_blocks.schema, ["movie_title", *POSITION], group=["movie_title"]
-    )
-    if bases is not None:
-        seat_blocks.seed(bases)
-        summaries.seed(seat_blocks.read(SEED_BATCH).select(*published))
+    publish = upsert_and_deliver(summaries, output.topic, [*summaries.key, output.frame])
+    entrance.step.start(blocks, lambda batch, batch_id: publish(whole_summaries(batch), batch_id))
+    return RollupOutputs(summaries, entrance.intake)
+
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        seat_blocks.upsert(batch, batch_id)
-        changed = seat_blocks.changed_groups(batch_id)
-        upsert_and_deliver(summaries, topic, whole_summaries(changed), batch_id)
+def ticket_topic_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest Avro frame per movie that readers of a warm-started rollup's topic receive.
 
-    job.each_batch(SUMMARIES, changed_blocks, publish)
-    return summaries
+    One row per title, read back from the output topic and decoded, with the partition in which
+    senders would place it. A monitor follows the topic as a reader would. Old summaries and events
+    with a null seat, which a frame cannot hold, are set aside.
+    """
+    with StreamJob.one_off(spark, "ticket-delivery") as job:
+        topic = job.path("topic")
+        start_warm_rollup(
+            job,
+            read_table(spark, data_dir, "ticket_summary_log"),
+            stream_table(spark, data_dir, "ticket_events"),
+            topic=topic,
+        )
+    schemas = builtin_schemas(spark)
+    with StreamJob(spark, job.path("monitor")) as monitor:
+        start_frame_monitor(monitor, stream_dump(spark, topic, BINARY_RECORDS), schemas)
+    newest = newest_delivered(read_dump(spark, topic, BINARY_RECORDS))
+    return decode_summaries(newest, schemas).select(*newest.columns, *SUMMARY_COLUMNS[1:])
 
 
 def ticket_rollup_batch(spark: SparkSession, data_dir: str) -> DataFrame:

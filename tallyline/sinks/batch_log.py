@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyline.storage import Location, write_atomically
@@ -24,11 +25,27 @@ class BatchLog:
         self.spark = spark
         self.path = path
         self.schema = StructType([*schema.fields, StructField(BATCH_ID, LongType())])
+        self._last_batch_id: int | None = None
 
     def batch_ids(self) -> list[int]:
         """The ids of the committed batches, ascending."""
         return Location(self.spark, self.path).numbered_entries(f"{BATCH_ID}=")
 
+    def last_batch_id(self) -> int | None:
+        """The highest id so far. The one writer keeps track of it, and lists the folder once."""
+        if self._last_batch_id is None:
+            self._last_batch_id = max(self.batch_ids(), default=None)
+        return self._last_batch_id
+
+    def refuse_going_back(self, batch_id: int) -> None:
+        """Raise if there is a later batch, after which this one would be lost or out of order."""
+        last = self.last_batch_id()
+        if last is not None and last > batch_id:
+            raise ValueError(
+                f"{self.path} holds batch {last}, so it is already past batch {batch_id}. Take a "
+                "higher id, or a new home for a job whose checkpoint was lost or set back."
+            )
+
     def folder(self, batch_id: int) -> str:
         """Where a batch lies once it is committed."""
         return f"{self.path}/{BATCH_ID}={batch_id}"
@@ -50,22 +67,37 @@ class BatchLog:
         if self.has(batch_id):
             rows.write.format("noop").mode("append").save()
         else:
+            self.refuse_going_back(batch_id)
             write_atomically(rows, self.folder(batch_id), partition_by)
+            self._last_batch_id = batch_id
 
     def seed(self, rows: DataFrame) -> None:
         """Commit a job's starting rows on its first start; later starts do not compute them."""
-        if not self.has(SEED_BATCH):
+        if self.last_batch_id() is None:
             self.append(rows, SEED_BATCH)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, each with its ``batch_id``."""
         chosen = self.batch_ids() if batch_ids is None else batch_ids
         if not chosen:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.toNullable())
+            return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self.folder, chosen)).select(*self.schema.names)
 
-    def stream_seed(self) -> DataFrame:
-        """The starting rows as a stream, which brings them all in a query's first micro-batch."""
-        layout = StructType(self.schema.fields[:-1])
-        return self.spark.readStream.schema(layout).parquet(self.folder(SEED_BATCH))
+    def read_previous(self, batch_id: int) -> DataFrame:
+        """The rows of the micro-batch before this one; none ahead of the first."""
+        return self.read([batch_id - 1] if batch_id > 0 or self.has(SEED_BATCH) else [])
+
+
+def fingerprint(rows: DataFrame) -> DataFrame:
+    """One row that tells these rows from others, whatever their order."""
+    values = (part for name in rows.columns for part in (F.isnull(name), name))
+    checksum = F.sum(F.xxhash64(*values).cast("decimal(38,0)"))
+    return rows.agg(F.count(F.lit(1)).alias("row_count"), checksum.alias("checksum"))
+
+
+def require_same_input(stored: DataFrame, given: DataFrame, folder: str) -> None:
+    """Raise unless two fingerprints agree: a batch id may be used again only for a rerun."""
+    if stored.first() != given.first():
+        raise ValueError(f"{folder} was written from other input. Give this a higher batch id.")

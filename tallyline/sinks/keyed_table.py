@@ -59,11 +59,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch of changed rows atomically. Applying the last again changes nothing."""
-        if self.changes.has(batch_id + 1):
-            raise ValueError(
-                f"{self.changes.path} is already past batch {batch_id}. A job whose checkpoint was "
-                "lost or set back needs a new home."
-            )
+        self.changes.refuse_going_back(batch_id)
         self.changes.append(rows.select(*self.columns), batch_id)
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
             self._renew_snapshot(batch_id)
@@ -75,27 +71,22 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, as_of: int) -> DataFrame:
         """The rows, as they stood after batch ``as_of``, of the groups that occur in ``wanted``.
 
-        Only the matches are shuffled if ``wanted`` is small enough for Spark to broadcast.
+        This is for batch jobs, since it scans the changes after the last snapshot. Streams keep
+        their rows in Spark's state store instead, through ``start_merging``.
         """
         return self._current(as_of, wanted.select(*self.group).distinct()).drop(DELETED)
 
-    def changed_groups(self, batch_id: int) -> DataFrame:
-        """All rows, changed or not, of the groups in which the batch changed any."""
-        if self._parts(batch_id) == ([], [batch_id]):
-            return self.read(batch_id)
-        return self.lookup(self.changes.read([batch_id]), batch_id)
-
     def expired_folders(self) -> list[str]:
         """The folders that neither a read of the current rows nor a restart will open again.
 
         They hold only history, and may be archived or removed once no one follows it.
         """
         batches = self.changes.batch_ids()
-        # A restart may replay the last batch, which starts from the table as it was before.
+        # A restart may replay the last batch, which starts from the changes of the one before.
         snapshot, _ = self._parts(max(batches, default=0) - 1)
         if not snapshot:
             return []
-        changes = [number for number in batches if SEED_BATCH < number <= snapshot[0]]
+        changes = [number for number in batches[:-2] if SEED_BATCH < number <= snapshot[0]]
         snapshots = [number for number in self.snapshots.batch_ids() if number < snapshot[0]]
         return [*map(self.changes.folder, changes), *map(self.snapshots.folder, snapshots)]
 

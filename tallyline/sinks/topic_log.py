@@ -1,79 +1,103 @@
 """Publishing keyed records to a partitioned log in Parquet, laid out like any topic dump."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyline.functions.murmur import murmur2
 from tallyline.operators import running
 from tallyline.operators.hot_keys import HotKeys
 from tallyline.schemas import POSITION
-from tallyline.sinks.batch_log import BATCH_ID, BatchLog
+from tallyline.sinks.batch_log import BATCH_ID, BatchLog, fingerprint, require_same_input
 
 DEFAULT_PARTITIONS = 9
 
-_SOURCE_POSITION = {"partition_no": "source_partition_no", "record_offset": "source_offset"}
+SOURCE_POSITION = {"partition_no": "source_partition_no", "record_offset": "source_offset"}
+
+_POSITIONS = "partition_no int, record_offset bigint"
+
+
+def sender_partition(key: Column, partitions: int) -> Column:
+    """The partition in which Kafka's senders place a key, and readers expect it; null for null."""
+    return (murmur2(key.cast("binary")).bitwiseAND(0x7FFFFFFF) % partitions).cast("int")
 
 
 def partition_for(key: Column, partitions: int, spread: Column) -> Column:
     """The partition of a key. Records without one are dealt out by the hash of ``spread``."""
-    number = F.coalesce(F.crc32(key.cast("binary")), F.xxhash64(spread))
-    return F.pmod(number, F.lit(partitions)).cast("int")
+    dealt = F.pmod(F.xxhash64(spread), F.lit(partitions)).cast("int")
+    return F.coalesce(sender_partition(key, partitions), dealt)
 
 
-def publish(
-    records: DataFrame, path: str, batch_id: int = 0, partitions: int = DEFAULT_PARTITIONS
-) -> DataFrame:
-    """Append keyed records to the log at ``path`` as one batch, and return them as written.
+class TopicLog:
+    """A topic in a folder, to which a single writer appends numbered batches.
 
     Each key goes to one partition, where records get consecutive offsets in their source's arrival
     order, after those of earlier batches. The source position is kept as ``source_partition_no``
-    and ``source_offset``. A batch id that the log already holds is not published again; a new one
-    must be higher than all of those.
-
-    The offsets come from a running count in blocks, so the work spreads over the whole cluster
-    however few partitions the log has.
+    and ``source_offset``. The offsets come from a running count in blocks, so the work spreads over
+    the whole cluster however few partitions the log has.
     """
-    target = partition_for(F.col("record_key"), partitions, F.struct(*POSITION))
-    numbered = running.up_to_each_row(
-        records.withColumn("target", target),
-        ["target"],
-        {"place": running.count()},
-        HotKeys.every_key(),
-    )
-    placed = numbered.withColumnsRenamed(_SOURCE_POSITION).withColumnsRenamed(
-        {"target": "partition_no", "place": "record_offset"}
-    )
-
-    log = BatchLog(records.sparkSession, path, placed.schema)
-    if not log.has(batch_id):
-        reached = _last_offsets_before(log, batch_id)
-        last_offsets = F.array(*(F.lit(reached.get(number, -1)) for number in range(partitions)))
-        offset = F.col("record_offset") + last_offsets[F.col("partition_no")]
-        batch = placed.withColumn("record_offset", offset).sortWithinPartitions(*POSITION)
-        log.append(batch, batch_id, partition_by=["partition_no"])
-    return log.read([batch_id]).drop(BATCH_ID)
 
+    def __init__(self, spark: SparkSession, path: str, partitions: int = DEFAULT_PARTITIONS):
+        self._partitions = partitions
+        self._positions = BatchLog(spark, path, StructType.fromDDL(_POSITIONS))
+        self._notes = BatchLog(spark, f"{path}/_last_offsets", StructType.fromDDL(_POSITIONS))
+
+    def append(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Publish keyed records as one batch, and return them as written.
+
+        The same records under the same id are not published again. Other records under a used id
+        are an error, and so is a new id below a used one.
+        """
+        target = partition_for(F.col("record_key"), self._partitions, F.struct(*POSITION))
+        numbered = running.up_to_each_row(
+            records.withColumn("target", target),
+            ["target"],
+            {"place": running.count()},
+            HotKeys.every_key(),
+        )
+        placed = numbered.withColumnsRenamed(SOURCE_POSITION).withColumnsRenamed(
+            {"target": "partition_no", "place": "record_offset"}
+        )
+
+        log = self._positions
+        is_rerun = log.has(batch_id)
+        if not is_rerun:
+            log.refuse_going_back(batch_id)
+            reached = self._last_offsets()
+            last = F.array(*(F.lit(reached.get(number, -1)) for number in range(self._partitions)))
+            offset = F.col("record_offset") + last[F.col("partition_no")]
+            batch = placed.withColumn("record_offset", offset).sortWithinPartitions(*POSITION)
+            log.append(batch, batch_id, partition_by=["partition_no"])
+        written = BatchLog(log.spark, log.path, placed.schema).read([batch_id]).drop(BATCH_ID)
+        if is_rerun:
+            content = (*POSITION, "record_key", "record_value")
+            stored, given = at_source_positions(written).select(*content), records.select(*content)
+            require_same_input(fingerprint(stored), fingerprint(given), log.folder(batch_id))
+        return written
+
+    def _last_offsets(self) -> dict[int, int]:
+        """The last offset of each partition.
+
+        The answer is noted beside the log, so the next batch reads one note and one batch, not all.
+        """
+        previous, noted = self._positions.last_batch_id(), self._notes.last_batch_id()
+        if previous is None:
+            return {}
+        known = self._notes.read([] if noted is None else [noted])
+        positions = known.unionByName(self._positions.read([previous]))
+        last = positions.groupBy("partition_no").agg(F.max("record_offset").alias("record_offset"))
+        self._notes.append(last, previous)
+        return dict(self._notes.read([previous]).select(*POSITION).collect())
 
-def at_source_positions(published: DataFrame) -> DataFrame:
-    """Published records, identified by the records that they were made from."""
-    names = {source: own for own, source in _SOURCE_POSITION.items()}
-    return published.drop(*POSITION).withColumnsRenamed(names)
 
+def publish(
+    records: DataFrame, path: str, batch_id: int = 0, partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
+    """Append one batch of keyed records to the :class:`TopicLog` at ``path``."""
+    return TopicLog(records.sparkSession, path, partitions).append(records, batch_id)
 
-def _last_offsets_before(log: BatchLog, batch_id: int) -> dict[int, int]:
-    """The last offset of each of the log's partitions, ahead of a new batch.
 
-    The answer is noted beside the log, so the next batch reads one note and one batch, not all.
-    """
-    previous = max(log.batch_ids(), default=None)
-    if previous is None:
-        return {}
-    if previous > batch_id:
-        raise ValueError(f"{log.path} holds batch {previous}, so {batch_id} cannot be appended.")
-    layout = StructType.fromDDL("partition_no int, record_offset bigint")
-    notes = BatchLog(log.spark, f"{log.path}/_last_offsets", layout)
-    known = notes.read(notes.batch_ids()[-1:]).select(*POSITION)
-    positions = known.unionByName(log.read([previous]).select(*POSITION))
-    last = positions.groupBy("partition_no").agg(F.max("record_offset").alias("record_offset"))
-    notes.append(last, previous)
-    return dict(notes.read([previous]).select(*POSITION).collect())
+def at_source_positions(published: DataFrame) -> DataFrame:
+    """Published records, identified by the records that they were made from."""
+    names = {source: own for own, source in SOURCE_POSITION.items()}
+    return published.drop(*POSITION).withColumnsRenamed(names)

@@ -1,7 +1,8 @@
 """Live topics on a Kafka cluster. Needs Spark's ``spark-sql-kafka-0-10`` package."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ CONNECTOR = "kafka"
 DEFAULT_RECORDS_PER_BATCH = 50_000_000
 
 _VALUE_TYPES = {TEXT_RECORDS: "string", BINARY_RECORDS: "binary"}
+# How the connector's startingOffsets name a partition's earliest record.
+_EARLIEST = -2
 
 
 def is_kafka_address(address: str) -> bool:
@@ -43,6 +46,15 @@ class KafkaTopic:
             raise ValueError(f"Expected {SCHEME}host:port/topic, got {place!r}.")
         return cls(servers, name, dict(parse_qsl(options)))
 
+    def starting_at(self, positions: Mapping[int, int], partitions: int) -> "KafkaTopic":
+        """This topic, read from the given offsets, and from the earliest in other partitions.
+
+        The connector wants every partition named, and fails if ``partitions`` is not their number.
+        """
+        numbers = range(max(partitions, max(positions, default=0) + 1))
+        offsets = {self.name: {number: positions.get(number, _EARLIEST) for number in numbers}}
+        return replace(self, options={**self.options, "startingOffsets": json.dumps(offsets)})
+
     def read_options(self, tasks: int = 1) -> dict[str, str]:
         """Start at the earliest record, and leave out records of aborted transactions.
 

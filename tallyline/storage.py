@@ -47,6 +47,14 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self._path} to {target._path}.")
 
+    def set_time(self, epoch_seconds: int) -> None:
+        """Set when the file was last changed, by which Spark orders the files of a stream."""
+        self._files.setTimes(self._path, 1000 * epoch_seconds, -1)
+
+    def discard(self) -> None:
+        """Remove a scratch folder that this run has made."""
+        self._files.delete(self._path, True)
+
     def discard_at_exit(self) -> None:
         """Have a scratch folder of this run removed when the application ends."""
         self._files.deleteOnExit(self._path)

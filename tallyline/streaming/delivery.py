@@ -1,32 +1,53 @@
 """Handing a rollup's committed updates to the readers of its output topic."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.ranking import newest_per_key
+from tallyline.schemas import position
 from tallyline.sinks.kafka import send
 from tallyline.sinks.keyed_table import KeyedTable
-from tallyline.sinks.topic_log import publish
+from tallyline.sinks.topic_log import TopicLog
 from tallyline.sources.kafka import KafkaTopic, is_kafka_address
 
+_MESSAGE = ("record_key", "record_value")
+
 # Updates have no source position, so their keys are hashed onto this many offsets: 1,024 blocks.
 _SOURCE_OFFSETS = 2**26
 
 
-def upsert_and_deliver(table: KeyedTable, topic: str, changes: DataFrame, batch_id: int) -> None:
-    """Commit a micro-batch to ``table`` and then, if there is a ``topic``, deliver it there.
+def upsert_and_deliver(
+    table: KeyedTable, topic: str, message: Sequence[Column | str] = _MESSAGE
+) -> Callable[[DataFrame, int], None]:
+    """What commits a micro-batch to ``table`` and then, if there is a ``topic``, delivers it there.
 
-    Only what the table has committed is delivered, so readers never see an update that a crash
-    could take back. A folder takes each batch exactly once. A ``kafka://`` topic may take the last
-    batch again after a crash, which leaves the newest value per key the same.
+    ``message`` makes a key and a value of a row of the table. Only what the table has committed is
+    delivered, so readers never see an update that a crash could take back. A folder takes each
+    batch exactly once. A ``kafka://`` topic may take the last batch again after a crash, which
+    leaves the newest value per key the same.
     """
-    table.upsert(changes, batch_id)
     if not topic:
-        return
-    updates = table.changes.read([batch_id]).select("record_key", "record_value")
-    if is_kafka_address(topic):
-        send(updates, KafkaTopic.parse(topic))
-    else:
-        publish(_in_any_order(updates), topic, batch_id)
+        return table.upsert
+    folder = None if is_kafka_address(topic) else TopicLog(table.spark, topic)
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        table.upsert(changes, batch_id)
+        updates = table.changes.read([batch_id]).select(*message).toDF(*_MESSAGE)
+        if folder:
+            folder.append(_in_any_order(updates), batch_id)
+        else:
+            send(updates, KafkaTopic.parse(topic))
+
+    return handle
+
+
+def newest_delivered(topic: DataFrame) -> DataFrame:
+    """What a reader of a topic ends with: each key's ``output_partition`` and last value."""
+    newest = newest_per_key(topic, ["record_key"], position())
+    partition = F.col("partition_no").alias("output_partition")
+    return newest.select("record_key", partition, "record_value")
 
 
 def _in_any_order(updates: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """What happens to records on their way into a rollup: counting and quarantine."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyline.operators.screening import QUARANTINE_COLUMNS
+from tallyline.operators.screening import QUARANTINE_COLUMNS, UNFIT, with_unfit
+from tallyline.session import side_by_side
 from tallyline.sinks.batch_log import BATCH_ID, BatchLog
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.streaming.job import StreamJob
+from tallyline.streaming.stateful import StatefulStep
 
 _logger = logging.getLogger(__name__)
 
@@ -37,30 +39,59 @@ class RollupOutputs:
     intake: Intake
 
 
-def start_intake(
-    job: StreamJob, judged: DataFrame, set_aside: Column, counts: Mapping[str, Column]
-) -> Intake:
-    """Start counting a stream and quarantining the records for which ``set_aside`` holds.
+@dataclass(frozen=True)
+class Screening:
+    """How a rollup treats *judged* records: the raw ones, with a ``reason`` if they are unfit.
+
+    Attributes:
+        set_aside: Which records go to the quarantine.
+        fatal: The reasons that fail the job instead.
+        counts: Aggregates over all records, by name.
+        prepare: Makes the rows that the rollup's state takes, and carries ``unfit`` along.
+    """
+
+    set_aside: Column
+    fatal: Sequence[str]
+    counts: Mapping[str, Column]
+    prepare: Callable[[DataFrame], DataFrame]
+
+    def apply(self, judged: DataFrame) -> DataFrame:
+        """The prepared rows, of which those with a value in ``unfit`` are for the quarantine."""
+        return self.prepare(with_unfit(judged, self.set_aside, self.fatal))
+
 
-    ``judged`` has the raw records and a ``reason`` for those that are unfit. The aggregates in
-    ``counts`` see every record and are observed while the quarantine is written, in the same pass.
-    They are stored by batch id, so unlike progress events they stay exact across a crash. This is
-    a query of its own, because rejected rows cannot pass through the rollup's aggregate.
+class Entrance:
+    """Decodes each micro-batch once for a rollup's state, its quarantine and its counts.
+
+    All three follow from one write, so a batch that fails leaves no trace in any of them. Counts
+    are stored by batch id, so unlike progress events they stay exact across a crash.
     """
-    intake = Intake(
-        job.log("quarantine", judged.select(*QUARANTINE_COLUMNS).schema),
-        job.log("input_counts", StructType([StructField(name, LongType()) for name in counts])),
-    )
-    metrics = [column.alias(name) for name, column in counts.items()]
 
-    def screen(batch: DataFrame, batch_id: int) -> None:
+    def __init__(self, job: StreamJob, name: str, judged: DataFrame, screening: Screening):
+        self._job, self._screening = job, screening
+        counts = StructType([StructField(count, LongType()) for count in screening.counts])
+        quarantine = job.log("quarantine", judged.select(*QUARANTINE_COLUMNS).schema)
+        self.intake = Intake(quarantine, job.log("input_counts", counts))
+        self.step = StatefulStep(job, name, screening.apply(judged).schema)
+
+    def admitted(self) -> DataFrame:
+        """The stream of prepared rows that are not set aside."""
+        return self.step.stream().where(F.col(UNFIT).isNull()).drop(UNFIT)
+
+    def admit(self, judged: DataFrame, batch_id: int) -> None:
+        """Pass on one micro-batch, and return when all its effects are committed."""
         seen = Observation()
-        rejected = batch.observe(seen, *metrics).where(set_aside)
-        intake.quarantine.append(rejected.select(*QUARANTINE_COLUMNS), batch_id)
+        metrics = (column.alias(name) for name, column in self._screening.counts.items())
+        self.step.put(self._screening.apply(judged.observe(seen, *metrics)), batch_id)
+
+        unfit = self.step.read(batch_id).where(F.col(UNFIT).isNotNull()).select(f"{UNFIT}.*")
         found = {name: value or 0 for name, value in seen.get.items()}
         row = [F.lit(value).cast("bigint").alias(name) for name, value in found.items()]
-        intake.counts.append(job.spark.range(1, numPartitions=1).select(*row), batch_id)
-        _logger.info("Input of %s, batch %d: %s", job.home, batch_id, found)
-
-    job.each_batch("intake", judged, screen)
-    return intake
+        counts = self._job.spark.range(1, numPartitions=1).select(*row)
+        side_by_side(
+            self._job.spark,
+            lambda: self.intake.quarantine.append(unfit, batch_id),
+            lambda: self.intake.counts.append(counts, batch_id),
+        )
+        self.step.wait()
+        _logger.info("Input of %s, batch %d: %s", self._job.home, batch_id, found)

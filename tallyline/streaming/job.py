@@ -6,7 +6,6 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,7 +14,6 @@ from pyspark.sql.types import StructType
 from tallyline.session import default_settings, new_run_folder, temporary_settings
 from tallyline.sinks.batch_log import BatchLog
 from tallyline.sinks.keyed_table import DEFAULT_SNAPSHOT_EVERY, KeyedTable
-from tallyline.streaming.delivery import upsert_and_deliver
 
 COUNT_STATE_ROWS_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
@@ -62,7 +60,8 @@ class StreamJob:
     Attributes:
         snapshot_every: How many batches pass between the snapshots of a keyed output.
         settings: Spark settings that this job's queries need, whatever the session says.
-        queries: The queries started so far.
+        queries: The queries started so far that read the job's input.
+        followers: The queries that those feed. They keep no pace of their own, and end with them.
         watchers: Called over and over while the job waits, and once more at its end.
         stop_requested: Set this from any thread to end the job cleanly.
     """
@@ -73,6 +72,7 @@ class StreamJob:
     snapshot_every: int = DEFAULT_SNAPSHOT_EVERY
     settings: Mapping[str, str] = field(default_factory=dict)
     queries: list[StreamingQuery] = field(default_factory=list)
+    followers: list[StreamingQuery] = field(default_factory=list)
     watchers: list[Callable[[], None]] = field(default_factory=list)
     stop_requested: threading.Event = field(default_factory=threading.Event)
 
@@ -113,15 +113,10 @@ class StreamJob:
         self._start(name, writer.partitionBy(*partition_by))
         return AppendedTable(self.spark, self.path(name), rows.schema)
 
-    def upsert(
-        self, name: str, changes: DataFrame, key: Sequence[str], topic: str = ""
-    ) -> KeyedTable:
-        """Start writing the changed rows of a streaming aggregate to the named output.
-
-        If they are keyed records, each committed batch can also be delivered to a ``topic``.
-        """
+    def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> KeyedTable:
+        """Start writing the changed rows of a streaming aggregate to the named output."""
         table = self.table(name, changes.schema, key)
-        self.each_batch(name, changes, partial(upsert_and_deliver, table, topic))
+        self.each_batch(name, changes, table.upsert)
         return table
 
     def each_batch(
@@ -130,6 +125,19 @@ class StreamJob:
         """Start passing micro-batches to ``handle``, which may see its last batch again."""
         self._start(name, changes.writeStream.outputMode("update").foreachBatch(handle))
 
+    def follow(
+        self, name: str, changes: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Like :meth:`each_batch`, for a stream that another query of this job feeds."""
+        writer = changes.writeStream.outputMode("update").foreachBatch(handle)
+        self.followers.append(self._launch(name, writer))
+        return self.followers[-1]
+
+    def catch_up(self) -> None:
+        """Block until the running queries have committed all input that is there now."""
+        for query in self.queries:
+            query.processAllAvailable()
+
     def wait(self) -> None:
         """Block until all queries have ended or a stop is requested, calling the watchers."""
         while not self.stop_requested.is_set():
@@ -161,19 +169,21 @@ class StreamJob:
             if error_type is None:
                 self.wait()
         finally:
-            for query in self.queries:
+            for query in self.queries + self.followers:
                 query.stop()
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.queryName(self.path(name)).trigger(**trigger)
+        self.queries.append(self._launch(name, writer.trigger(**trigger)))
+
+    def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         # A query copies the session's settings as it starts, so only one may be starting at a time.
         with (
             _STARTING,
             default_settings(self.spark, STREAM_DEFAULTS),
             temporary_settings(self.spark, self.settings),
         ):
-            self.queries.append(writer.start(checkpointLocation=self.checkpoint(name)))
+            return writer.start(queryName=self.path(name), checkpointLocation=self.checkpoint(name))
 
     def _call_watchers(self) -> None:
         for watcher in self.watchers:

@@ -1,69 +1,96 @@
 """Stateful steps that Spark's streaming aggregates cannot express."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyline.operators.fold import KeyedFold
 from tallyline.schemas import POSITION
-from tallyline.sinks.keyed_table import KeyedTable
+from tallyline.sinks.batch_log import BATCH_ID
+from tallyline.sinks.keyed_table import DELETED, KeyedTable
 from tallyline.streaming.job import StreamJob
+from tallyline.streaming.stateful import StatefulStep, touching_whole_groups
 
 _WENT_BACK = "Partition %d was folded up to offset %d, but then delivered offset %d"
 
 
-def merge_batch(
+def start_merging(
+    job: StreamJob,
+    name: str,
     table: KeyedTable,
-    batch: DataFrame,
-    batch_id: int,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    rows: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame, DataFrame, int], DataFrame],
 ) -> None:
-    """Upsert ``combine(stored, batch)``, where ``stored`` are the groups that the batch touches.
+    """For each micro-batch of ``rows``, upsert ``combine(stored, prepare(batch), batch_id)``.
 
-    The stored rows are read as they were before this batch, so a replay computes the same result.
-    The batch is cached and counted first: it is then computed once, and Spark knows whether its
-    keys are small enough to broadcast, which saves shuffling the table.
+    ``stored`` are the table's rows, as they were before this batch, of the groups that the prepared
+    batch touches. They come from Spark's state store, which each batch first brings up to date with
+    the changes of the one before. So a batch costs what it touches, whatever the table's size.
     """
-    batch = batch.persist()
-    try:
-        batch.count()
-        stored = table.lookup(batch, as_of=batch_id - 1)
-        table.upsert(combine(stored, batch), batch_id)
-    finally:
-        batch.unpersist()
+    layout = StructType().add("_new", prepare(rows).schema).add("_old", table.changes.schema)
+    step = StatefulStep(job, f"{name}_state", layout)
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        new = prepare(batch).select(F.struct("*").alias("_new"))
+        old = table.changes.read_previous(batch_id).select(F.struct("*").alias("_old"))
+        step.put(new.unionByName(old, allowMissingColumns=True), batch_id)
+        step.wait()
+
+    def merge(recalled: DataFrame, batch_id: int) -> None:
+        new = step.read(batch_id).where(F.col("_new").isNotNull()).select("_new.*")
+        # Spark must update its state exactly once, however often ``combine`` uses these rows.
+        recalled.persist().count()
+        try:
+            stored = recalled.join(new.select(*table.group).distinct(), table.group, "left_semi")
+            stored = stored.select(*table.columns).drop(DELETED)
+            table.upsert(combine(stored, new, batch_id), batch_id)
+        finally:
+            recalled.unpersist()
+
+    step.start(_newest_rows(step.stream(), table), merge)
+    job.each_batch(name, rows, hand_over)
 
 
 def start_fold(job: StreamJob, name: str, fold: KeyedFold, records: DataFrame) -> KeyedTable:
     """Start a caller's fold over a stream that delivers each partition in offset order.
 
-    Each changed key's whole state goes to the named output, from which the next micro-batch
-    continues. Steps cannot be undone, so a micro-batch that goes back behind one fails the job.
+    Each changed key's whole state goes to the named output. Steps cannot be undone, so a
+    micro-batch that repeats a record, or goes back behind one, fails the job.
 
     A key that lies in several partitions is folded in the order of delivery; make the partition
     part of the key for a result that does not depend on it. What the fold observes shows in the
     query's progress, under ``name``.
     """
     table = job.table(name, fold.result_schema(records), list(fold.key))
-    reached = job.table(f"{name}_positions", records.select(*POSITION).schema, ["partition_no"])
+    reached = job.log(f"{name}_positions", records.select(*POSITION).schema)
 
-    def advance(batch_id: int, stored: DataFrame, steps: DataFrame) -> DataFrame:
-        reached.upsert(_move_on(reached.read(batch_id - 1), fold.positions(steps)), batch_id)
+    def advance(stored: DataFrame, steps: DataFrame, batch_id: int) -> DataFrame:
+        reached.append(_move_on(reached.read_previous(batch_id), fold.spans(steps)), batch_id)
         return fold.advance(steps, stored)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, fold.steps(batch), batch_id, partial(advance, batch_id))
-
-    job.each_batch(name, fold.admit(records, observation=name), apply)
+    start_merging(job, name, table, fold.admit(records, observation=name), fold.steps, advance)
     return table
 
 
-def _move_on(reached: DataFrame, positions: DataFrame) -> DataFrame:
-    """The last of the new ``positions`` in each partition; an error if any is not new."""
-    spans = positions.groupBy("partition_no").agg(
-        F.min("record_offset").alias("first"), F.max("record_offset").alias("last")
+def _newest_rows(handed_over: DataFrame, table: KeyedTable) -> DataFrame:
+    """The current rows of every group that a batch has changed or asks for."""
+    group = [F.coalesce(f"_old.{name}", f"_new.{name}").alias(name) for name in table.group]
+    members = [f"_old.{name}" for name in table.key if name not in table.group]
+    touched = touching_whole_groups(
+        handed_over.select(*group, *members, "_old"), table.group, table.key
     )
-    failure = F.raise_error(F.format_string(_WENT_BACK, *POSITION, "first"))
-    last = F.when(F.col("first") <= F.col("record_offset"), failure).otherwise(F.col("last"))
-    return spans.join(reached, "partition_no", "left").withColumn("record_offset", last)
+    newest = touched.groupBy(*table.key).agg(F.max_by("_old", f"_old.{BATCH_ID}").alias("_old"))
+    current = newest.where(F.col("_old").isNotNull()).select("_old.*")
+    return current.where(~F.col(DELETED)) if DELETED in table.columns else current
+
+
+def _move_on(reached: DataFrame, spans: DataFrame) -> DataFrame:
+    """The last offset of each partition after some new ``spans``; an error if any is not new."""
+    ends = spans.unionByName(reached, allowMissingColumns=True).groupBy("partition_no")
+    first, last, before = F.min("first_offset"), F.max("last_offset"), F.max("record_offset")
+    failure = F.raise_error(F.format_string(_WENT_BACK, "partition_no", before, first))
+    offset = F.when(first <= before, failure).otherwise(F.coalesce(last, before))
+    return ends.agg(offset.alias("record_offset"))

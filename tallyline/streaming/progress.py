@@ -1,16 +1,22 @@
 """A durable record of the progress reports of a job's queries."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline.schemas import ENVELOPE
+from tallyline.sources.files import read_dump
 from tallyline.storage import Location
 from tallyline.streaming.job import StreamJob
 
 _FOLDER = "progress"
 
-# The parts of Spark's progress report that are read back.
+# The parts of Spark's progress report that are read back, and the size of its input folder.
 _REPORT = """
+    recordsInFolder bigint,
     name string,
     batchId bigint,
     timestamp string,
@@ -34,7 +40,8 @@ def measured(records: DataFrame) -> DataFrame:
 def read_progress(spark: SparkSession, home: str) -> DataFrame:
     """Show the recorded commits of the job that lives in ``home``, the newest first.
 
-    Times are in UTC. ``offsets_behind`` is known for Kafka topics only.
+    Times are in UTC. ``offsets_behind`` is known for Kafka topics, and ``backlog_records`` for
+    folders that the job was told to measure.
     """
     reports = spark.read.schema(_REPORT).json(f"{home}/{_FOLDER}")
     millis = F.col("durationMs.triggerExecution")
@@ -42,6 +49,8 @@ def read_progress(spark: SparkSession, home: str) -> DataFrame:
     seen = F.col("observedMetrics.input")
     behind = F.col("sources.metrics.maxOffsetsBehindLatest").cast("array<bigint>")
 
+    read_so_far = F.sum(seen["records"]).over(Window.partitionBy("name").orderBy("batchId"))
+
     def state_sum(metric: str) -> Column:
         start = F.lit(0).cast("bigint")
         return F.aggregate(f"stateOperators.{metric}", start, lambda total, one: total + one)
@@ -54,6 +63,7 @@ def read_progress(spark: SparkSession, home: str) -> DataFrame:
         seen["records"].alias("input_records"),
         seen["newest_record_time"].cast("timestamp_ntz").alias("newest_record_time"),
         F.array_max(behind).alias("offsets_behind"),
+        (F.col("recordsInFolder") - read_so_far).alias("backlog_records"),
         state_sum("numRowsTotal").alias("state_rows"),
         state_sum("numRowsUpdated").alias("state_rows_updated"),
         state_sum("memoryUsedBytes").alias("state_bytes"),
@@ -63,11 +73,13 @@ def read_progress(spark: SparkSession, home: str) -> DataFrame:
 class ProgressLog:
     """Appends the report of every commit to ``progress`` in the job's home, while the job waits.
 
-    Spark reports after it commits, so a crash in between loses that one report.
+    Spark reports after it commits, so a crash in between loses that one report. ``folders`` names
+    the input folders of queries. A report counts their records, from the files' footers.
     """
 
-    def __init__(self, job: StreamJob):
+    def __init__(self, job: StreamJob, folders: Mapping[str, str]):
         self._job = job
+        self._folders = {job.path(name): folder for name, folder in folders.items()}
         self._path = job.path(_FOLDER)
         self._recorded: dict[str, int] = {}
         Location(job.spark, self._path).make_folder()
@@ -78,7 +90,8 @@ class ProgressLog:
         return read_progress(self._job.spark, self._job.home)
 
     def _record(self) -> None:
-        reports = [report for query in self._job.queries for report in self._new_reports(query)]
+        queries = self._job.queries + self._job.followers
+        reports = [report for query in queries for report in self._new_reports(query)]
         if reports:
             lines = self._job.spark.range(1, numPartitions=1).select(F.explode(F.lit(reports)))
             lines.write.mode("append").text(self._path)
@@ -94,6 +107,9 @@ class ProgressLog:
             for report in query.recentProgress
             if report.batchId > recorded and "addBatch" in report.durationMs
         ]
-        if commits:
-            self._recorded[query.name] = commits[-1].batchId
-        return [report.json for report in commits]
+        if not commits:
+            return []
+        self._recorded[query.name] = commits[-1].batchId
+        folder = self._folders.get(query.name)
+        size = read_dump(self._job.spark, folder, ENVELOPE).count() if folder else None
+        return [json.dumps({**json.loads(each.json), "recordsInFolder": size}) for each in commits]

@@ -3,6 +3,7 @@
 import inspect
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.plans.catalog import ready_made_queries
 from tallyline.sinks.batch_log import BATCH_ID
@@ -40,11 +41,16 @@ def list_expired(spark: SparkSession, table: str) -> None:
         print(folder)
 
 
-def start_tail(job: StreamJob, folder: str, rows: int = 100) -> None:
-    """Follow an output folder from its beginning, printing up to ``rows`` of each new batch."""
-    layout = job.spark.read.parquet(folder).schema
-    stream = job.spark.readStream.schema(layout).parquet(folder)
-    job.each_batch("tail", stream, lambda batch, _: batch.show(rows, truncate=False))
+def start_tail(job: StreamJob, folder: str) -> None:
+    """Follow an output folder from its beginning, printing every row as a line of JSON."""
+
+    def print_all(batch: DataFrame, _: int) -> None:
+        for (line,) in batch.toLocalIterator():
+            print(line)
+
+    stream = job.spark.readStream.schema(job.spark.read.parquet(folder).schema).parquet(folder)
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    job.each_batch("tail", stream.select(F.to_json(F.struct("*"), options)), print_all)
 
 
 def _as_keyed_table(spark: SparkSession, path: str, key: list[str]) -> KeyedTable | None:

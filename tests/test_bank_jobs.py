@@ -7,8 +7,19 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.plans.bank import balances, handover, merging, producers, streams, windows
+from tallyline.plans.bank import (
+    balances,
+    book,
+    handover,
+    history,
+    merging,
+    producers,
+    streams,
+    windows,
+)
 from tallyline.schemas import ARCHIVED_TRANSACTIONS, CONSUMER_COMMITS, TEXT_RECORDS
+from tallyline.sources.files import read_table, table_path
+from tallyline.sources.ordered import stream_table_in_order
 from tallyline.streaming.job import StreamJob
 from tests import by_hand
 from tests.support import SENT_AT, Feed, assert_same_rows, frame, in_sequence, record, transaction
@@ -22,6 +33,11 @@ def paid(clock: str, amount=1) -> tuple:
     return ("Ann", transaction("Ann", amount, f"2024-06-01T{clock}"))
 
 
+def summary(total, count: int = 1) -> str:
+    latest = '"latestTransactionDateTime":"2024-06-01T23:00"'
+    return f'{{"clientName":"old","totalAmount":{total},"transactionCount":{count},{latest}}}'
+
+
 def run(spark, folder, start, *batches):
     feed = Feed(spark, folder / "in", TEXT_RECORDS)
     for rows in batches:
@@ -93,6 +109,22 @@ def test_balances_refuse_a_partition_that_goes_back(spark, tmp_path):
     assert_same_rows(stored.select("partition_no", "applied_count"), [(3, 1), (4, 1)])
 
 
+def test_balances_refuse_a_repeat_inside_a_merged_run(spark, tmp_path):
+    credits = in_sequence(*[paid("10:00", 10)] * 10)
+    with pytest.raises(Exception, match="folded up to offset 9, but .* offset 5"):
+        run(spark, tmp_path, balances.start_balances, credits, credits[5:])
+
+
+def test_a_dump_of_unordered_files_is_folded_in_several_commits(spark, sample_dir, tmp_path):
+    scattered = read_table(spark, sample_dir, "bank_records").repartition(20)
+    scattered.write.parquet(table_path(tmp_path, "bank_records"))
+    with StreamJob(spark, f"{tmp_path}/job") as job:
+        records = stream_table_in_order(spark, str(tmp_path), "bank_records", 2, 2500)
+        table = balances.start_balances(job, records)
+    assert len(table.changes.batch_ids()) >= 3
+    assert_same_rows(table.read(), by_hand.balances(by_hand.table_rows(sample_dir, "bank_records")))
+
+
 def test_a_solvent_hot_key_takes_few_steps(spark):
     offset = F.col("id")
     transactions = spark.range(200_000).select(
@@ -150,12 +182,9 @@ def test_commits_matter_on_the_first_start_only(spark, tmp_path):
 
 
 def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
-    summary = (
-        '{"clientName":"old","totalAmount":10,"transactionCount":3,'
-        '"latestTransactionDateTime":"2024-06-01T23:00"}'
-    )
+    base = summary(10, 3)
     # The cut-off summary is made up for the test.
-    log = in_sequence(("Ann", summary), ("Ann", summary[:9]), ("Bob", summary), ("Cy", summary))
+    log = in_sequence(("Ann", base), ("Ann", base[:9]), ("Bob", base), ("Cy", base))
     log.append(record(9, "Cy", None))
     batch = in_sequence(*[(key, None, Decimal(1), SENT_AT) for key in ("Ann", "Cy", None)])
 
@@ -172,7 +201,40 @@ def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
     assert_same_rows(merge(0), expected)
     assert spark.read.parquet(f"{tmp_path}/malformed_summaries").count() == 1
     assert spark.read.parquet(f"{tmp_path}/unusable_transactions").count() == 1
-    assert_same_rows(merge(1).select("total_amount"), [(12,), (10,), (2,)])
+    assert_same_rows(merge(5).select("total_amount"), [(12,), (10,), (2,)])
+    assert_same_rows(merge(0).select("total_amount"), [(12,), (10,), (2,)])
+    with pytest.raises(ValueError, match="already past batch 3"):
+        merge(3)
+    batch.pop()
+    with pytest.raises(ValueError, match="other input"):
+        merge(5)
+
+
+def test_a_switch_over_lists_the_keys_whose_last_summary_is_broken(spark, tmp_path):
+    # The cut-off summaries are made up for the test.
+    log = in_sequence(("Ann", summary(10)), ("Ann", "{"), ("Bob", "{"), ("Bob", summary(5)))
+    old = frame(spark, log, TEXT_RECORDS), frame(spark, [], CONSUMER_COMMITS)
+    run(spark, tmp_path, lambda job, live: handover.start_switched_rollup(job, *old, live))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/job/broken_bases").drop("batch_id"), log[1:2])
+
+
+def test_book_totals_take_back_what_is_replaced_or_deleted(spark, tmp_path):
+    wide = "123456789012345678.00000000000000000001"
+    first = in_sequence(("Ann", summary(wide)), ("Bob", summary(-5, 2)), ("Cy", summary(7)))
+    second = [record(8, "Ann", summary(0, 4)), record(9, "Bob", None), first[2]]
+    late = [record(5, "Bob", summary(-99)), record(6, "Ann", summary(99))]
+    totals = run(spark, tmp_path, book.start_book_totals, first, second, late)
+    expected = [("overdrawn", 0, 0, 0), ("zero", 1, 0, 4), ("in_credit", 1, 7, 1)]
+    assert_same_rows(totals.read([1]).drop("batch_id"), expected)
+    assert_same_rows(book.current_totals(totals), expected)
+
+
+def test_a_split_key_keeps_the_name_that_arrived_last(spark, tmp_path):
+    names = [(0, "new", 1), (0, "old", 0), (1, None, 1), (1, "older", 0)]
+    batches = [[record(at, "K", transaction(name, 1), partition=p)] for at, name, p in names]
+    updates = run(spark, tmp_path, history.start_changelog, *batches).read()
+    published = updates.select("transaction_count", "client_name")
+    assert_same_rows(published, [(1, "new"), (2, "new"), (3, None), (4, None)])
 
 
 def test_a_generated_load_is_accepted_whole_by_the_rollup(spark, sample_dir):

@@ -155,6 +155,9 @@ def test_a_strict_rollup_stops_at_a_malformed_record(spark, tmp_path, start, off
     assert spark.streams.active == []
     state = rollup.read_saved_state(spark, str(tmp_path / "job"))
     assert_same_rows(state, [("Ann", "Ann", 1, 1, at(10))])
+    assert spark.read.parquet(f"{tmp_path}/job/quarantine").count() == 0
+    counts = spark.read.parquet(f"{tmp_path}/job/input_counts")
+    assert_same_rows(counts.select("batch_id", "accepted_records"), [(0, 1)])
 
 
 def test_the_rollup_resumes_after_its_state_was_read(spark, tmp_path):
@@ -170,6 +173,15 @@ def test_reading_the_state_of_an_unknown_rollup_is_an_error(spark, tmp_path):
         rollup.read_saved_state(spark, str(tmp_path))
 
 
+def test_the_state_of_another_job_is_not_misread(spark, tmp_path):
+    def start_counting(job, records):
+        job.upsert(rollup.SUMMARIES, records.groupBy("record_key").count(), ["record_key"])
+
+    run_stream(spark, tmp_path, start_counting, [TWO_CLIENTS])
+    with pytest.raises(ValueError, match="laid out as"):
+        rollup.read_saved_state(spark, str(tmp_path / "job"))
+
+
 def test_a_second_rebuild_replaces_both_tables(spark, tmp_path):
     rollup.rebuild_summaries(frame(spark, MIXED, TEXT_RECORDS), str(tmp_path))
     assert current_table(spark, f"{tmp_path}/quarantine").count() == 5

@@ -1,5 +1,6 @@
 """Jobs between Kafka topics, with a stand-in for the connector. No broker is involved."""
 
+import json
 import pickle
 import uuid
 from datetime import datetime, timezone
@@ -15,13 +16,13 @@ from pyspark.sql.datasource import (
 )
 
 from tallyline import cli
-from tallyline.schemas import BINARY_RECORDS, SELL_EVENTS, TEXT_RECORDS
+from tallyline.schemas import BINARY_RECORDS, CONSUMER_COMMITS, SELL_EVENTS, TEXT_RECORDS
 from tallyline.sinks.kafka import as_messages, replay
 from tallyline.sinks.versioned_table import current_table
 from tallyline.sources.kafka import KafkaTopic, as_records
 from tallyline.viewing import current_rows
 from tests import by_hand
-from tests.support import Feed, assert_same_rows, frame, in_sequence, transaction
+from tests.support import SENT_AT, Feed, assert_same_rows, frame, in_sequence, transaction
 
 # A made-up address.
 CLUSTER = "kafka://broker.example:9092"
@@ -135,6 +136,7 @@ def test_the_rollups_send_every_committed_update(spark, tmp_path, sent_to):
 
     for command, option, feed in [
         ("bank-text-rollup", "--records", records),
+        ("bank-typed-rollup", "--records", records),
         ("ticket-avro-rollup", "--frames", frames),
     ]:
         outputs = ["--output", f"{tmp_path}/{command}", "--topic", f"{CLUSTER}/{command}"]
@@ -142,6 +144,7 @@ def test_the_rollups_send_every_committed_update(spark, tmp_path, sent_to):
 
     totals = [by_hand.json_object(value)["totalAmount"] for _, value in sent_to("bank-text-rollup")]
     assert totals == [2, 4]
+    assert sent_to("bank-typed-rollup") == sent_to("bank-text-rollup")
     assert sent_to("ticket-avro-rollup") == [
         (b"T", by_hand.avro_frame(2, "T", 1, ["A"])),
         (b"T", by_hand.avro_frame(2, "T", 2, ["A", "B"])),
@@ -156,3 +159,30 @@ def test_a_rollup_follows_a_topic_across_a_restart(spark, tmp_path, sent_to):
         cli.main(["ticket-typed-rollup", "--events", address, "--output", home, "--once"])
     summaries = current_rows(spark, f"{home}/summaries", "movie_title")
     assert_same_rows(summaries, [("T", 2, ["A", "B"])])
+
+
+def test_a_warm_start_goes_on_in_the_topic_that_it_started_from(spark, tmp_path, sent_to):
+    base, sold = by_hand.avro_frame(2, "T", 1, ["A"]), f"{CLUSTER}/sold"
+    event, sales = by_hand.avro_frame(1, "T", 1, ["B"]), f"{CLUSTER}/sales"
+    for value, address in [(base, sold), (event, sales)]:
+        replay(frame(spark, in_sequence(("T", value)), BINARY_RECORDS), address)
+    topics = ["--summary-log", sold, "--events", sales, "--topic", sold]
+    cli.main(["ticket-warm-start", *topics, "--output", f"{tmp_path}/job", "--once"])
+    continued = by_hand.avro_frame(2, "T", 2, ["A", "B"])
+    assert [value for _, value in sent_to("sold")] == [base, base, continued]
+
+
+def test_a_takeover_subscribes_at_the_stored_positions(spark, tmp_path, monkeypatch):
+    feed, asked = Feed(spark, tmp_path / "in", TEXT_RECORDS), []
+
+    def subscribe(_, topic, *options):
+        asked.append(json.loads(topic.read_options()["startingOffsets"]))
+        return feed.stream()
+
+    monkeypatch.setattr(cli, "stream_topic", subscribe)
+    commits = Feed(spark, tmp_path / "commits", CONSUMER_COMMITS)
+    inputs = ["--records", f"{CLUSTER}/payments", "--commits", str(commits.folder), "--once"]
+    for number, offset in enumerate([70, 90]):
+        commits.add([(number, "bank_rollup", "bank_records", 1, offset, SENT_AT)])
+        cli.main(["bank-take-over", *inputs, "--input-partitions=3", f"--output={tmp_path}/job"])
+    assert asked == [{"payments": {"0": -2, "1": 70, "2": -2}}] * 2

@@ -18,11 +18,20 @@ from tallyline.plans.catalog import ready_made_queries, statement
 from tallyline.plans.operations import live
 from tallyline.schemas import BINARY_RECORDS, SELL_EVENTS, TEXT_RECORDS
 from tallyline.sinks.versioned_table import current_table
-from tallyline.sources.files import read_dump, table_path
+from tallyline.sources.files import table_path
 from tallyline.streaming.job import StreamJob
 from tallyline.viewing import current_rows
 from tests import by_hand
-from tests.support import Feed, assert_same_rows, in_sequence, registry, run_sql, sale, transaction
+from tests.support import (
+    Feed,
+    assert_same_rows,
+    in_sequence,
+    record,
+    registry,
+    run_sql,
+    sale,
+    transaction,
+)
 
 PAYMENTS = in_sequence(*[(name, transaction(name, 1)) for name in ("Ann", "Bob", "Ann")])
 
@@ -69,18 +78,20 @@ def test_every_commit_is_measured_across_restarts(spark, tmp_path):
         "tickets": Feed(spark, tmp_path / "events", SELL_EVENTS),
     }
     feeds["tickets"].add(in_sequence((None, sale("T", "A")), (None, None)))
-    for rows in (PAYMENTS[:2], PAYMENTS[2:]):
-        feeds["bank"].add(rows)
+    folders = [str(feed.folder) for feed in feeds.values()]
+    for files in ([PAYMENTS[:2], PAYMENTS[2:]], [[record(3, *PAYMENTS[1][3:])]]):
+        for rows in files:
+            feeds["bank"].add(rows)
         with StreamJob(spark, str(tmp_path / "job")) as job:
-            progress = live.start_measured_rollups(job, *(f.stream() for f in feeds.values()))
+            streams = [feed.stream() for feed in feeds.values()]
+            progress = live.start_measured_rollups(job, *streams, *folders)
 
-    inputs = {name: read_dump(spark, str(f.folder), f.schema) for name, f in feeds.items()}
-    metrics = live.commit_metrics(progress.read(), inputs)
+    metrics = live.commit_metrics(progress.read())
     counts = ("input_records", "backlog_records", "state_rows", "state_rows_updated")
-    assert_same_rows(
-        metrics.select("rollup_name", "batch_id", *counts),
-        [("bank", 0, 2, 1, 2, 2), ("bank", 1, 1, 0, 2, 1), ("tickets", 0, 2, 0, 1, 1)],
-    )
+    bank = [("bank", 0, 2, 1, 2, 2), ("bank", 1, 1, 0, 2, 1), ("bank", 2, 1, 0, 2, 1)]
+    # A title's state is its one block, and the list of its blocks.
+    expected = [*bank, ("tickets", 0, 2, 0, 2, 2)]
+    assert_same_rows(metrics.select("rollup_name", "batch_id", *counts), expected)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     for row in metrics.collect():
         assert now - timedelta(minutes=10) < row.commit_time <= now
@@ -177,4 +188,11 @@ def test_a_service_runs_until_terminated_and_can_be_resumed(spark, tmp_path, cap
 
     log = f"{tmp_path}/job/summaries/changes"
     cli.main(["tail", "--folder", log, "--output", f"{tmp_path}/tail", "--once"])
-    assert capsys.readouterr().out.count("|Ann ") == 4
+    assert capsys.readouterr().out.count('"Ann"') == 4
+
+
+def test_the_tail_prints_every_row(spark, tmp_path, capsys):
+    feed = Feed(spark, tmp_path / "in", TEXT_RECORDS).add(in_sequence(*[("Ann", None)] * 250))
+    cli.main(["tail", "--folder", str(feed.folder), "--output", f"{tmp_path}/tail", "--once"])
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [row["record_offset"] for row in printed] == list(range(250))

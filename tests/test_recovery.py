@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.rollup import SUMMARY_COLUMNS
-from tallyline.plans.bank import balances, handover, history, streams, windows
+from tallyline.plans.bank import balances, book, handover, history, streams, windows
 from tallyline.plans.bank import rollup as bank
 from tallyline.plans.bank import summary_log as bank_log
 from tallyline.plans.bank.records import decode_summaries
@@ -48,7 +48,7 @@ def rough_ride(spark, sample_dir, tmp_path, monkeypatch):
 
     def die_after_commit(self, rows, batch_id, partition_by=()):
         append(self, rows, batch_id, partition_by)
-        if batch_id == 2 and "seat_blocks" not in self.path and self.path.endswith("changes"):
+        if batch_id == 2 and self.path.endswith("changes"):
             raise Crash
 
     def ride(table_name, start, order=()):
@@ -193,6 +193,14 @@ def test_balances(sample_dir, rough_ride):
     assert_same_rows(table.read(), by_hand.balances(by_hand.table_rows(sample_dir, "bank_records")))
 
 
+def test_book_totals(spark, rough_ride, expected, tmp_path):
+    totals = rough_ride("bank_summary_log", book.start_book_totals)
+    assert_same_rows(book.current_totals(totals), expected("book_totals"))
+    malformed = [row[:2] for row in expected("published_client_summaries") if row[3] == "malformed"]
+    set_aside = spark.read.parquet(f"{tmp_path}/job/malformed_summaries")
+    assert_same_rows(set_aside.select(*POSITION).distinct(), malformed)
+
+
 def test_typed_ticket_rollup(rough_ride, expected):
     outputs = rough_ride("ticket_events", tickets.start_typed_rollup)
     assert_same_rows(outputs.summaries.read(), expected("movie_summaries"))

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from tallyline.operators import running
 from tallyline.operators.group_totals import with_group_totals
 from tallyline.operators.hot_keys import find_hot_keys
+from tallyline.plans.bank import handover
 from tallyline.plans.bank.records import accepted_transactions
 from tallyline.plans.bank.rollup import summarise
 from tallyline.plans.catalog import ready_made_queries
+from tallyline.plans.tickets.history import monthly_snapshots
 from tallyline.session import shuffle_partitions, temporary_settings
-from tallyline.sources.files import read_table
+from tallyline.sources.files import read_table, stream_table
+from tallyline.streaming.job import StreamJob
 
 QUERIES = ready_made_queries()
 
@@ -100,10 +103,23 @@ def test_group_totals_spread_a_hot_group(spark, as_if_large):
     assert overload(rows) < 2
 
 
-def test_only_a_lone_raw_file_of_some_size_is_dealt_out(spark, sample_root, plan_of):
-    def is_dealt_out(scale: str, table: str) -> bool:
-        return "Exchange" in plan_of(read_table(spark, str(sample_root / scale), table))
+def test_a_takeover_seeks_in_one_scan(spark, sample_dir, plan_of, tmp_path):
+    records = read_table(spark, sample_dir, "bank_records")
+    plan = plan_of(handover.unread_records(records, {0: 70, 4: 90}), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(record_offset,90\)", plan)
 
-    assert is_dealt_out("sf0.1", "bank_records") == (spark.sparkContext.defaultParallelism > 2)
-    assert not is_dealt_out("sf0.001", "bank_records")
-    assert not is_dealt_out("sf0.1", "bank_archive")
+    with StreamJob(spark, str(tmp_path)) as job:
+        stream = stream_table(spark, sample_dir, "bank_records")
+        commits = read_table(spark, sample_dir, "consumer_commits")
+        handover.start_rollup_from_commits(job, stream, commits)
+    assert 0 < sum(each.numInputRows for each in job.queries[0].recentProgress) <= records.count()
+
+
+def test_a_hot_titles_months_are_built_by_different_tasks(spark, as_if_large):
+    month = F.make_timestamp_ntz(*map(F.lit, (2025, F.col("record_offset") % 12 + 1, 1, 0, 0, 0)))
+    sale = F.expr("named_struct('movie_title', 'hit', 'ticket_count', 1, 'seats', array('A'))")
+    events = skewed_records(spark).withColumns({"record_time": month, "record_value": sale})
+    snapshots = monthly_snapshots(events.where("record_offset % 25 = 0"))
+    built = snapshots.select(F.spark_partition_id(), F.size("seats_sold")).collect()
+    assert sorted(seats for _, seats in built) == list(range(2000, 24_001, 2000))
+    assert len({task for task, _ in built}) > 6

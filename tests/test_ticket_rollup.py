@@ -1,15 +1,26 @@
 """The ticket rollup on small, hand-checked inputs, in each of its forms."""
 
+import json
+
 import pytest
 
 from tallyline.plans.tickets import rollup
 from tallyline.plans.tickets.producers import publish_sell_events
 from tallyline.plans.tickets.records import SUMMARY_COLUMNS, decode_summaries
-from tallyline.schemas import BINARY_RECORDS, SELL_EVENTS, SOLD_SUMMARIES
-from tallyline.sources.files import stream_dump
+from tallyline.schemas import BINARY_RECORDS, SELL_EVENTS, SOLD_SUMMARIES, WRITER_SCHEMAS
+from tallyline.sources.files import read_dump, stream_dump
 from tallyline.streaming.job import StreamJob
 from tests.by_hand import avro_frame, header
-from tests.support import Feed, assert_same_rows, frame, in_sequence, record, registry, sale
+from tests.support import (
+    SELL_EVENT_SCHEMA,
+    Feed,
+    assert_same_rows,
+    frame,
+    in_sequence,
+    record,
+    registry,
+    sale,
+)
 
 THREE_TITLES = [
     sale("Good Movie", "3A 3B"),
@@ -152,3 +163,35 @@ def test_a_warm_start_takes_its_bases_as_they_are_and_only_once(spark, tmp_path)
     assert_same_rows(run(bases), [("T", 9, ["A"]), ("blank", 0, [])])
     feed.add(keyless([sale("T", "B"), sale("gone", "C")]))
     assert_same_rows(run(bases[:1]), [("T", 10, ["A", "B"]), ("blank", 0, []), ("gone", 1, ["C"])])
+
+
+def test_a_schema_registered_while_running_recovers_its_frames_once(spark, tmp_path):
+    def sent(offset: int, schema_id: int, count: int = 1) -> tuple:
+        return record(offset, None, avro_frame(schema_id, "T", count, [str(offset)]))
+
+    def register(schema_id: int) -> None:
+        schemas.add([(schema_id, "sales", 1, json.dumps(SELL_EVENT_SCHEMA))])
+
+    feed = Feed(spark, tmp_path / "in", BINARY_RECORDS)
+    schemas = Feed(spark, tmp_path / "schemas", WRITER_SCHEMAS)
+    register(1)
+    table = read_dump(spark, str(schemas.folder), WRITER_SCHEMAS)
+    with StreamJob(spark, str(tmp_path / "job"), "50 milliseconds") as job:
+        feed.add([sent(0, 7), sent(1, 1), sent(2, 7, count=5), sent(3, 8)])
+        outputs = rollup.start_decoded_rollup(job, feed.stream(), table)
+        job.catch_up()
+        register(7)
+        feed.add([sent(4, 7)])
+        job.catch_up()
+        job.stop_requested.set()
+    assert_same_rows(outputs.summaries.read(), [("T", 3, ["0", "1", "4"], 1)])
+
+    # As if the job had died before its last commit, and schema 8 had come before the restart.
+    for commit in tmp_path.glob("job/checkpoints/intake/commits/*1*"):
+        commit.unlink()
+    register(8)
+    with StreamJob(spark, str(tmp_path / "job")) as job:
+        outputs = rollup.start_decoded_rollup(job, feed.add([sent(5, 1)]).stream(), table)
+    assert_same_rows(outputs.summaries.read(), [("T", 5, ["0", "1", "3", "4", "5"], 2)])
+    assert outputs.intake.totals().first().input_events == 6
+    assert outputs.intake.quarantine.read().where("reason = 'count_mismatch'").count() == 1
