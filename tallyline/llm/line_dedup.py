@@ -5,16 +5,20 @@ those lines are shuffled, to be confirmed by their full text. A false suspicion
 work and never changes the result.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.bloom import build_repeat_filter
 from tallyline.llm.joins import document_key, free_name, look_up
 from tallyline.llm.text import WHITE_SPACE, ascii_lower, bound, indexes, lines
+from tallyline.operators.hot_keys import find_hot_keys
 from tallyline.storage import materialise
 
 # A filter too large to broadcast is copied this many times, to spread the tests of a hot line.
 _FILTER_COPIES = 16
+_MIN_HOT_LINES = 1024
 
 
 def deduplicate_lines(
@@ -100,16 +104,36 @@ def _lines_to_drop(
     if keep not in ("first", "last") or min_documents < 2:
         raise ValueError("Keep the 'first' or 'last' of at least two documents.")
     suspects = materialise(suspected_lines(documents, min_length, max_broadcast_bytes), "suspects")
-    holders = suspects.select("key", "document.doc_id").distinct()
-    keeper = (F.min if keep == "first" else F.max)("doc_id").alias("keeper")
-    keys = holders.groupBy("key").agg(keeper, F.count(F.lit(1)).alias("documents"))
-    confirmed = keys.where(F.col("documents") >= min_documents).select("key", "keeper")
-    judged = look_up(suspects, confirmed, ["key"], "document").where(F.col("keeper").isNotNull())
-    lost = judged.where(~F.col("document.doc_id").eqNullSafe(F.col("keeper")))
+    judged = _with_holders(suspects, F.min if keep == "first" else F.max)
+    keeps_it = F.col("document.doc_id").eqNullSafe(F.col("keeper"))
+    lost = judged.where((F.col("holders") >= min_documents) & ~keeps_it)
     drops = lost.groupBy("document").agg(F.collect_set("line_no").alias("dropped"))
     return materialise(drops, "drops")
 
 
+def _with_holders(suspects: DataFrame, choose: Callable[[str], Column]) -> DataFrame:
+    """Add the number of ids that are ``holders`` of a line's key, and their ``keeper``.
+
+    An ordinary key's lines are shuffled once. A hot key's are aggregated and salted instead.
+    """
+    hot = find_hot_keys(suspects, "key", _MIN_HOT_LINES)
+    same_key = Window.partitionBy("key")
+    holder_no = F.dense_rank().over(same_key.orderBy("document.doc_id"))
+    totals = {"holders": F.max("holder_no"), "keeper": choose("document.doc_id")}
+    ordinary = (
+        (suspects.where(~hot.is_hot) if hot else suspects)
+        .withColumn("holder_no", holder_no)
+        .withColumns({name: total.over(same_key) for name, total in totals.items()})
+        .drop("holder_no")
+    )
+    if not hot:
+        return ordinary
+    frequent = suspects.where(hot.is_hot)
+    holders = frequent.select("key", "document.doc_id").distinct().groupBy("key")
+    per_key = holders.agg(F.count(F.lit(1)).alias("holders"), choose("doc_id").alias("keeper"))
+    return ordinary.unionByName(look_up(frequent, per_key, ["key"], "document"))
+
+
 def _trimmed_lines() -> Column:
     return F.transform(lines("text"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
 
