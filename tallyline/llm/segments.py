@@ -48,9 +48,10 @@ def high_segments(
 
 
 def best_scores(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The score of each sequence's best segment, or 0 if it has no positive score."""
+    """The score of each sequence's best segment, be it negative; 0 for an empty sequence."""
+    best, filled = np.zeros(len(bounds) - 1, np.int64), np.diff(bounds) > 0
+    best[filled] = np.maximum.reduceat(scores, bounds[:-1][filled])
     _, _, peaks, owners = _stretches(scores, bounds)
-    best = np.zeros(len(bounds) - 1, np.int64)
     np.maximum.at(best, owners, peaks)
     return best
 

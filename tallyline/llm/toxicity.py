@@ -43,6 +43,7 @@ _TAIL_QUANTILE = 0.8
 # However frequent a word is, it tells its stem no more than so many sightings would.
 _MOST_FOR_STEM = 3
 
+_COUNTS = ("toxic_texts", "clean_texts", "toxic_uses", "clean_uses")
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "e_value": pa.float64()}
 )
@@ -130,29 +131,33 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """For each ``term``, the weight of ``all`` examples that hold it and of the ``toxic`` ones."""
+    """For each ``term`` and class, the weighted numbers of texts that hold it and of its uses."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
             words, terms, codes = _tokens(batch["text"])
-            pairs = np.sort(words.owners() * len(terms) + codes)
-            owners, held = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(terms), 1))
-            weights = np.ceil(batch["weight"].to_numpy() * _SCALE**2)
-            sums = {"all": weights, "toxic": weights * batch["toxic"].to_numpy(False)}
-            for name, of_example in sums.items():
-                sums[name] = np.bincount(held, of_example[owners], len(terms)).astype(np.int64)
-            yield pa.record_batch({"term": terms.cast(pa.string()), **sums})
+            pairs, uses = np.unique(words.owners() * len(terms) + codes, return_counts=True)
+            owners, held = np.divmod(pairs, max(len(terms), 1))
+            weights = np.ceil(batch["weight"].to_numpy() * _SCALE**2)[owners]
+            toxic = weights * batch["toxic"].to_numpy(zero_copy_only=False)[owners]
+            each = (toxic, weights - toxic, toxic * uses, (weights - toxic) * uses)
+            sums = (np.bincount(held, part, len(terms)).astype(np.int64) for part in each)
+            yield pa.record_batch([terms.cast(pa.string()), *sums], ["term", *_COUNTS])
 
-    partial = examples.mapInArrow(count, "term string, all bigint, toxic bigint")
-    totals = ((F.sum(name) / _SCALE**2).alias(name) for name in ("all", "toxic"))
-    return materialise(partial.groupBy("term").agg(*totals), "terms")
+    layout = ", ".join(["term string", *(f"{name} bigint" for name in _COUNTS)])
+    totals = ((F.sum(name) / _SCALE**2).alias(name) for name in _COUNTS)
+    return materialise(examples.mapInArrow(count, layout).groupBy("term").agg(*totals), "terms")
 
 
 def _lexicon(counts: DataFrame, prior_count: float, max_terms: int) -> pa.Table:
-    """The ``log_odds`` of the words and stems that differ most from what would stand in."""
-    toxic, total = counts.agg(F.sum("toxic"), F.sum("all")).first()
-    has_both_classes = bool(toxic) and toxic < total
-    base = F.lit(round(toxic / total, 9) if has_both_classes else 0.5)
+    """The ``log_odds`` of the words and stems that differ most from what would stand in.
+
+    Counting uses would blame a word that one toxic text repeats. Counting texts would blame common
+    words if toxic texts are the shorter. So a word is as toxic as the milder count makes it.
+    """
+    sums = counts.agg(*(F.coalesce(F.sum(name), F.lit(0.0)) for name in _COUNTS)).first()
+    toxic_texts, clean_texts, toxic_uses, clean_uses = sums if all(sums) else (1, 1, 1, 1)
+    base = F.lit(round(toxic_texts / (toxic_texts + clean_texts), 9))
 
     def posterior(hits: Column, trials: Column, prior: Column) -> Column:
         return (hits + prior_count * prior) / (trials + prior_count)
@@ -165,12 +170,15 @@ def _lexicon(counts: DataFrame, prior_count: float, max_terms: int) -> pa.Table:
             F.round(F.abs(_logit(share) - _logit(stand_in)) * F.sqrt(trials), 6).alias("evidence"),
         ]
 
-    own_toxic, own_all = F.col("toxic"), F.col("all")
+    own_all = F.col("toxic_texts") + F.col("clean_texts")
+    for_toxic = base * F.col("toxic_uses") * round(clean_uses / toxic_uses, 9)
+    by_uses = for_toxic / (for_toxic + (1 - base) * F.col("clean_uses"))
+    own_toxic = F.least("toxic_texts", own_all * by_uses)
     stem_toxic, stem_all = F.col("stem_toxic"), F.col("stem_all")
     discount = _MOST_FOR_STEM / (own_all + _MOST_FOR_STEM)
     lent_toxic, lent_all = discount * own_toxic, discount * own_all
     by_stem = {"stem_toxic": F.sum(lent_toxic), "stem_all": F.sum(lent_all)}
-    stemmed = counts.where(F.lit(has_both_classes))
+    stemmed = counts.where(F.lit(all(sums)))
     stemmed = stemmed.withColumn("stem", F.substring("term", 1, _STEM_LETTERS))
     stem_share = posterior(stem_toxic, stem_all, base)
     relatives_share = posterior(stem_toxic - lent_toxic, stem_all - lent_all, base)
@@ -201,9 +209,10 @@ def _extreme_value_fit(
             yield pa.record_batch({"weight": batch["weight"], **found})
 
     maxima = materialise(clean.mapInArrow(best, "weight double, tokens long, best long"), "maxima")
+    maxima = maxima.where(F.col("tokens") > 0)
     tail_start = int(maxima.agg(F.percentile("best", _TAIL_QUANTILE)).first()[0] or 0)
-    assumed = [F.lit(1.0), F.lit(100), F.lit(tail_start + _SCALE)]
-    weight, score = F.col("weight"), F.greatest("best", F.lit(tail_start)) / _SCALE
+    assumed = [F.lit(1.0), F.lit(100), F.lit(tail_start + 1)]
+    weight, excess = F.col("weight"), F.greatest(F.col("best") - tail_start, F.lit(0)) / _SCALE
     in_tail = F.when(F.col("best") > tail_start, weight)
     grid = F.lit([2 ** (step / 16) for step in range(-96, 65)])
     sums = (
@@ -212,14 +221,15 @@ def _extreme_value_fit(
         .groupBy("decay")
         .agg(
             F.sum(in_tail).alias("observed"),
-            F.sum(in_tail * score).alias("total_score"),
-            F.sum(weight * F.col("tokens") * F.exp(-F.col("decay") * score)).alias("exposure"),
+            F.sum(weight * excess).alias("excess"),
+            F.sum(weight * F.col("tokens") * F.exp(-F.col("decay") * excess)).alias("exposure"),
         )
     )
     decay, observed = F.col("decay"), F.col("observed")
     log_rate = F.log(observed / F.col("exposure"))
-    likelihood = observed * (log_rate + F.log(decay)) - decay * (F.col("total_score") + 1)
-    return tail_start, *sums.orderBy(F.desc(likelihood)).select(decay, F.round(log_rate, 6)).first()
+    likelihood = observed * (log_rate + F.log(decay)) - decay * (F.col("excess") + 1)
+    from_zero = F.round(log_rate + decay * tail_start / _SCALE, 6)
+    return tail_start, *sums.orderBy(F.desc(likelihood)).select(decay, from_zero).first()
 
 
 def _verdict(documents: DataFrame, model: ToxicityModel, significance: float) -> Column:
@@ -241,7 +251,7 @@ def _judge(texts: pa.Array, model: ToxicityModel, significance: float) -> pa.Str
     words, codes, scores = _token_scores(texts, model.lexicon, model.drift)
     log_expected = model.log_rate + np.log(np.maximum(np.diff(words.bounds), 1))
     # Only segments that chance gives less than once per text can add to the evidence.
-    floors = np.maximum(np.ceil(log_expected / model.decay * _SCALE), model.tail_start + 1)
+    floors = np.ceil(log_expected / model.decay * _SCALE).clip(max(model.tail_start, 0) + 1)
     segments = np.array(list(high_segments(scores, words.bounds, floors)), np.int64).reshape(-1, 4)
     owners, log_odds = segments[:, 0], segments[:, 3] / _SCALE
     starts, ends = words.span(segments[:, 1], segments[:, 2] - 1)
@@ -256,9 +266,13 @@ def _judge(texts: pa.Array, model: ToxicityModel, significance: float) -> pa.Str
         strongest = {leading_terms[index]: index for index in reversed(ranked)}
         independent = [index for index in ranked if strongest[leading_terms[index]] == index]
         p_values[owner], together = _best_sum(surprise[independent].tolist())
-        listed = independent[:together] if p_values[owner] <= significance else []
-        for index in sorted({*listed, *(i for i in ranked if e_values[i] <= significance / 2)}):
-            passages[owner].append((starts[index], ends[index], log_odds[index], e_values[index]))
+        decisive = independent[:together] if p_values[owner] <= significance else []
+        terms = {leading_terms[index] for index in decisive}
+        passages[owner] = [
+            (starts[index], ends[index], log_odds[index], e_values[index])
+            for index in sorted(ranked)
+            if leading_terms[index] in terms or 2 * e_values[index] <= significance
+        ]
     columns = [significance / (significance + p_values), p_values]
     return pa.StructArray.from_arrays(
         [*map(pa.array, columns), pa.array(passages, pa.list_(_PASSAGE))],

@@ -45,7 +45,7 @@ def test_the_scan_finds_all_maximal_segments(sequences, floor):
     scores = np.array([score for sequence in sequences for score in sequence], np.int64)
     high = [(owner, *found) for owner, own in enumerate(each) for found in own if found[2] >= floor]
     assert list(high_segments(scores, bounds, np.full(len(sequences), floor))) == high
-    best = [max((score for *_, score in own), default=0) for own in each]
+    best = [max([*one, *(s for *_, s in own)], default=0) for one, own in zip(sequences, each)]
     assert best_scores(scores, bounds).tolist() == best
 
 
@@ -83,6 +83,15 @@ def test_clean_texts_are_flagged_about_as_often_as_the_level_says(spark, model):
     assert score_toxicity(clean, model, significance=0.02).where("score >= 0.5").count() <= 60
 
 
+def test_short_toxic_examples_do_not_taint_common_words(spark):
+    rows = [(n, prose(n, 2000), 0) for n in range(300)]
+    rows += [(n, f"{prose(n, 8)} {INSULTS[n % 4]}", 1) for n in range(300, 600)]
+    labelled = frame(spark, rows, "doc_id bigint, text string, toxic int")
+    unseen = [(n, prose(n, 300) + " zonkwit" * (n % 2)) for n in range(1000, 1200)]
+    kept = drop_toxic(texts_frame(spark, unseen), fit_toxicity(labelled, labelled)).collect()
+    assert len(kept) > 95 and not any(row.doc_id % 2 for row in kept)
+
+
 def test_held_out_accuracy(spark, sample_root):
     folder = str(sample_root / "sf0.1")
     scored = toxicity_scores(spark, folder).where("held_out")
