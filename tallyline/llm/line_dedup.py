@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.bloom import build_repeat_filter
 from tallyline.llm.joins import document_key, free_name, look_up
 from tallyline.llm.text import WHITE_SPACE, ascii_lower, bound, indexes, lines
+from tallyline.operators.columns import computed_once
 from tallyline.operators.hot_keys import find_hot_keys
 from tallyline.storage import materialise
 
@@ -66,34 +67,39 @@ def drop_repeated_lines(
 def suspected_lines(documents: DataFrame, min_length: int, max_broadcast_bytes: int) -> DataFrame:
     """``document``, ``line_no`` and ``key`` of the lines that may be in a second document."""
     texts = documents.select(document_key().alias("document"), "text")
-    hashed = F.col("hash")
-    # Lower-casing everything is faster than A to Z alone, and can only add suspects.
-    long_lines = F.filter(_trimmed_lines(), lambda line: F.length(line) >= min_length)
-    distinct = F.array_distinct(F.transform(long_lines, _line_hash))
-    hashes = materialise(texts.select("document", distinct.alias("hashes")), "line-hashes")
-    hashes = hashes.select("document", F.explode("hashes").alias("hash"))
-    repeats = build_repeat_filter(hashes.select(hashed), hashes.count())
-
-    def each_line(rows: DataFrame, trimmed: Column) -> DataFrame:
-        numbered = rows.select("document", F.posexplode(trimmed).alias("line_no", "line"))
-        return numbered.where(F.length("line") >= min_length)
+
+    def hash_of(line: Column) -> Column:
+        # Lower-casing everything is faster than A to Z alone, and can only add suspects.
+        return F.when(F.length(line) >= min_length, F.xxhash64(F.lower(line)))
+
+    hashes = texts.select("document", F.transform(_trimmed_lines(), hash_of).alias("hashes"))
+    hashes = materialise(hashes, "line-hashes")
+    once_each = hashes.select(F.explode(F.array_distinct("hashes"))).dropna()
+    repeats, hashed = build_repeat_filter(once_each, once_each.count()), F.col("hash")
 
     if repeats.size_bytes <= max_broadcast_bytes:
-        suspects = each_line(texts, _trimmed_lines()).withColumn("hash", _line_hash(F.col("line")))
-        suspects = suspects.withColumn("shard", repeats.shard_of(hashed))
-        suspects = suspects.join(F.broadcast(repeats.table), "shard")
-        suspects = suspects.where(repeats.may_repeat(hashed))
+        suspects = (
+            texts.select("document", F.posexplode(_trimmed_lines()).alias("line_no", "line"))
+            .withColumn("hash", hash_of(F.col("line")))
+            .transform(computed_once, ["hash"])
+            .withColumn("shard", repeats.shard_of(hashed))
+            .join(F.broadcast(repeats.table), "shard")
+            .where(repeats.may_repeat(hashed))
+        )
     else:
         copies = repeats.table.withColumn("copy", F.explode(indexes(F.lit(_FILTER_COPIES))))
         copy = F.pmod(F.hash("document"), F.lit(_FILTER_COPIES))
-        tested = hashes.withColumns({"shard": repeats.shard_of(hashed), "copy": copy})
-        tested = tested.join(copies.hint("shuffle_hash"), ["shard", "copy"])
-        hits = tested.where(repeats.may_repeat(hashed)).groupBy("document")
-        hits = hits.agg(F.collect_set(hashed).alias("hits"))
-        marked = F.transform(
-            _trimmed_lines(), lambda line: F.when(F.array_contains("hits", _line_hash(line)), line)
+        hits = (
+            hashes.select("document", F.posexplode("hashes").alias("line_no", "hash"))
+            .withColumns({"shard": repeats.shard_of(hashed), "copy": copy})
+            .join(copies.hint("shuffle_hash"), ["shard", "copy"])
+            .where(repeats.may_repeat(hashed))
+            .groupBy("document")
+            .agg(F.collect_set("line_no").alias("line_no"))
         )
-        suspects = each_line(texts.join(hits, "document"), marked)
+        chosen = bound(_trimmed_lines(), lambda own: F.transform("line_no", lambda at: own[at]))
+        suspects = texts.join(hits, "document").withColumn("line", chosen)
+        suspects = suspects.select("document", F.inline(F.arrays_zip("line_no", "line")))
     return suspects.select("document", "line_no", ascii_lower(F.col("line")).alias("key"))
 
 
@@ -138,10 +144,6 @@ def _trimmed_lines() -> Column:
     return F.transform(lines("text"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.lower(line))
-
-
 def _without(dropped: Column) -> Column:
     """The text without the lines whose numbers are in ``dropped``, which may be null."""
 
