@@ -17,25 +17,30 @@ def murmur2(data: Column, seed: int = SENDER_SEED) -> Column:
     size = F.length(data).cast("bigint")
 
     def word_at(start: Column) -> Column:
-        """Up to four bytes as a little-endian number."""
         digits = F.rpad(F.hex(F.substr(data, (start + 1).cast("int"), F.lit(4))), 8, "0")
-        return F.conv(F.regexp_replace(digits, "(..)(..)(..)(..)", "$4$3$2$1"), 16, 10)
+        return F.conv(digits, 16, 10).cast("bigint")
 
     def absorb(state: Column, word: Column) -> Column:
-        value, left = word["value"], size - word["start"]
+        value, left = _little_endian(word["value"]), size - word["start"]
         whole = _times(state).bitwiseXOR(_times(_folded(_times(value), 24)))
         tail = _times(state.bitwiseXOR(value))
         return F.when(left >= 4, whole).when(left > 0, tail).otherwise(state)
 
     words = F.transform(
         F.sequence(F.lit(0).cast("bigint"), size, F.lit(4)),
-        lambda start: F.struct(start.alias("start"), word_at(start).cast("bigint").alias("value")),
+        lambda start: F.struct(start.alias("start"), word_at(start).alias("value")),
     )
     return F.aggregate(
         words, size.bitwiseXOR(seed), absorb, lambda state: _folded(_times(_folded(state, 13)), 15)
     )
 
 
+def _little_endian(word: Column) -> Column:
+    """A number of four bytes with their order reversed."""
+    shifts = range(0, 32, 8)
+    return sum(F.shiftleft(F.shiftright(word, by).bitwiseAND(0xFF), 24 - by) for by in shifts)
+
+
 def _times(value: Column) -> Column:
     return (value * _MULTIPLIER).bitwiseAND(0xFFFFFFFF)
 

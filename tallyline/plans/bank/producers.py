@@ -40,9 +40,8 @@ def publish_transactions(
     Rows without an amount or a time are left out, and copies of a row are published once.
     """
     complete = archive.where(F.col("amount").isNotNull() & F.col("transaction_time").isNotNull())
-    once = complete.drop("record_key").distinct()
     key = F.col("client_name").alias("record_key")
-    records = once.select(*POSITION, "record_time", key, transaction_json())
+    records = complete.select(*POSITION, "record_time", key, transaction_json())
     return publish(records, f"{output}/records", batch_id, partitions)
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.operators import running
-from tallyline.operators.hot_keys import HotKeys
+from tallyline.operators.numbering import numbered_once
 from tallyline.plans.bank.handover import DEFAULT_CONSUMER_GROUP, DEFAULT_TOPIC_NAME
 from tallyline.plans.operations.consumers import is_unread, reader_positions
 from tallyline.schemas import POSITION, TEXT_RECORDS
@@ -49,8 +48,7 @@ def repartition_topic(
     counts = dict(routed.where(~F.col("pending")).groupBy("new_partition").count().collect())
     starts = F.lit([counts.get(number, 0) for number in range(partitions)]).cast("array<bigint>")
     if not log.has(0):
-        groups, place = ["new_partition", "pending"], {"place": running.count()}
-        numbered = running.up_to_each_row(routed, groups, place, HotKeys.every_key())
+        numbered = numbered_once(routed, ["new_partition", "pending"])
         first = F.when(F.col("pending"), starts[F.col("new_partition")]).otherwise(0)
         moved = numbered.withColumnsRenamed(SOURCE_POSITION).withColumns(
             {"partition_no": F.col("new_partition"), "record_offset": first + F.col("place") - 1}

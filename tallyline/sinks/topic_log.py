@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.functions.murmur import murmur2
-from tallyline.operators import running
-from tallyline.operators.hot_keys import HotKeys
+from tallyline.operators.numbering import numbered_once
 from tallyline.schemas import POSITION
 from tallyline.sinks.batch_log import BATCH_ID, BatchLog, fingerprint, require_same_input
 
@@ -45,16 +44,12 @@ class TopicLog:
     def append(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Publish keyed records as one batch, and return them as written.
 
-        The same records under the same id are not published again. Other records under a used id
-        are an error, and so is a new id below a used one.
+        Rows at the same source position are copies, and are published once. The same records under
+        the same id are not published again. Other records under a used id are an error, and so is a
+        new id below a used one.
         """
         target = partition_for(F.col("record_key"), self._partitions, F.struct(*POSITION))
-        numbered = running.up_to_each_row(
-            records.withColumn("target", target),
-            ["target"],
-            {"place": running.count()},
-            HotKeys.every_key(),
-        )
+        numbered = numbered_once(records.withColumn("target", target), ["target"])
         placed = numbered.withColumnsRenamed(SOURCE_POSITION).withColumnsRenamed(
             {"target": "partition_no", "place": "record_offset"}
         )
@@ -71,7 +66,8 @@ class TopicLog:
         written = BatchLog(log.spark, log.path, placed.schema).read([batch_id]).drop(BATCH_ID)
         if is_rerun:
             content = (*POSITION, "record_key", "record_value")
-            stored, given = at_source_positions(written).select(*content), records.select(*content)
+            stored = at_source_positions(written).select(*content)
+            given = records.select(*content).distinct()
             require_same_input(fingerprint(stored), fingerprint(given), log.folder(batch_id))
         return written
 

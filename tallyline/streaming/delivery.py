@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.ranking import newest_per_key
@@ -13,9 +13,7 @@ from tallyline.sinks.topic_log import TopicLog
 from tallyline.sources.kafka import KafkaTopic, is_kafka_address
 
 _MESSAGE = ("record_key", "record_value")
-
-# Updates have no source position, so their keys are hashed onto this many offsets: 1,024 blocks.
-_SOURCE_OFFSETS = 2**26
+_SOURCE_PARTITIONS = 256
 
 
 def upsert_and_deliver(
@@ -51,11 +49,11 @@ def newest_delivered(topic: DataFrame) -> DataFrame:
 
 
 def _in_any_order(updates: DataFrame) -> DataFrame:
-    """Updates as records to publish. A batch has one per key, so their order does not matter."""
-    return updates.withColumns(
-        {
-            "partition_no": F.lit(0),
-            "record_offset": F.pmod(F.xxhash64("record_key"), F.lit(_SOURCE_OFFSETS)),
-            "record_time": F.localtimestamp(),
-        }
-    )
+    """Updates as records to publish. A batch has one per key, so their order does not matter.
+
+    They have no source position, and get one from their rank among the keys of the same hash.
+    """
+    share = F.pmod(F.hash("record_key"), F.lit(_SOURCE_PARTITIONS))
+    rank = F.row_number().over(Window.partitionBy("partition_no").orderBy("record_key"))
+    placed = {"record_offset": rank.cast("bigint"), "record_time": F.localtimestamp()}
+    return updates.withColumn("partition_no", share).withColumns(placed)
