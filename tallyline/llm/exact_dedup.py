@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from tallyline.llm.joins import document_key
 from tallyline.llm.text import WHITE_SPACE, bound, or_empty
 from tallyline.operators.group_totals import with_group_totals
-from tallyline.operators.hot_keys import find_hot_keys
+from tallyline.operators.hot_keys import HotKeys, find_hot_keys
 from tallyline.storage import materialise
 
 # Values are sorted in this many buckets. A name is a bucket and a rank within it.
 _BUCKETS = 2**24
 _MIN_HOT_ROWS = 512
+_SAMPLE_ONE_IN = 16
 
 
 def without_white_space(text: Column | str) -> Column:
@@ -34,32 +35,24 @@ def without_white_space(text: Column | str) -> Column:
 def text_identities(documents: DataFrame, block_bytes: int = 1024) -> DataFrame:
     """Each distinct ``document`` with an ``identity`` that it shares with just the equal texts.
 
-    Identities compare within one call only. A long text is spread over many tasks.
+    Identities compare within one call only. A long text is spread over many tasks. Its ``length``
+    and ``text_sha256`` travel with its first block, which saves reading it again.
     """
     if block_bytes < 1:
         raise ValueError("A block must have at least one byte.")
-
-    def blocks(data: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(block_bytes))
-        last = F.floor(F.greatest(F.length(data) - 1, F.lit(0)) / block_bytes).cast("int")
-        return F.transform(
-            starts,
-            lambda start: F.struct(
-                last.alias("last"), F.substr(data, start, F.lit(block_bytes)).alias("value")
-            ),
-        )
-
-    cut = F.posexplode_outer(bound(without_white_space("text"), blocks)).alias("position", "block")
-    parts = documents.select(document_key().alias("document"), "text").select("document", cut)
-    parts, finished = parts.select("document", "position", "block.*"), []
+    # Which blocks are hot only decides how the work is spread, so a sample is enough to tell.
+    sample = _blocks(documents.sample(1 / _SAMPLE_ONE_IN, seed=0), block_bytes)
+    hot = find_hot_keys(sample, "value", _MIN_HOT_ROWS // _SAMPLE_ONE_IN)
+    parts, finished = _blocks(documents, block_bytes), []
     for level in count():
-        names = _named(parts)
+        names = _named(parts, hot)
         identity = F.struct(F.lit(level).alias("level"), "name").alias("identity")
-        finished.append(names.where(F.col("last") == 0).select("document", identity))
+        finished.append(names.where(F.col("last") == 0).select("document", identity, "facts.*"))
         unfinished = names.where(F.col("last") > 0)
         if unfinished.isEmpty():
             return reduce(DataFrame.union, finished).distinct()
         parts = _pairs(unfinished)
+        hot = find_hot_keys(parts, "value", _MIN_HOT_ROWS)
 
 
 def exact_duplicates(documents: DataFrame, block_bytes: int = 1024) -> DataFrame:
@@ -70,12 +63,7 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = 1024) -> DataFrame
     Repeated rows are one document. ``text_sha256`` is the digest of the text without white space,
     for comparing across runs; the groups do not depend on it.
     """
-    facts = documents.select(
-        document_key().alias("document"),
-        F.length(or_empty("text")).alias("length"),
-        F.sha2(without_white_space("text"), 256).alias("text_sha256"),
-    )
-    named = facts.distinct().join(text_identities(documents, block_bytes), "document")
+    named = text_identities(documents, block_bytes)
     lacks_id = F.col("document.doc_id").isNull()
     precedence = F.struct(-F.col("length"), lacks_id, "document")
     totals = {"keeper": F.min(precedence)["document"], "group_size": F.count(F.lit(1))}
@@ -89,13 +77,30 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = 1024) -> DataFrame
     )
 
 
-def _named(parts: DataFrame) -> DataFrame:
+def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
+    """Each block's ``value`` and ``position``, and the ``last`` position in its document."""
+
+    def cut(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(block_bytes))
+        blocks = F.transform(starts, lambda start: F.substr(data, start, F.lit(block_bytes)))
+        facts = F.struct(length.alias("length"), F.sha2(data, 256).alias("text_sha256"))
+        return F.array(F.struct(blocks.alias("blocks"), facts.alias("facts")))
+
+    length = F.length(or_empty("text"))
+    texts = documents.select(document_key().alias("document"), "text")
+    whole = texts.select("document", F.inline_outer(bound(without_white_space("text"), cut)))
+    whole = whole.withColumn("last", F.size("blocks") - 1)
+    each = F.posexplode("blocks").alias("position", "value")
+    parts = whole.select("document", "last", "facts", each)
+    return parts.withColumn("facts", F.when(F.col("position") == 0, F.col("facts")))
+
+
+def _named(parts: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Replace each part's ``value`` by a ``name`` that just the equal values get.
 
     Equal values meet in one bucket. Those of a hot value are scattered instead, and so get several
     names at first, of which they then all take the least.
     """
-    hot = find_hot_keys(parts, "value", _MIN_HOT_ROWS)
     is_hot = hot.is_hot if hot else F.lit(False)
     route = F.when(is_hot, F.xxhash64("document", "position")).otherwise(F.xxhash64("value"))
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("value")).cast("bigint")
@@ -103,6 +108,7 @@ def _named(parts: DataFrame) -> DataFrame:
         "document",
         "position",
         "last",
+        "facts",
         (rank * _BUCKETS + F.col("bucket")).alias("name"),
         F.when(is_hot, F.col("value")).alias("hot_value"),
     )
@@ -121,4 +127,5 @@ def _pairs(names: DataFrame) -> DataFrame:
     left = F.max(F.when(is_even, F.col("name"))).alias("left")
     right = F.max(F.when(is_even, 0).otherwise(F.col("name"))).alias("right")
     halved = (F.shiftright(name, 1).alias(name) for name in ("position", "last"))
-    return names.groupBy("document", *halved).agg(F.struct(left, right).alias("value"))
+    pairs = names.groupBy("document", *halved)
+    return pairs.agg(F.max("facts").alias("facts"), F.struct(left, right).alias("value"))

@@ -24,7 +24,7 @@ def test_names_are_exact_when_hashes_collide_and_blocks_are_hot(spark, monkeypat
     rows = list(enumerate(texts + [" ".join(text) for text in texts] + ["aaaaaaaaaaaaa"] * 1500))
     texts_of = defaultdict(set)
     found = exact_dedup.text_identities(texts_frame(spark, rows), block_bytes=3).collect()
-    for document, identity in found:
+    for document, identity, *_ in found:
         texts_of[identity].add(rows[document.doc_id][1].replace(" ", ""))
     assert len(found) == len(rows)
     assert [len(equal) for equal in texts_of.values()] == [1] * (len(texts) + 1)
