@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.arrow_words import offsets_of, text_portions
 from tallyline.llm.text import or_empty
-from tallyline.llm.token_ids import ID_TYPE, TextEncoder, WordEncoder
+from tallyline.llm.token_ids import id_runs, worker_encoder
 from tallyline.session import shuffle_partitions
 from tallyline.storage import materialise
 
@@ -43,14 +43,13 @@ def decompose(
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("The greatest sequence length must be a power of two.")
-    encoder_type = WordEncoder if by_word else TextEncoder
     vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
     definition = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = encoder_type(definition.value)
+        encoder = worker_encoder(definition.value, by_word)
         for batch in text_portions(batches):
             ids, sizes = encoder.encode(batch["text"])
             ended = np.insert(ids, np.cumsum(sizes), end_id)
@@ -107,19 +106,17 @@ def bucket_sequences(pieces: DataFrame, batch_tokens: int = 2**19, seed: int = 0
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int
 ) -> pa.RecordBatch:
-    """The pieces of documents whose ids lie end to end. They tile the ids, so none is copied."""
+    """The pieces of documents whose ids lie end to end."""
     powers = max_length >> np.arange(max_length.bit_length(), dtype=np.int64)
     counts = sizes[:, None] // powers
     counts[:, 1:] &= 1
     lengths = np.repeat(np.tile(powers, len(sizes)), counts.ravel())
     owners = np.repeat(np.arange(len(sizes)), counts.sum(axis=1))
-    cuts = offsets_of(lengths)
-    buffers = [None, pa.py_buffer(cuts * ID_TYPE.itemsize), pa.py_buffer(ids)]
     columns = {
         "doc_id": doc_ids.take(owners),
-        "start": cuts[:-1] - offsets_of(sizes)[owners],
+        "start": offsets_of(lengths)[:-1] - offsets_of(sizes)[owners],
         "length": lengths,
         "doc_tokens": sizes[owners],
-        "ids": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary()),
+        "ids": id_runs(ids, lengths).cast(pa.binary()),
     }
     return pa.record_batch(columns)

@@ -1,6 +1,8 @@
 """Token ids for a batch of texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import sys
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +14,30 @@ from tallyline.llm.text import WHITE_SPACE
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 2**19
-_WORDS_PER_CALL = 256
+_KNOWN_BYTES = 64 * 2**20
+_WORDS_PER_CALL = 512
 _MARKER = "~"
 
 
+def id_runs(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of ids as binary values, without copying them."""
+    buffers = [None, pa.py_buffer(offsets_of(sizes) * ID_TYPE.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+
+def worker_encoder(definition: str, by_word: bool) -> "TextEncoder":
+    """The encoder of this Python process, which keeps the words it knows from task to task.
+
+    A process holds one encoder at most. This module travels anew with every task, so its own
+    globals would not last; the encoder is kept in a module of the interpreter instead.
+    """
+    kept = sys.modules.setdefault("tallyline_worker", ModuleType("tallyline_worker"))
+    if getattr(kept, "settings", None) != (definition, by_word):
+        kept.encoder = (WordEncoder if by_word else TextEncoder)(definition)
+        kept.settings = (definition, by_word)
+    return kept.encoder
+
+
 class TextEncoder:
     """Encodes each text as a whole, which is right for every tokenizer."""
 
@@ -43,7 +64,8 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[str, bytes] = {}
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_binary())
         spaced, single = self._encode([" one  \n\ntwo\t"]), self._encode(["one", "two"])
         if not np.array_equal(spaced[0], single[0]):
             raise ValueError("This tokenizer encodes white space, so it cannot go word by word.")
@@ -51,27 +73,37 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, WHITE_SPACE)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in vocabulary if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode_each(some)))
-
-        encoded = pa.array([self._known[word] for word in vocabulary], pa.large_binary())
-        in_order = encoded.take(words.codes)
-        offsets = offsets_of(pc.binary_length(in_order).to_numpy()) // ID_TYPE.itemsize
-        ids = np.frombuffer(in_order.buffers()[2], ID_TYPE, offsets[-1])
-        return ids, np.diff(offsets[words.bounds])
-
-    def _encode_each(self, words: list[str]) -> list[bytes]:
+        places = self._learn(words.vocabulary)
+        in_order = self._ids.take(places[words.codes])
+        sizes = pc.binary_length(in_order).to_numpy()
+        offsets = offsets_of(sizes)[words.bounds] // ID_TYPE.itemsize
+        return np.frombuffer(in_order.buffers()[2], ID_TYPE, offsets[-1]), np.diff(offsets)
+
+    def _learn(self, vocabulary: pa.Array) -> np.ndarray:
+        """Encode the words that are new, and give each word's place among the known ones."""
+        if self._words.nbytes + self._ids.nbytes > _KNOWN_BYTES:
+            # Frequent words are met early, so the older half is the better one.
+            older = slice(len(self._words) // 2)
+            self._words, self._ids = self._words[older], self._ids[older]
+        matches = pc.index_in(self._words, vocabulary)
+        places = np.full(len(vocabulary), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        spelled = new.to_numpy(zero_copy_only=False).tolist()
+        starts = range(0, len(spelled), _WORDS_PER_CALL)
+        encoded = (self._encode_each(spelled[at : at + _WORDS_PER_CALL]) for at in starts)
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._words = pa.concat_arrays([self._words, new])
+        return places
+
+    def _encode_each(self, words: list[str]) -> pa.Array:
         """One call for all words is cheapest; a marker word shows where each one's ids end."""
         ids, _ = self._encode([f" {_MARKER} ".join([*words, ""])])
-        marks = np.flatnonzero(np.isin(ids, self._marker))
-        if len(self._marker) == 1 and len(marks) == len(words):
+        marks = np.flatnonzero(ids == self._marker) if len(self._marker) == 1 else ()
+        if len(marks) == len(words):
             ids, sizes = np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
         else:
             ids, sizes = self._encode(words)
-        data, cuts = ids.tobytes(), (offsets_of(sizes) * ID_TYPE.itemsize).tolist()
-        return [data[start:end] for start, end in zip(cuts, cuts[1:])]
+        return id_runs(ids, sizes)
