@@ -34,6 +34,8 @@ _SEPARATORS = WHITE_SPACE + string.punctuation
 # Punctuation outside ASCII, which is trimmed from the ends of a token.
 _OUTER_MARKS = "«»‹›“”„‘’‚…–—¡¿·• 。，！？"
 _STEM_LETTERS = 4
+# A longer word is scored by its stem, which bounds the bytes of a lexicon.
+_LONGEST_TERM = 64
 # Scores are whole thousandths, so that sums do not depend on how texts are batched.
 _SCALE = 1000
 _BYTES_AT_ONCE = 4 * 2**20
@@ -120,7 +122,10 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = materialise(known.orderBy(F.xxhash64("doc_id")).limit(max_examples), "labels")
+    # Thinning first keeps the one task that applies the limit from receiving every label.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    thinned = known.where(draw * known.count() <= 2 * max_examples)
+    drawn = materialise(thinned.orderBy(draw, "doc_id").limit(max_examples), "labels")
     extremes = bound(shingle_hashes("text", 3), lambda h: F.array(F.array_min(h), F.array_max(h)))
     marked = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     marks = F.explode(F.array_distinct(extremes)).alias("mark")
@@ -187,6 +192,7 @@ def _lexicon(counts: DataFrame, prior_count: float, max_terms: int) -> pa.Table:
     )
     stems = stemmed.groupBy("stem").agg(*(total.alias(name) for name, total in by_stem.items()))
     entries = words.union(stems.select(*entry("stem", stem_share, base, stem_all)))
+    entries = entries.where(F.length("term") <= _LONGEST_TERM)
     telling = entries.orderBy(F.desc("evidence"), "term", "is_stem").limit(max_terms)
     return materialise(telling.drop("evidence"), "lexicon").toArrow()
 
