@@ -4,9 +4,11 @@ import textwrap
 
 import pytest
 
+from tallyline.llm.__main__ import main
 from tallyline.llm.license_catalog import PERMISSIVE, LicenseRule
 from tallyline.llm.licenses import scan_licenses
 from tallyline.llm.queries import license_findings
+from tallyline.sinks.versioned_table import current_table
 from tests.llm.corpus import prose, texts_frame
 
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
@@ -88,3 +90,8 @@ def test_the_query_finds_the_notices_of_the_samples_without_a_shuffle(spark, cor
 def test_a_rule_must_name_known_sentences(spark):
     with pytest.raises(ValueError, match="no_such"):
         scan_licenses(texts_frame(spark, []), rules=[LicenseRule("X", PERMISSIVE, "no_such?")])
+
+
+def test_the_command_line_stores_a_result(spark, unruly_dir, tmp_path):
+    main(["licenses", unruly_dir, str(tmp_path)])
+    assert current_table(spark, str(tmp_path)).count() == 7
