@@ -317,4 +317,7 @@ def _open_input(
         records = stream_topic(spark, topic, stored, given.records_per_batch)
     else:
         records = stream_dump(spark, address, stored, given.files_per_batch)
+    # A job that takes the schemas decodes its own stream, and so can pick up new ones.
+    if name in command.streams and "schemas" in inspect.signature(command.job).parameters:
+        return records
     return from_frames(records, _writer_schemas(spark, given)) if from_frames else records

@@ -14,25 +14,25 @@ _MULTIPLIER = 0x5BD1E995
 
 def murmur2(data: Column, seed: int = SENDER_SEED) -> Column:
     """The hash of a binary value, as an unsigned number; null for null."""
-    size = F.length(data).cast("bigint")
+    size = F.length(data)
 
-    def word_at(start: Column) -> Column:
-        digits = F.rpad(F.hex(F.substr(data, (start + 1).cast("int"), F.lit(4))), 8, "0")
+    def number(digits: Column) -> Column:
         return F.conv(digits, 16, 10).cast("bigint")
 
-    def absorb(state: Column, word: Column) -> Column:
-        value, left = _little_endian(word["value"]), size - word["start"]
-        whole = _times(state).bitwiseXOR(_times(_folded(_times(value), 24)))
-        tail = _times(state.bitwiseXOR(value))
-        return F.when(left >= 4, whole).when(left > 0, tail).otherwise(state)
-
-    words = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), size, F.lit(4)),
-        lambda start: F.struct(start.alias("start"), word_at(start).alias("value")),
-    )
-    return F.aggregate(
-        words, size.bitwiseXOR(seed), absorb, lambda state: _folded(_times(_folded(state, 13)), 15)
-    )
+    def absorb(state: Column, scaled: Column) -> Column:
+        return _times(state).bitwiseXOR(_times(_folded(scaled, 24)))
+
+    def absorb_tail(state: Column) -> Column:
+        last_first = F.concat(*(F.substring(data, -place, 1) for place in (1, 2, 3)))
+        tail = number(F.hex(F.substr(last_first, F.lit(1), size % 4)))
+        return F.when(size % 4 > 0, _times(state.bitwiseXOR(tail))).otherwise(state)
+
+    starts = F.when(size >= 4, F.sequence(F.lit(1), size - 3, F.lit(4))).otherwise(F.array())
+    words = F.transform(starts, lambda start: number(F.hex(F.substr(data, start, F.lit(4)))))
+    scaled = F.transform(words, lambda word: _times(_little_endian(word)))
+    mixed = F.aggregate(scaled, size.cast("bigint").bitwiseXOR(seed), absorb, absorb_tail)
+    # As the argument of a lambda, the value is computed once however often it is used.
+    return F.transform(F.array(mixed), lambda state: _folded(_times(_folded(state, 13)), 15))[0]
 
 
 def _little_endian(word: Column) -> Column:

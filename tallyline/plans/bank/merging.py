@@ -32,7 +32,10 @@ def merge_into_summaries(
     malformed = published.where(F.col("status") == "malformed").select(*summary_log.columns)
     unusable = judge_archive(archive).where(F.col("reason").isNotNull())
 
-    table = KeyedTable(spark, f"{output}/{SUMMARIES}", bases.schema, ["record_key"])
+    # Each merge may renew the snapshot, whose buckets the next one's lookup can skip.
+    table = KeyedTable(
+        spark, f"{output}/{SUMMARIES}", bases.schema, ["record_key"], snapshot_every=1
+    )
     malformed_log = BatchLog(spark, f"{output}/malformed_summaries", malformed.schema)
     unusable_log = BatchLog(spark, f"{output}/unusable_transactions", unusable.schema)
     inputs = BatchLog(spark, f"{output}/merged_inputs", fingerprint(archive).schema)

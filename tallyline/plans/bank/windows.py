@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.local_time import duration
+from tallyline.operators.rollup import total_aggregates
 from tallyline.operators.sessions import session_changes, session_pieces
 from tallyline.plans.bank.records import accepted_transactions
 from tallyline.sinks.keyed_table import DELETED, KeyedTable
 from tallyline.sources.files import stream_table
 from tallyline.streaming.job import StreamJob
 from tallyline.streaming.merge import start_merging
+from tallyline.streaming.stateful import StatefulStep
 
 _WINDOW_KEY = ("record_key", "window_start")
 
@@ -24,22 +26,35 @@ def start_hourly_totals(job: StreamJob, records: DataFrame, grace: str = "24 hou
     """Keep totals per client and hour of transaction time.
 
     A record sent ``grace`` or more after the end of its hour goes to the output ``late`` instead.
+    Each micro-batch is decoded once for both.
     """
-    transactions = accepted_transactions(records).withColumn(
-        "hour", F.window("transaction_time", "1 hour")
+    transactions = accepted_transactions(records)
+    is_late = F.col("record_time") - F.col("hour.end") >= duration(grace)
+    singles = transactions.withColumn("hour", F.window("transaction_time", "1 hour")).select(
+        "record_key",
+        F.col("hour.start").alias("window_start"),
+        F.when(is_late, F.struct(*transactions.columns)).alias("late"),
+        F.col("amount").alias("total_amount"),
+        F.lit(1).alias("transaction_count"),
+        F.col("transaction_time").alias("latest_time"),
     )
-    late = F.col("record_time") - F.col("hour.end") >= duration(grace)
-    job.append("late", transactions.where(late).drop("hour"))
-    totals = (
-        transactions.where(~late)
-        .groupBy("record_key", F.col("hour.start").alias("window_start"))
-        .agg(
-            F.sum("amount").alias("total_amount"),
-            F.count("*").alias("transaction_count"),
-            F.max("transaction_time").alias("latest_time"),
-        )
-    )
-    return job.upsert("hourly_totals", totals, _WINDOW_KEY)
+
+    def added_up(rows: DataFrame, *apart: str) -> DataFrame:
+        return rows.groupBy(*_WINDOW_KEY, *apart).agg(*total_aggregates())
+
+    step = StatefulStep(job, "hourly_totals", added_up(singles, "late").schema)
+    totals = added_up(step.stream().where(F.isnull("late")))
+    table = job.table("hourly_totals", totals.schema, _WINDOW_KEY)
+    late = job.log("late", transactions.schema)
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        step.put(added_up(batch, "late"), batch_id)
+        late.append(step.read(batch_id).where(F.isnotnull("late")).select("late.*"), batch_id)
+        step.wait()
+
+    step.start(totals, table.upsert)
+    job.each_batch("intake", singles, hand_over)
+    return table
 
 
 def start_velocity_alerts(

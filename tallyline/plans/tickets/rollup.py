@@ -1,10 +1,11 @@
 """The ticket rollup: per title the number of tickets sold and all seats in arrival order."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tallyline.functions.avro_frames import string_items
 from tallyline.operators.hot_keys import HotKeys, block_start, find_hot_keys
@@ -50,11 +51,19 @@ _STREAMED_LISTS = OrderedLists(
 
 @dataclass(frozen=True)
 class _Output:
-    """The columns, key first, that a rollup stores of a summary, and the frame that it delivers."""
+    """What a rollup makes of its summaries.
+
+    Attributes:
+        columns: What it stores of each, the key first.
+        seats: The form in which it keeps a sale's seats.
+        topic: Where it delivers each change, if anywhere.
+        frame: The value that it delivers, from the stored columns.
+    """
 
     columns: Sequence[Column | str]
-    topic: str
-    frame: Column | str
+    seats: Column
+    topic: str = ""
+    frame: Column | str = "record_value"
 
 
 def hot_titles(events: DataFrame) -> HotKeys | None:
@@ -82,14 +91,16 @@ def start_typed_rollup(
     strict: bool = False,
     schema_id: int = DEFAULT_SUMMARY_SCHEMA_ID,
     topic: str = "",
+    schemas: Registry | None = None,
 ) -> RollupOutputs:
     """Keep movie summaries from typed sell events and publish each change as typed columns.
 
     All events are counted and the invalid ones quarantined. With ``strict`` a null value fails the
     job. If a ``topic`` is given, each change is also delivered there as a frame with ``schema_id``.
-    A frame cannot hold a null seat, so events with one are then quarantined too.
+    A frame cannot hold a null seat, so events with one are then quarantined too. With ``schemas``
+    the events may also come as Avro frames, which are read as the Avro rollup reads them.
     """
-    return _start_on_events(job, events, strict, _typed_output(topic, schema_id))
+    return _start(job, events, schemas, _typed_output(topic, schema_id), strict)
 
 
 def start_warm_rollup(
@@ -98,13 +109,14 @@ def start_warm_rollup(
     events: DataFrame,
     schema_id: int = DEFAULT_SUMMARY_SCHEMA_ID,
     topic: str = "",
+    schemas: Registry | None = None,
 ) -> RollupOutputs:
     """Continue the summaries that an earlier deployment published with new typed sell events.
 
     The last record of each key in ``summary_log`` is taken in as it is, on the first start only. If
     a ``topic`` is given, these bases and then each change are delivered there as frames. A frame
     cannot hold a null seat, so such bases then go to ``unfit_bases``, and such events to the
-    quarantine.
+    quarantine. With ``schemas`` the events may also come as Avro frames.
     """
     newest = newest_per_key(summary_log, ["record_key"], position())
     seats = F.coalesce("record_value.seats_sold", no_seats())
@@ -117,7 +129,7 @@ def start_warm_rollup(
         F.coalesce("record_value.tickets_sold_total", F.lit(0)).alias("tickets_sold_total"),
         seats.alias("seats_sold"),
     )
-    return _start_on_events(job, events, False, _typed_output(topic, schema_id), bases)
+    return _start(job, events, schemas, _typed_output(topic, schema_id), bases=bases)
 
 
 def start_avro_rollup(
@@ -139,8 +151,7 @@ def start_avro_rollup(
     columns = [key, "tickets_sold_total", summary_frame_of_runs(schema_id)]
     # Each seat is encoded once, ahead of the shuffle, and not again with every update of its title.
     encoded = F.array(string_items(F.col("seats")))
-    output = _Output(columns, topic, "record_value")
-    return _start_on_frames(job, frames, schemas, strict, output, encoded)
+    return _start(job, frames, schemas, _Output(columns, encoded, topic), strict)
 
 
 def start_decoded_rollup(job: StreamJob, frames: DataFrame, schemas: Registry) -> RollupOutputs:
@@ -149,49 +160,39 @@ def start_decoded_rollup(job: StreamJob, frames: DataFrame, schemas: Registry) -
     A frame whose schema is not registered waits in the quarantine with its raw bytes, and takes its
     place in arrival order once it is. ``recovered_tickets`` says how many tickets have waited.
     """
-    output = _Output([*SUMMARY_COLUMNS, "recovered_tickets"], "", "")
-    return _start_on_frames(job, frames, schemas, False, output, F.col("seats"))
+    output = _Output([*SUMMARY_COLUMNS, "recovered_tickets"], F.col("seats"))
+    return _start(job, frames, schemas, output)
 
 
 def _typed_output(topic: str, schema_id: int) -> _Output:
-    return _Output(SUMMARY_COLUMNS, topic, topic and summary_frame(schema_id))
+    output = _Output(SUMMARY_COLUMNS, F.col("seats"))
+    return replace(output, topic=topic, frame=summary_frame(schema_id)) if topic else output
 
 
-def _start_on_events(
-    job: StreamJob, events: DataFrame, strict: bool, output: _Output, bases: DataFrame | None = None
+def _start(
+    job: StreamJob,
+    records: DataFrame,
+    schemas: Registry | None,
+    output: _Output,
+    strict: bool = False,
+    bases: DataFrame | None = None,
 ) -> RollupOutputs:
-    judged = judge_events(events).withColumn(WAITED, F.lit(False))
+    """Start the rollup that all of its forms share, on typed events or on frames."""
+    has_frames = isinstance(records.schema["record_value"].dataType, BinaryType)
+    fresh = records.withColumn(WAITED, F.lit(False))
+    judged = judge_frames(fresh, {}) if has_frames else judge_events(fresh)
     if output.topic:
         null_seat = F.when(F.exists("seats", F.isnull), "null_seat")
         judged = judged.withColumn("reason", F.coalesce("reason", null_seat))
-    screening = _screening(["null_value"] if strict else (), F.col("seats"))
+    screening = _screening(UNREADABLE if strict else (), output.seats)
     entrance = Entrance(job, SUMMARIES, judged, screening)
     outputs = _start_summaries(job, entrance, output)
     if bases is not None:
         entrance.step.seed(bases)
-    job.each_batch("intake", judged, entrance.admit)
-    return outputs
-
-
-def _start_on_frames(
-    job: StreamJob,
-    frames: DataFrame,
-    schemas: Registry,
-    strict: bool,
-    output: _Output,
-    seats: Column,
-) -> RollupOutputs:
-    layout = judge_frames(frames.withColumn(WAITED, F.lit(False)), {})
-    entrance = Entrance(job, SUMMARIES, layout, _screening(UNREADABLE if strict else (), seats))
-    reader = FrameReader(job, schemas, entrance.intake.quarantine)
-
-    def admit(batch: DataFrame, batch_id: int) -> None:
-        if not entrance.step.has(batch_id):
-            reader.learn_schemas(batch_id)
-        entrance.admit(reader.judge(batch, batch_id), batch_id)
-
-    outputs = _start_summaries(job, entrance, output)
-    job.each_batch("intake", frames, admit)
+    if has_frames:
+        job.each_batch("intake", records, FrameReader(job, schemas, entrance).admit)
+    else:
+        job.each_batch("intake", judged, entrance.admit)
     return outputs
 
 

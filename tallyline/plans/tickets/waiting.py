@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from tallyline.functions.avro_frames import frame_schema_id
 from tallyline.plans.tickets.records import judge_frames
-from tallyline.sinks.batch_log import BatchLog
 from tallyline.sources.registry import Registry, registered_schemas
+from tallyline.streaming.intake import Entrance
 from tallyline.streaming.job import StreamJob
 
 # Whether a frame came in an earlier micro-batch, when its schema was unknown.
@@ -21,16 +21,21 @@ class FrameReader:
     a replay decides as the first attempt did, and a waiting frame is taken up exactly once.
     """
 
-    def __init__(self, job: StreamJob, registry: Registry, quarantine: BatchLog):
-        self._spark, self._registry, self._quarantine = job.spark, registry, quarantine
+    def __init__(self, job: StreamJob, registry: Registry, entrance: Entrance):
+        self._spark, self._registry, self._entrance = job.spark, registry, entrance
         layout = StructType.fromDDL("schema_id bigint, schema_json string")
         self._log = job.log("known_schemas", layout)
         known = self._log.read().collect()
         self._texts = {row.schema_id: row.schema_json for row in known}
         self._known_since = {row.schema_id: row.batch_id for row in known}
 
-    def learn_schemas(self, batch_id: int) -> None:
-        """Read the registry, and note what is new. Call this before a batch has had any effect."""
+    def admit(self, batch: DataFrame, batch_id: int) -> None:
+        """Pass a micro-batch of frames on. One that is replayed learns no further schema."""
+        if not self._entrance.step.has(batch_id):
+            self._learn_schemas(batch_id)
+        self._entrance.admit(self._judge(batch, batch_id), batch_id)
+
+    def _learn_schemas(self, batch_id: int) -> None:
         registered = registered_schemas(self._registry)
         new = {number: registered[number] for number in registered.keys() - self._texts.keys()}
         if new and not self._log.has(batch_id):
@@ -41,13 +46,13 @@ class FrameReader:
             self._texts.update(new)
             self._known_since.update(dict.fromkeys(new, batch_id))
 
-    def judge(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _judge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's frames, and those that ``waited`` for a schema that is new in it, judged."""
         frames = batch.withColumn(WAITED, F.lit(False))
         new = [number for number, since in self._known_since.items() if since == batch_id]
         if new and batch_id > 0:
-            batches = [number for number in self._quarantine.batch_ids() if number < batch_id]
-            earlier = self._quarantine.read(batches)
+            quarantine = self._entrance.intake.quarantine
+            earlier = quarantine.read([each for each in quarantine.batch_ids() if each < batch_id])
             awaited = frame_schema_id(F.col("record_value")).isin(new)
             waiting = earlier.where((F.col("reason") == "unknown_schema") & awaited)
             frames = frames.unionByName(waiting.select(*batch.columns, F.lit(True).alias(WAITED)))

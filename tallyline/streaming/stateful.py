@@ -43,9 +43,17 @@ class StatefulStep:
 
     def start(self, changes: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Start passing to ``handle`` what each batch changes in an aggregate, and its id."""
-        self._query = self._job.with_settings(_FOLLOWER_SETTINGS).follow(
-            self._name, changes, lambda changed, _: handle(changed, self._batch_id)
-        )
+
+        def checked(changed: DataFrame, batches_before: int) -> None:
+            if batches_before < self._batch_id:
+                raise ValueError(
+                    f"The state in {self._job.checkpoint(self._name)} lacks batches before "
+                    f"{self._batch_id}. A job whose checkpoint was lost needs a new home."
+                )
+            handle(changed, self._batch_id)
+
+        job = self._job.with_settings(_FOLLOWER_SETTINGS)
+        self._query = job.follow(self._name, changes, checked)
 
     def seed(self, rows: DataFrame) -> None:
         """Take in the rows that the job starts from, on its first start only."""

@@ -1,5 +1,6 @@
 """The bank rollup on small, hand-checked inputs, in each of its forms."""
 
+import shutil
 from datetime import datetime
 from decimal import Decimal
 
@@ -168,6 +169,16 @@ def test_the_rollup_resumes_after_its_state_was_read(spark, tmp_path):
         assert rollup.read_saved_state(spark, home).first().total_amount == total
 
 
+@pytest.mark.parametrize("lost", ["intake", "summaries"])
+def test_a_rollup_that_lost_a_checkpoint_does_not_go_on(spark, tmp_path, lost):
+    feed, home = Feed(spark, tmp_path / "in", TEXT_RECORDS), tmp_path / "job"
+    with StreamJob(spark, str(home)) as job:
+        rollup.start_typed_rollup(job, feed.add(TWO_CLIENTS[:1]).add(TWO_CLIENTS[1:2]).stream())
+    shutil.rmtree(home / "checkpoints" / lost)
+    with pytest.raises(Exception, match="a new home"), StreamJob(spark, str(home)) as job:
+        rollup.start_typed_rollup(job, feed.add(TWO_CLIENTS[2:]).stream())
+
+
 def test_reading_the_state_of_an_unknown_rollup_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         rollup.read_saved_state(spark, str(tmp_path))
