@@ -32,11 +32,6 @@ class HotKeys:
     is_hot: Column
     block_bits: int = DEFAULT_BLOCK_BITS
 
-    @classmethod
-    def every_key(cls, block_bits: int = DEFAULT_BLOCK_BITS) -> "HotKeys":
-        """For data that is known to have only a few keys."""
-        return cls(F.lit(True), block_bits)
-
     def block(self) -> Column:
         """A hot row's block, as a value that sorts in arrival order; null for other rows."""
         start = block_start(self.block_bits).alias("start")
