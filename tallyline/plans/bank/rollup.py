@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyline.functions.money import zero
 from tallyline.operators.rollup import SUMMARY_COLUMNS, merge_summaries, total_aggregates
 from tallyline.operators.screening import UNFIT, with_unfit
 from tallyline.plans.bank.records import (
@@ -121,15 +122,16 @@ def start_rollup(
     in and publish ahead of all records, on the first start only.
     """
     judged, reason = judge_records(records), F.col("reason")
-    counts = {
-        "input_records": F.count(F.lit(1)),
-        "null_keys": F.count_if(reason == "null_key"),
-        "null_values": F.count_if(reason == "null_value"),
-        "malformed_records": F.count_if(reason.isin(*MALFORMED)),
-        "accepted_records": F.count_if(reason.isNull()),
+    kinds = {
+        "input_records": F.lit(True),
+        "null_keys": reason == "null_key",
+        "null_values": reason == "null_value",
+        "malformed_records": reason.isin(*MALFORMED),
+        "accepted_records": reason.isNull(),
     }
+    counts = {name: F.sum(F.when(kind, F.col("transaction_count"))) for name, kind in kinds.items()}
     fatal = MALFORMED if strict else ()
-    screening = Screening(reason.isin(*MALFORMED), fatal, counts, _summaries_and_unfit)
+    screening = Screening(reason.isin(*MALFORMED), fatal, _summaries_and_unfit, counts)
     entrance = Entrance(job, SUMMARIES, judged, screening)
 
     changes, message = merge_summaries(entrance.admitted()), ["record_key", summary_json()]
@@ -178,9 +180,9 @@ def _require_known_layout(saved: StructType, home: str) -> None:
 
 
 def _summaries_and_unfit(judged: DataFrame) -> DataFrame:
-    """Partial summaries of the accepted records. One that is set aside is a group of its own."""
-    wanted = judged.where(F.isnull("reason") | F.isnotnull(UNFIT))
-    return partial_summaries(wanted.fillna(0, "amount"), UNFIT)
+    """Partial summaries by ``reason``. A record that is set aside is a group of its own."""
+    amount = F.when(F.isnull("reason"), F.col("amount")).otherwise(zero())
+    return partial_summaries(judged.withColumn("amount", amount), "reason", UNFIT)
 
 
 def bank_rollup_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -206,10 +206,10 @@ def _screening(fatal: Sequence[str], seats: Column) -> Screening:
     new = ~F.col(WAITED)
     counts = {
         "input_events": F.count_if(new),
-        "null_keys": F.count_if(new & F.col("record_key").isNull()),
-        "null_values": F.count_if(F.col("record_value").isNull()),
+        "null_keys": F.count_if(new & F.col("lacks_key")),
+        "null_values": F.count_if(F.col("reason") == "null_value"),
         "valid_events": F.count_if(new & valid),
-        "valid_tickets": F.sum(F.when(new & valid, tickets)),
+        "valid_tickets": F.sum(F.when(new & valid, F.col("tickets_sold_total"))),
         "rejected_events": F.count_if(new & ~valid),
     }
     piece = [
@@ -219,7 +219,8 @@ def _screening(fatal: Sequence[str], seats: Column) -> Screening:
         F.when(new, 0).otherwise(tickets).alias("recovered_tickets"),
         F.when(valid, seats).alias("seats_sold"),
     ]
-    return Screening(~valid, fatal, counts, lambda judged: judged.select(*piece, UNFIT))
+    for_intake = [F.col("record_key").isNull().alias("lacks_key"), WAITED, "reason", UNFIT]
+    return Screening(~valid, fatal, lambda judged: judged.select(*piece, *for_intake), counts)
 
 
 def _start_summaries(job: StreamJob, entrance: Entrance, output: _Output) -> RollupOutputs:

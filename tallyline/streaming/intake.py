@@ -4,11 +4,10 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyline.operators.screening import QUARANTINE_COLUMNS, UNFIT, with_unfit
+from tallyline.operators.screening import QUARANTINE_COLUMNS, UNFIT, fit_records, with_unfit
 from tallyline.session import side_by_side
 from tallyline.sinks.batch_log import BATCH_ID, BatchLog
 from tallyline.sinks.keyed_table import KeyedTable
@@ -46,19 +45,25 @@ class Screening:
     Attributes:
         set_aside: Which records go to the quarantine.
         fatal: The reasons that fail the job instead.
-        counts: Aggregates over all records, by name.
-        prepare: Makes the rows that the rollup's state takes, and carries ``unfit`` along.
+        prepare: Reduces all records to the rows that the rollup's state takes, and carries
+            ``reason`` and ``unfit`` along.
+        counts: Aggregates over those rows, by name.
     """
 
     set_aside: Column
     fatal: Sequence[str]
-    counts: Mapping[str, Column]
     prepare: Callable[[DataFrame], DataFrame]
+    counts: Mapping[str, Column]
 
     def apply(self, judged: DataFrame) -> DataFrame:
         """The prepared rows, of which those with a value in ``unfit`` are for the quarantine."""
         return self.prepare(with_unfit(judged, self.set_aside, self.fatal))
 
+    def count(self, prepared: DataFrame) -> DataFrame:
+        """One row of the counts."""
+        zero = F.lit(0).cast("bigint")
+        return prepared.agg(*(F.coalesce(n, zero).alias(name) for name, n in self.counts.items()))
+
 
 class Entrance:
     """Decodes each micro-batch once for a rollup's state, its quarantine and its counts.
@@ -69,29 +74,26 @@ class Entrance:
 
     def __init__(self, job: StreamJob, name: str, judged: DataFrame, screening: Screening):
         self._job, self._screening = job, screening
-        counts = StructType([StructField(count, LongType()) for count in screening.counts])
+        prepared = screening.apply(judged)
         quarantine = job.log("quarantine", judged.select(*QUARANTINE_COLUMNS).schema)
-        self.intake = Intake(quarantine, job.log("input_counts", counts))
-        self.step = StatefulStep(job, name, screening.apply(judged).schema)
+        self.intake = Intake(quarantine, job.log("input_counts", screening.count(prepared).schema))
+        self.step = StatefulStep(job, name, prepared.schema)
 
     def admitted(self) -> DataFrame:
-        """The stream of prepared rows that are not set aside."""
-        return self.step.stream().where(F.col(UNFIT).isNull()).drop(UNFIT)
+        """The stream of prepared rows that are fit for the rollup."""
+        return fit_records(self.step.stream()).drop(UNFIT)
 
     def admit(self, judged: DataFrame, batch_id: int) -> None:
         """Pass on one micro-batch, and return when all its effects are committed."""
-        seen = Observation()
-        metrics = (column.alias(name) for name, column in self._screening.counts.items())
-        self.step.put(self._screening.apply(judged.observe(seen, *metrics)), batch_id)
-
-        unfit = self.step.read(batch_id).where(F.col(UNFIT).isNotNull()).select(f"{UNFIT}.*")
-        found = {name: value or 0 for name, value in seen.get.items()}
-        row = [F.lit(value).cast("bigint").alias(name) for name, value in found.items()]
-        counts = self._job.spark.range(1, numPartitions=1).select(*row)
+        self.step.put(self._screening.apply(judged), batch_id)
+        prepared = self.step.read(batch_id)
+        unfit = prepared.where(F.col(UNFIT).isNotNull()).select(f"{UNFIT}.*")
         side_by_side(
             self._job.spark,
             lambda: self.intake.quarantine.append(unfit, batch_id),
-            lambda: self.intake.counts.append(counts, batch_id),
+            lambda: self.intake.counts.append(self._screening.count(prepared), batch_id),
         )
+        if _logger.isEnabledFor(logging.INFO):
+            counts = self.intake.counts.read([batch_id]).first()
+            _logger.info("Input of %s: %s", self._job.home, counts.asDict())
         self.step.wait()
-        _logger.info("Input of %s, batch %d: %s", self._job.home, batch_id, found)

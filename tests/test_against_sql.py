@@ -65,5 +65,7 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
         assert rows == [(0,) * 6]
     elif name == "rollup_progress_metrics":
         assert [(row.input_records, row.backlog_records) for row in rows] == [(0, 0)] * 2
+    elif name == "bank_book_totals_stream":
+        assert [row[1:] for row in rows] == [(0, 0, 0)] * 3
     else:
         assert rows == []

@@ -141,7 +141,7 @@ def test_each_change_is_published_whole_as_json_text(spark, tmp_path):
     ],
 )
 def test_unfit_records_are_counted_or_quarantined(spark, tmp_path, start, counts, quarantined):
-    outputs = run_stream(spark, tmp_path, start, [MIXED[:3], MIXED[3:]])
+    outputs = run_stream(spark, tmp_path, start, [MIXED[:1], MIXED[1:4], MIXED[4:]])
     assert_same_rows(outputs.intake.totals(), [counts])
     stored = outputs.intake.quarantine.read().select("record_offset", "reason", "record_value")
     assert_same_rows(stored, [(offset, why, MIXED[offset][-1]) for offset, why in quarantined])
