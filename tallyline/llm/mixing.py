@@ -5,6 +5,7 @@ Raking scales the cells' sampling rates, one margin after the other, until the e
 every level meet its target. Of all mixtures with those margins, this stays closest to the corpus.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from tallyline.llm.joins import free_name
 from tallyline.llm.text import bound, indexes, or_empty
 from tallyline.storage import materialise
 
-_SWEEPS_PER_JOB = 8
+_SWEEPS_PER_JOB = 4
 _MAX_CELLS = 2**20
 _MAX_FACTOR = 1e12
 
@@ -65,9 +66,7 @@ def fit_mixture(
     the other levels make up the rest in proportion. If the margins contradict each other, raking
     stops after ``max_sweeps`` and ``error`` says so. Null or negative token counts are 0.
     """
-    most_cells = 1
-    for margin in margins:
-        most_cells *= 1 + (len(margin.shares) if margin.shares else margin.max_levels)
+    most_cells = math.prod(1 + len(margin.shares or range(margin.max_levels)) for margin in margins)
     if not margins or most_cells > _MAX_CELLS or budget <= 0 or max_epochs <= 0:
         raise ValueError(f"Give a positive budget, and margins with at most {_MAX_CELLS} cells.")
 
@@ -80,28 +79,18 @@ def fit_mixture(
 
     cell = _cell(quotas, [F.col("values")[column] for column in quotas])
     cells = counted.groupBy(cell.alias("cell")).agg(F.sum("tokens").alias("tokens"))
-    cells = materialise(cells.withColumn("factor", F.lit(float(budget))), "cells")
-    rate = F.least("factor", F.lit(float(max_epochs)))
-    targets = [
-        (_quota_of(F.col("cell")[index], levels), Window.partitionBy(F.col("cell")[index]))
-        for index, levels in enumerate(quotas.values())
-    ]
-    drawn = F.sum(F.col("tokens") * rate)
-    misses = [F.abs(quota - drawn.over(level)) for quota, level in targets]
+    wanted_of = (_quota_of(F.col("cell")[at], levels) for at, levels in enumerate(quotas.values()))
+    start = {"quotas": F.array(*wanted_of), "factor": F.lit(float(budget))}
+    cells = materialise(cells.withColumns(start), "cells")
 
-    error = 0.0
+    error = math.inf
     for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        # The margins bound the cells, so one task can sweep them many times without a shuffle.
-        cells = cells.coalesce(1)
-        for quota, level in targets * _SWEEPS_PER_JOB:
-            unchanged = F.when(quota > 0, 1.0).otherwise(0.0)
-            scale = F.coalesce(F.try_divide(quota, drawn.over(level)), unchanged)
-            cells = cells.withColumn("factor", F.least(F.col("factor") * scale, F.lit(_MAX_FACTOR)))
-        cells = materialise(cells.withColumn("miss", F.greatest(*misses, F.lit(0.0))), "cells")
+        cells = materialise(_raked(cells, len(margins), float(max_epochs)), "cells")
         error = (cells.agg(F.max("miss")).first()[0] or 0.0) / (wanted or 1)
         if error <= tolerance:
             break
-    return Mixture(cells.select("cell", "tokens", rate.alias("rate")), quotas, error)
+    rate = F.least("factor", F.lit(float(max_epochs))).alias("rate")
+    return Mixture(cells.select("cell", "tokens", rate), quotas, error)
 
 
 def draw_copies(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -146,6 +135,29 @@ def keyword_topic(text: Column | str, topics: int = 8, min_letters: int = 6) ->
     )
 
 
+def _raked(cells: DataFrame, margins: int, max_rate: float) -> DataFrame:
+    """The cells after some sweeps, each with the worst ``miss`` of its levels' quotas.
+
+    A level that has too much is scaled down. One that has too little must get the rest from its
+    cells that are not yet at ``max_rate``. The margins bound the number of cells, so one task can
+    sweep them several times without a shuffle.
+    """
+    factor, tokens = F.col("factor"), F.col("tokens")
+    steps, misses = [], [F.lit(0.0)]
+    for index in range(margins):
+        level, quota = Window.partitionBy(F.col("cell")[index]), F.col("quotas")[index]
+        drawn = F.sum(tokens * F.least(factor, F.lit(max_rate))).over(level)
+        free = F.sum(F.when(factor < max_rate, tokens * factor)).over(level)
+        change = F.try_divide(quota - drawn, F.when(quota > drawn, free).otherwise(drawn))
+        scaled = F.least(factor * (1 + F.coalesce(change, F.lit(0.0))), F.lit(_MAX_FACTOR))
+        steps.append(F.when(quota > 0, scaled).otherwise(0.0))
+        misses.append(F.abs(quota - drawn))
+    cells = cells.coalesce(1)
+    for step in steps * _SWEEPS_PER_JOB:
+        cells = cells.withColumn("factor", step)
+    return cells.withColumn("miss", F.greatest(*misses))
+
+
 def _quotas(
     counted: DataFrame, margin: Margin, wanted: float, max_epochs: float
 ) -> dict[str | None, float]:
