@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.bloom import build_repeat_filter
-from tallyline.llm.joins import document_key, free_name, look_up
+from tallyline.llm.joins import document_key, free_name
 from tallyline.llm.text import WHITE_SPACE, ascii_lower, bound, indexes, lines
 from tallyline.operators.columns import computed_once
 from tallyline.operators.hot_keys import find_hot_keys
@@ -19,7 +19,7 @@ from tallyline.storage import materialise
 
 # A filter too large to broadcast is copied this many times, to spread the tests of a hot line.
 _FILTER_COPIES = 16
-_MIN_HOT_LINES = 1024
+_MIN_HOT_LINES = 256
 
 
 def deduplicate_lines(
@@ -120,7 +120,7 @@ def _lines_to_drop(
 def _with_holders(suspects: DataFrame, choose: Callable[[str], Column]) -> DataFrame:
     """Add the number of ids that are ``holders`` of a line's key, and their ``keeper``.
 
-    An ordinary key's lines are shuffled once. A hot key's are aggregated and salted instead.
+    An ordinary key's lines are shuffled once. A hot key's are aggregated and stay where they are.
     """
     hot = find_hot_keys(suspects, "key", _MIN_HOT_LINES)
     same_key = Window.partitionBy("key")
@@ -134,10 +134,11 @@ def _with_holders(suspects: DataFrame, choose: Callable[[str], Column]) -> DataF
     )
     if not hot:
         return ordinary
-    frequent = suspects.where(hot.is_hot)
+    frequent = suspects.where(hot.is_hot).withColumn("key", F.sha2("key", 256))
     holders = frequent.select("key", "document.doc_id").distinct().groupBy("key")
     per_key = holders.agg(F.count(F.lit(1)).alias("holders"), choose("doc_id").alias("keeper"))
-    return ordinary.unionByName(look_up(frequent, per_key, ["key"], "document"))
+    # There are fewer hot keys than shuffle partitions, and their digests have a fixed size.
+    return ordinary.unionByName(frequent.join(F.broadcast(per_key), "key"))
 
 
 def _trimmed_lines() -> Column:
