@@ -1,14 +1,18 @@
 """Cutting an Arrow batch of texts into words, without a Python object for each word."""
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from tallyline.session import default_settings
 
 # A task works on about this much text at a time, which bounds its arrays.
-_BYTES_AT_ONCE = 4 * 2**20
+BYTES_AT_ONCE = 4 * 2**20
 
 
 class Words(NamedTuple):
@@ -37,6 +41,12 @@ class Words(NamedTuple):
         return code_points(start) - origin, code_points(end) - origin
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark hands Python no more at once than a task will work on."""
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BYTES_AT_ONCE)}
+    return default_settings(spark, limit)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where items of these sizes start when laid end to end, followed by where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -54,7 +64,7 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose non-null ``text`` is a few megabytes, or one long text."""
     for batch in batches:
-        for portion in portions(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
+        for portion in portions(pc.binary_length(batch["text"]).to_numpy(), BYTES_AT_ONCE):
             yield batch[portion]
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.arrow_words import offsets_of, portions
+from tallyline.llm.arrow_words import offsets_of, portions, small_batches
 from tallyline.llm.joins import document_key, free_name, look_up
 from tallyline.llm.pivot_join import BITS, close_links
 from tallyline.llm.text import ascii_lower, or_empty, shingle_hashes
@@ -35,7 +35,9 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     hashes = shingle_hashes(ascii_lower(or_empty("text")), shingle_words)
     hashed = documents.select(document_key().alias("document"), hashes.alias("hashes"))
     key_type = hashed.schema["document"].dataType.simpleString()
-    return hashed.mapInArrow(vote, f"document {key_type}, fingerprint bigint")
+    prints = hashed.mapInArrow(vote, f"document {key_type}, fingerprint bigint")
+    with small_batches(documents.sparkSession):
+        return materialise(prints, "fingerprints")
 
 
 def near_duplicate_groups(
@@ -48,7 +50,7 @@ def near_duplicate_groups(
     any others. A repeated row appears, and counts, as often as it came. A null id is linked too,
     but names a component only if that has no other.
     """
-    prints = materialise(fingerprints(documents, shingle_words), "fingerprints")
+    prints = fingerprints(documents, shingle_words)
     groups = look_up(prints, _components(prints, max_distance), ["fingerprint"], "document")
     component = F.col("keeper.doc_id").alias("component_id")
     return groups.select("document.doc_id", "fingerprint", component, "component_size")
@@ -59,7 +61,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, that of its smallest id, with all its columns."""
     key, place = free_name(documents, "document"), free_name(documents, "place")
-    prints = materialise(fingerprints(documents, shingle_words), "fingerprints")
+    prints = fingerprints(documents, shingle_words)
     keepers = _components(prints, max_distance).where(F.col("first.document") == F.col("keeper"))
     keyed = documents.withColumn(key, document_key())
     kept = keyed.join(keepers.select(F.col("keeper").alias(key)), key, "left_semi")

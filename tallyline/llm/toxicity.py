@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.arrow_words import Words, portions, split_words, text_portions
+from tallyline.llm.arrow_words import BYTES_AT_ONCE, Words, portions, split_words, text_portions
 from tallyline.llm.joins import free_name
 from tallyline.llm.segments import best_scores, high_segments
 from tallyline.llm.text import WHITE_SPACE, bound, or_empty, shingle_hashes
@@ -38,7 +38,6 @@ _STEM_LETTERS = 4
 _LONGEST_TERM = 64
 # Scores are whole thousandths, so that sums do not depend on how texts are batched.
 _SCALE = 1000
-_BYTES_AT_ONCE = 4 * 2**20
 # One clean example in so many is kept out of the counts, to calibrate on.
 _CALIBRATION_ONE_IN = 5
 _TAIL_QUANTILE = 0.8
@@ -247,7 +246,7 @@ def _verdict(documents: DataFrame, model: ToxicityModel, significance: float) ->
     @F.arrow_udf(_VERDICT)
     def judge(texts: pa.Array) -> pa.Array:
         local = ToxicityModel(lexicon.value, *constants)
-        parts = portions(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE)
+        parts = portions(pc.binary_length(texts).to_numpy(), BYTES_AT_ONCE)
         return pa.concat_arrays([_judge(texts[part], local, significance) for part in parts])
 
     return judge(or_empty("text"))
