@@ -13,7 +13,7 @@ from tallyline.plans.bank.records import (
 )
 from tallyline.schemas import POSITION, TEXT_RECORDS
 from tallyline.session import new_run_folder
-from tallyline.sinks.batch_log import BATCH_ID, BatchLog
+from tallyline.sinks.batch_log import BATCH_ID, BatchLog, fingerprint, require_same_input
 from tallyline.sinks.kafka import send
 from tallyline.sinks.topic_log import (
     DEFAULT_PARTITIONS,
@@ -74,13 +74,20 @@ def generate_load(
 ) -> DataFrame:
     """Append ``count`` random transactions to a dump of the topic, and return them.
 
-    The numbers go on where earlier batches left off, so a running rollup can follow the dump.
+    The numbers go on where earlier batches left off, so a running rollup can follow the dump. A
+    used ``batch_id`` is for a rerun with the same count and seed only.
     """
     log = BatchLog(spark, f"{output}/records", StructType.fromDDL(TEXT_RECORDS))
-    if not log.has(batch_id):
-        first = log.read().count()
-        numbers = spark.range(first, first + count).toDF("seq_no")
-        log.append(random_records(numbers, seed), batch_id)
+    first = log.read([earlier for earlier in log.batch_ids() if earlier < batch_id]).count()
+    records = random_records(spark.range(first, first + count).toDF("seq_no"), seed)
+    if log.has(batch_id):
+        stored, given = (
+            fingerprint(accepted_transactions(load).select("record_offset", "amount"))
+            for load in (log.read([batch_id]), records)
+        )
+        require_same_input(stored, given, log.folder(batch_id))
+    else:
+        log.append(records, batch_id)
     return log.read([batch_id]).drop(BATCH_ID)
 
 

@@ -261,3 +261,5 @@ def test_further_loads_continue_the_dump_and_a_rerun_adds_nothing(spark, tmp_pat
         producers.generate_load(spark, str(tmp_path), count=6, batch_id=batch_id)
     offsets = spark.read.parquet(f"{tmp_path}/records").select("record_offset")
     assert_same_rows(offsets, spark.range(12))
+    with pytest.raises(ValueError, match="other input"):
+        producers.generate_load(spark, str(tmp_path), count=6, seed=1)
