@@ -32,9 +32,9 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], member: str)
     have the same key: they are salted by ``member``, and the table's row is repeated for just the
     salts that its key has.
     """
-    key = F.struct(*keys)
-    salt = F.pmod(F.xxhash64(member), F.lit(shuffle_partitions(rows.sparkSession)))
-    salted = rows.withColumns({"_key": key, "_salt": salt})
-    entries = table.withColumn("_key", key).drop(*keys)
-    per_salt = salted.select("_key", "_salt").distinct().join(entries, "_key")
-    return salted.join(per_salt, ["_key", "_salt"], "left").drop("_key", "_salt")
+    key, salt = free_name(rows, "_key"), free_name(rows, "_salt")
+    drawn = F.pmod(F.xxhash64(member), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumns({key: F.struct(*keys), salt: drawn})
+    entries = table.withColumn(key, F.struct(*keys)).drop(*keys)
+    per_salt = salted.select(key, salt).distinct().join(entries, key)
+    return salted.join(per_salt, [key, salt], "left").drop(key, salt)

@@ -3,22 +3,27 @@
 Documents fall into *cells* by their levels on several margins, such as source, language and topic.
 Raking scales the cells' sampling rates, one margin after the other, until the expected tokens of
 every level meet its target. Of all mixtures with those margins, this stays closest to the corpus.
+
+Levels, quotas and cells are all tables, so a margin may have millions of levels, such as hosts.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.joins import free_name
+from tallyline.llm.joins import free_name, look_up
 from tallyline.llm.text import bound, indexes, or_empty
+from tallyline.operators.group_totals import with_group_totals
 from tallyline.storage import materialise
 
-_SWEEPS_PER_JOB = 4
-_MAX_CELLS = 2**20
+_SWEEPS_PER_CHECK = 4
 _MAX_FACTOR = 1e12
+# What a level takes in a row of cells besides its text, at most.
+_LEVEL_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -26,29 +31,35 @@ class Margin:
     """The wanted token shares of the values in one column.
 
     ``shares`` states them, in any unit; its key ``None`` stands for null and all values that it
-    does not name, which otherwise get nothing. Without ``shares``, a value's share follows its
-    tokens to the power ``exponent``: 1 keeps the corpus as it is and 0 makes all values equal. The
-    ``max_levels`` largest values are then levels of their own, and the others share one level, with
-    the sum of their targets.
+    does not name, which otherwise get nothing. Without ``shares``, every value is a level, null
+    too, and its share follows its tokens to the power ``exponent``: 1 keeps the corpus as it is and
+    0 makes all values equal. To pool a long tail, give ``max_levels``. All but so many of the
+    largest values then share the level of null, with the sum of their targets.
     """
 
     column: str
     shares: Mapping[str | None, float] | None = None
     exponent: float = 1.0
-    max_levels: int = 64
+    max_levels: int | None = None
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The fitted rates, and how far the worst level is from its quota, as a share of the budget.
-
-    ``cells`` has ``cell``, ``tokens`` and ``rate``. ``quotas`` has the tokens wanted of each level
-    by column, ``None`` being the shared level.
+    """Fitted sampling rates.
+
+    Attributes:
+        cells: Each ``cell``, an array of levels, with its ``tokens`` and ``rate``.
+        quotas: The ``quota`` of tokens for each ``margin``, by number, and ``level``.
+        named: By column, the values that are levels of their own, or ``None`` if all are.
+        error: How far the worst level is from its quota, as a share of the budget.
+        is_small: Whether the cells were measured to fit in one task, and so can be broadcast.
     """
 
     cells: DataFrame
-    quotas: Mapping[str, Mapping[str | None, float]]
+    quotas: DataFrame
+    named: Mapping[str, Sequence[str] | None]
     error: float
+    is_small: bool
 
 
 def fit_mixture(
@@ -59,38 +70,45 @@ def fit_mixture(
     max_epochs: float = 1.0,
     tolerance: float = 1e-4,
     max_sweeps: int = 64,
+    max_broadcast_bytes: int = 32 * 2**20,
 ) -> Mixture:
     """Rake sampling rates so that ``budget`` times the corpus's ``tokens`` meet the margins.
 
     No rate exceeds ``max_epochs``. A level that is too small for its target gives all it has, and
     the other levels make up the rest in proportion. If the margins contradict each other, raking
     stops after ``max_sweeps`` and ``error`` says so. Null or negative token counts are 0.
+
+    Cells that fit ``max_broadcast_bytes`` are raked in one task and broadcast to the documents.
+    More are raked and looked up through salted joins, with the same rates.
     """
-    most_cells = math.prod(1 + len(margin.shares or range(margin.max_levels)) for margin in margins)
-    if not margins or most_cells > _MAX_CELLS or budget <= 0 or max_epochs <= 0:
-        raise ValueError(f"Give a positive budget, and margins with at most {_MAX_CELLS} cells.")
+    columns = [margin.column for margin in margins]
+    if not margins or len(set(columns)) < len(columns) or budget <= 0 or max_epochs <= 0:
+        raise ValueError("Give a positive budget and epochs, and margins on different columns.")
 
-    values = [F.col(margin.column).cast("string").alias(margin.column) for margin in margins]
+    values = [F.col(column).cast("string").alias(column) for column in columns]
     counted = documents.groupBy(F.struct(*values).alias("values"))
     counted = counted.agg(F.sum(F.greatest(F.col(tokens), F.lit(0))).alias("tokens"))
     counted = materialise(counted, "token-counts")
-    wanted = budget * (counted.agg(F.sum("tokens")).first()[0] or 0)
-    quotas = {margin.column: _quotas(counted, margin, wanted, max_epochs) for margin in margins}
-
-    cell = _cell(quotas, [F.col("values")[column] for column in quotas])
-    cells = counted.groupBy(cell.alias("cell")).agg(F.sum("tokens").alias("tokens"))
-    wanted_of = (_quota_of(F.col("cell")[at], levels) for at, levels in enumerate(quotas.values()))
-    start = {"quotas": F.array(*wanted_of), "factor": F.lit(float(budget))}
-    cells = materialise(cells.withColumns(start), "cells")
+    values = [F.col("values")[column] for column in columns]
+    row_bytes = F.octet_length(F.concat_ws("", *values)) + _LEVEL_OVERHEAD_BYTES * len(columns)
+    held, size = (total or 0 for total in counted.agg(F.sum("tokens"), F.sum(row_bytes)).first())
+    wanted, is_small = budget * held, size <= max_broadcast_bytes
+
+    named = {margin.column: _named_values(counted, margin) for margin in margins}
+    levels = [_levels(counted, margin, named[margin.column]) for margin in margins]
+    quotas = _quotas(levels, wanted, max_epochs)
+    cells = counted.groupBy(_cell(named, values).alias("cell")).agg(F.sum("tokens").alias("tokens"))
+    cells = _with_quotas(cells, quotas, len(margins)).withColumn("factor", F.lit(float(budget)))
+    cells = materialise(cells, "cells")
 
     error = math.inf
-    for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        cells = materialise(_raked(cells, len(margins), float(max_epochs)), "cells")
+    for _ in range(0, max_sweeps, _SWEEPS_PER_CHECK):
+        cells = materialise(_raked(cells, len(margins), float(max_epochs), is_small), "cells")
         error = (cells.agg(F.max("miss")).first()[0] or 0.0) / (wanted or 1)
         if error <= tolerance:
             break
     rate = F.least("factor", F.lit(float(max_epochs))).alias("rate")
-    return Mixture(cells.select("cell", "tokens", rate), quotas, error)
+    return Mixture(cells.select("cell", "tokens", rate), quotas, named, error, is_small)
 
 
 def draw_copies(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -135,77 +153,124 @@ def keyword_topic(text: Column | str, topics: int = 8, min_letters: int = 6) ->
     )
 
 
-def _raked(cells: DataFrame, margins: int, max_rate: float) -> DataFrame:
+def _raked(cells: DataFrame, margins: int, max_rate: float, is_small: bool) -> DataFrame:
     """The cells after some sweeps, each with the worst ``miss`` of its levels' quotas.
 
     A level that has too much is scaled down. One that has too little must get the rest from its
-    cells that are not yet at ``max_rate``. The margins bound the number of cells, so one task can
-    sweep them several times without a shuffle.
+    cells that are not yet at ``max_rate``.
     """
-    factor, tokens = F.col("factor"), F.col("tokens")
-    steps, misses = [], [F.lit(0.0)]
-    for index in range(margins):
-        level, quota = Window.partitionBy(F.col("cell")[index]), F.col("quotas")[index]
-        drawn = F.sum(tokens * F.least(factor, F.lit(max_rate))).over(level)
-        free = F.sum(F.when(factor < max_rate, tokens * factor)).over(level)
-        change = F.try_divide(quota - drawn, F.when(quota > drawn, free).otherwise(drawn))
-        scaled = F.least(factor * (1 + F.coalesce(change, F.lit(0.0))), F.lit(_MAX_FACTOR))
-        steps.append(F.when(quota > 0, scaled).otherwise(0.0))
-        misses.append(F.abs(quota - drawn))
-    cells = cells.coalesce(1)
-    for step in steps * _SWEEPS_PER_JOB:
-        cells = cells.withColumn("factor", step)
-    return cells.withColumn("miss", F.greatest(*misses))
-
-
-def _quotas(
-    counted: DataFrame, margin: Margin, wanted: float, max_epochs: float
-) -> dict[str | None, float]:
-    """The tokens to draw from each level of a margin. Only the levels' totals are collected."""
-    value = F.col("value")
+    factor, tokens, drawn = F.col("factor"), F.col("tokens"), F.col("drawn")
+    sums = {
+        "drawn": F.sum(tokens * F.least(factor, F.lit(max_rate))),
+        "free": F.sum(F.when(factor < max_rate, tokens * factor)),
+    }
+
+    def updated(rows: DataFrame, margin: int, column: str, value: Column) -> DataFrame:
+        """Replace a column by a value that may use the ``sums`` over the row's level."""
+        level = F.col("cell")[margin]
+        if is_small:
+            peers = Window.partitionBy(level)
+            rows = rows.withColumns({name: total.over(peers) for name, total in sums.items()})
+        else:
+            rows = materialise(rows, "cells").withColumn("level", F.array(level))
+            rows = with_group_totals(rows, "level", "cell", sums)
+        return rows.withColumn(column, value).drop("level", *sums)
+
+    def scaled(quota: Column) -> Column:
+        change = F.try_divide(quota - drawn, F.when(quota > drawn, F.col("free")).otherwise(drawn))
+        moved = F.least(factor * (1 + F.coalesce(change, F.lit(0.0))), F.lit(_MAX_FACTOR))
+        return F.when(quota > 0, moved).otherwise(0.0)
+
+    quotas = [F.col("quotas")[margin] for margin in range(margins)]
+    # In one partition the windows follow each other without a shuffle.
+    cells = (cells.coalesce(1) if is_small else cells).withColumn("miss", F.lit(0.0))
+    for margin, step in [*enumerate(map(scaled, quotas))] * _SWEEPS_PER_CHECK:
+        cells = updated(cells, margin, "factor", step)
+    for margin, quota in enumerate(quotas):
+        cells = updated(cells, margin, "miss", F.greatest("miss", F.abs(quota - drawn)))
+    return cells
+
+
+def _value_sizes(counted: DataFrame, margin: Margin) -> DataFrame:
     sizes = counted.groupBy(F.col("values")[margin.column].alias("value"))
-    sizes = sizes.agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") > 0)
+    return sizes.agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") > 0)
+
+
+def _named_values(counted: DataFrame, margin: Margin) -> list[str] | None:
+    """The values that are levels of their own; ``None`` if all are."""
     if margin.shares:
-        named = [level for level in margin.shares if level is not None]
-    else:
-        largest = sizes.dropna().orderBy(F.desc("tokens"), value).limit(margin.max_levels)
-        named = [row.value for row in largest.collect()]
-    levels = sizes.groupBy(F.when(value.isin(named), value).alias("level")).agg(
-        F.sum("tokens").alias("tokens"), F.sum(F.pow("tokens", margin.exponent)).alias("weight")
-    )
-    open_levels = [
-        (level, tokens * max_epochs, margin.shares.get(level, 0) if margin.shares else weight)
-        for level, tokens, weight in levels.orderBy("level").collect()
-    ]
-    quotas = dict.fromkeys([*named, None], 0.0)
-    # Levels that run out first come first, so that what they lack falls to the later ones.
-    open_levels = sorted((each for each in open_levels if each[2] > 0), key=lambda e: e[1] / e[2])
-    for index, (level, available, weight) in enumerate(open_levels):
-        share = weight / sum(each[2] for each in open_levels[index:])
-        quotas[level] = min(float(available), wanted * share)
-        wanted -= quotas[level]
-    return quotas
+        return [level for level in margin.shares if level is not None]
+    if margin.max_levels is None:
+        return None
+    largest_first = _value_sizes(counted, margin).dropna().orderBy(F.desc("tokens"), "value")
+    return [row.value for row in largest_first.take(margin.max_levels)]
+
+
+def _levels(counted: DataFrame, margin: Margin, named: Sequence[str] | None) -> DataFrame:
+    """Each ``level`` of a margin that has ``tokens``, and the ``weight`` of its target."""
+    level = _level(F.col("value"), named).alias("level")
+    weight = F.sum(F.pow("tokens", margin.exponent)).alias("weight")
+    sizes = _value_sizes(counted, margin)
+    levels = sizes.groupBy(level).agg(F.sum("tokens").alias("tokens"), weight)
+    if not margin.shares:
+        return levels
+    entries = (F.lit(part) for name in named for part in (name, float(margin.shares[name])))
+    stated = F.try_element_at(F.create_map(*entries).cast("map<string, double>"), "level")
+    return levels.withColumn("weight", F.coalesce(stated, F.lit(margin.shares.get(None, 0.0))))
+
+
+def _quotas(of_margins: Sequence[DataFrame], wanted: float, max_epochs: float) -> DataFrame:
+    """Share ``wanted`` among each margin's levels by weight, giving none more than it has.
+
+    A margin's *scale* is its tokens per unit of weight. What the levels that run out at one scale
+    lack raises it for the others, until no further level runs out. Only the scales are collected.
+    """
+    numbered = (levels.withColumn("margin", F.lit(at)) for at, levels in enumerate(of_margins))
+    levels = materialise(reduce(DataFrame.union, numbered).where(F.col("weight") > 0), "levels")
+    weight, available = F.col("weight"), F.col("tokens") * float(max_epochs)
+    runs_out_at = available / weight
+    scales, settled = [0.0] * len(of_margins), False
+    while not settled:
+        is_open = runs_out_at > F.lit(scales)[F.col("margin")]
+        rest = wanted - F.sum(F.when(is_open, 0.0).otherwise(available))
+        scale = F.try_divide(rest, F.sum(F.when(is_open, weight))).alias("scale")
+        limit = F.min(F.when(is_open, runs_out_at)).alias("limit")
+        open_margins = levels.groupBy("margin").agg(scale, limit).dropna().collect()
+        for row in open_margins:
+            scales[row.margin] = max(scales[row.margin], row.scale)
+        settled = all(row.scale <= row.limit for row in open_margins)
+    quota = F.least(available, weight * F.lit(scales)[F.col("margin")])
+    return levels.select("margin", "level", quota.alias("quota"))
 
 
-def _cell(quotas: Mapping[str, Mapping], values: Sequence[Column]) -> Column:
-    """A row's level on each margin, in an array; null is the shared level."""
-    named = ([level for level in levels if level is not None] for levels in quotas.values())
-    return F.array(*(F.when(value.isin(own), value) for value, own in zip(values, named)))
+def _with_quotas(cells: DataFrame, quotas: DataFrame, margins: int) -> DataFrame:
+    """Add the array of the ``quotas`` of a cell's levels; 0 for a level that has none."""
+    each = cells.select("cell", "tokens", F.posexplode("cell").alias("margin", "level"))
+    found = look_up(each, quotas, ["margin", "level"], "cell").fillna({"quota": 0.0})
+    own = (F.max(F.when(F.col("margin") == margin, F.col("quota"))) for margin in range(margins))
+    return found.groupBy("cell", "tokens").agg(F.array(*own).alias("quotas"))
 
 
-def _quota_of(level: Column, quotas: Mapping[str | None, float]) -> Column:
-    named = [F.lit(part) for entry in quotas.items() if entry[0] is not None for part in entry]
-    shared = F.lit(quotas[None])
-    return F.coalesce(F.try_element_at(F.create_map(*named), level), shared) if named else shared
+def _level(value: Column, named: Sequence[str] | None) -> Column:
+    return value if named is None else F.when(value.isin(list(named)), value)
+
+
+def _cell(named: Mapping[str, Sequence[str] | None], values: Sequence[Column]) -> Column:
+    """A row's level on each margin, in an array."""
+    return F.array(*map(_level, values, named.values()))
 
 
 def _with_copies(
     documents: DataFrame, mixture: Mixture, seed: int, rate: str, copies: str
 ) -> DataFrame:
     cell = free_name(documents, "cell")
-    values = [F.col(column).cast("string") for column in mixture.quotas]
-    rates = F.broadcast(mixture.cells.select(F.col("cell").alias(cell), F.col("rate").alias(rate)))
-    rated = documents.withColumn(cell, _cell(mixture.quotas, values)).join(rates, cell, "left")
+    values = [F.col(column).cast("string") for column in mixture.named]
+    placed = documents.withColumn(cell, _cell(mixture.named, values))
+    rates = mixture.cells.select(F.col("cell").alias(cell), F.col("rate").alias(rate))
+    if mixture.is_small:
+        rated = placed.join(F.broadcast(rates), cell, "left")
+    else:
+        rated = look_up(placed, rates, [cell], "doc_id")
     rated = rated.drop(cell).withColumn(rate, F.coalesce(rate, F.lit(0.0)))
     uniform = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix"), F.lit(seed)), 11) / 2.0**53
     return rated.withColumn(copies, F.ceil(F.col(rate) - uniform).cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.mixing import Margin, draw_copies, fit_mixture, keyword_topic, sample_mixture
 from tallyline.llm.queries import mixture_draws
-from tests.llm.corpus import texts_frame
+from tests.llm.corpus import texts_frame, with_clashes
 from tests.support import assert_same_rows, frame
 
 FACTS = "doc_id bigint, source string, lang string, topic int, n_tokens bigint"
@@ -87,6 +87,36 @@ def test_nulls_and_unnamed_values_share_a_level(spark):
     assert rates(Margin("source", None, 0, 1)) == pytest.approx([own, *[shared] * 3, own])
 
 
+def test_each_of_thousands_of_sources_gets_its_own_quota(spark):
+    held = np.array([10**6 // rank for rank in range(1, 3001)])
+    rows = [(n, f"host{n}" if n else None, "en", 0, int(size)) for n, size in enumerate(held)]
+    facts = frame(spark, rows, FACTS)
+    mixture = fit_mixture(facts, [Margin("source", exponent=0.3)], budget=0.5)
+
+    low, high = 0.0, 1e9
+    for _ in range(100):
+        quotas = np.minimum(held, (scale := (low + high) / 2) * held**0.3)
+        low, high = (scale, high) if quotas.sum() < held.sum() / 2 else (low, scale)
+    rates = [row.rate for row in draw_copies(facts, mixture).orderBy("doc_id").collect()]
+    assert 0 < rates.count(1) < len(rates)
+    assert np.allclose(rates, quotas / held)
+
+
+def test_cells_too_many_for_one_task_give_the_same_sample(spark, facts):
+    odd = frame(spark, [(None,) * 5, (-1, None, "en", 0, 900), (-2, "web", None, None, 900)], FACTS)
+    documents = with_clashes(facts.union(odd).toDF("doc_id", "source", "lang", "theme", "size"))
+    margins = [Margin("source", exponent=0.5), Margin("lang", exponent=0.7)]
+    small, large = (
+        fit_mixture(documents, margins, "size", max_sweeps=4, max_broadcast_bytes=limit)
+        for limit in (2**20, 0)
+    )
+    assert small.is_small and not large.is_small
+    rates = [{tuple(row.cell): row.rate for row in m.cells.collect()} for m in (small, large)]
+    assert rates[1] == pytest.approx(rates[0]) and large.error == pytest.approx(small.error)
+    assert sample_mixture(documents, large).columns == documents.columns
+    assert_same_rows(sample_mixture(documents, large), sample_mixture(documents, small))
+
+
 def test_contradictory_margins_are_reported(spark):
     facts = frame(spark, [(1, "web", "en", 0, 100), (2, "books", "de", 0, 100)], FACTS)
     margins = [Margin("source", {"web": 9, "books": 1}), Margin("lang", {"en": 1, "de": 9})]
