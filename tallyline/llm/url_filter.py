@@ -7,12 +7,12 @@ relatives, and is blocked only if even the lower bound of its posterior is too h
 """
 
 from collections.abc import Sequence
-from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.llm.beta import lower_quantile
 from tallyline.llm.joins import look_up
 from tallyline.llm.text import ascii_lower, or_empty
 from tallyline.operators.columns import computed_once
@@ -32,6 +32,8 @@ LONG_SUFFIXES = (
 # assumed, with the weight of so many pages, where the data say little.
 _LEAST_SPREAD, _GREATEST_SPREAD = 0.005, 0.5
 _ASSUMED_SPREAD, _ASSUMED_PAGES = 0.1, 4
+# Rounding could leave a posterior without any weight on one side.
+_LEAST_SHAPE = 1e-6
 
 _LEVELS = ("host", "domain", "suffix", "web")
 
@@ -61,7 +63,7 @@ def host_reputation(
 
     ``outcomes`` has a ``url`` and a boolean ``bad``, which is null for a page without a label. Each
     row counts. A host's name is taken without user, port and final dot. ``bad_rate`` is the mean of
-    its posterior, and the true rate is above ``bad_rate_low`` with about ``confidence``.
+    its beta posterior, of which the share ``confidence``, at least 0.75, is above ``bad_rate_low``.
     """
     counts = [F.count_if("bad").cast("double").alias("bad"), F.count("bad").alias("pages")]
     hosts = outcomes.groupBy(_bare(host_of("url")).alias("host")).agg(*counts)
@@ -89,13 +91,15 @@ def host_reputation(
         strength = 1 / (spread + (1 - spread) / (others + 1)) - 1
         posterior = nodes.withColumns({"hits": mean * strength + bad, "trials": strength + pages})
 
-    rate = F.col("hits") / F.col("trials")
-    return posterior.select(
+    hits, misses = F.col("hits"), F.col("trials") - F.col("hits")
+    shapes = {"a": hits, "b": misses}
+    shapes = {name: F.greatest(count, F.lit(_LEAST_SHAPE)) for name, count in shapes.items()}
+    return posterior.withColumns(shapes).select(
         "host",
         "domain",
         pages.alias("labelled_pages"),
-        F.round(rate, 9).alias("bad_rate"),
-        F.round(_lower_bound(rate, F.col("trials") + 1, confidence), 9).alias("bad_rate_low"),
+        F.round(hits / F.col("trials"), 9).alias("bad_rate"),
+        F.round(lower_quantile(F.col("a"), F.col("b"), 1 - confidence), 9).alias("bad_rate_low"),
     )
 
 
@@ -175,10 +179,3 @@ def _spread(nodes: DataFrame, level: str, parent: str) -> float:
     assumed = _ASSUMED_PAGES / 4
     spread = ((found or 0) + _ASSUMED_SPREAD * assumed) / ((possible or 0) + assumed)
     return round(min(max(spread, _LEAST_SPREAD), _GREATEST_SPREAD), 9)
-
-
-def _lower_bound(mean: Column, size: Column, confidence: float) -> Column:
-    """Wilson's bound for a beta distribution whose variance is ``mean * (1 - mean) / size``."""
-    z = NormalDist().inv_cdf(confidence)
-    width = z * F.sqrt(mean * (1 - mean) * size + z * z / 4)
-    return (mean * size + z * z / 2 - width) / (size + z * z)

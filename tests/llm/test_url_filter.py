@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.llm import url_filter
+from tallyline.llm.beta import lower_quantile
 from tallyline.llm.queries import URL_RULES, page_outcomes, url_verdicts
 from tallyline.llm.url_filter import UrlRule, filter_urls, host_reputation
 from tests.llm.corpus import folder_of, prose, with_clashes
@@ -81,11 +81,21 @@ def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
     assert 0.9 < np.mean([row.bad_rate_low <= truth[row.host] for row in found]) < 0.99
 
 
-@pytest.mark.parametrize("hits, misses", [(3, 3), (20, 2), (8, 40), (500, 480)])
-def test_the_bound_is_close_to_the_beta_quantile(spark, hits, misses):
-    bound = url_filter._lower_bound(F.lit(hits / (hits + misses)), F.lit(hits + misses + 1), 0.95)
-    quantile = np.quantile(np.random.default_rng(0).beta(hits, misses, 200_000), 0.05)
-    assert spark.range(1).select(bound).first()[0] == pytest.approx(quantile, abs=0.05)
+@pytest.mark.parametrize("chance", [0.001, 0.05, 0.25])
+def test_the_bound_is_the_beta_quantile(spark, chance):
+    sizes = [1e-6, 1e-3, 0.02, 0.5, 1.0, 7.5, 1e3, 1e7]
+    closed_forms = {(a, 1.0): chance ** (1 / a) for a in sizes}
+    closed_forms |= {(1.0, b): 1 - (1 - chance) ** (1 / b) for b in sizes}
+    closed_forms[0.5, 0.5] = np.sin(chance * np.pi / 2) ** 2
+    others = [(3, 3), (20, 2), (8, 40), (500, 480), (0.3, 0.1), (1e9, 3e9), (1e9, 1e-6)]
+    draws = np.random.default_rng(0)
+    simulated = {shapes: np.quantile(draws.beta(*shapes, 10**6), chance) for shapes in others}
+
+    rows = frame(spark, [*closed_forms, *simulated], "a double, b double")
+    rows = rows.withColumn("low", lower_quantile(F.col("a"), F.col("b"), chance))
+    found = {(a, b): low for a, b, low in rows.collect()}
+    for expected, error in [(closed_forms, 1e-7), (simulated, 3e-3)]:
+        assert {shapes: found[shapes] for shapes in expected} == pytest.approx(expected, abs=error)
 
 
 def test_the_query_blocks_a_host_for_its_pages(spark, tmp_path):
