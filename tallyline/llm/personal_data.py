@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.joins import document_key, look_up
+from tallyline.llm.joins import document_key, free_name, look_up
 from tallyline.llm.text import bound
 from tallyline.storage import materialise
 
@@ -23,6 +23,7 @@ DISCOVERED = "identifier"
 _CONTEXT_CHARS = 64
 # An instance inherits at most this share of a pattern's confidence, so trust fades along chains.
 _INHERITED = 0.95
+_CHUNK_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -104,25 +105,43 @@ def find_personal_data(
     A null or empty text has no spans. Repeated rows and null ids get their spans like any others,
     and as only distinct instances count, copies of a document add no evidence.
     """
-    mentions = materialise(find_mentions(documents), "mentions")
-    instances, _ = bootstrap(mentions, passes, min_support, min_pattern_confidence, min_confidence)
-    unknown = mentions.where(F.col("is_personal").isNull()).drop("patterns")
-    discovered = look_up(unknown, instances, ["value"], "document").dropna(subset="confidence")
-    seeds = mentions.where("is_personal").drop("patterns").withColumn("confidence", F.lit(1.0))
-
-    kinds = F.lit([*(rule.kind for rule in SEED_RULES), DISCOVERED])
+    found = _spans(documents, passes, min_support, min_pattern_confidence, min_confidence)
     ordered = F.sort_array(F.collect_list(F.struct("rule", "start", "end", "confidence")))
 
     def named(span: Column) -> Column:
         rest = (span[name].alias(name) for name in ("start", "end", "confidence"))
-        return F.struct(kinds[span["rule"]].alias("kind"), *rest)
+        return F.struct(_kind(span["rule"]).alias("kind"), *rest)
 
-    spans = seeds.unionByName(discovered).groupBy("document")
-    spans = spans.agg(F.transform(ordered, named).alias("spans"))
+    spans = found.groupBy("document").agg(F.transform(ordered, named).alias("spans"))
     everyone = documents.select(document_key().alias("document")).join(spans, "document", "left")
     return everyone.select("document.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def mask_personal_data(
+    documents: DataFrame,
+    passes: int = 3,
+    min_support: int = 3,
+    min_pattern_confidence: float = 0.8,
+    min_confidence: float = 0.75,
+) -> DataFrame:
+    """All rows and columns, with the spans of :func:`find_personal_data` masked in ``text``.
+
+    A mask is the kind in capitals and brackets, such as ``[EMAIL]``. Spans that overlap get one,
+    that of the first. A text without spans stays as it is, a null one too.
+    """
+    found = _spans(documents, passes, min_support, min_pattern_confidence, min_confidence)
+    in_order = Window.partitionBy("document").orderBy("start", "rule")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start") >= F.col("covered"), F.struct("covered", "start", "rule"))
+    edit = F.struct(F.sort_array(F.collect_list(opening)).alias("masks"), F.max("end").alias("end"))
+    edits = found.withColumn("covered", F.coalesce(covered, F.lit(0))).groupBy("document").agg(edit)
+
+    key, own = free_name(documents, "document"), free_name(documents, "edit")
+    joined = documents.withColumn(key, document_key()).join(edits.toDF(key, own), key, "left")
+    masked = F.when(F.col(own).isNull(), F.col("text")).otherwise(_masked(F.col(own)))
+    return joined.withColumn("text", masked).drop(key, own)
+
+
 def find_mentions(documents: DataFrame) -> DataFrame:
     """The seeds, and the candidates that overlap none, with the ``patterns`` around them.
 
@@ -192,6 +211,41 @@ def bootstrap(
     return instances, patterns
 
 
+def _spans(documents: DataFrame, *settings: float) -> DataFrame:
+    """The seeds and the mentions that :func:`bootstrap` discovers, each with its ``confidence``."""
+    mentions = materialise(find_mentions(documents), "mentions")
+    instances, _ = bootstrap(mentions, *settings)
+    unknown = mentions.where(F.col("is_personal").isNull()).drop("patterns")
+    discovered = look_up(unknown, instances, ["value"], "document").dropna(subset="confidence")
+    seeds = mentions.where("is_personal").drop("patterns").withColumn("confidence", F.lit(1.0))
+    return seeds.unionByName(discovered)
+
+
+def _kind(rule: Column) -> Column:
+    return F.lit([*(seed.kind for seed in SEED_RULES), DISCOVERED])[rule]
+
+
+def _masked(edit: Column) -> Column:
+    """The text with its ``masks``, each after the stretch from ``covered`` to its ``start``.
+
+    Spark finds a code point by counting from the start of a text. Cutting the stretches from short
+    chunks keeps a text with very many masks linear.
+    """
+
+    def rewritten(chunks: Column) -> Column:
+        def up_to(mask: Column) -> Column:
+            skipped, length = mask["covered"] % _CHUNK_CHARS, mask["start"] - mask["covered"]
+            first = F.floor(mask["covered"] / _CHUNK_CHARS) + 1
+            near = F.array_join(F.slice(chunks, first, F.ceil(length / _CHUNK_CHARS) + 1), "")
+            label = F.concat(F.lit("["), F.upper(_kind(mask["rule"])), F.lit("]"))
+            return F.concat(F.substr(near, skipped + 1, length), label)
+
+        return F.array_join(F.transform(edit["masks"], up_to), "")
+
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+    return F.concat(bound(chunks, rewritten), F.substr("text", edit["end"] + 1))
+
+
 def _matches(number: int, rule: SeedRule) -> Column:
     """Each match of a rule, with the code points by which it ends after the one before it.
 

@@ -7,9 +7,9 @@ import hashlib
 import random
 import re
 
-from tallyline.llm.personal_data import find_personal_data
+from tallyline.llm.personal_data import find_personal_data, mask_personal_data
 from tallyline.llm.queries import personal_data_spans
-from tests.llm.corpus import folder_of, texts_frame
+from tests.llm.corpus import folder_of, odd_texts, texts_frame
 from tests.support import assert_same_rows
 
 
@@ -77,3 +77,24 @@ def test_trust_spreads_from_pattern_to_instance_to_pattern(spark):
     members = {f"MEMBER-{n:04}" for n in range(9)}
     assert discovered(1) == members
     assert discovered(3) == members | {"quiet_fox_77"}
+
+
+def test_masking_replaces_the_spans_and_nothing_else(spark):
+    cases = [
+        ("a@b.example", "[EMAIL]"),
+        ("😀 192.0.2.1\n4111 1111 1111 1111!", "😀 [IP]\n[CARD]!"),
+        ("to x@192.0.2.1 or 999.0.2.1", "to [EMAIL] or 999.0.2.1"),
+        ("192.0.2.1+1 (555) 010-0199", "[IP][PHONE]"),
+        ("é 192.0.2.1, " * 30_000, "é [IP], " * 30_000),
+        ("reach me at MEMBER-0001", "reach me at [IDENTIFIER]"),
+    ]
+    cases += [(f"reach me at u{n}@mail.example", "reach me at [EMAIL]") for n in range(30)]
+    for gap in (("😀\né" * 200)[:length] for length in (*range(240, 260), 511, 512, 600)):
+        cases.append((f"{gap}a@b.example" * 3 + gap, f"{gap}[EMAIL]" * 3 + gap))
+    rows = [(n, *case) for n, case in enumerate(cases)] + [(None, *cases[0])] * 2
+    rows += [(doc_id, text, text) for doc_id, text in odd_texts()]
+
+    documents = texts_frame(spark, [row[:2] for row in rows])
+    masked = mask_personal_data(documents)
+    assert masked.columns == documents.columns
+    assert_same_rows(masked.select("doc_id", "text"), [(row[0], row[2]) for row in rows])
