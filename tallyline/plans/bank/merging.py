@@ -32,7 +32,7 @@ def merge_into_summaries(
     malformed = published.where(F.col("status") == "malformed").select(*summary_log.columns)
     unusable = judge_archive(archive).where(F.col("reason").isNotNull())
 
-    # Each merge may renew the snapshot, whose buckets the next one's lookup can skip.
+    # A merge's lookup skips buckets of the snapshot, and pages of the sorted batches after it.
     table = KeyedTable(
         spark, f"{output}/{SUMMARIES}", bases.schema, ["record_key"], snapshot_every=1
     )
@@ -48,12 +48,13 @@ def merge_into_summaries(
     if not table.changes.has(batch_id):
         side_by_side(
             spark,
-            lambda: table.seed(bases),
+            lambda: table.seed(bases.orderBy("record_key")),
             lambda: malformed_log.seed(malformed),
             lambda: unusable_log.append(unusable, batch_id),
         )
         newer = materialise(summarise_archive(archive), "newer-summaries")
-        table.upsert(_catch_up(table.lookup(newer, as_of=batch_id - 1), newer), batch_id)
+        caught_up = _catch_up(table.lookup(newer, as_of=batch_id - 1), newer)
+        table.upsert(caught_up.orderBy("record_key"), batch_id)
     return table.read()
 
 

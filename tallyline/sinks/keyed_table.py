@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tallyline.operators.ranking import newest_per_key
 from tallyline.sinks.batch_log import BATCH_ID, SEED_BATCH, BatchLog
@@ -22,6 +22,9 @@ DEFAULT_BUCKET_BYTES = 64 * 2**20
 # A snapshot is renewed only once the changes since have reached this share of its size.
 _SNAPSHOT_GROWTH = 0.1
 
+# A lookup names up to so many values to the Parquet reader. More are only joined.
+_MOST_PUSHED_VALUES = 2000
+
 
 class KeyedTable:
     """A table that changes by whole rows, at most one per key in each batch.
@@ -71,8 +74,9 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, as_of: int) -> DataFrame:
         """The rows, as they stood after batch ``as_of``, of the groups that occur in ``wanted``.
 
-        This is for batch jobs, since it scans the changes after the last snapshot. Streams keep
-        their rows in Spark's state store instead, through ``start_merging``.
+        Of the changes since the last snapshot, it skips the Parquet pages that hold none of a few
+        wanted groups, so write batches in the order of the group. This is for batch jobs. Streams
+        keep their rows in Spark's state store instead, through ``start_merging``.
         """
         return self._current(as_of, wanted.select(*self.group).distinct()).drop(DELETED)
 
@@ -106,13 +110,22 @@ class KeyedTable:
         if snapshot:
             rows = rows.unionByName(self._read_snapshot(snapshot[0], groups))
         if groups is not None:
-            rows = rows.join(groups, self.group, "left_semi")
+            rows = rows.where(self._may_belong(groups)).join(groups, self.group, "left_semi")
         if len(snapshot) + len(batches) > 1:
             rows = newest_per_key(rows, self.key, F.col(BATCH_ID))
         if DELETED in self.columns:
             rows = rows.where(~F.col(DELETED))
         return rows.select(*self.columns)
 
+    def _may_belong(self, groups: DataFrame) -> Column:
+        """A condition that all rows of ``groups`` meet and that Parquet can test on its indexes."""
+        leading = groups.schema[0]
+        if isinstance(leading.dataType, (StringType, IntegralType)):
+            values = [row[0] for row in groups.select(leading.name).take(_MOST_PUSHED_VALUES + 1)]
+            if len(values) <= _MOST_PUSHED_VALUES:
+                return F.col(leading.name).isin(values)
+        return F.lit(True)
+
     def _renew_snapshot(self, batch_id: int) -> None:
         snapshot, batches = self._parts(batch_id)
         old_bytes, new_bytes = self.snapshots.size(snapshot), self.changes.size(batches)

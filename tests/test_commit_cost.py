@@ -9,9 +9,10 @@ from tallyline.plans.bank import balances, history, windows
 from tallyline.plans.bank import rollup as bank
 from tallyline.plans.tickets import rollup as tickets
 from tallyline.schemas import BINARY_RECORDS, SELL_EVENTS, TEXT_RECORDS
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.streaming.job import StreamJob
 from tests.by_hand import avro_frame
-from tests.support import SENT_AT, Feed, record, registry, sale, transaction
+from tests.support import SENT_AT, Feed, frame, record, registry, sale, transaction
 
 
 def payment(offset: int, key: int) -> tuple:
@@ -87,6 +88,23 @@ def test_a_rollup_reads_each_record_once(spark, tmp_path, start, layout, make):
     assert (seen.value, outputs.summaries.read().count()) == (3, 2)
 
 
+def test_a_lookup_reads_no_more_from_larger_batches_of_changes(spark, tmp_path):
+    wanted = frame(spark, [("key 0000007",), ("key 0050000",), ("other",), (None,)], "k string")
+
+    def rows_read(keys: int) -> int:
+        key = F.format_string("key %07d", "id")
+        rows = spark.range(keys, numPartitions=1).withColumn("k", key)
+        table = KeyedTable(spark, f"{tmp_path}/{keys}", rows.schema, ["k"])
+        table.seed(rows)
+        table.upsert(rows.withColumn("id", -F.col("id")), 0)
+        assert table.lookup(rows.where("id % 20 = 0"), as_of=0).count() == keys // 20
+        last_stage = max(rows_read_by_stage(spark))
+        assert sorted(row.id for row in table.lookup(wanted, as_of=0).collect()) == [-50_000, -7]
+        return sum(read for stage, read in rows_read_by_stage(spark).items() if stage > last_stage)
+
+    assert 0 < rows_read(1_000_000) < 1.5 * rows_read(100_000)
+
+
 def test_a_key_that_keeps_running_empty_takes_a_step_per_block(spark):
     amount = F.when(F.col("id") % 2 == 0, 5).otherwise(-12).cast("decimal(38,20)")
     transactions = spark.range(300_000).select(F.lit("hot"), F.lit(0), "id", amount)
