@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tallyline.functions.local_time import week_start
 from tallyline.operators.ranking import top_per_group
 from tallyline.plans.tickets.records import valid_sales
+from tallyline.plans.tickets.waiting import typed_event_stream
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.files import read_table, stream_table
+from tallyline.sources.registry import Registry
 from tallyline.streaming.job import StreamJob
 from tallyline.streaming.merge import start_merging
 
@@ -57,15 +59,17 @@ def start_trending_board(
     length: str = "24 hours",
     slide: str = "6 hours",
     size: int = 3,
+    schemas: Registry | None = None,
 ) -> KeyedTable:
     """Keep a board of the best-selling titles in each sliding window of record time.
 
     Totals only grow, so a title can enter a board only in a micro-batch that changes its total. The
-    old board and the changed totals are therefore enough to rank a window anew.
+    old board and the changed totals are therefore enough to rank a window anew. With ``schemas``
+    the events may also come as Avro frames, which wait for an unknown schema.
     """
     start = F.window("record_time", length, slide)["start"].alias("window_start")
     totals = (
-        valid_sales(events)
+        valid_sales(typed_event_stream(job, events, schemas))
         .select(start, "movie_title", "ticket_count")
         .groupBy("window_start", "movie_title")
         .agg(F.sum("ticket_count").alias("tickets"))

@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from tallyline.functions.avro_frames import string_items
 from tallyline.operators.hot_keys import HotKeys, block_start, find_hot_keys
@@ -26,7 +25,7 @@ from tallyline.plans.tickets.records import (
     valid_sales,
 )
 from tallyline.plans.tickets.summary_log import start_frame_monitor
-from tallyline.plans.tickets.waiting import WAITED, FrameReader
+from tallyline.plans.tickets.waiting import WAITED, FrameReader, holds_frames
 from tallyline.schemas import BINARY_RECORDS, POSITION, before_all_records, position
 from tallyline.session import new_run_folder
 from tallyline.sinks.versioned_table import replace_tables
@@ -178,7 +177,7 @@ def _start(
     bases: DataFrame | None = None,
 ) -> RollupOutputs:
     """Start the rollup that all of its forms share, on typed events or on frames."""
-    has_frames = isinstance(records.schema["record_value"].dataType, BinaryType)
+    has_frames = holds_frames(records)
     fresh = records.withColumn(WAITED, F.lit(False))
     judged = judge_frames(fresh, {}) if has_frames else judge_events(fresh)
     if output.topic:
@@ -190,7 +189,12 @@ def _start(
     if bases is not None:
         entrance.step.seed(bases)
     if has_frames:
-        job.each_batch("intake", records, FrameReader(job, schemas, entrance).admit)
+        reader = FrameReader(job, schemas, entrance.intake.quarantine)
+
+        def admit(batch: DataFrame, batch_id: int) -> None:
+            entrance.admit(reader.read(batch, batch_id, entrance.step.has(batch_id)), batch_id)
+
+        job.each_batch("intake", records, admit)
     else:
         job.each_batch("intake", judged, entrance.admit)
     return outputs

@@ -5,22 +5,36 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.sketches import distinct_sketch
 from tallyline.plans.tickets.records import valid_sales
+from tallyline.plans.tickets.waiting import typed_event_stream
 from tallyline.schemas import POSITION, position
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.files import read_table, stream_table
+from tallyline.sources.registry import Registry
 from tallyline.streaming.job import AppendedTable, StreamJob
 
 
-def start_seat_ledger(job: StreamJob, events: DataFrame) -> AppendedTable:
-    """Keep an append-only ledger with one row per sold seat. It needs no state and no shuffle."""
-    seats = valid_sales(events).select("*", F.posexplode("seats").alias("index", "seat"))
+def start_seat_ledger(
+    job: StreamJob, events: DataFrame, schemas: Registry | None = None
+) -> AppendedTable:
+    """Keep an append-only ledger with one row per sold seat. It needs no state and no shuffle.
+
+    With ``schemas`` the events may also come as Avro frames, which wait for an unknown schema.
+    """
+    sales = valid_sales(typed_event_stream(job, events, schemas))
+    seats = sales.select("*", F.posexplode("seats").alias("index", "seat"))
     seat_no = (F.col("index") + 1).alias("seat_no")
     return job.append("ledger", seats.select(*POSITION, seat_no, "movie_title", "seat"))
 
 
-def start_seat_estimates(job: StreamJob, events: DataFrame) -> KeyedTable:
-    """Keep each title's exact ticket total and an estimate of its distinct seats, in 16 KB."""
-    seats = valid_sales(events).select("movie_title", F.explode("seats").alias("seat"))
+def start_seat_estimates(
+    job: StreamJob, events: DataFrame, schemas: Registry | None = None
+) -> KeyedTable:
+    """Keep each title's exact ticket total and an estimate of its distinct seats, in 16 KB.
+
+    With ``schemas`` the events may also come as Avro frames, which wait for an unknown schema.
+    """
+    sales = valid_sales(typed_event_stream(job, events, schemas))
+    seats = sales.select("movie_title", F.explode("seats").alias("seat"))
     summaries = seats.groupBy("movie_title").agg(
         F.count("*").alias("tickets_sold_total"),
         F.hll_sketch_estimate(distinct_sketch("seat")).alias("distinct_seats"),

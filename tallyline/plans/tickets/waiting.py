@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from tallyline.functions.avro_frames import frame_schema_id
-from tallyline.plans.tickets.records import judge_frames
+from tallyline.operators.screening import QUARANTINE_COLUMNS, UNFIT, with_unfit
+from tallyline.plans.tickets.records import SELL_EVENT_COLUMNS, judge_frames
+from tallyline.schemas import SELL_EVENTS
+from tallyline.sinks.batch_log import BATCH_ID, BatchLog
+from tallyline.sources.files import stream_dump
 from tallyline.sources.registry import Registry, registered_schemas
-from tallyline.streaming.intake import Entrance
+from tallyline.storage import Location
 from tallyline.streaming.job import StreamJob
 
 # Whether a frame came in an earlier micro-batch, when its schema was unknown.
@@ -21,19 +25,19 @@ class FrameReader:
     a replay decides as the first attempt did, and a waiting frame is taken up exactly once.
     """
 
-    def __init__(self, job: StreamJob, registry: Registry, entrance: Entrance):
-        self._spark, self._registry, self._entrance = job.spark, registry, entrance
+    def __init__(self, job: StreamJob, registry: Registry, quarantine: BatchLog):
+        self._spark, self._registry, self._quarantine = job.spark, registry, quarantine
         layout = StructType.fromDDL("schema_id bigint, schema_json string")
         self._log = job.log("known_schemas", layout)
         known = self._log.read().collect()
         self._texts = {row.schema_id: row.schema_json for row in known}
         self._known_since = {row.schema_id: row.batch_id for row in known}
 
-    def admit(self, batch: DataFrame, batch_id: int) -> None:
-        """Pass a micro-batch of frames on. One that is replayed learns no further schema."""
-        if not self._entrance.step.has(batch_id):
+    def read(self, batch: DataFrame, batch_id: int, is_replay: bool) -> DataFrame:
+        """Judge a micro-batch of frames. One that is replayed learns no further schema."""
+        if not is_replay:
             self._learn_schemas(batch_id)
-        self._entrance.admit(self._judge(batch, batch_id), batch_id)
+        return self._judge(batch, batch_id)
 
     def _learn_schemas(self, batch_id: int) -> None:
         registered = registered_schemas(self._registry)
@@ -51,9 +55,55 @@ class FrameReader:
         frames = batch.withColumn(WAITED, F.lit(False))
         new = [number for number, since in self._known_since.items() if since == batch_id]
         if new and batch_id > 0:
-            quarantine = self._entrance.intake.quarantine
-            earlier = quarantine.read([each for each in quarantine.batch_ids() if each < batch_id])
+            before = [each for each in self._quarantine.batch_ids() if each < batch_id]
+            earlier = self._quarantine.read(before)
             awaited = frame_schema_id(F.col("record_value")).isin(new)
             waiting = earlier.where((F.col("reason") == "unknown_schema") & awaited)
             frames = frames.unionByName(waiting.select(*batch.columns, F.lit(True).alias(WAITED)))
         return judge_frames(frames, self._texts)
+
+
+def holds_frames(records: DataFrame) -> bool:
+    """Whether the records' values are raw bytes and not typed."""
+    return isinstance(records.schema["record_value"].dataType, BinaryType)
+
+
+def typed_event_stream(job: StreamJob, records: DataFrame, schemas: Registry | None) -> DataFrame:
+    """Typed sell events as they are, or else the valid ones among a stream of frames.
+
+    Frames are decoded by a query of their own into the output ``decoded``, which the returned
+    stream follows. The others go to the quarantine. One that waited there for its schema comes
+    late, so this suits jobs whose results do not depend on the order of their input.
+    """
+    if not holds_frames(records):
+        return records
+    has_run = Location(job.spark, job.path("checkpoints")).exists()
+    if has_run and not Location(job.spark, job.checkpoint("decoded")).exists():
+        raise ValueError(
+            f"{job.home} does not say which frames were decoded, so they would count again. "
+            "Start in a new home."
+        )
+
+    def typed(judged: DataFrame) -> DataFrame:
+        valid = F.col("reason").isNull()
+        event = F.when(valid, F.struct(*SELL_EVENT_COLUMNS))
+        marked = with_unfit(judged, ~valid, ()).withColumn("record_value", event)
+        return marked.select(*records.columns, UNFIT)
+
+    layout = judge_frames(records, {})
+    decoded = job.log("decoded", typed(layout).schema)
+    quarantine = job.log("quarantine", layout.select(*QUARANTINE_COLUMNS).schema)
+    reader = FrameReader(job, schemas, quarantine)
+
+    def decode(batch: DataFrame, batch_id: int) -> None:
+        decoded.append(typed(reader.read(batch, batch_id, decoded.has(batch_id))), batch_id)
+        unfit = decoded.read([batch_id]).where(F.col(UNFIT).isNotNull())
+        quarantine.append(unfit.select(f"{UNFIT}.*"), batch_id)
+
+    Location(job.spark, decoded.path).make_folder()
+    job.each_batch("decoded", records, decode)
+    if not job.interval:
+        # The queries of such a job take only the input that is there as they start.
+        job.catch_up()
+    batches = f"{decoded.path}/{BATCH_ID}=*"
+    return stream_dump(job.spark, batches, SELL_EVENTS).dropna(subset="record_value")

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tallyline.plans.tickets import rollup
+from tallyline.plans.tickets import charts, rollup, seats
 from tallyline.plans.tickets.producers import publish_sell_events
 from tallyline.plans.tickets.records import SUMMARY_COLUMNS, decode_summaries
 from tallyline.schemas import BINARY_RECORDS, SELL_EVENTS, SOLD_SUMMARIES, WRITER_SCHEMAS
@@ -195,3 +195,44 @@ def test_a_schema_registered_while_running_recovers_its_frames_once(spark, tmp_p
     assert_same_rows(outputs.summaries.read(), [("T", 5, ["0", "1", "3", "4", "5"], 2)])
     assert outputs.intake.totals().first().input_events == 6
     assert outputs.intake.quarantine.read().where("reason = 'count_mismatch'").count() == 1
+
+
+@pytest.mark.parametrize(
+    "start, column, expected",
+    [
+        (seats.start_seat_ledger, "seat", ["0", "1", "2", "3", "4"]),
+        (seats.start_seat_estimates, "tickets_sold_total", [5]),
+        (charts.start_trending_board, "tickets", [5] * 4),
+    ],
+)
+def test_other_streams_of_frames_wait_for_schemas_too(spark, tmp_path, start, column, expected):
+    def sent(offset: int, schema_id: int) -> tuple:
+        return record(offset, None, avro_frame(schema_id, "T", 1, [str(offset)]))
+
+    feed = Feed(spark, tmp_path / "in", BINARY_RECORDS)
+    schemas = {1: json.dumps(SELL_EVENT_SCHEMA)}
+    with StreamJob(spark, str(tmp_path / "job"), "50 milliseconds") as job:
+        start(job, feed.stream(), schemas=schemas)
+        feed.add([sent(0, 7), sent(1, 1), sent(2, 8)])
+        job.catch_up()
+        schemas[7] = schemas[1]
+        feed.add([sent(3, 7)])
+        job.catch_up()
+        job.stop_requested.set()
+
+    # As if the job had died before its last commit, and schema 8 had come before the restart.
+    for commit in tmp_path.glob("job/checkpoints/decoded/commits/*1*"):
+        commit.unlink()
+    schemas[8] = schemas[1]
+    with StreamJob(spark, str(tmp_path / "job")) as job:
+        output = start(job, feed.add([sent(4, 1), sent(5, 9)]).stream(), schemas=schemas)
+    assert_same_rows(output.read().select(column), zip(expected))
+
+
+def test_frames_cannot_continue_a_home_that_never_decoded_any(spark, tmp_path):
+    typed = Feed(spark, tmp_path / "typed", SELL_EVENTS).add(keyless([sale("T", "A")]))
+    with StreamJob(spark, str(tmp_path / "job")) as job:
+        seats.start_seat_ledger(job, typed.stream())
+    frames = Feed(spark, tmp_path / "frames", BINARY_RECORDS).stream()
+    with pytest.raises(ValueError, match="would count again"):
+        seats.start_seat_ledger(StreamJob(spark, job.home), frames, registry(spark))
