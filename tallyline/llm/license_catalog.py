@@ -7,12 +7,20 @@ PERMISSIVE, COPYLEFT, RESTRICTED = "permissive", "copyleft", "restricted"
 # From the mildest to the strictest. A document takes the strictest category among its licences.
 CATEGORIES = (PERMISSIVE, COPYLEFT, RESTRICTED)
 
-# A sentence is looked at only if it has one of these. Every pattern below implies one.
+# A sentence with one of these is a legal one, even if no pattern below knows it.
 KEYWORDS = (
     "licen[cs]|copyright|©|rights reserved|permission|redistribut|warrant|public domain"
     "|creative commons|gpl|cc by|cc0|acknowledg|misrepresent|source distribution"
 )
 
+_GRANT = "(?:under|subject to|governed by|license(?: is)?)(?: the terms of)?(?: the| an?)?"
+
+# A sentence with one of these is a legal one only if a pattern knows it, since one may also study
+# "under MIT professors". Every pattern below implies a keyword or a hint.
+HINTS = (
+    f"{_GRANT} (?:mit|apache|mpl|(?:[23] clause |simplified |new |modified )?bsd)|cc attribution"
+)
+
 
 class LicenseRule(NamedTuple):
     """The sentence identifiers, in order, that state a licence. ``?`` marks an optional one."""
@@ -24,10 +32,9 @@ class LicenseRule(NamedTuple):
 
 def _granted(name: str, tag: str) -> str:
     """A sentence that puts the work under a licence, by its name or by its SPDX tag."""
-    grant = "(?:under|subject to|governed by|license(?: is)?)(?: the terms of)?(?: the| an?)?"
     # A tag is matched at its own place, since one line may list several.
     listed = rf"\b(?={tag})(?<=spdx license identifier .{{0,80}})(?:{tag})"
-    return rf"(?:{grant} (?:{name})|{listed})\b"
+    return rf"(?:{_GRANT} (?:{name})|{listed})\b"
 
 
 def _gnu(title: str, short: str, version: str) -> str:

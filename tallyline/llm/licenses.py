@@ -1,8 +1,8 @@
 """Licence scans by sentence matching (German, Manabe and Inoue, ASE 2010).
 
-A text is split into sentences, and those with a legal keyword are normalised and mapped to the
-identifiers of known licence sentences. Ordered rules then look for sequences of identifiers. Each
-text is scanned on its own, so nothing is shuffled.
+A text is split into sentences, and those with a legal keyword or a hint of a licence's name are
+normalised and mapped to the identifiers of known licence sentences. Ordered rules then look for
+sequences of identifiers. Each text is scanned on its own, so nothing is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.license_catalog import CATEGORIES, KEYWORDS, RULES, SENTENCES, LicenseRule
+from tallyline.llm.license_catalog import CATEGORIES, HINTS, KEYWORDS, RULES, SENTENCES, LicenseRule
 from tallyline.llm.text import bound, or_empty
 from tallyline.operators.columns import computed_once
 
@@ -63,24 +63,34 @@ def scan_licenses(
 
 def _sentence_ids(text: Column, sentences: Mapping[str, str], keywords: str) -> Column:
     """The identifiers of the text's legal sentences, in order."""
-    legal = "(?i)" + keywords.replace(" ", r"\W+")
+    legal, promising = _as_written(keywords), _as_written(f"{keywords}|{HINTS}")
     names = F.lit(list(sentences))
 
-    def identify(sentence: Column) -> Column:
+    def identify(written: Column, sentence: Column) -> Column:
         """One sentence may hold several. Of those that start at one place, the first is meant."""
 
         def in_order(places: Column) -> Column:
             starts = F.sort_array(F.array_distinct(F.array_remove(places, 0)))
             known = F.transform(starts, lambda at: names[F.array_position(places, at) - 1])
             recognised = (F.size(starts) > 0) & ~sentence.rlike(_DENIAL)
-            return F.when(recognised, known).otherwise(F.array(F.lit(UNKNOWN)))
+            is_legal = (F.size(starts) > 0) | written.rlike(legal)
+            unknown = F.when(is_legal, F.array(F.lit(UNKNOWN))).otherwise(F.array())
+            return F.when(recognised, known).otherwise(unknown)
 
         places = (F.regexp_instr(sentence, F.lit(pattern)) for pattern in sentences.values())
         return bound(F.array(*places), in_order)
 
-    candidates = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(legal))
-    ids = F.flatten(F.transform(F.transform(candidates, _normalised), identify))
-    return F.when(text.rlike(legal), ids).otherwise(F.array())
+    def ids_of(written: Column) -> Column:
+        return bound(_normalised(written), lambda sentence: identify(written, sentence))
+
+    candidates = F.filter(F.split(text, _SENTENCE_END), lambda written: written.rlike(promising))
+    ids = F.flatten(F.transform(candidates, ids_of))
+    return F.when(text.rlike(promising), ids).otherwise(F.array())
+
+
+def _as_written(phrases: str) -> str:
+    """A pattern that finds normalised phrases in any case and with any marks between the words."""
+    return "(?iu)" + phrases.replace(" ", r"[\W_]+")
 
 
 def _normalised(sentence: Column) -> Column:

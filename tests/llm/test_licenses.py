@@ -5,7 +5,7 @@ import textwrap
 import pytest
 
 from tallyline.llm.__main__ import main
-from tallyline.llm.license_catalog import PERMISSIVE, LicenseRule
+from tallyline.llm.license_catalog import PERMISSIVE, SENTENCES, LicenseRule
 from tallyline.llm.licenses import scan_licenses
 from tallyline.llm.queries import license_findings
 from tallyline.sinks.versioned_table import current_table
@@ -61,11 +61,69 @@ NOTICES = [
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("A driving licence is needed. The MIT License is popular.", [], "unknown"),
     (f"{prose(1, 50_000)}\n" + "Released under the MIT License.\n" * 3000, ["MIT"], "permissive"),
+    ("Released under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Released under MIT. Have fun.", ["MIT"], "permissive"),
+    ("Distributed under the BSD 3-Clause.", ["BSD-3-Clause"], "permissive"),
+    ("This file is available under MPL-2.0.", ["MPL-2.0"], "copyleft"),
+    ("Code under the MIT License. Fonts under MPL 2.0.", ["MIT", "MPL-2.0"], "copyleft"),
+    ("This is not released under MIT.", [], "unknown"),
     ("They studied under MIT professors.", [], "none"),
     ("", [], "none"),
     (None, [], "none"),
 ]
 
+# The barest wordings of each sentence of the catalogue, made up for the test.
+WORDINGS = {
+    "copyright": ["Copyright 2020", "© 2020"],
+    "all_rights_reserved": ["All rights reserved"],
+    "mit_name": ["Under MIT", "Subject to the terms of the MIT", "Governed by an MIT"],
+    "mit_grant": [MIT_GRANT],
+    "mit_notice": [MIT_NOTICE],
+    "isc_name": ["Under the ISC licence", "SPDX-License-Identifier: ISC"],
+    "isc_grant": ["Permission to use, copy, modify and distribute this software for any"],
+    "as_is": [AS_IS],
+    "bsd_2_name": ["Under BSD 2-Clause", "Under a 2-clause BSD", "Under the Simplified BSD"],
+    "bsd_3_name": [
+        "Under BSD 3-Clause",
+        "Under a 3-clause BSD",
+        "Under the New BSD",
+        "Under the Modified BSD",
+    ],
+    "bsd_grant": ["Redistribution and use in source and binary forms with or without modification"],
+    "bsd_source": ["Redistributions of source code must retain the above copyright notice"],
+    "bsd_binary": ["Redistributions in binary form must reproduce the above copyright notice"],
+    "bsd_advertising": ["Advertising materials mentioning it show the following acknowledgement"],
+    "bsd_endorsement": [ENDORSEMENT],
+    "zlib_grant": ["Permission is granted to anyone to use this software for any purpose"],
+    "zlib_origin": ["The origin of this software must not be misrepresented"],
+    "zlib_altered": ["Altered source versions must be plainly marked and not misrepresented"],
+    "zlib_notice": ["This notice may not be removed or altered from any source distribution"],
+    "apache_2_name": ["Under Apache2", "Governed by Apache Software Version 2.0"],
+    "apache_compliance": ["You may not use this file except in compliance with the License"],
+    "apache_copy": ["You may obtain a copy of the License at"],
+    "boost_name": ["Under the Boost Software License"],
+    "mpl_2_name": ["Under MPL2", "Subject to the MPL v. 2.0", "Under Mozilla Public License 2"],
+    "epl_name": ["Under the Eclipse Public License"],
+    "agpl_3_name": ["Under AGPLv3"],
+    "lgpl_3_name": ["Under LGPLv3"],
+    "lgpl_2_name": ["Under LGPL 2.1"],
+    "gpl_3_name": ["Under GPLv3"],
+    "gpl_2_name": ["Under GPLv2"],
+    "gpl_name": ["Under the GPL", "Under the General Public License"],
+    "or_later": ["GPL or later", "License or any later"],
+    "cc_by_nc_nd_name": ["Under CC BY-NC-ND"],
+    "cc_by_nc_sa_name": ["Under CC BY-NC-SA"],
+    "cc_by_nc_name": ["Under CC BY-NC"],
+    "cc_by_nd_name": ["Under CC BY-ND"],
+    "cc_by_sa_name": ["Under CC BY-SA"],
+    "cc_by_name": ["Under CC BY", "Under Creative Commons Attribution"],
+    "cc_version_4": ["CC BY 4.0", "CC Attribution 4.0"],
+    "cc_version_3": ["CC BY 3.0", "CC Attribution 3.0"],
+    "cc0_name": ["Under CC0", "Under Creative Commons Zero"],
+    "unlicense_grant": ["Free and unencumbered software released into the public domain"],
+    "public_domain": ["It is in the public domain"],
+}
+
 
 def test_notices(spark):
     found = scan_licenses(texts_frame(spark, [(n, case[0]) for n, case in enumerate(NOTICES)]))
@@ -73,6 +131,22 @@ def test_notices(spark):
     assert verdicts == [case[1:] for case in NOTICES]
 
 
+def test_the_prefilter_loses_no_sentence_of_the_catalogue(spark):
+    assert WORDINGS.keys() == SENTENCES.keys()
+    cases = [
+        (name, f"Hello. {wording.replace(' ', gap)}. Goodbye.")
+        for name, wordings in WORDINGS.items()
+        for wording in wordings
+        for gap in (" ", "_", "\n * ", "\u00a0")
+    ]
+    documents = texts_frame(spark, [(n, text) for n, (_, text) in enumerate(cases)])
+    filtered = scan_licenses(documents).orderBy("doc_id").collect()
+    unfiltered = scan_licenses(documents, keywords="").orderBy("doc_id").collect()
+    missed = [text for (name, text), row in zip(cases, filtered) if name not in row.sentence_ids]
+    assert missed == []
+    assert [row.licenses for row in filtered] == [row.licenses for row in unfiltered]
+
+
 def test_the_query_finds_the_notices_of_the_samples_without_a_shuffle(spark, corpus, corpus_dir):
     phrases = {
         "under the MIT License": "MIT",
