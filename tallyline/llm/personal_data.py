@@ -10,6 +10,7 @@ They count against their patterns, which keeps the search from drifting.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import islice, repeat
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ DISCOVERED = "identifier"
 _CONTEXT_CHARS = 64
 # An instance inherits at most this share of a pattern's confidence, so trust fades along chains.
 _INHERITED = 0.95
+# An unknown instance costs a pattern just what it would once it has inherited from it. So a pattern
+# gains nothing from its own discoveries, and no discovery lowers a trusted pattern's trust.
+_UNKNOWN_WEIGHT = 1 - _INHERITED
+# Confidences only rise, and in steps of this size, so the search comes to rest.
+_CONFIDENCE = "decimal(5, 4)"
 _CHUNK_CHARS = 256
 
 
@@ -90,7 +96,7 @@ _IMPERSONAL = (
 
 def find_personal_data(
     documents: DataFrame,
-    passes: int = 3,
+    passes: int | None = None,
     min_support: int = 3,
     min_pattern_confidence: float = 0.8,
     min_confidence: float = 0.75,
@@ -119,7 +125,7 @@ def find_personal_data(
 
 def mask_personal_data(
     documents: DataFrame,
-    passes: int = 3,
+    passes: int | None = None,
     min_support: int = 3,
     min_pattern_confidence: float = 0.8,
     min_confidence: float = 0.75,
@@ -177,7 +183,7 @@ def find_mentions(documents: DataFrame) -> DataFrame:
 
 def bootstrap(
     mentions: DataFrame,
-    passes: int = 3,
+    passes: int | None = None,
     min_support: int = 3,
     min_pattern_confidence: float = 0.8,
     min_confidence: float = 0.75,
@@ -185,29 +191,34 @@ def bootstrap(
     """The discovered instances (``value``, ``confidence``) and trusted patterns (``trust``).
 
     A pattern's trust is the summed confidence of its distinct instances over their number plus
-    one. It needs ``min_support`` personal instances and ``min_pattern_confidence``. The patterns
+    one. In that number an unknown instance counts a twentieth, and an impersonal one in full. A
+    pattern needs ``min_support`` personal instances and ``min_pattern_confidence``. The patterns
     around one mention overlap, so an instance takes its confidence from its best pattern alone,
-    and needs ``min_confidence``. The search ends after ``passes``, or when it finds nothing new.
+    and needs ``min_confidence``. The search ends when a pass finds nothing new and raises no
+    confidence, or after ``passes`` if that is given.
     """
-    if passes < 1:
+    if passes is not None and passes < 1:
         raise ValueError("Bootstrapping takes at least one pass.")
     edges = mentions.select(F.explode("patterns").alias("pattern"), "value", "is_personal")
     edges = materialise(edges.distinct(), "pattern-graph")
     unknown = edges.where(F.col("is_personal").isNull())
-    scored, known = edges.withColumn("confidence", F.lit(None).cast("double")), 0
-    for _ in range(passes):
-        weight = F.coalesce(F.col("is_personal").cast("double"), "confidence", F.lit(0.0))
-        trust = F.round(F.sum(weight) / (F.count(F.lit(1)) + 1), 9).alias("trust")
+    scored, reached = edges.withColumn("confidence", F.lit(None).cast("double")), 0
+    for _ in islice(repeat(None), passes):
+        weight = F.coalesce(F.col("is_personal").cast("double"), "confidence")
+        trials = F.count(weight) + _UNKNOWN_WEIGHT * F.count_if(weight.isNull())
+        trust = F.round(F.sum(weight) / (trials + 1), 9).alias("trust")
         patterns = scored.groupBy("pattern").agg(trust, F.count_if(weight > 0).alias("support"))
         trusted = (F.col("support") >= min_support) & (F.col("trust") >= min_pattern_confidence)
         patterns = materialise(patterns.where(trusted), "patterns")
 
         vouched = look_up(unknown, patterns, ["pattern"], "value").groupBy("value")
-        instances = vouched.agg((_INHERITED * F.max("trust")).alias("confidence"))
+        inherited = (_INHERITED * F.max("trust")).cast(_CONFIDENCE).cast("double")
+        instances = vouched.agg(inherited.alias("confidence"))
         instances = materialise(instances.where(F.col("confidence") >= min_confidence), "instances")
-        if known == (known := instances.count()):
+        total = instances.agg(F.sum(F.col("confidence").cast(_CONFIDENCE))).first()[0] or 0
+        if total <= reached:
             break
-        scored = look_up(edges, instances, ["value"], "pattern")
+        scored, reached = look_up(edges, instances, ["value"], "pattern"), total
     return instances, patterns
 
 

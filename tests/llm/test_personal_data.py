@@ -41,6 +41,12 @@ def by_plain_search(text: str) -> tuple:
     return *map(len, spans), hashlib.sha256(listed.encode()).hexdigest(), listed
 
 
+def discovered(spark, texts: list[str], passes: int | None = None) -> set[str]:
+    rows = find_personal_data(texts_frame(spark, enumerate(texts)), passes).collect()
+    spans = [(row.doc_id, span) for row in rows for span in row.spans]
+    return {texts[i][span.start : span.end] for i, span in spans if span.kind == "identifier"}
+
+
 def test_seeds_equal_plain_search(spark, corpus, tmp_path):
     chance = random.Random(0)
     parts = ["a@b.example", "_", "@", ".", "-", " ", "+", "1", "25", "256", "007", "😀", "\n", "("]
@@ -67,16 +73,31 @@ def test_trust_spreads_from_pattern_to_instance_to_pattern(spark):
     texts += [f"The part number PX-{n:05} is sold out" for n in range(30)]
     # However often it is copied, one seed does not make a pattern.
     texts += ["The part number 192.0.2.1 is sold out"] * 300
-    documents = texts_frame(spark, enumerate(texts))
-
-    def discovered(passes: int) -> set[str]:
-        rows = find_personal_data(documents, passes, 3, 0.7, 0.65).collect()
-        spans = [(row.doc_id, span) for row in rows for span in row.spans]
-        return {texts[i][span.start : span.end] for i, span in spans if span.kind == "identifier"}
 
     members = {f"MEMBER-{n:04}" for n in range(9)}
-    assert discovered(1) == members
-    assert discovered(3) == members | {"quiet_fox_77"}
+    assert discovered(spark, texts, passes=1) == members
+    assert discovered(spark, texts) == members | {"quiet_fox_77"}
+
+
+def test_unknown_values_weigh_less_than_impersonal_ones(spark):
+    mails = [f"user{n}@mail.example" for n in range(100)]
+    handles = [f"quiet_fox_{n}" for n in range(100)]
+    dates = [f"2031-05-{day:02}" for day in range(1, 26)]
+    texts = [f"reach me at {value}" for value in mails + handles]
+    texts += [f"filed under {value}" for value in [*mails, *dates, "FOLDER-001"]]
+    texts += [f"part {value}" for value in mails[:5] + [f"PX-{n:05}" for n in range(100)]]
+    assert discovered(spark, texts) == set(handles)
+
+
+def test_the_search_follows_a_long_chain_to_its_end(spark):
+    mails = [f"user{n}@mail.example" for n in range(300)]
+    known, texts, handles = mails, [], set()
+    for context in ("contact", "handle", "alias", "login", "nickname"):
+        new = [f"{context}_{n}" for n in range(100)]
+        texts += [f"{context} {value}" for value in known + new]
+        # The next context has too few seeds to be trusted before these handles are found.
+        known, handles = mails[:38] + new, handles | set(new)
+    assert discovered(spark, texts) == handles
 
 
 def test_masking_replaces_the_spans_and_nothing_else(spark):
