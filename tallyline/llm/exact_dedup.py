@@ -22,6 +22,7 @@ from tallyline.storage import materialise
 _BUCKETS = 2**24
 _MIN_HOT_ROWS = 512
 _SAMPLE_ONE_IN = 16
+_COPIES_AT_ONCE = 1024
 
 
 def without_white_space(text: Column | str) -> Column:
@@ -36,7 +37,8 @@ def text_identities(documents: DataFrame, block_bytes: int = 1024) -> DataFrame:
     """Each distinct ``document`` with an ``identity`` that it shares with just the equal texts.
 
     Identities compare within one call only. A long text is spread over many tasks. Its ``length``
-    and ``text_sha256`` travel with its first block, which saves reading it again.
+    and ``text_sha256`` travel with its first block, which saves reading it again. So does
+    ``copies``, the number of rows that have the document's id and text.
     """
     if block_bytes < 1:
         raise ValueError("A block must have at least one byte.")
@@ -47,36 +49,46 @@ def text_identities(documents: DataFrame, block_bytes: int = 1024) -> DataFrame:
     for level in count():
         names = _named(parts, hot)
         identity = F.struct(F.lit(level).alias("level"), "name").alias("identity")
-        finished.append(names.where(F.col("last") == 0).select("document", identity, "facts.*"))
+        whole = names.where(F.col("last") == 0)
+        finished.append(whole.select("document", identity, "facts.*", "copies"))
         unfinished = names.where(F.col("last") > 0)
         if unfinished.isEmpty():
-            return reduce(DataFrame.union, finished).distinct()
+            found = reduce(DataFrame.union, finished)
+            return found.groupBy(found.drop("copies").columns).agg(F.sum("copies").alias("copies"))
         parts = _pairs(unfinished)
         hot = find_hot_keys(parts, "value", _MIN_HOT_ROWS)
 
 
 def exact_duplicates(documents: DataFrame, block_bytes: int = 1024) -> DataFrame:
-    """Each document's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+    """Each row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if they are the same without white space; null is the empty text. Of equal
     texts, the one with the most code points stays, and of those the smallest id, a null id last.
-    Repeated rows are one document. ``text_sha256`` is the digest of the text without white space,
-    for comparing across runs; the groups do not depend on it.
+    Repeated rows are each returned and counted, and just one row of a group is kept.
+    ``text_sha256`` is the digest of the text without white space, for comparing across runs; the
+    groups do not depend on it.
     """
     named = text_identities(documents, block_bytes)
     lacks_id = F.col("document.doc_id").isNull()
     precedence = F.struct(-F.col("length"), lacks_id, "document")
-    totals = {"keeper": F.min(precedence)["document"], "group_size": F.count(F.lit(1))}
+    totals = {"keeper": F.min(precedence)["document"], "group_size": F.sum("copies")}
     grouped = with_group_totals(materialise(named, "identities"), "identity", "document", totals)
-    return grouped.select(
+    return _each_copy(grouped).select(
         "document.doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("document") == F.col("keeper")).alias("kept"),
+        ((F.col("document") == F.col("keeper")) & (F.col("copy") == 1)).alias("kept"),
         "text_sha256",
     )
 
 
+def _each_copy(documents: DataFrame) -> DataFrame:
+    """A row for each ``copy`` from 1 to ``copies``, in two steps so that no array grows large."""
+    starts = F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE)))
+    run = F.sequence("copy", F.least(F.col("copy") + _COPIES_AT_ONCE - 1, "copies"))
+    return documents.withColumn("copy", starts).withColumn("copy", F.explode(run))
+
+
 def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     """Each block's ``value`` and ``position``, and the ``last`` position in its document."""
 
@@ -92,7 +104,8 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     whole = whole.withColumn("last", F.size("blocks") - 1)
     each = F.posexplode("blocks").alias("position", "value")
     parts = whole.select("document", "last", "facts", each)
-    return parts.withColumn("facts", F.when(F.col("position") == 0, F.col("facts")))
+    first = F.col("position") == 0
+    return parts.withColumns({"facts": F.when(first, F.col("facts")), "copies": first.cast("long")})
 
 
 def _named(parts: DataFrame, hot: HotKeys | None) -> DataFrame:
@@ -109,6 +122,7 @@ def _named(parts: DataFrame, hot: HotKeys | None) -> DataFrame:
         "position",
         "last",
         "facts",
+        "copies",
         (rank * _BUCKETS + F.col("bucket")).alias("name"),
         F.when(is_hot, F.col("value")).alias("hot_value"),
     )
@@ -128,4 +142,5 @@ def _pairs(names: DataFrame) -> DataFrame:
     right = F.max(F.when(is_even, 0).otherwise(F.col("name"))).alias("right")
     halved = (F.shiftright(name, 1).alias(name) for name in ("position", "last"))
     pairs = names.groupBy("document", *halved)
-    return pairs.agg(F.max("facts").alias("facts"), F.struct(left, right).alias("value"))
+    carried = (F.max("facts").alias("facts"), F.sum("copies").alias("copies"))
+    return pairs.agg(*carried, F.struct(left, right).alias("value"))

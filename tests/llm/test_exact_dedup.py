@@ -7,7 +7,7 @@ import duckdb
 
 from tallyline.llm import exact_dedup
 from tallyline.llm.queries import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups
-from tests.llm.corpus import texts_frame
+from tests.llm.corpus import folder_of, prose, texts_frame
 from tests.support import assert_same_rows
 
 
@@ -18,6 +18,18 @@ def test_the_query_equals_sql(spark, corpus_dir):
     assert_same_rows(exact_duplicate_groups(spark, corpus_dir), expected)
 
 
+def test_repeated_rows_are_each_returned_and_counted_as_in_sql(spark, tmp_path):
+    long = prose(1, 400)
+    rows = [(1, long)] * 3 + [(2, long)] * 2 + [(1, "a b")] * 2500 + [(3, "ab")]
+    rows += [(None, None)] * 1024 + [(None, "")]
+    folder = folder_of(tmp_path, documents=texts_frame(spark, rows))
+    connection = duckdb.connect()
+    connection.read_parquet(f"{folder}/documents.parquet/*.parquet").create_view("documents")
+    expected = connection.sql(EXACT_DUPLICATE_GROUPS_SQL).fetchall()
+    assert len(expected) == len(rows)
+    assert_same_rows(exact_duplicate_groups(spark, folder), expected)
+
+
 def test_names_are_exact_when_hashes_collide_and_blocks_are_hot(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_BUCKETS", 3)
     texts = ["".join(letters) for size in range(8) for letters in product("aé", repeat=size)]
@@ -36,4 +48,4 @@ def test_the_longest_stays_and_then_the_smallest_id(spark):
     found = exact_dedup.exact_duplicates(texts_frame(spark, rows)).drop("text_sha256")
     expected = [(5, 5, 4, True), (3, 5, 4, False), (9, 5, 4, False), (None, 5, 4, False)]
     expected += [(1, 4, 3, False), (2, 4, 3, False), (4, 4, 3, True)]
-    assert_same_rows(found, [*expected, (6, 6, 1, True), (7, 7, 1, True)])
+    assert_same_rows(found, [*expected, (6, 6, 2, True), (6, 6, 2, False), (7, 7, 1, True)])

@@ -13,7 +13,7 @@ ROWS = {
     queries.mixture_draws: 7,
     queries.quality_verdicts: 7,
     queries.personal_data_spans: 7,
-    queries.exact_duplicate_groups: 4,
+    queries.exact_duplicate_groups: 7,
     queries.texts_without_repeated_lines: 7,
     queries.license_findings: 7,
 }
