@@ -56,7 +56,10 @@ _VERDICT = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds by ``term`` and ``is_stem``, the loss per token, and the law of clean scores."""
+    """Log-odds by ``term`` and ``is_stem``, the loss per token, and the law of clean scores.
+
+    The lexicon is sorted by ``is_stem`` and then by ``term``.
+    """
 
     lexicon: pa.Table
     drift: float
@@ -69,23 +72,21 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 250_000,
-    max_terms: int = 100_000,
     prior_count: float = 10.0,
     drift: float = 1.0,
 ) -> ToxicityModel:
     """Learn a model from ``labels`` (``doc_id``, ``toxic`` 0 or 1) and those documents' texts.
 
-    At most ``max_examples`` labelled ids are drawn, and the ``max_terms`` most telling words and
-    stems are kept; these bound all that is broadcast. Rows with a null id or label are ignored,
-    and an id that is labelled both ways is toxic. Without examples of both classes, the model
-    finds nothing.
+    At most ``max_examples`` labelled ids are drawn. The lexicon, which is broadcast, grows with
+    the words and stems of those texts. Rows with a null id or label are ignored, and an id that is
+    labelled both ways is toxic. Without examples of both classes, the model finds nothing.
     """
     examples = _examples(documents, labels, max_examples)
     texts = documents.select("doc_id", or_empty("text").alias("text"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(_CALIBRATION_ONE_IN))
     calibrates = ~F.col("toxic") & (draw == 0)
     counted = texts.join(F.broadcast(examples.where(~calibrates)), "doc_id")
-    lexicon = _lexicon(_term_counts(counted), prior_count, max_terms)
+    lexicon = _lexicon(_term_counts(counted), prior_count)
     unseen = texts.join(F.broadcast(examples.where(calibrates)), "doc_id")
     return ToxicityModel(lexicon, drift, *_extreme_value_fit(unseen, lexicon, drift))
 
@@ -153,8 +154,8 @@ def _term_counts(examples: DataFrame) -> DataFrame:
     return materialise(examples.mapInArrow(count, layout).groupBy("term").agg(*totals), "terms")
 
 
-def _lexicon(counts: DataFrame, prior_count: float, max_terms: int) -> pa.Table:
-    """The ``log_odds`` of the words and stems that differ most from what would stand in.
+def _lexicon(counts: DataFrame, prior_count: float) -> pa.Table:
+    """The ``log_odds`` of the words and then of the stems, each sorted by ``term``.
 
     Counting uses would blame a word that one toxic text repeats. Counting texts would blame common
     words if toxic texts are the shorter. So a word is as toxic as the milder count makes it.
@@ -166,12 +167,11 @@ def _lexicon(counts: DataFrame, prior_count: float, max_terms: int) -> pa.Table:
     def posterior(hits: Column, trials: Column, prior: Column) -> Column:
         return (hits + prior_count * prior) / (trials + prior_count)
 
-    def entry(term: str, share: Column, stand_in: Column, trials: Column) -> list[Column]:
+    def entry(term: str, share: Column) -> list[Column]:
         return [
             F.col(term).alias("term"),
             F.lit(term == "stem").alias("is_stem"),
             (_logit(share) - _logit(base)).alias("log_odds"),
-            F.round(F.abs(_logit(share) - _logit(stand_in)) * F.sqrt(trials), 6).alias("evidence"),
         ]
 
     own_all = F.col("toxic_texts") + F.col("clean_texts")
@@ -187,13 +187,13 @@ def _lexicon(counts: DataFrame, prior_count: float, max_terms: int) -> pa.Table:
     stem_share = posterior(stem_toxic, stem_all, base)
     relatives_share = posterior(stem_toxic - lent_toxic, stem_all - lent_all, base)
     words = with_group_totals(stemmed, "stem", "term", by_stem).select(
-        *entry("term", posterior(own_toxic, own_all, relatives_share), stem_share, own_all)
+        *entry("term", posterior(own_toxic, own_all, relatives_share))
     )
     stems = stemmed.groupBy("stem").agg(*(total.alias(name) for name, total in by_stem.items()))
-    entries = words.union(stems.select(*entry("stem", stem_share, base, stem_all)))
+    entries = words.union(stems.select(*entry("stem", stem_share)))
     entries = entries.where(F.length("term") <= _LONGEST_TERM)
-    telling = entries.orderBy(F.desc("evidence"), "term", "is_stem").limit(max_terms)
-    return materialise(telling.drop("evidence"), "lexicon").toArrow()
+    lexicon = materialise(entries, "lexicon").toArrow()
+    return lexicon.sort_by([("is_stem", "ascending"), ("term", "ascending")]).combine_chunks()
 
 
 def _extreme_value_fit(
@@ -314,13 +314,10 @@ def _token_scores(
 ) -> tuple[Words, np.ndarray, np.ndarray]:
     """Each token's term and score: by word, else by stem. A word's direct echo gains nothing."""
     words, terms, codes = _tokens(texts)
-
-    def log_odds(keys: pa.Array, is_stem: bool) -> pa.ChunkedArray:
-        entries = lexicon.filter(pc.equal(lexicon["is_stem"], is_stem))
-        return entries["log_odds"].take(pc.index_in(keys, entries["term"].cast(keys.type)))
-
-    stems = pc.utf8_slice_codeunits(terms, 0, _STEM_LETTERS)
-    of_term = pc.coalesce(log_odds(terms, False), log_odds(stems, True), 0.0).to_numpy()
+    first_stem = len(lexicon) - pc.sum(lexicon["is_stem"], min_count=0).as_py()
+    stems = pc.utf8_slice_codeunits(terms, 0, _STEM_LETTERS).dictionary_encode()
+    by_stem = _log_odds(stems.dictionary, lexicon[first_stem:]).take(stems.indices)
+    of_term = pc.coalesce(_log_odds(terms, lexicon[:first_stem]), by_stem, 0.0).to_numpy()
     scores = np.rint((of_term - drift) * _SCALE).astype(np.int64)[codes]
     echoes = np.diff(codes, prepend=-1) == 0
     echoes[words.bounds[words.bounds < len(codes)]] = False
@@ -328,5 +325,20 @@ def _token_scores(
     return words, codes, scores
 
 
+def _log_odds(keys: pa.Array, entries: pa.Table) -> pa.ChunkedArray:
+    """Each key's log-odds among sorted entries, or null.
+
+    All keys are bisected at once, so that a batch need not read the whole lexicon.
+    """
+    if not len(entries):
+        return pa.chunked_array([pa.nulls(len(keys), pa.float64())])
+    terms, places, span = entries["term"], np.zeros(len(keys), np.int64), len(entries)
+    keys = keys.cast(terms.type)
+    while half := span // 2:
+        places += half * pc.less_equal(terms.take(places + half), keys).to_numpy()
+        span -= half
+    return pc.if_else(pc.equal(terms.take(places), keys), entries["log_odds"].take(places), None)
+
+
 def _logit(share: Column) -> Column:
     return F.log(share) - F.log1p(-share)

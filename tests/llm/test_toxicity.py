@@ -4,6 +4,7 @@ import random
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.queries import is_held_out, toxicity_scores
 from tallyline.llm.segments import best_scores, high_segments, maximal_segments
-from tallyline.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tallyline.llm.toxicity import _token_scores, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import folder_of, odd_texts, prose, texts_frame
 from tests.support import assert_same_rows, frame
 
@@ -92,6 +93,20 @@ def test_short_toxic_examples_do_not_taint_common_words(spark):
     assert len(kept) > 95 and not any(row.doc_id % 2 for row in kept)
 
 
+def test_a_large_vocabulary_is_kept_whole(spark):
+    # Words that are made up for the test, in several scripts.
+    texts = [[f"{'wéж日😀'[k % 5]}{n}x{k}" for k in range(1100)] for n in range(100)]
+    rows = [(n, " ".join(text), 1) for n, text in enumerate(texts)]
+    rows += [(n, prose(n), 0) for n in range(100, 150)]
+    labelled = frame(spark, rows, "doc_id bigint, text string, toxic int")
+    lexicon = fit_toxicity(labelled, labelled).lexicon
+    log_odds = {row["term"]: row["log_odds"] for row in lexicon.to_pylist() if not row["is_stem"]}
+    assert sum(word not in log_odds for text in texts for word in text) == 0
+
+    *_, scores = _token_scores(pa.array([*log_odds, "0", "qq", "🙂"]), lexicon, drift=0)
+    assert scores.tolist() == [round(1000 * value) for value in log_odds.values()] + [0, 0, 0]
+
+
 def test_held_out_accuracy(spark, sample_root):
     folder = str(sample_root / "sf0.1")
     scored = toxicity_scores(spark, folder).where("held_out")
